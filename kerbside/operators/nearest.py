@@ -103,7 +103,8 @@ def _index_by_descent(cells: DataFrame, sites: DataFrame) -> DataFrame:
 
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frontier = (
-        cells.repartition(partitions, "cell")
+        evaluated_once(cells)
+        .repartition(partitions, "cell")
         .select("cell", *grid.cell_centre("cell", CELL_KM))
         .selectExpr("*", f"{_node_sql(0)} AS node", "double('Infinity') AS reach")
     )

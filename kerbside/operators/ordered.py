@@ -1,7 +1,7 @@
 """Lag, lead, running totals and medians that stay parallel when one key holds much of the data.
 
 A plain window sorts all rows of a key in one task. These operators window over slices of a key and
-connect the slices through one summary row each. Keys and ordering columns must not be null.
+connect the slices through a row or two of each. Keys and ordering columns must not be null.
 """
 
 from __future__ import annotations
@@ -20,19 +20,20 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     ``order`` starts with a time in milliseconds and tells a key's rows apart.
     """
     row = _row(rows, keys, order)
-    sliced = rows.withColumn("_hour", period_no(order[0], HOUR_MS))
-    across = Window.partitionBy(*keys).orderBy("_hour")
-    bridges = (
-        sliced.groupBy(*keys, "_hour")
-        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-        .select(*keys, "_hour", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
-    )
     within = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    return (
-        sliced.withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
-        .join(bridges, [*keys, "_hour"])
-        .selectExpr(*rows.columns, "coalesce(previous, _before) AS previous", "coalesce(next, _after) AS next")
+    linked = (
+        rows.withColumn("_hour", period_no(order[0], HOUR_MS))
+        .withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
+        .drop("_hour")
+    )
+
+    # Only an hour's first and last row can lack a neighbour, which is then another such row.
+    at_edge = F.expr("previous IS NULL OR next IS NULL")
+    across = Window.partitionBy(*keys).orderBy(*order)
+    bridged = linked.where(at_edge).withColumns(
+        {"previous": F.coalesce("previous", F.lag(row).over(across)), "next": F.coalesce("next", F.lead(row).over(across))}
     )
+    return linked.where(~at_edge).union(bridged)
 
 
 def with_recent_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach_ms: int) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR_MS
 from kerbside.operators.intervals import file_by_hour
 
+_HOUR_OPENS, _HOUR_CLOSES = f"hour_no * {HOUR_MS}", f"(hour_no + 1) * {HOUR_MS}"
+
 
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], gap_ms: int = 0, measures: Mapping[str, str] | None = None
@@ -20,22 +22,28 @@ def merge_spans(
     """Merge each key's spans that overlap or lie at most ``gap_ms`` apart, in chains of any length.
 
     ``measures`` maps columns to "sum", "min" or "max", taken over the spans of a run.
-
-    Spans are cut at full hours and merged within the hour. Only a run that comes within the gap of
-    its hour's edge can go on in another hour, so a key's final pass sees at most two rows per hour
-    of the calendar, however many spans the key has.
     """
-    measures = measures or {}
-    opens, closes = f"hour_no * {HOUR_MS}", f"(hour_no + 1) * {HOUR_MS}"
     pieces = file_by_hour(spans, "start_ms", "end_ms").selectExpr(
         *keys,
         "hour_no",
-        *(f"IF(start_ms >= {opens}, {name}, NULL) AS {name}" for name in measures),
-        f"greatest(start_ms, {opens}) AS start_ms",
-        f"least(end_ms, {closes}) AS end_ms",
+        *(f"IF(start_ms >= {_HOUR_OPENS}, {name}, NULL) AS {name}" for name in measures or {}),
+        f"greatest(start_ms, {_HOUR_OPENS}) AS start_ms",
+        f"least(end_ms, {_HOUR_CLOSES}) AS end_ms",
     )
-    at_edge = f"start_ms - {opens} <= {gap_ms} OR {closes} - end_ms <= {gap_ms}"
-    hourly = merge_small_groups(pieces, [*keys, "hour_no"], gap_ms, measures)
+    return merge_hourly_spans(pieces, keys, gap_ms, measures)
+
+
+def merge_hourly_spans(
+    spans: DataFrame, keys: Sequence[str], gap_ms: int = 0, measures: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``merge_spans`` for spans that each lie within their ``hour_no``.
+
+    They are merged within the hour first. Only a run that comes within the gap of its hour's edge can
+    go on in another hour, so a key's final pass sees at most two rows per hour of the calendar, however
+    many spans the key has.
+    """
+    at_edge = f"start_ms - {_HOUR_OPENS} <= {gap_ms} OR {_HOUR_CLOSES} - end_ms <= {gap_ms}"
+    hourly = merge_small_groups(spans, [*keys, "hour_no"], gap_ms, measures)
     hourly = hourly.withColumn("hour_no", F.expr(f"IF({at_edge}, NULL, hour_no)"))
     return merge_small_groups(hourly, [*keys, "hour_no"], gap_ms, measures).drop("hour_no")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_no, utc_date, utc_hour
 from kerbside.operators.ordered import with_neighbours, with_recent_previous
-from kerbside.operators.spans import merge_spans
+from kerbside.operators.spans import merge_hourly_spans, merge_spans
 from kerbside.plans.routes import served_stops, terminals
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session, time_in_service
 from kerbside.plans.visits import pings_at_stops
@@ -15,39 +15,49 @@ from kerbside.plans.visits import pings_at_stops
 CALL_KEY = ["vehicle_no", "route_id", "stop_id"]
 LONGEST_PAUSE_MS = 300 * SECOND_MS
 LONGEST_RIDE_MS = 30 * MINUTE_MS
+_ONE_PING = ("timestamp AS start_ms", "timestamp AS end_ms", "1L AS pings")
 
 
 def sightings(dispatch: DataFrame, pings: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """The distinct vehicle, route, stop and ``timestamp`` of the visits at a stop of their route.
 
     A shared vehicle number has many sessions at once, and its visits grow with pings times sessions.
-    Merging sessions and joining on the stop as well avoids ever building those visits.
+    Merging sessions and joining on the stop as well avoids ever building those visits. Pings are
+    shuffled once, as sets of milliseconds per vehicle, stop and ``hour_no``; that partitioning then
+    serves both the join and ``stop_calls``.
     """
-    within = during_session("timestamp")
-    service = time_in_service(within.file(dispatch.select(*SESSION_COLUMNS), pings), ["userid", "routeid"])
-    expected = service.join(served_stops(routes).toDF("routeid", "served_stop"), "routeid")
-    seen = pings_at_stops(pings, stops.drop("name")).select("vehicle_no", "stop_id", "timestamp").distinct()
+    filed = during_session("timestamp").file(dispatch.select(*SESSION_COLUMNS), pings)
+    expected = (
+        time_in_service(filed, ["userid", "routeid"])
+        .withColumnsRenamed({"userid": "vehicle_no", "routeid": "route_id"})
+        .join(served_stops(routes), "route_id")
+    )
     return (
-        within.match(seen, expected)
-        .where("stop_id = served_stop")
-        .selectExpr("vehicle_no", "routeid AS route_id", "stop_id", "timestamp")
+        pings_at_stops(pings, stops.drop("name"))
+        .groupBy("vehicle_no", "stop_id", period_no("timestamp", HOUR_MS).alias("hour_no"))
+        .agg(F.collect_set("timestamp").alias("timestamps"))
+        .join(expected, ["vehicle_no", "stop_id", "hour_no"])
+        .withColumn("timestamp", F.explode("timestamps"))
+        .where("timestamp BETWEEN sessionstarttime AND sessionendtime")
+        .select(*CALL_KEY, "hour_no", "timestamp")
     )
 
 
-def single_ping_calls(seen: DataFrame) -> DataFrame:
-    return seen.selectExpr(*CALL_KEY, "timestamp AS arrival_ms", "timestamp AS departure_ms", "1L AS pings")
+def stop_calls(seen: DataFrame) -> DataFrame:
+    """Collapse ``sightings`` into calls: a pause of more than five minutes starts a new one."""
+    spans = seen.selectExpr(*CALL_KEY, "hour_no", *_ONE_PING)
+    return _as_calls(merge_hourly_spans(spans, CALL_KEY, LONGEST_PAUSE_MS, {"pings": "sum"}))
 
 
-def merge_calls(calls: DataFrame) -> DataFrame:
-    """Join a bus's calls at one stop that are no more than the longest pause apart."""
-    spans = calls.withColumnsRenamed({"arrival_ms": "start_ms", "departure_ms": "end_ms"})
-    merged = merge_spans(spans, CALL_KEY, LONGEST_PAUSE_MS, {"pings": "sum"})
-    return merged.selectExpr(*CALL_KEY, "start_ms AS arrival_ms", "end_ms AS departure_ms", "pings")
+def extend_calls(calls: DataFrame, seen: DataFrame) -> DataFrame:
+    """The calls after further ``sightings``, which may start, lengthen or join them."""
+    known = calls.selectExpr(*CALL_KEY, "arrival_ms AS start_ms", "departure_ms AS end_ms", "pings")
+    spans = seen.selectExpr(*CALL_KEY, *_ONE_PING).union(known)
+    return _as_calls(merge_spans(spans, CALL_KEY, LONGEST_PAUSE_MS, {"pings": "sum"}))
 
 
-def stop_calls(seen: DataFrame) -> DataFrame:
-    """Collapse ``sightings`` into calls."""
-    return merge_calls(single_ping_calls(seen))
+def _as_calls(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr(*CALL_KEY, "start_ms AS arrival_ms", "end_ms AS departure_ms", "pings")
 
 
 def rides(calls: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "12g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+    # Spread even a few megabytes over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A checksum file beside every file nearly doubles the cost of partitioned tables on a local disk.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 def build_session(
@@ -31,12 +42,8 @@ def build_session(
     """Start a session: where spark-submit points, or on this machine if ``local_cores`` is given."""
     chosen = dict(SETTINGS)
     if local_cores:
-        chosen |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.files.openCostInBytes": "512k",
-        }
+        chosen |= LOCAL_SETTINGS
+        chosen |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName(name).config(map=chosen | dict(settings or {})).getOrCreate()
 
 

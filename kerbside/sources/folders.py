@@ -24,6 +24,10 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return self.has(SUCCESS_MARKER)
 
+    def matches(self, pattern: str) -> bool:
+        system, path = self._resolve(pattern)
+        return bool(system.globStatus(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and sorted."""
         system, path = self._resolve(pattern)

@@ -64,11 +64,11 @@ class Warehouse:
         if table.file_format == "csv":
             rows = self.spark.read.schema(table.schema).options(**READ_OPTIONS).csv(self.path(table))
         elif self.folder(table).has(_VERBATIM_MARKER):
-            rows = self.spark.read.schema(f"{table.schema}, {_VERBATIM} map<string,string>").parquet(self.path(table))
+            rows = self._scan(table, f"{table.schema}, {_VERBATIM} map<string,string>")
             texts = [name for name, kind in rows.dtypes if kind == "string"]
             rows = rows.withColumns({name: F.expr(f"coalesce({_VERBATIM}['{name}'], {name})") for name in texts})
         else:
-            rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+            rows = self._scan(table, table.schema)
         return rows.selectExpr(*_columns(table))
 
     def store(self, table: Table | str, rows: DataFrame) -> DataFrame:
@@ -85,6 +85,15 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return present
 
+    def _scan(self, table: Table, schema: str) -> DataFrame:
+        # From a deep table's root, Spark lists each wide folder in a job of its own, one after another.
+        # Given all those folders at once, it lists them in a single job.
+        reader = self.spark.read.schema(schema)
+        upper_levels = "/".join(f"{name}=*" for name in table.partition_by[:-1])
+        if upper_levels and self.folder(table).matches(upper_levels):
+            return reader.option("basePath", self.path(table)).parquet(f"{self.path(table)}/{upper_levels}")
+        return reader.parquet(self.path(table))
+
 
 def _columns(table: Table) -> list[str]:
     return [field.split()[0] for field in table.schema.split(", ")]

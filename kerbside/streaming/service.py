@@ -76,7 +76,7 @@ class StopCalls(StreamJob):
             return recent.join(fresh.select(*CALL_KEY).distinct(), CALL_KEY, "left_semi")
 
         known = self.table.read(before=batch_no, scope=within_reach)
-        self.table.replace(batch_no, known, calls.merge_calls(calls.single_ping_calls(fresh).unionByName(known)))
+        self.table.replace(batch_no, known, calls.extend_calls(known, fresh))
 
 
 class SegmentTimes(StreamJob):
