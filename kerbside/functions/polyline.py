@@ -14,16 +14,22 @@ _LONGEST_NUMBER = 7
 _NUMBER = rf"[_-~]{{0,{_LONGEST_NUMBER - 1}}}+[?-\^]"
 
 
-def polyline_moves(text: str) -> Column:
-    """Each point's ``(north, east)`` move from the one before; null if the text is damaged."""
-    bits = " + ".join(
-        f"shiftleft(bigint(greatest(ascii(substr(number, {place + 1}, 1)) - 63, 0) & 31), {5 * place})"
+def encoded_points(text: str) -> Column:
+    """The text of each point; null if the polyline is empty or damaged."""
+    point = f"(?:{_NUMBER}{_NUMBER})"
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{point}++\z' THEN regexp_extract_all({text}, r'{point}', 0) END")
+
+
+def encoded_moves(point: str) -> dict[str, Column]:
+    """The two numbers of one of the ``encoded_points``, still as text."""
+    numbers = f"({_NUMBER})({_NUMBER})"
+    return {"north": F.regexp_extract(point, numbers, 1), "east": F.regexp_extract(point, numbers, 2)}
+
+
+def decoded(number: str) -> Column:
+    """One of the ``encoded_moves`` as a signed count of units."""
+    zigzag = " + ".join(
+        f"shiftleft(bigint(greatest(ascii(substr({number}, {place + 1}, 1)) - 63, 0) & 31), {5 * place})"
         for place in range(_LONGEST_NUMBER)
     )
-    zigzag = f"transform(regexp_extract_all(point, r'{_NUMBER}', 0), number -> {bits})"
-    points = f"transform(regexp_extract_all({text}, r'(?:{_NUMBER}){{2}}', 0), point -> {zigzag})"
-    north, east = (f"shiftright(pair[{place}], 1) ^ -(pair[{place}] & 1)" for place in (0, 1))
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'\A(?:{_NUMBER}{_NUMBER})++\z'
-             THEN transform({points}, pair -> named_struct('north', {north}, 'east', {east})) END"""
-    )
+    return F.expr(f"shiftright({zigzag}, 1) ^ -bigint((ascii({number}) - 63) & 1)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_date
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
 from kerbside.plans import segments, visits
+from kerbside.scratch import checkpoint
 from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, VISITS
 from kerbside.sources.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ class HourlyTravelTimes:
 
     def _times(self, pings: DataFrame) -> DataFrame:
         at_stops = visits.session_pings_at_stops(self.dispatch, pings, self.stops)
-        return segments.travel_times(self.pairs, visits.visits_by_hour(at_stops))
+        return segments.travel_times(self.pairs, checkpoint(visits.visits_by_hour(at_stops).select(*segments.VISIT_COLUMNS)))
 
 
 def compact_visits(warehouse: Warehouse) -> DataFrame:

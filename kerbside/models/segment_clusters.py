@@ -22,6 +22,8 @@ PERIODS = {
 }
 CENTRES = Table("segment_cluster_centres", ", ".join(["cluster int", *(f"{period} double" for period in PERIODS)]))
 _PROFILES_PER_TASK = 100_000
+# An unlucky start can leave a cluster empty; the next seed is then tried.
+_ATTEMPTS = 5
 
 
 def profiles(legs: DataFrame, fewest_legs: int = 5) -> DataFrame:
@@ -49,7 +51,10 @@ def train(warehouse: Warehouse, segment_profiles: DataFrame, clusters: int = 4,
             .sortWithinPartitions(*PERIODS)
             .select(array_to_vector(F.array(*PERIODS)).alias("features"), "count")
         )
-        model = KMeans(k=clusters, seed=seed, weightCol="count", initSteps=5).fit(points)
+        for attempt in range(_ATTEMPTS):
+            model = KMeans(k=clusters, seed=seed + attempt, weightCol="count", tol=0.002).fit(points)
+            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+                break
         centres = [centre.tolist() for centre in model.clusterCenters()]
     rows = [(number, *centre) for number, centre in enumerate(sorted(centres))]
     warehouse.write(CENTRES, warehouse.spark.createDataFrame(rows, CENTRES.schema).repartition(1))

@@ -19,9 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.scratch import scratch_table
+from kerbside.scratch import checkpoint_measured, scratch_table
 
-EDGES_PER_MERGE = 1_000_000
+EDGES_PER_MERGE = 500_000
 
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,11 +33,12 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     Nodes are strings or integers. No task holds much more than ``edges_per_merge`` edges in memory.
     """
     kind = edges.schema["a"].dataType.simpleString()
-    renamings = []
+    edges, measured = checkpoint_measured(edges.select("a", "b"), edges="count(*)")
+    count, renamings = measured["edges"] or 0, []
     for seed in itertools.count():
         offers = (
             edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-            .hint("rebalance", "a")
+            .hint("rebalance", 1 + 2 * count // edges_per_merge, "a")
             .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
             .mapInArrow(lambda batches: _offers(batches, edges_per_merge), f"node {kind}, name {kind}, rank bigint")
         )
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
         edges = scratch_table(renamed.where("new_a != new_b").selectExpr("new_a AS a", "new_b AS b").distinct(), "edges")
-        if edges.isEmpty():
+        if not (count := edges.count()):
             break
 
     final = renamings.pop()

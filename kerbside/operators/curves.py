@@ -5,13 +5,13 @@ Spark groups the fixes and brings each group its shape; the arithmetic within a
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE
@@ -34,7 +34,7 @@ def offsets_from_shape(track: str, shape: str) -> Column:
     def offsets(lat: pd.Series, lon: pd.Series, shape_lat: pd.Series, shape_lon: pd.Series) -> pd.Series:
         return pd.Series([_offsets_km(*row) for row in zip(lat, lon, shape_lat, shape_lon)])
 
-    return offsets(f"{track}.latitude", f"{track}.longitude", f"{shape}.latitude", f"{shape}.longitude")
+    return offsets(*_axes(track), *_axes(shape))
 
 
 def simplified_indexes(track: str, tolerance_km: float) -> Column:
@@ -44,35 +44,37 @@ def simplified_indexes(track: str, tolerance_km: float) -> Column:
     def kept(lat: pd.Series, lon: pd.Series) -> pd.Series:
         return pd.Series(_simplify(list(lat), list(lon), tolerance_km / KM_PER_DEGREE))
 
-    return kept(f"{track}.latitude", f"{track}.longitude")
+    return kept(*_axes(track))
 
 
-def match_to_shapes(fixes: DataFrame, shapes: DataFrame, keys: list[str], block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """Match each key's fixes to points of its ``shape``, never backwards and at the least total distance.
+def match_costs(track: str, shape: str, entering: str) -> Column:
+    """Per shape point, the least total distance of a match of the track that ends there.
 
-    ``fixes`` has ``timestamp``, ``latitude`` and ``longitude``; ``shapes`` has one row per key.
+    ``entering`` is this function's result for the fixes before the track, or null if there are none.
     """
 
-    def match(track: pa.Table, drawn: pa.Table) -> pa.Table:
-        shape = drawn["shape"].combine_chunks().flatten()
-        track = track.sort_by("timestamp") if len(shape) else track.slice(0, 0)
-        lat, lon = (np.radians(track[axis].to_numpy()) for axis in ("latitude", "longitude"))
-        shape_lat, shape_lon = (np.radians(shape.field(axis).to_numpy()) for axis in ("latitude", "longitude"))
-        chosen = _monotone_match(lat, lon, shape_lat, shape_lon, block_cells)
-        offsets = _haversine_km(lat, lon, shape_lat[chosen], shape_lon[chosen])
-        return pa.table(
-            {name: track[name] for name in (*keys, "timestamp")}
-            | {name: shape.field(name).take(chosen) for name in ("point_no", "along_km")}
-            | {"offset_km": offsets, "cost_km": np.full(len(offsets), offsets.sum())}
-        )
+    @F.pandas_udf("array<double>")
+    def costs(*columns: pd.Series) -> pd.Series:
+        return pd.Series([Matcher(*row).final_costs() for row in zip(*columns)])
+
+    return costs(*_axes(track), *_axes(shape), entering)
+
+
+def matched_indexes(track: str, shape: str, entering: str, limit: str) -> Column:
+    """Each fix's shape point in the match of least total distance that never runs backwards.
+
+    ``limit`` is the point of the first fix after the track, or null if there is none.
+    """
+
+    @F.pandas_udf("array<int>")
+    def chosen(limits: pd.Series, *columns: pd.Series) -> pd.Series:
+        return pd.Series([Matcher(*row).points(None if pd.isna(end) else int(end)) for end, *row in zip(limits, *columns)])
+
+    return chosen(limit, *_axes(track), *_axes(shape), entering)
 
-    tracks = fixes.select(*keys, "timestamp", "latitude", "longitude")
-    named = tracks.drop("latitude", "longitude").schema.toNullable().toDDL()
-    partitions = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (tracks, shapes.select(*keys, "shape")))
-    return left.cogroup(right).applyInArrow(
-        match, f"{named}, point_no int, along_km double, offset_km double, cost_km double"
-    )
+
+def _axes(points: str) -> tuple[str, str]:
+    return f"{points}.latitude", f"{points}.longitude"
 
 
 def _squared_distance_to_piece(x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
@@ -85,7 +87,7 @@ def _squared_distance_to_piece(x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy:
 def _offsets_km(lat: np.ndarray, lon: np.ndarray, shape_lat: np.ndarray, shape_lon: np.ndarray) -> np.ndarray:
     """The shape is cut into stretches; a fix is measured only against those whose box is near enough."""
     pieces = len(shape_lat) - 1
-    width = int(np.sqrt(pieces))
+    width = math.isqrt(pieces)
     members = np.minimum(np.arange(0, pieces, width)[:, None] + np.arange(width + 1), pieces)
     north, east = shape_lat[members], shape_lon[members]
     least = np.full(len(lat), np.inf)
@@ -135,42 +137,50 @@ def _simplify(lats: list[np.ndarray], lons: list[np.ndarray], tolerance: float)
     return [np.flatnonzero(flags) for flags in np.split(kept, ends[:-1])]
 
 
-def _haversine_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    """Between positions in radians. Sines of differences are expanded, so a matrix needs none per cell."""
-
-    def half_sine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.sin(b / 2) * np.cos(a / 2) - np.cos(b / 2) * np.sin(a / 2)
+class Matcher:
+    """The dynamic programme cost[fix, point] = distance + the previous fix's least cost up to that point.
 
-    share = half_sine(lat1, lat2) ** 2 + np.cos(lat1) * np.cos(lat2) * half_sine(lon1, lon2) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(share, 1)))
-
-
-def _monotone_match(
-    lat: np.ndarray, lon: np.ndarray, shape_lat: np.ndarray, shape_lon: np.ndarray, block_cells: int
-) -> np.ndarray:
-    """Dynamic programme: cost[fix, point] = distance + the previous fix's least cost up to that point.
-
-    The way forward keeps one row per block of fixes, and the way back recomputes block by block, so
-    the table is never held whole.
+    The way forward keeps one row per block of fixes and the way back recomputes block by block, so the
+    table is never held whole.
     """
-    block = max(block_cells // max(1, len(shape_lat)), int(np.sqrt(len(lat))), 1)
-    firsts = range(0, len(lat), block)
 
-    def costs(first: int, before: np.ndarray) -> np.ndarray:
-        table = _haversine_km(lat[first : first + block, None], lon[first : first + block, None], shape_lat, shape_lon)
+    def __init__(
+        self,
+        lat: np.ndarray,
+        lon: np.ndarray,
+        shape_lat: np.ndarray,
+        shape_lon: np.ndarray,
+        entering: np.ndarray | None = None,
+        block_cells: int = BLOCK_CELLS,
+    ):
+        self.shape = _unit_vectors(shape_lat, shape_lon)
+        size = max(block_cells // len(shape_lat), math.isqrt(len(lat)))
+        self.blocks = np.split(_unit_vectors(lat, lon), range(size, len(lat), size), axis=1)
+        self.entering = [np.zeros(len(shape_lat)) if entering is None else entering]
+        for block in self.blocks[:-1]:
+            self.entering.append(self._table(block, self.entering[-1])[-1].copy())
+
+    def final_costs(self) -> np.ndarray:
+        return self._table(self.blocks[-1], self.entering[-1])[-1].copy()
+
+    def points(self, limit: int | None = None) -> np.ndarray:
+        point = self.shape.shape[1] - 1 if limit is None else limit
+        chosen = []
+        for block, before in zip(self.blocks[::-1], self.entering[::-1]):
+            for row in self._table(block, before)[::-1]:
+                point = row[: point + 1].argmin()
+                chosen.append(point)
+        return np.array(chosen[::-1])
+
+    def _table(self, block: np.ndarray, before: np.ndarray) -> np.ndarray:
+        chords = np.sqrt(sum((fixes[:, None] - points) ** 2 for fixes, points in zip(block, self.shape)))
+        table = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))
         for row in table:
             row += np.minimum.accumulate(before)
             before = row
         return table
 
-    entering = [np.zeros(len(shape_lat))]
-    for first in firsts[:-1]:
-        entering.append(costs(first, entering[-1])[-1].copy())
-
-    chosen = np.empty(len(lat), np.int64)
-    point = len(shape_lat) - 1
-    for first, before in reversed(list(zip(firsts, entering))):
-        table = costs(first, before)
-        for place in reversed(range(len(table))):
-            point = chosen[first + place] = table[place, : point + 1].argmin()
-    return chosen
+
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])

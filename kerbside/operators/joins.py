@@ -68,6 +68,7 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
 
     Catalyst pushes a predicate below a projection by copying the projected expression into every
     place that mentions it. A one-row generator stops that and stays inside whole-stage codegen.
-    It also stops column pruning, so select the needed columns first.
+    Branches of a plan that filter these rows differently then also share the shuffles below them.
+    It stops column pruning too, so select the needed columns first.
     """
     return rows.selectExpr("inline(array(struct(*)))")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, floor_div_sql, period_no
+from kerbside.operators.joins import evaluated_once
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,7 +61,7 @@ def with_running_total(
 
     ``slice_no`` cuts a key into slices and must not fall as ``order`` rises.
     """
-    sliced = rows.withColumns({"_slice": slice_no, "_amount": amount})
+    sliced = evaluated_once(rows.withColumns({"_slice": slice_no, "_amount": amount}))
     per_key = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "_slice")

@@ -12,13 +12,18 @@ from kerbside.operators import grid
 from kerbside.operators.joins import salted_join
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+def pairs_within(
+    left: DataFrame, right: DataFrame, radius_km: float, keys: Sequence[str] = (), salted: bool = False
+) -> DataFrame:
     """Every left row ``a`` and right row ``b`` with equal ``keys`` and a distance ``km`` within the radius.
 
     Both sides have ``latitude`` and ``longitude`` on the globe. A left row stays in its own cell and a
-    right row visits the cells it can reach, so each pair meets once. Crowded cells are salted.
+    right row visits the cells it can reach, so each pair meets once.
+
+    Adaptive execution splits cells that are crowded in bytes. ``salted`` spends a further pass to split
+    them by rows, for small tables whose pairs may be many.
     """
-    cell_km = max(6 * radius_km, grid.SMALLEST_CELL_KM)
+    cell_km = max(10 * radius_km, grid.SMALLEST_CELL_KM)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*(column for column in rows.columns if column not in keys)).alias(name))
@@ -26,5 +31,5 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, keys: Sequ
     staying = packed(left, "a").withColumn("cell", grid.cell_of("a.latitude", "a.longitude", cell_km))
     visiting = grid.spread_over_cells(packed(right, "b"), "b.latitude", "b.longitude", radius_km, cell_km)
     km = haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
-    met = salted_join(staying, visiting, [*keys, "cell"])
+    met = salted_join(staying, visiting, [*keys, "cell"]) if salted else staying.join(visiting, [*keys, "cell"])
     return met.selectExpr(*keys, "a", "b", f"explode(array({km})) AS km").where(F.col("km") <= radius_km)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div_sql, period_no, utc_date, utc_hour
 from kerbside.functions.geo import haversine_sql
+from kerbside.operators.joins import evaluated_once
 from kerbside.operators.ordered import with_neighbours, with_recent_previous
 from kerbside.operators.proximity import pairs_within
 from kerbside.operators.spans import merge_spans
@@ -85,6 +86,7 @@ def idle_spells(tracked: DataFrame, sessions: DataFrame, shortest_ms: int = 5 *
 
 def minute_positions(fixes: DataFrame) -> DataFrame:
     """One position per bus and full minute, interpolated along tracked steps only."""
+    fixes = evaluated_once(fixes.select(*PING_COLUMNS))
     first, last = floor_div_sql("start_ms", MINUTE_MS), floor_div_sql("end_ms", MINUTE_MS)
     share = "((minute_ms - start_ms) / (end_ms - start_ms))"
     between = (
@@ -119,7 +121,7 @@ def speed_grid(tracked: DataFrame, cells_per_degree: int = 500) -> DataFrame:
 def encounters(fixes: DataFrame, within_km: float = 0.05, within_ms: int = 15 * SECOND_MS) -> DataFrame:
     """Per date, the pairs of buses that reported from the same place at the same time."""
     slot_ms = 4 * within_ms
-    fixes = fixes.select(*PING_COLUMNS)
+    fixes = evaluated_once(fixes.select(*PING_COLUMNS))
     earlier = fixes.withColumn("slot", period_no("timestamp", slot_ms))
     reachable = F.sequence(period_no(f"timestamp - {within_ms}", slot_ms), period_no("timestamp", slot_ms))
     later = fixes.withColumn("slot", F.explode(reachable))

@@ -40,12 +40,13 @@ def valid_pings(raw: DataFrame) -> DataFrame:
 def fixes(valid: DataFrame) -> DataFrame:
     """Per vehicle and instant, the ping landed first, then the least by position, and its ``copies``.
 
-    This is an aggregate and not a window, so copies collapse before the shuffle.
+    This is an aggregate and not a window, so copies collapse before the shuffle. It sorts, which is
+    quickest with the nearly unique timestamp as the first key.
     """
     preference = ["landed_at", "latitude", "longitude"]
     others = [name for name in valid.columns if name not in (*PING_COLUMNS, *preference)]
     return (
-        valid.groupBy("vehicle_no", "timestamp")
+        valid.groupBy("timestamp", "vehicle_no")
         .agg(F.min(F.struct(*preference, *others)).alias("kept"), F.count("*").alias("copies"))
         .selectExpr("vehicle_no", "timestamp", "kept.*", "copies")
     )
@@ -57,25 +58,23 @@ def rejected_pings(judged: DataFrame, kept: DataFrame) -> DataFrame:
     ``judged`` and the fixes ``kept`` from it carry the ``text`` column.
     """
     contested = kept.where("copies > 1")
-    rivals = judged.where("reason IS NULL").join(contested, ["vehicle_no", "timestamp"], "left_semi")
+    suspects = judged.join(contested.select("vehicle_no", "timestamp", "copies"), ["vehicle_no", "timestamp"], "left")
+    columns = [*PING_COLUMNS, "landed_at", "reason"]
     surplus = (
-        rivals.selectExpr("text.*", "landed_at", "1 AS copies")
-        .unionByName(contested.selectExpr("text.*", "landed_at", "-1 AS copies"))
-        .groupBy(*PING_COLUMNS, "landed_at")
+        suspects.where("reason IS NOT NULL OR copies IS NOT NULL")
+        .selectExpr("text.*", "landed_at", "coalesce(reason, 'duplicate') AS reason", "1 AS copies")
+        .union(contested.selectExpr("text.*", "landed_at", "'duplicate'", "-1"))
+        .groupBy(*columns)
         .agg(F.sum("copies").alias("copies"))
         .where("copies > 0")
     )
     # A row that was resent without end is multiplied out again by many tasks, not by one.
-    duplicates = (
+    return (
         surplus.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_TASK})) AS done")
         .repartition(judged.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr(
-            *PING_COLUMNS,
-            "landed_at",
-            f"explode(array_repeat('duplicate', int(least(copies - done, {_COPIES_PER_TASK})))) AS reason",
-        )
+        .selectExpr(*columns, f"explode(sequence(1, least(copies - done, {_COPIES_PER_TASK})))")
+        .select(*columns)
     )
-    return judged.where("reason IS NOT NULL").select("text.*", "landed_at", "reason").unionByName(duplicates)
 
 
 def tracker_health(judged: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions import polyline
 from kerbside.functions.geo import haversine_km, on_globe
 from kerbside.functions.parsing import as_decimal
-from kerbside.functions.polyline import UNITS_PER_DEGREE, polyline_moves
 from kerbside.operators.joins import salted_join
 
 _STOPS = "array_remove(split(seq, ' '), '')"
@@ -64,12 +64,13 @@ def shape_points(routes: DataFrame) -> DataFrame:
     per_route = Window.partitionBy("route_id")
     in_order = per_route.orderBy("place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    moves = routes.select("route_id", F.posexplode(polyline_moves("poly")).alias("place", "move"))
+    encoded = routes.select("route_id", F.posexplode(polyline.encoded_points("poly")).alias("place", "point"))
     points = (
-        moves.withColumns(
+        encoded.withColumns(polyline.encoded_moves("point"))
+        .withColumns(
             {
-                "latitude": F.sum("move.north").over(so_far) / UNITS_PER_DEGREE,
-                "longitude": F.sum("move.east").over(so_far) / UNITS_PER_DEGREE,
+                "latitude": F.sum(polyline.decoded("north")).over(so_far) / polyline.UNITS_PER_DEGREE,
+                "longitude": F.sum(polyline.decoded("east")).over(so_far) / polyline.UNITS_PER_DEGREE,
             }
         )
         .withColumn("previous", F.lag(F.struct("latitude", "longitude")).over(in_order))

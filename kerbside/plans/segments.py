@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_hour_parts
 
 ROUTE_SEGMENT = ["route_id", "source", "destination"]
+# All that travel times need of a visit.
+VISIT_COLUMNS = ("routeid", "stop_id", "vehicle_no", "timestamp_val")
 
 
 def source_visits(pairs: DataFrame, visits: DataFrame) -> DataFrame:
@@ -29,7 +31,10 @@ def source_visits(pairs: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def travel_times(pairs: DataFrame, visits: DataFrame, keep_seq_no: bool = False) -> DataFrame:
-    """Minutes from each source visit to each destination visit of the same vehicle and hour."""
+    """Minutes from each source visit to each destination visit of the same vehicle and hour.
+
+    ``visits`` is read twice, so it should be stored.
+    """
 
     def at(end: str) -> DataFrame:
         return visits.selectExpr(

@@ -29,7 +29,7 @@ def nearby_pairs(stops: DataFrame, within_km: float = 0.3) -> DataFrame:
     """Every two stops within walking distance, and whether they have the same name."""
     placed = checkpoint(placed_stops(stops).withColumn("name", comparable_name("name")))
     return (
-        pairs_within(placed, placed, within_km)
+        pairs_within(placed, placed, within_km, salted=True)
         .where("a.stop_id < b.stop_id")
         .selectExpr("a.stop_id AS stop_a", "b.stop_id AS stop_b", "km", "coalesce(a.name = b.name, false) AS same_name")
     )
@@ -42,10 +42,10 @@ def stations(stops: DataFrame, link_km: float = 0.05) -> DataFrame:
     """
     placed = placed_stops(stops.drop("name"))
     sites = checkpoint(placed.groupBy(*_POSITION).agg(F.min("stop_id").alias("node")))
-    links = pairs_within(sites, sites, link_km).where("a.node < b.node").selectExpr("a.node AS a", "b.node AS b")
+    links = pairs_within(sites, sites, link_km, salted=True).selectExpr("a.node AS a", "b.node AS b").where("a < b")
     members = (
         placed.join(sites, _POSITION)
-        .join(connected_components(checkpoint(links)), "node", "left")
+        .join(connected_components(links), "node", "left")
         .selectExpr("stop_id", "coalesce(component, node) AS station_id", *_POSITION)
     )
     figures = members.groupBy("station_id").agg(

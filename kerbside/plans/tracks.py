@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, period_no
+from kerbside.functions.geo import haversine_sql
 from kerbside.operators import curves
+from kerbside.operators.intervals import file_by_hour
 from kerbside.plans.sessions import SESSION_KEY, during_session
 from kerbside.plans.trips import TRIP
+from kerbside.scratch import checkpoint, checkpoint_measured
 
 
 def off_route(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, limit_km: float = 0.1) -> DataFrame:
     """Per session, how many fixes lay more than ``limit_km`` from its route's shape, and the farthest."""
     return (
-        _hourly_tracks(_session_fixes(sessions, fixes), TRIP)
+        _hourly_tracks(during_session("timestamp").join(fixes, _routed(sessions)), TRIP)
         .join(shapes.where("size(shape) > 1"), "route_id")
         .select(*TRIP, F.explode(curves.offsets_from_shape("track", "shape")).alias("km"))
         .groupBy(*TRIP)
@@ -26,15 +31,43 @@ def off_route(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, limit_km
     )
 
 
-def map_matched(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame) -> DataFrame:
+def map_matched(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, fixes_per_part: int = 250_000) -> DataFrame:
     """Each in-session fix placed along its route's shape, so that progress never runs backwards.
 
-    The best match depends on the whole session, which therefore goes to one task: a day's fixes of one
-    vehicle at most.
+    The best match depends on the whole session. A session with very many fixes is nevertheless cut at
+    full hours into parts, which hand each other one cost per shape point on the way forward and one
+    point on the way back. The result is still exact. Ordinary sessions have a single part.
     """
-    drawn = sessions.selectExpr(*(f"{name} AS {name}" for name in SESSION_KEY), "routeid AS route_id").join(shapes, "route_id")
-    return curves.match_to_shapes(_session_fixes(sessions, fixes), drawn, TRIP).selectExpr(
-        *SESSION_KEY, "timestamp", "route_id", "point_no", "along_km", "offset_km", "cost_km AS session_cost_km"
+    parts, last_part = _session_parts(sessions, fixes, fixes_per_part)
+    parts = parts.join(shapes, "route_id")
+
+    entered = [parts.where("part = 0").withColumn("entering", F.lit(None).cast("array<double>"))]
+    for part in range(1, last_part + 1):
+        leaving = entered[-1].where("part < last_part").select(
+            *SESSION_KEY, curves.match_costs("track", "shape", "entering").alias("entering")
+        )
+        entered.append(parts.where(F.col("part") == part).join(checkpoint(leaving), SESSION_KEY))
+
+    def decide(part: DataFrame) -> DataFrame:
+        km = haversine_sql("fix.latitude", "fix.longitude", "shape[index].latitude", "shape[index].longitude")
+        placed = f"""named_struct('timestamp', fix.timestamp, 'point_no', index + 1,
+                                  'along_km', shape[index].along_km, 'offset_km', {km})"""
+        chosen = part.withColumn("chosen", curves.matched_indexes("track", "shape", "entering", "limit"))
+        return chosen.selectExpr(*TRIP, f"zip_with(track, chosen, (fix, index) -> {placed}) AS placed").selectExpr(
+            "*", "aggregate(placed, 0D, (km, fix) -> km + fix.offset_km) AS session_cost_km"
+        )
+
+    matched = decide(entered.pop().withColumn("limit", F.lit(None).cast("int")))
+    if entered:
+        decided = [checkpoint(matched)]
+        for part in reversed(entered):
+            limits = decided[-1].selectExpr(*SESSION_KEY, "placed[0].point_no - 1 AS limit")
+            decided.append(checkpoint(decide(part.join(limits, SESSION_KEY, "left"))))
+        matched = reduce(DataFrame.union, decided)
+        costs = matched.groupBy(*SESSION_KEY).agg(F.sum("session_cost_km").alias("session_cost_km"))
+        matched = matched.drop("session_cost_km").join(costs, SESSION_KEY)
+    return matched.selectExpr(*TRIP, "session_cost_km", "inline_outer(placed)").select(
+        *SESSION_KEY, "timestamp", "route_id", "point_no", "along_km", "offset_km", "session_cost_km"
     )
 
 
@@ -47,11 +80,30 @@ def simplified(fixes: DataFrame, tolerance_km: float = 0.025) -> DataFrame:
     )
 
 
-def _session_fixes(sessions: DataFrame, fixes: DataFrame) -> DataFrame:
-    routed = sessions.where("routeid IS NOT NULL").withColumnRenamed("routeid", "route_id")
-    return during_session("timestamp").join(fixes, routed)
+def _routed(sessions: DataFrame) -> DataFrame:
+    return sessions.where("routeid IS NOT NULL").withColumnRenamed("routeid", "route_id")
+
+
+def _tracks(fixes: DataFrame, keys: list[Column | str]) -> DataFrame:
+    return fixes.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(timestamp, latitude, longitude))) AS track"))
 
 
 def _hourly_tracks(fixes: DataFrame, keys: list[str]) -> DataFrame:
-    track = F.expr("sort_array(collect_list(struct(timestamp, latitude, longitude))) AS track")
-    return fixes.groupBy(*keys, period_no("timestamp", HOUR_MS).alias("hour_no")).agg(track)
+    return _tracks(fixes, [*keys, period_no("timestamp", HOUR_MS).alias("hour_no")])
+
+
+def _session_parts(sessions: DataFrame, fixes: DataFrame, fixes_per_part: int) -> tuple[DataFrame, int]:
+    """The ``track`` of each session's ``part``, numbered from 0, and the greatest such number."""
+    fixes = checkpoint(fixes)
+    counts = fixes.groupBy(F.col("vehicle_no").alias("userid"), period_no("timestamp", HOUR_MS).alias("hour_no")).count()
+    per_session = Window.partitionBy(*SESSION_KEY)
+    filed, measured = checkpoint_measured(
+        file_by_hour(_routed(sessions), "sessionstarttime", "sessionendtime")
+        .join(counts, ["userid", "hour_no"])
+        .withColumn("before", F.sum("count").over(per_session.orderBy("hour_no")) - F.col("count"))
+        .withColumn("part", F.dense_rank().over(per_session.orderBy(F.expr(f"before div {fixes_per_part}"))) - 1)
+        .withColumn("last_part", F.max("part").over(per_session)),
+        last_part="max(part)",
+    )
+    parts = _tracks(during_session("timestamp").match(fixes, filed), [*TRIP, "part", "last_part"])
+    return (checkpoint(parts), measured["last_part"]) if measured["last_part"] else (parts, 0)

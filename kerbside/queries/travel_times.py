@@ -14,6 +14,7 @@ from kerbside.functions.clock import HOUR_PARTS
 from kerbside.jobs import stages
 from kerbside.plans import segments, sessions, visits
 from kerbside.plans.pings import PING_COLUMNS
+from kerbside.scratch import checkpoint
 from kerbside.session import side_by_side
 from kerbside.sources import tables
 from kerbside.sources.warehouse import Warehouse
@@ -82,7 +83,7 @@ def session_visits_local_time(spark: SparkSession, data_dir: str, zone: str = "A
 def source_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits at the first stop of each segment, keeping segments that no bus was seen to start."""
     data = TransitData(spark, data_dir)
-    started = segments.source_visits(data.stop_pairs, data.visits)
+    started = segments.source_visits(data.stop_pairs, checkpoint(data.visits))
     return started.select(*data.stop_pairs.columns, "timestamp_source", "name", "vehicle_no", *HOUR_PARTS)
 
 
@@ -101,7 +102,8 @@ def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 50th, 90th and 99th percentiles of each route segment's forward travel times."""
     data = TransitData(spark, data_dir)
-    return segments.estimated_percentiles(segments.travel_times(data.stop_pairs, data.visits))
+    stored = checkpoint(data.visits.select(*segments.VISIT_COLUMNS))
+    return segments.estimated_percentiles(segments.travel_times(data.stop_pairs, stored))
 
 
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ No result depends on the settings made here; the library runs in any session.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,10 +34,18 @@ LOCAL_SETTINGS = {
     # Spread even a few megabytes over all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A checksum file beside every file nearly doubles the cost of partitioned tables on a local disk.
+    # On a local disk, a checksum file beside every file nearly doubles the cost of writing many.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
+_OVERRIDES_LOCK = threading.Lock()
+# Per session and setting: how many callers override it now, and its value before the first did.
+_overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
+
 
 def build_session(
     name: str = "kerbside", local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -47,6 +58,28 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings that Spark offers only per session, until the last concurrent caller is done."""
+    with _OVERRIDES_LOCK:
+        for key, value in settings.items():
+            callers, usual = _overrides.get((id(spark), key)) or (0, spark.conf.get(key, None))
+            _overrides[id(spark), key] = (callers + 1, usual)
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDES_LOCK:
+            for key in settings:
+                callers, usual = _overrides.pop((id(spark), key))
+                if callers > 1:
+                    _overrides[id(spark), key] = (callers - 1, usual)
+                elif usual is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, usual)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], description: str | None = None) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle."""
 

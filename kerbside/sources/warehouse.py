@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.scratch import scratch_folder
+from kerbside.session import overridden
 from kerbside.sources.csv_files import READ_OPTIONS, write_csv
 from kerbside.sources.folders import REPLACE_OPTIONS, Folder
 from kerbside.sources.tables import TABLES, Table
@@ -19,6 +20,10 @@ _VERBATIM = "verbatim_ids"
 _VERBATIM_MARKER = "_VERBATIM_IDS"
 _UNFIT_FOR_FOLDER = r"octet_length({0}) NOT BETWEEN 1 AND 72 OR {0} RLIKE r'\A__|\p{{Cntrl}}|_COPYING_\z'"
 
+# Writing many folders costs per file and not per byte, so even little data should use every core.
+_SPREAD_SMALL_OUTPUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,7 +58,8 @@ class Warehouse:
         if ids:
             rows = _set_aside_unfit_ids(rows, ids).observe(unfit, F.count(_VERBATIM).alias("rows"))
         options = REPLACE_OPTIONS | ({"partitionOverwriteMode": "dynamic"} if only_given_partitions else {})
-        rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
+        with overridden(self.spark, _SPREAD_SMALL_OUTPUT if table.partition_by else {}):
+            rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
         if ids and unfit.get.get("rows"):
             self.folder(table).mark(_VERBATIM_MARKER)
 
@@ -90,9 +96,10 @@ class Warehouse:
         # Given all those folders at once, it lists them in a single job.
         reader = self.spark.read.schema(schema)
         upper_levels = "/".join(f"{name}=*" for name in table.partition_by[:-1])
-        if upper_levels and self.folder(table).matches(upper_levels):
-            return reader.option("basePath", self.path(table)).parquet(f"{self.path(table)}/{upper_levels}")
-        return reader.parquet(self.path(table))
+        with overridden(self.spark, {_LISTING_TASKS: 2 * self.spark.sparkContext.defaultParallelism}):
+            if upper_levels and self.folder(table).matches(upper_levels):
+                return reader.option("basePath", self.path(table)).parquet(f"{self.path(table)}/{upper_levels}")
+            return reader.parquet(self.path(table))
 
 
 def _columns(table: Table) -> list[str]:

@@ -8,12 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.session import overridden
 from kerbside.sources.commits import KeyedTable
 from kerbside.sources.tables import Table
 from kerbside.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass
 class StreamJob:
@@ -61,11 +60,10 @@ class StreamJob:
     def _launch(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.warehouse.path(f"checkpoints/{name}"))
+        # No output here waits for the watermark, so a batch without data would do nothing of use.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings as it starts.
-        conf = self.warehouse.spark.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
-        try:
+        with overridden(self.warehouse.spark, settings):
             self.queries.append(writer.start())
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
