@@ -11,12 +11,16 @@ EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 
 
+def separation_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The haversine of the angle between two positions: it orders like their distance, at less cost."""
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    return f"({north} + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
+
+
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """``haversine_km`` as SQL text, for use inside larger expressions."""
-    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    # Between antipodes the sum may exceed 1 by a hair, which makes asin NaN.
-    return f"({2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({north} + {east})), pi() / 2))"
+    # Between antipodes the separation may exceed 1 by a hair, which makes asin NaN.
+    return f"({2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({separation_sql(lat1, lon1, lat2, lon2)})), pi() / 2))"
 
 
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import haversine_km, haversine_sql, on_globe
+from kerbside.functions.geo import haversine_km, on_globe, separation_sql
 from kerbside.operators import grid
 from kerbside.operators.grid import AXES
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
@@ -24,6 +24,7 @@ from kerbside.operators.joins import broadcast_if_small, evaluated_once
 CELL_KM = 0.2
 # Widths of the search tree's levels in doublings of CELL_KM, from the whole globe down.
 _LEVELS = (grid.INDEX_BITS, 12, 9, 6, 3)
+_UNROLLED = 4
 
 
 def nearest_stop(positions: DataFrame, stops: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def nearest_stop_within(positions: DataFrame, stops: DataFrame, radius_km: float
     return _search_around(positions, stops, radius_km, "inner").where(F.col("km") <= radius_km)
 
 
-def away_from_stops(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
-    """The positions that have no stop within ``radius_km``."""
+def with_stop_distance(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
+    """Every position with the distance ``km`` to its nearest stop, null if that is beyond ``radius_km``."""
     found = _search_around(positions, stops.select("stop_id", "lat_stop", "lon_stop"), radius_km, "left")
-    return found.where(f"km IS NULL OR km > {radius_km}D").select(*positions.columns)
+    return found.selectExpr(*positions.columns, f"IF(km <= {radius_km}D, km, NULL) AS km")
 
 
 def all_stops_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
@@ -78,14 +79,25 @@ def _search_around(positions: DataFrame, stops: DataFrame, radius_km: float, how
 
 
 def _pick(located: DataFrame, index: DataFrame, how: str) -> DataFrame:
-    candidates = broadcast_if_small(index.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates")))
-    km = haversine_sql("latitude", "longitude", "stop.lat_stop", "stop.lon_stop")
-    best = f"array_min(transform(candidates, (stop, place) -> named_struct('km', {km}, 'place', place))).place"
-    chosen = F.expr(f"inline(array(candidates[IF(size(candidates) = 1, 0, {best})]))")
-    return (
-        located.join(candidates, "cell", how)
-        .select(*(name for name in located.columns if name != "cell"), chosen)
-        .withColumn("km", haversine_km("latitude", "longitude", "lat_stop", "lon_stop"))
+    candidates = index.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates"))
+    kept = [name for name in located.columns if name != "cell"]
+    km = haversine_km("latitude", "longitude", "stop.lat_stop", "stop.lon_stop")
+    chosen = located.join(broadcast_if_small(candidates), "cell", how).select(*kept, _best_candidate().alias("stop"))
+    return evaluated_once(chosen).select(*kept, "stop.*", F.explode(F.array(km)).alias("km"))
+
+
+def _best_candidate() -> Column:
+    """Spark interprets lambdas but compiles plain expressions, so the usual short lists are spelled out."""
+
+    def ranked(stop: str, place: int | str) -> str:
+        apart = separation_sql("latitude", "longitude", f"{stop}.lat_stop", f"{stop}.lon_stop")
+        return f"IF({place} < size(candidates), named_struct('apart', {apart}, 'place', {place}), NULL)"
+
+    few = ", ".join(ranked(f"candidates[{place}]", place) for place in range(_UNROLLED))
+    return F.expr(
+        f"""candidates[CASE WHEN size(candidates) = 1 THEN 0
+                            WHEN size(candidates) <= {_UNROLLED} THEN least({few}).place
+                            ELSE array_min(transform(candidates, (stop, n) -> {ranked("stop", "n")})).place END]"""
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, MINUTE_MS, is_weekend, period_no, utc_date, utc_hour, week_start
 from kerbside.functions.geo import haversine_km
-from kerbside.plans.routes import agencies, route_segments
+from kerbside.plans.routes import agencies, route_segments, stop_pairs
 from kerbside.plans.segments import ROUTE_SEGMENT
 
 SEGMENT = ["source", "destination"]
@@ -53,6 +53,49 @@ def time_profile(legs: DataFrame) -> DataFrame:
     )
 
 
+def running_times(legs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each measured route's segments in driving order, with their median times and the sum so far.
+
+    ``unmeasured`` counts the segments so far that have no leg, and are thus missing from that sum.
+    """
+    medians = legs.groupBy(*ROUTE_SEGMENT).agg(F.count("*").alias("legs"), F.median("minutes").alias("median_minutes"))
+    per_route = Window.partitionBy("route_id")
+    so_far = per_route.orderBy("seq_no")
+    return (
+        stop_pairs(routes)
+        .join(medians, ROUTE_SEGMENT, "left")
+        .withColumn("measured", F.count("legs").over(per_route))
+        .where("measured > 0")
+        .select(
+            "route_id",
+            "seq_no",
+            *SEGMENT,
+            F.zeroifnull("legs").alias("legs"),
+            "median_minutes",
+            F.sum("median_minutes").over(so_far).alias("elapsed_minutes"),
+            F.count_if(F.isnull("legs")).over(so_far).alias("unmeasured"),
+        )
+    )
+
+
+def hourly_method_bias(legs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per route segment, the mean forward time of ``segments.hourly_statistics`` against that of the legs.
+
+    Pairing all visits of an hour adds part of the dwell and pairs of different trips, and loses the
+    ``hour_crossing_legs``.
+    """
+    paired = hourly.groupBy(*ROUTE_SEGMENT).agg(
+        F.expr("try_divide(sum(mean_minutes * forward_pairs), sum(forward_pairs)) AS paired_minutes")
+    )
+    crosses_hour = period_no("departure_ms", HOUR_MS) != period_no("arrival_ms", HOUR_MS)
+    driven = legs.groupBy(*ROUTE_SEGMENT).agg(
+        F.count("*").alias("legs"),
+        F.count_if(crosses_hour).alias("hour_crossing_legs"),
+        F.avg("minutes").alias("leg_minutes"),
+    )
+    return driven.join(paired, ROUTE_SEGMENT, "left").selectExpr("*", "paired_minutes - leg_minutes AS bias_minutes")
+
+
 def slowest_segments(
     legs: DataFrame, routes: DataFrame, stops: DataFrame, places: int = 10, fewest_legs: int = 3
 ) -> DataFrame:

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date
-from kerbside.functions.geo import on_globe
-from kerbside.operators.joins import evaluated_once
+from kerbside.functions.geo import on_globe, to_whole_metres
+from kerbside.operators.intervals import overlap_join
+from kerbside.operators.joins import broadcast_if_small, evaluated_once
+from kerbside.operators.nearest import with_stop_distance
 from kerbside.plans.routes import route_stops
+from kerbside.plans.sessions import SESSION_COLUMNS, during_session, is_valid_session, time_in_service
+from kerbside.plans.visits import AT_STOP_KM, is_at_stop
 
 # 2 ** 15 registers give a standard error of 0.6% in at most 32 KiB.
 _SKETCH_BITS = 15
@@ -45,6 +49,64 @@ def broken_links(dispatch: DataFrame, pings: DataFrame, stops: DataFrame, routes
     return reduce(DataFrame.unionByName, problems)
 
 
+def misspelt_vehicles(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
+    """Vehicle ids that differ from a more common one only in case, spaces or punctuation.
+
+    ``likely_id`` is the spelling with the most pings, then the most sessions, then the least.
+    """
+    uses = (
+        pings.selectExpr("vehicle_no AS id", "true AS is_ping")
+        .union(dispatch.selectExpr("userid", "false"))
+        .groupBy("id")
+        .agg(F.expr("count_if(is_ping) AS pings"), F.expr("count_if(NOT is_ping) AS sessions"))
+    )
+    plate = F.upper(F.regexp_replace("id", r"[^\p{L}\p{N}]", ""))
+    spellings = evaluated_once(uses).withColumn("plate", plate).where("plate != ''")
+    usual = spellings.groupBy("plate").agg(F.expr("min_by(id, struct(-pings, -sessions, id)) AS likely_id"))
+    return spellings.join(usual, "plate").where("id != likely_id").select("id", "likely_id", "pings", "sessions")
+
+
+def ping_funnel(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per landing date, how many pings survive each step on the way to a visit. Each ping counts once."""
+    within = during_session("timestamp")
+    service = time_in_service(within.file(dispatch.select(*SESSION_COLUMNS), pings), ["userid"])
+    located = with_stop_distance(pings, stops, AT_STOP_KM).withColumn("distance", to_whole_metres("km"))
+    readable = F.expr("vehicle_no IS NOT NULL AND timestamp IS NOT NULL") & on_globe("latitude", "longitude")
+    in_session = readable & F.isnotnull("userid")
+    return (
+        within.match(located, broadcast_if_small(service), "left")
+        .groupBy(utc_date("unix_millis(landed_at)").alias("landing_date"))
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(readable).alias("readable"),
+            F.count_if(in_session).alias("in_session"),
+            F.count_if(in_session & is_at_stop()).alias("at_stop"),
+        )
+    )
+
+
+def reconcile_hand_sent(lines: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each distinct valid trip of the hand-sent files, against the session of its bus that overlaps it most.
+
+    A session counts if it covers half of the trip or more. ``verdict`` is "known", "other_route" or "missing".
+    """
+    trips = evaluated_once(lines.where(is_valid_session()).groupBy(*SESSION_COLUMNS).agg(F.count("*").alias("lines")))
+    span = ("sessionstarttime", "sessionendtime")
+    known = sessions.select(*SESSION_COLUMNS).toDF("userid", "known_start", "known_end", "known_route")
+    matches = (
+        overlap_join(trips, known, ["userid"], span, ("known_start", "known_end"))
+        .selectExpr("*", "least(sessionendtime, known_end) - greatest(sessionstarttime, known_start) AS shared_ms")
+        .where("2 * shared_ms >= sessionendtime - sessionstarttime")
+        .groupBy("userid", *span)
+        .agg(F.expr("max(struct(shared_ms, known_start, known_route)) AS best"))
+    )
+    verdict = """CASE WHEN best IS NULL THEN 'missing'
+                      WHEN routeid <=> best.known_route THEN 'known' ELSE 'other_route' END AS verdict"""
+    return trips.join(matches, ["userid", *span], "left").selectExpr(
+        *trips.columns, "best.known_start", "best.known_route", verdict
+    )
+
+
 def daily_sketches(pings: DataFrame) -> DataFrame:
     """Per landing date, the number of pings and mergeable sketches of their distinct values."""
 

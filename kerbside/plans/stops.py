@@ -9,7 +9,7 @@ from kerbside.functions.geo import haversine_km, on_globe
 from kerbside.functions.names import comparable_name
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import evaluated_once
-from kerbside.operators.nearest import away_from_stops, nearest_stop_within
+from kerbside.operators.nearest import nearest_stop_within, with_stop_distance
 from kerbside.operators.ordered import exact_median
 from kerbside.operators.proximity import pairs_within
 from kerbside.scratch import checkpoint
@@ -76,7 +76,8 @@ def unlisted_halts(
 ) -> DataFrame:
     """Clusters of touching map cells where buses often stand although no stop is within ``clear_km``."""
     per_vehicle = checkpoint(
-        away_from_stops(standing.select("vehicle_no", *_POSITION), stops, clear_km)
+        with_stop_distance(standing.select("vehicle_no", *_POSITION), stops, clear_km)
+        .where("km IS NULL")
         .selectExpr(
             "*",
             f"int(floor(latitude * {cells_per_degree})) AS cell_y",

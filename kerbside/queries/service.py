@@ -23,6 +23,12 @@ def segment_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.time_profile(TransitData(spark, data_dir).legs)
 
 
+def route_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median driving times along each route in stop order, as a basis for timetables."""
+    data = TransitData(spark, data_dir)
+    return legs.running_times(data.legs, data.routes)
+
+
 def slowest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's ten slowest segments, as candidates for bus priority."""
     data = TransitData(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.dataset import TransitData
 from kerbside.functions.clock import HOUR_PARTS
 from kerbside.jobs import stages
-from kerbside.plans import segments, sessions, visits
+from kerbside.plans import legs, segments, sessions, visits
 from kerbside.plans.pings import PING_COLUMNS
 from kerbside.scratch import checkpoint
 from kerbside.session import side_by_side
@@ -93,6 +93,12 @@ def segment_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.hourly_summary(data.stop_pairs, data.visits)
 
 
+def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the main result's forward times are from the actual drives, and how many drives it loses."""
+    data = TransitData(spark, data_dir)
+    return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.visits))
+
+
 def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits and stops each route would show under other at-stop radii."""
     data = TransitData(spark, data_dir)

@@ -12,6 +12,8 @@ from kerbside.functions.clock import DAY_MS, SECOND_MS, period_no
 from kerbside.sources.folders import Folder
 from kerbside.sources.landing import LandingFolder
 
+_ROWS_PER_FILE = 5_000_000
+
 
 def deliveries(raw: DataFrame, count: int) -> list[DataFrame]:
     """Divide rows into ``count`` consecutive ranges of UTC landing days."""
@@ -22,9 +24,13 @@ def deliveries(raw: DataFrame, count: int) -> list[DataFrame]:
 
 
 def replay(raw: DataFrame, path: str, batches: int = 3) -> LandingFolder:
-    """Lay rows out in a new folder so that a stream takes them in landing order, in about ``batches`` steps."""
+    """Lay rows out in a new folder so that a stream takes them in landing order.
+
+    A batch has one file per core at most, so a large archive takes more than ``batches`` steps.
+    """
     spark = raw.sparkSession
-    files = batches * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    files = max(batches * cores, raw.count() // _ROWS_PER_FILE)
     raw.repartitionByRange(files, F.col("landed_at"), F.hash(*raw.columns)).write.parquet(path)
 
     # A file stream goes by modification time, and tasks finish in any order.
@@ -33,4 +39,4 @@ def replay(raw: DataFrame, path: str, batches: int = 3) -> LandingFolder:
     now = int(time.time()) * SECOND_MS
     for place, name in enumerate(names):
         folder.set_modified(name, now - (len(names) - place) * SECOND_MS)
-    return LandingFolder(spark, path, files_per_batch=max(1, len(names) // batches))
+    return LandingFolder(spark, path, files_per_batch=min(cores, max(1, len(names) // batches)))

@@ -22,6 +22,11 @@ _UNFIT_FOR_FOLDER = r"octet_length({0}) NOT BETWEEN 1 AND 72 OR {0} RLIKE r'\A__
 
 # Writing many folders costs per file and not per byte, so even little data should use every core.
 _SPREAD_SMALL_OUTPUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# On a local disk, Hadoop would add a checksum file to each of the many files. Parquet has checksums of its own.
+_NO_LOCAL_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -42,23 +47,26 @@ class Warehouse:
         return Folder(self.spark, self.path(table))
 
     def write(self, table: Table, rows: DataFrame, only_given_partitions: bool = False) -> None:
-        """Replace the table, or only the partitions that ``rows`` fall in.
-
-        Rows are rebalanced by partition first: a small partition becomes one file, and a huge one is
-        split between tasks.
-        """
+        """Replace the table, or only the partitions that ``rows`` fall in."""
         rows = rows.selectExpr(*_columns(table))
         if table.file_format == "csv":
             write_csv(rows, self.path(table), table.partition_by)
-            return
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+        elif table.partition_by:
+            self._write_partitions(table, rows, only_given_partitions)
+        else:
+            rows.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(self.path(table))
+
+    def _write_partitions(self, table: Table, rows: DataFrame, only_given_partitions: bool) -> None:
+        """Rows are rebalanced first: a small partition becomes one file, and a huge one is split between tasks."""
+        rows = rows.hint("rebalance", *table.partition_by)
         ids = [name for name, kind in rows.dtypes if name in table.partition_by and kind == "string"]
         unfit = Observation()
         if ids:
             rows = _set_aside_unfit_ids(rows, ids).observe(unfit, F.count(_VERBATIM).alias("rows"))
-        options = REPLACE_OPTIONS | ({"partitionOverwriteMode": "dynamic"} if only_given_partitions else {})
-        with overridden(self.spark, _SPREAD_SMALL_OUTPUT if table.partition_by else {}):
+        options = REPLACE_OPTIONS | _NO_LOCAL_CHECKSUM_FILES
+        if only_given_partitions:
+            options["partitionOverwriteMode"] = "dynamic"
+        with overridden(self.spark, _SPREAD_SMALL_OUTPUT):
             rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
         if ids and unfit.get.get("rows"):
             self.folder(table).mark(_VERBATIM_MARKER)

@@ -51,25 +51,33 @@ class SessionPings(StreamJob):
         "latitude double, longitude double",
     )
 
-    def start(self, raw: DataFrame, raw_dispatch: DataFrame) -> None:
+    def start(self, raw: DataFrame, raw_dispatch: DataFrame, salts: int = 8) -> None:
+        """A live batch lies within an hour or two, so hours alone would not spread a busy vehicle number.
+
+        Its pings are dealt into ``salts`` groups as well, and the far fewer sessions copied to each.
+        ``salts`` must stay the same when the job is resumed.
+        """
+        dealt = F.pmod(F.hash("timestamp", F.spark_partition_id()), salts)
         pings = (
             evaluated_once(typed_pings(raw, keep=["landed_at"]))
             .where(landed_within("timestamp", LONGEST_DELAY_MS))
-            .select(*PING_COLUMNS, period_no("timestamp", HOUR_MS).alias("ping_hour"))
+            .select(*PING_COLUMNS, period_no("timestamp", HOUR_MS).alias("ping_hour"), dealt.alias("ping_salt"))
         )
         sessions = (
             evaluated_once(typed_dispatch(raw_dispatch, keep=["landed_at"]))
             .where(is_valid_session() & landed_within("sessionstarttime", LONGEST_DELAY_MS))
-            .select(*SESSION_COLUMNS)
+            .selectExpr(*SESSION_COLUMNS, f"explode(sequence(0, {salts - 1})) AS salt")
         )
         filed = file_by_hour(sessions, "sessionstarttime", "sessionendtime")
-        # The last condition follows from the others; it tells Spark when a row can no longer match.
+        # The last two conditions follow from the others; they tell Spark when a row can no longer match.
         holds = F.expr(
-            f"""vehicle_no = userid AND ping_hour = hour_no
+            f"""vehicle_no = userid AND ping_hour = hour_no AND ping_salt = salt
                 AND timestamp >= sessionstarttime AND timestamp <= sessionendtime
                 AND ping_time >= start_time AND ping_time <= start_time + INTERVAL {LONGEST_SESSION_MS} MILLISECONDS"""
         )
-        matches = _watermarked(pings, "timestamp", "ping_time").join(_watermarked(filed, "sessionstarttime", "start_time"), holds)
+        matches = _watermarked(pings, "timestamp", "ping_time").join(
+            _watermarked(filed, "sessionstarttime", "start_time"), holds
+        )
         self._append_to(self.MATCHES, matches.select(*SESSION_COLUMNS[1:], *PING_COLUMNS))
 
     def read(self) -> DataFrame:
