@@ -44,7 +44,8 @@ class HourlyTravelTimes:
 
     def _times(self, pings: DataFrame) -> DataFrame:
         at_stops = visits.session_pings_at_stops(self.dispatch, pings, self.stops)
-        return segments.travel_times(self.pairs, checkpoint(visits.visits_by_hour(at_stops).select(*segments.VISIT_COLUMNS)))
+        stored = checkpoint(visits.visits_by_hour(at_stops).select(*segments.VISIT_COLUMNS))
+        return segments.travel_times(self.pairs, stored)
 
 
 def compact_visits(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,8 @@ class SessionTable:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.sessions = KeyedTable(warehouse.folder("sessions"), f"{DISPATCH.schema}, landed_at timestamp_ltz", SESSION_KEY)
+        schema = f"{DISPATCH.schema}, landed_at timestamp_ltz"
+        self.sessions = KeyedTable(warehouse.folder("sessions"), schema, SESSION_KEY)
         self.quarantine = KeyedTable(
             warehouse.folder("sessions_quarantine"),
             f"{RAW_SCHEMAS['dispatch_raw']}, copies bigint",

@@ -75,7 +75,7 @@ def trip_traits(sessions: DataFrame, tracked: DataFrame, legs: DataFrame) -> Dat
 
 def train(warehouse: Warehouse, traits: DataFrame) -> None:
     """Store each trait's median and spread per route, and for the network under a null route."""
-    quartiles = (F.expr(f"percentile(rint({trait} * 100) / 100, array(0.25, 0.5, 0.75)) AS {trait}") for trait in TRAITS)
+    quartiles = (F.percentile(F.round(trait, 2), [0.25, 0.5, 0.75]).alias(trait) for trait in TRAITS)
     norms = (
         traits.rollup("route_id")
         .agg(F.count("*").alias("trips"), *quartiles)

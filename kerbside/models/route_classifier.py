@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import grid
 from kerbside.plans.sessions import SESSION_KEY, during_session
-from kerbside.session import side_by_side
 from kerbside.sources.warehouse import Warehouse
 
 _CELL_KM = 0.2
@@ -58,7 +57,8 @@ def train(warehouse: Warehouse, labelled: DataFrame, marks: DataFrame) -> None:
         "routeid AS route", "cell", "heading", "bigint(1e6 * share / length) AS weight"
     )
     habits = labelled.groupBy("userid", F.col("routeid").alias("route")).agg(F.count("*").alias("weight"))
-    side_by_side(warehouse.spark, lambda: warehouse.store(_PROFILES, profiles), lambda: warehouse.store(_HABITS, habits))
+    warehouse.store(_PROFILES, profiles)
+    warehouse.store(_HABITS, habits)
 
 
 def predict(warehouse: Warehouse, sessions: DataFrame, marks: DataFrame) -> DataFrame:
@@ -68,10 +68,11 @@ def predict(warehouse: Warehouse, sessions: DataFrame, marks: DataFrame) -> Data
         scores = votes.groupBy(*keys, "route").agg(F.sum("weight").alias("score"))
         return scores.groupBy(*keys).agg(F.expr(f"min_by(route, struct(-score, route)) AS {name}"))
 
+    shared_marks = marks.join(warehouse.read(_PROFILES), ["cell", "heading"])
     habits = warehouse.read(_HABITS)
     commonest = F.lit(best(habits, [], "route").first().route).cast("string")
     return (
-        sessions.join(best(marks.join(warehouse.read(_PROFILES), ["cell", "heading"]), SESSION_KEY, "alike"), SESSION_KEY, "left")
+        sessions.join(best(shared_marks, SESSION_KEY, "alike"), SESSION_KEY, "left")
         .join(best(habits, ["userid"], "usual"), "userid", "left")
         .select(*sessions.columns, F.coalesce("alike", "usual", commonest).alias("predicted_route"))
     )

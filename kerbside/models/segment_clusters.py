@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_hour
@@ -28,7 +28,9 @@ _ATTEMPTS = 5
 
 def profiles(legs: DataFrame, fewest_legs: int = 5) -> DataFrame:
     """Per segment and period, its mean time relative to its mean over the day; 1 without legs."""
-    ratios = (F.expr(f"coalesce(avg(ms) FILTER (WHERE {hours}) / avg(ms), 1) AS {name}") for name, hours in PERIODS.items())
+    ratios = (
+        F.expr(f"coalesce(avg(ms) FILTER (WHERE {hours}) / avg(ms), 1) AS {name}") for name, hours in PERIODS.items()
+    )
     return (
         legs.withColumns({"hour": utc_hour("departure_ms"), "ms": F.expr("arrival_ms - departure_ms")})
         .groupBy(*SEGMENT)
@@ -62,9 +64,11 @@ def train(warehouse: Warehouse, segment_profiles: DataFrame, clusters: int = 4,
 
 def assign(warehouse: Warehouse, segment_profiles: DataFrame) -> DataFrame:
     """Add the ``cluster`` whose stored centre is nearest."""
-    distances = [
-        F.struct(sum((F.col(period) - centre[period]) ** 2 for period in PERIODS), F.lit(centre.cluster).alias("cluster"))
-        for centre in warehouse.read(CENTRES).collect()
-    ]
+
+    def ranked(centre: Row) -> Column:
+        squared_distance = sum((F.col(period) - centre[period]) ** 2 for period in PERIODS)
+        return F.struct(squared_distance, F.lit(centre.cluster).alias("cluster"))
+
+    distances = [ranked(centre) for centre in warehouse.read(CENTRES).collect()]
     nearest = F.array_min(F.array(*distances))["cluster"] if distances else F.lit(None).cast("int")
     return segment_profiles.withColumn("cluster", nearest)

@@ -45,13 +45,15 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
         names = scratch_table(offers.groupBy("node").agg(F.min_by("name", "rank").alias("name")), "components")
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        edges = scratch_table(renamed.where("new_a != new_b").selectExpr("new_a AS a", "new_b AS b").distinct(), "edges")
+        remaining = renamed.selectExpr("new_a AS a", "new_b AS b").where("a != b")
+        edges = scratch_table(remaining.distinct(), "edges")
         if not (count := edges.count()):
             break
 
     final = renamings.pop()
     for names in reversed(renamings):
-        final = names.join(final.toDF("name", "later"), "name", "left").selectExpr("node", "coalesce(later, name) AS name")
+        followed = names.join(final.toDF("name", "later"), "name", "left")
+        final = followed.selectExpr("node", "coalesce(later, name) AS name")
     least = final.groupBy("name").agg(F.min("node").alias("component"))
     return final.join(least, "name").select("node", "component")
 

@@ -68,7 +68,8 @@ def matched_indexes(track: str, shape: str, entering: str, limit: str) -> Column
 
     @F.pandas_udf("array<int>")
     def chosen(limits: pd.Series, *columns: pd.Series) -> pd.Series:
-        return pd.Series([Matcher(*row).points(None if pd.isna(end) else int(end)) for end, *row in zip(limits, *columns)])
+        ends = [None if pd.isna(end) else int(end) for end in limits]
+        return pd.Series([Matcher(*row).points(end) for end, *row in zip(ends, *columns)])
 
     return chosen(limit, *_axes(track), *_axes(shape), entering)
 

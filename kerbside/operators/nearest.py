@@ -42,10 +42,11 @@ def nearest_stop_within(positions: DataFrame, stops: DataFrame, radius_km: float
     return _search_around(positions, stops, radius_km, "inner").where(F.col("km") <= radius_km)
 
 
-def with_stop_distance(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
-    """Every position with the distance ``km`` to its nearest stop, null if that is beyond ``radius_km``."""
+def with_stop_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
+    """Every position with its nearest ``stop_id`` and the distance ``km``, both null beyond ``radius_km``."""
     found = _search_around(positions, stops.select("stop_id", "lat_stop", "lon_stop"), radius_km, "left")
-    return found.selectExpr(*positions.columns, f"IF(km <= {radius_km}D, km, NULL) AS km")
+    near = (f"IF(km <= {radius_km}D, {name}, NULL) AS {name}" for name in ("stop_id", "km"))
+    return found.selectExpr(*positions.columns, *near)
 
 
 def all_stops_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
@@ -54,7 +55,8 @@ def all_stops_within(positions: DataFrame, stops: DataFrame, radius_km: float) -
     placed = evaluated_once(stops).where(on_globe("lat_stop", "lon_stop"))
     index = broadcast_if_small(grid.spread_over_cells(placed, "lat_stop", "lon_stop", radius_km, cell_km))
     km = haversine_km("latitude", "longitude", "lat_stop", "lon_stop")
-    return _located(positions, cell_km).join(index, "cell").drop("cell").withColumn("km", km).where(f"km <= {radius_km}D")
+    met = _located(positions, cell_km).join(index, "cell").drop("cell")
+    return met.withColumn("km", km).where(F.col("km") <= radius_km)
 
 
 def _cell_km(radius_km: float) -> float:

@@ -31,9 +31,8 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     # Only an hour's first and last row can lack a neighbour, which is then another such row.
     at_edge = F.expr("previous IS NULL OR next IS NULL")
     across = Window.partitionBy(*keys).orderBy(*order)
-    bridged = linked.where(at_edge).withColumns(
-        {"previous": F.coalesce("previous", F.lag(row).over(across)), "next": F.coalesce("next", F.lead(row).over(across))}
-    )
+    bridges = {"previous": F.lag(row).over(across), "next": F.lead(row).over(across)}
+    bridged = linked.where(at_edge).withColumns({name: F.coalesce(name, bridge) for name, bridge in bridges.items()})
     return linked.where(~at_edge).union(bridged)
 
 

@@ -64,9 +64,8 @@ def rides(calls: DataFrame) -> DataFrame:
     """The drives from each call of a vehicle on a route to its next, where that took a plausible time."""
     return (
         with_neighbours(calls.drop("pings"), ["vehicle_no", "route_id"], ["arrival_ms", "stop_id"])
-        .selectExpr(
-            "vehicle_no", "route_id", "previous.stop_id AS source", "stop_id AS destination", "previous.departure_ms", "arrival_ms"
-        )
+        .selectExpr("*", "previous.stop_id AS source", "stop_id AS destination")
+        .select("vehicle_no", "route_id", "source", "destination", "previous.departure_ms", "arrival_ms")
         .where(f"arrival_ms - departure_ms BETWEEN 1 AND {LONGEST_RIDE_MS}")
     )
 

@@ -29,8 +29,8 @@ def parsed_lines(headers: DataFrame) -> DataFrame:
         .selectExpr("file_id", "header", "width", "place", "posexplode(lines) AS (index, line)")
         .where("line NOT IN ('', header)")
     )
-    split = evaluated_once(lines.withColumn("fields", csv_fields("line"))).selectExpr("*", "size(fields) <=> width AS ok")
-    texts = split.selectExpr(
+    split = evaluated_once(lines.withColumn("fields", csv_fields("line")))
+    texts = split.selectExpr("*", "size(fields) <=> width AS ok").selectExpr(
         "file_id",
         "index + 1 AS line_no",
         "IF(ok, 'ok', 'malformed') AS status",

@@ -96,7 +96,8 @@ def minute_positions(fixes: DataFrame) -> DataFrame:
         .selectExpr(
             "vehicle_no",
             "minute_ms",
-            *(f"previous.{axis} + ({axis} - previous.{axis}) * {share} AS {axis}" for axis in ("latitude", "longitude")),
+            f"previous.latitude + (latitude - previous.latitude) * {share} AS latitude",
+            f"previous.longitude + (longitude - previous.longitude) * {share} AS longitude",
             "true AS interpolated",
         )
     )

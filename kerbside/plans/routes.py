@@ -78,7 +78,11 @@ def shape_points(routes: DataFrame) -> DataFrame:
     )
     step_km = F.coalesce(haversine_km("previous.latitude", "previous.longitude", "latitude", "longitude"), F.lit(0.0))
     return points.where("whole").select(
-        "route_id", F.expr("place + 1 AS point_no"), "latitude", "longitude", F.sum(step_km).over(so_far).alias("along_km")
+        "route_id",
+        F.expr("place + 1 AS point_no"),
+        "latitude",
+        "longitude",
+        F.sum(step_km).over(so_far).alias("along_km"),
     )
 
 

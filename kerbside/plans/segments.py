@@ -23,7 +23,12 @@ def source_visits(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     the unvisited pairs.
     """
     starts = visits.selectExpr(
-        "routeid AS route_id", "stop_id AS source", "timestamp_val AS timestamp_source", "name", "vehicle_no", *HOUR_PARTS
+        "routeid AS route_id",
+        "stop_id AS source",
+        "timestamp_val AS timestamp_source",
+        "name",
+        "vehicle_no",
+        *HOUR_PARTS,
     )
     keys = ["route_id", "source"]
     unvisited = pairs.join(starts.select(*keys).distinct(), keys, "left_anti")

@@ -54,7 +54,8 @@ def with_in_service(rows: DataFrame, sessions: DataFrame, time: str) -> DataFram
 
 def sessions_with_pings(dispatch: DataFrame, pings: DataFrame, keep_stray_pings: bool = False) -> DataFrame:
     """Each session row with each of its pings, or alone if it has none; optionally stray pings alone too."""
-    sessions, pings = dispatch.select(*SESSION_COLUMNS), pings.select("vehicle_no", "longitude", "latitude", "timestamp")
+    sessions = dispatch.select(*SESSION_COLUMNS)
+    pings = pings.select("vehicle_no", "longitude", "latitude", "timestamp")
     within = during_session("timestamp")
     filed = broadcast_if_small(within.file(sessions, pings))
     matched = within.match(evaluated_once(pings), filed, "left" if keep_stray_pings else "inner")

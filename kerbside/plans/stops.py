@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import haversine_km, on_globe
 from kerbside.functions.names import comparable_name
+from kerbside.operators import grid
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import evaluated_once
-from kerbside.operators.nearest import nearest_stop_within, with_stop_distance
+from kerbside.operators.nearest import nearest_stop_within, with_stop_within
 from kerbside.operators.ordered import exact_median
 from kerbside.operators.proximity import pairs_within
 from kerbside.scratch import checkpoint
@@ -38,20 +39,21 @@ def nearby_pairs(stops: DataFrame, within_km: float = 0.3) -> DataFrame:
 def stations(stops: DataFrame, link_km: float = 0.05) -> DataFrame:
     """Each stop with its station: the stops joined to it by chains of short links.
 
-    Stops at the very same position enter the search as one, so their number does not add links.
+    The nodes of the graph are cells so small that all stops in one are linked anyway. A crowd of stops
+    thus makes a few edges and not one for every two of them.
     """
-    placed = placed_stops(stops.drop("name"))
-    sites = checkpoint(placed.groupBy(*_POSITION).agg(F.min("stop_id").alias("node")))
-    links = pairs_within(sites, sites, link_km, salted=True).selectExpr("a.node AS a", "b.node AS b").where("a < b")
-    members = (
-        placed.join(sites, _POSITION)
-        .join(connected_components(links), "node", "left")
-        .selectExpr("stop_id", "coalesce(component, node) AS station_id", *_POSITION)
+    placed = placed_stops(stops.drop("name")).withColumn("node", grid.cell_of(*_POSITION, link_km / 2))
+    sites = checkpoint(placed.drop("stop_id").distinct())
+    links = pairs_within(sites, sites, link_km, salted=True).selectExpr("a.node AS a", "b.node AS b")
+    members = placed.join(connected_components(links.where("a < b").distinct()), "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    figures = members.groupBy("component").agg(
+        F.min("stop_id").alias("station_id"),
+        F.count("*").alias("station_stops"),
+        F.avg("latitude").alias("station_lat"),
+        F.avg("longitude").alias("station_lon"),
     )
-    figures = members.groupBy("station_id").agg(
-        F.count("*").alias("station_stops"), F.avg("latitude").alias("station_lat"), F.avg("longitude").alias("station_lon")
-    )
-    return members.join(figures, "station_id").select("stop_id", *figures.columns)
+    return members.select("stop_id", "component").join(figures, "component").drop("component")
 
 
 def position_drift(standing: DataFrame, stops: DataFrame, within_km: float = 0.1, fewest_fixes: int = 5) -> DataFrame:
@@ -76,7 +78,7 @@ def unlisted_halts(
 ) -> DataFrame:
     """Clusters of touching map cells where buses often stand although no stop is within ``clear_km``."""
     per_vehicle = checkpoint(
-        with_stop_distance(standing.select("vehicle_no", *_POSITION), stops, clear_km)
+        with_stop_within(standing.select("vehicle_no", *_POSITION), stops, clear_km)
         .where("km IS NULL")
         .selectExpr(
             "*",

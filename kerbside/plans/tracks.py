@@ -95,7 +95,8 @@ def _hourly_tracks(fixes: DataFrame, keys: list[str]) -> DataFrame:
 def _session_parts(sessions: DataFrame, fixes: DataFrame, fixes_per_part: int) -> tuple[DataFrame, int]:
     """The ``track`` of each session's ``part``, numbered from 0, and the greatest such number."""
     fixes = checkpoint(fixes)
-    counts = fixes.groupBy(F.col("vehicle_no").alias("userid"), period_no("timestamp", HOUR_MS).alias("hour_no")).count()
+    hour_no = period_no("timestamp", HOUR_MS).alias("hour_no")
+    counts = fixes.groupBy(F.col("vehicle_no").alias("userid"), hour_no).count()
     per_session = Window.partitionBy(*SESSION_KEY)
     filed, measured = checkpoint_measured(
         file_by_hour(_routed(sessions), "sessionstarttime", "sessionendtime")

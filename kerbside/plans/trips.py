@@ -137,7 +137,8 @@ def wrong_direction(sessions: DataFrame, calls: DataFrame, routes: DataFrame) ->
     """The sessions that moved against their route's stop order more often than with it."""
     directions = (
         stop_pairs(routes)
-        .selectExpr("route_id", "stack(2, source, destination, true, destination, source, false) AS (behind, stop_id, ahead)")
+        .selectExpr("route_id", "stack(2, source, destination, true, destination, source, false)")
+        .toDF("route_id", "behind", "stop_id", "ahead")
         .groupBy("route_id", "behind", "stop_id")
         .agg(F.expr("bool_or(ahead) AS forward"), F.expr("bool_or(NOT ahead) AS backward"))
     )

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_hour_parts, wall_clock
-from kerbside.functions.geo import to_whole_metres
+from kerbside.functions.geo import on_globe, to_whole_metres
 from kerbside.operators.joins import broadcast_if_small
-from kerbside.operators.nearest import nearest_stop, nearest_stop_within
+from kerbside.operators.nearest import nearest_stop, nearest_stop_within, with_stop_within
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session
 from kerbside.session import side_by_side
 
@@ -78,10 +78,22 @@ def visits_in_local_time(ping_stops: DataFrame, zone: str, radius_km: float = AT
     return timed.selectExpr(*SESSION_COLUMNS[1:], "vehicle_no", "timestamp", "stop_id", "name", *parts)
 
 
-def radius_sensitivity(ping_stops: DataFrame, radii_m: Sequence[int] = (10, 20, 30, 50, 75, 100)) -> DataFrame:
-    """Per route and radius, the visits and stops that this at-stop radius would give."""
-    metres = F.expr(f"least(rint(distance * 1000), {max(radii_m)}) AS metres")
-    histogram = ping_stops.dropna(subset=["routeid", "distance"]).groupBy("routeid", "stop_id", metres).count()
+def radius_sensitivity(
+    dispatch: DataFrame, pings: DataFrame, stops: DataFrame, radii_m: Sequence[int] = (10, 20, 30, 50, 75, 100)
+) -> DataFrame:
+    """Per route and radius, the visits and stops that this at-stop radius would give.
+
+    ``share`` is of all in-session pings that have a nearest stop. Which stop that is does not matter
+    beyond the widest radius, so the search ends there.
+    """
+    any_stop = not stops.where(on_globe("lat_stop", "lon_stop")).isEmpty()
+    located = with_stop_within(pings, stops, max(radii_m) / 1000).where(on_globe("latitude", "longitude") & any_stop)
+    histogram = (
+        during_session("timestamp")
+        .match(located, _filed(dispatch.where("routeid IS NOT NULL"), pings))
+        .groupBy("routeid", "stop_id", F.expr("rint(km * 1000) AS metres"))
+        .count()
+    )
     return (
         histogram.withColumn("radius_m", F.explode(F.lit(list(radii_m))))
         .groupBy("routeid", "radius_m")

@@ -24,7 +24,8 @@ def stream_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ping stream matched with the dispatch stream, whose sessions mostly land after their pings."""
-    gps, dispatch = side_by_side(spark, *(partial(_replayed, spark, data_dir, name) for name in ("gps_raw", "dispatch_raw")))
+    replayed = partial(_replayed, spark, data_dir)
+    gps, dispatch = side_by_side(spark, lambda: replayed("gps_raw"), lambda: replayed("dispatch_raw"))
     return _backfill(spark, feed.SessionPings, gps.pings(), dispatch.dispatch())
 
 

@@ -62,7 +62,8 @@ def stop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times through all stages, with stops and routes from the latest catalogue documents."""
-    dispatch, gps = side_by_side(spark, *(partial(_redeliver, spark, data_dir, name) for name in ("dispatch_raw", "gps_raw")))
+    redeliver = partial(_redeliver, spark, data_dir)
+    dispatch, gps = side_by_side(spark, lambda: redeliver("dispatch_raw"), lambda: redeliver("gps_raw"))
     sources = ingest.SourceFolders(dispatch, gps, raw_path(data_dir, "route_docs"), raw_path(data_dir, "stop_docs"))
     warehouse = Warehouse.scratch(spark)
     run_all(sources, warehouse)
@@ -126,7 +127,8 @@ def segment_times_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         times.totals()
         .join(before, maintenance.ROUTE_HOUR, "left")
-        .selectExpr(*maintenance.ROUTE_HOUR, "coalesce(rows_before, 0) AS rows_before", "rows AS rows_after", "total_ms")
+        .selectExpr(*maintenance.ROUTE_HOUR, "rows_before", "rows AS rows_after", "total_ms")
+        .fillna(0, ["rows_before"])
     )
 
 

@@ -22,6 +22,7 @@ _SHORTHANDS = {
         "+ cos(radians({0})) * cos(radians({2})) * pow(sin(radians({3} - {1}) / 2), 2))))"
     ),
 }
+_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)")
 
 
 @cache
@@ -32,7 +33,7 @@ def definitions() -> dict[str, str]:
         return _SHORTHANDS[call[1]].format(*call[2].split(", "))
 
     return {
-        file.name.removesuffix(".sql"): re.sub(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)", expand, file.read_text("utf-8"))
+        file.name.removesuffix(".sql"): _CALL.sub(expand, file.read_text("utf-8"))
         for file in resources.files(__name__).iterdir()
         if file.name.endswith(".sql")
     }

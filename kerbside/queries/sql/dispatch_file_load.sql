@@ -1,9 +1,11 @@
 WITH lines AS (
     SELECT file_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INT AS line_no
-    FROM (SELECT file_id, regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS parts FROM dispatch_files)
+    FROM (SELECT file_id, regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS parts
+         FROM dispatch_files)
 ), split AS (
     SELECT *, CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
-        if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
+        if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+             FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
     ] END AS fields
     FROM lines
 ), headers AS (

@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT route_id, a.latitude AS lat, a.longitude AS lon, b.latitude - a.latitude AS dy, b.longitude - a.longitude AS dlon
+    SELECT route_id, a.latitude AS lat, a.longitude AS lon, b.latitude - a.latitude AS dy,
+           b.longitude - a.longitude AS dlon
     FROM route_shape_points a JOIN (SELECT * REPLACE (point_no - 1 AS point_no) FROM route_shape_points) b
     USING (route_id, point_no)
 ), planar AS (

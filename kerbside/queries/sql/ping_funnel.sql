@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT landed_at, distance,
-           vehicle_no IS NOT NULL AND "timestamp" IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180 AS whole,
+           vehicle_no IS NOT NULL AND "timestamp" IS NOT NULL
+               AND abs(latitude) <= 90 AND abs(longitude) <= 180 AS whole,
            EXISTS (SELECT 1 FROM dispatch_ingest
                    WHERE userid = vehicle_no AND "timestamp" BETWEEN sessionstarttime AND sessionendtime) AS held
     FROM landed_pings LEFT JOIN nearest_stops USING (latitude, longitude)

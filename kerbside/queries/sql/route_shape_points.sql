@@ -6,7 +6,8 @@ WITH numbers AS (
     FROM route_raw
     WHERE regexp_full_match(poly, '([_-~]{0,6}[?-^])+')
 ), moves AS (
-    SELECT route_id, unnest([if(n % 2 = 0, n // 2, -(n + 1) // 2) FOR n IN zigzag]) AS move, generate_subscripts(zigzag, 1) AS i
+    SELECT route_id, unnest([if(n % 2 = 0, n // 2, -(n + 1) // 2) FOR n IN zigzag]) AS move,
+           generate_subscripts(zigzag, 1) AS i
     FROM numbers
     WHERE len(zigzag) % 2 = 0
 ), points AS (

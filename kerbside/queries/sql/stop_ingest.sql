@@ -1,2 +1,3 @@
-SELECT nullif(stop_id, '') AS stop_id, nullif(name, '') AS name, as_decimal(lat) AS lat_stop, as_decimal(lon) AS lon_stop
+SELECT nullif(stop_id, '') AS stop_id, nullif(name, '') AS name, as_decimal(lat) AS lat_stop,
+       as_decimal(lon) AS lon_stop
 FROM stop_raw

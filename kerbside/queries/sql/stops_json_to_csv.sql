@@ -8,5 +8,6 @@ WITH documents AS (
     WHERE json_type(stops) = 'OBJECT'
     GROUP BY ALL
 )
-SELECT doc_id, stop_id, nullif(entry->>'name', '') AS name, as_decimal(entry->>'lat') AS lat, as_decimal(entry->>'lon') AS lon
+SELECT doc_id, stop_id, nullif(entry->>'name', '') AS name, as_decimal(entry->>'lat') AS lat,
+       as_decimal(entry->>'lon') AS lon
 FROM entries

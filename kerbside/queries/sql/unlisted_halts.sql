@@ -7,7 +7,8 @@ WITH RECURSIVE positions AS (
 ), reached AS (
     SELECT y, x, [y, x] AS label FROM dense
     UNION
-    SELECT d.y, d.x, label FROM reached r JOIN dense d ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
+    SELECT d.y, d.x, label FROM reached r
+    JOIN dense d ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
 )
 SELECT label[1] AS cell_y, label[2] AS cell_x, count(DISTINCT (y, x)) AS cells, count(*) AS fixes,
        count(DISTINCT vehicle_no) AS vehicles, avg(latitude) AS latitude, avg(longitude) AS longitude

@@ -3,7 +3,8 @@ WITH reached AS (
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
     FROM dispatch_session_upsert
 ), numbered AS (
-    SELECT *, sum(if(sessionstarttime - reach <= 1800000, 0, 1)) OVER (PARTITION BY userid ORDER BY sessionstarttime) AS duty
+    SELECT *, sum(if(sessionstarttime - reach <= 1800000, 0, 1))
+           OVER (PARTITION BY userid ORDER BY sessionstarttime) AS duty
     FROM reached
 )
 SELECT userid, min(sessionstarttime) AS start_ms, max(sessionendtime) AS end_ms, count(*) AS sessions,

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (state != 'standing') OVER (PARTITION BY vehicle_no ORDER BY end_ms) AS spell FROM vehicle_steps
+    SELECT *, count(*) FILTER (state != 'standing') OVER (PARTITION BY vehicle_no ORDER BY end_ms) AS spell
+           FROM vehicle_steps
 ), spells AS (
     SELECT vehicle_no, min(start_ms) AS start_ms, max(end_ms) AS end_ms, count(*) AS step_count,
            arg_min(latitude, end_ms) AS latitude, arg_min(longitude, end_ms) AS longitude

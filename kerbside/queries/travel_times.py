@@ -102,7 +102,7 @@ def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits and stops each route would show under other at-stop radii."""
     data = TransitData(spark, data_dir)
-    return visits.radius_sensitivity(visits.session_ping_stops(data.dispatch, data.pings, data.stops.drop("name")))
+    return visits.radius_sensitivity(data.dispatch, data.pings, data.stops)
 
 
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

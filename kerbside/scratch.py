@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import re
 import shutil
 import tempfile
 import threading
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             root = tempfile.mkdtemp(prefix="kerbside-")
             atexit.register(shutil.rmtree, root, ignore_errors=True)
-        if not context.getCheckpointDir():
+        if posixpath.normpath(urlparse(root).path) not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(root)
     return root.rstrip("/")
 

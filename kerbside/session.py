@@ -29,7 +29,8 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
     "spark.driver.defaultJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m"
     ),
     # Spread even a few megabytes over all cores.
     "spark.sql.files.openCostInBytes": "512k",

@@ -18,7 +18,7 @@ WRITE_OPTIONS = {
 }
 # Values may hold line breaks, so a file is read by one task; parallelism comes from having many files.
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The columns of the routes CSV.
 ROUTE_COLUMNS = (

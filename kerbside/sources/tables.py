@@ -43,7 +43,9 @@ PING_STOPS = Table(
     "distance double",
     ("routeid",),
 )
-STOP_PAIRS = Table("route_stop_sequence", "route_id string, source string, destination string, seq_no int", ("route_id",))
+STOP_PAIRS = Table(
+    "route_stop_sequence", "route_id string, source string, destination string, seq_no int", ("route_id",)
+)
 VISITS = Table(
     "stop_visits_by_hour",
     "timestamp_val bigint, stop_id string, name string, distance double, routeid string, vehicle_no string, "

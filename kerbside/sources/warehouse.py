@@ -57,9 +57,9 @@ class Warehouse:
             rows.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(self.path(table))
 
     def _write_partitions(self, table: Table, rows: DataFrame, only_given_partitions: bool) -> None:
-        """Rows are rebalanced first: a small partition becomes one file, and a huge one is split between tasks."""
-        rows = rows.hint("rebalance", *table.partition_by)
+        """Rows are regrouped first: a small partition becomes one file, and a huge one is split between tasks."""
         ids = [name for name, kind in rows.dtypes if name in table.partition_by and kind == "string"]
+        rows = rows.hint("rebalance", *table.partition_by)
         unfit = Observation()
         if ids:
             rows = _set_aside_unfit_ids(rows, ids).observe(unfit, F.count(_VERBATIM).alias("rows"))

@@ -88,7 +88,8 @@ class SegmentTimes(StreamJob):
             "route_id string, source string, destination string, hour_start_ms bigint, pairs bigint, "
             "min_minutes double, mean_minutes double"
         )
-        return KeyedTable(self.warehouse.folder("live_segment_times"), schema, [*segments.ROUTE_SEGMENT, "hour_start_ms"])
+        key = [*segments.ROUTE_SEGMENT, "hour_start_ms"]
+        return KeyedTable(self.warehouse.folder("live_segment_times"), schema, key)
 
     @property
     def visits(self) -> AppendTable:
@@ -118,9 +119,8 @@ class SegmentTimes(StreamJob):
             .join(touched, ["routeid", "hour_no"], "left_semi")
         )
         revised = segments.hourly_statistics(pairs, affected).where("forward_pairs > 0")
-        self.table.upsert(
-            batch_no, revised.withColumns({"hour_start_ms": F.col("hour_no") * HOUR_MS, "pairs": F.col("forward_pairs")})
-        )
+        figures = {"hour_start_ms": F.col("hour_no") * HOUR_MS, "pairs": F.col("forward_pairs")}
+        self.table.upsert(batch_no, revised.withColumns(figures))
 
 
 def _visits(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.support import DAY, HOUR, KM_PER_DEGREE, MINUTE, NEW_YEAR_MS, encode_
 
 TOWNS = {"0": (-0.002, 179.996), "p": (89.9, 20.0), "É": (38.0, -0.003)}
 VEHICLES = ["0000000000"] * 4 + ["007", "7", "bus", "BUS", " bus", "a/b=c", "__HIVE_DEFAULT_PARTITION__", "v" * 300]
-NAMES = ["Café", " café ", "CAFÉ", "Cafe", 'A, "B"\\', "two\r\nlines", "", " ", None, "बस"]
+NAMES = ["Café", " cafe\u0301 ", "CAFÉ", "Cafe", 'A, "B"\\', "two\r\nlines", "", " ", None, "बस"]
 PAUSES = [15_000] * 12 + [60_000] * 12 + [1, 15_001, 120_000, 120_001, 300_000, 300_001]
 LONG_PAUSES = [30 * MINUTE, 30 * MINUTE + 1, HOUR, HOUR + 1]
 DELAYS = [timedelta(minutes=5)] * 40 + [
@@ -26,7 +26,9 @@ DELAYS = [timedelta(minutes=5)] * 40 + [
     for limit in (timedelta(), timedelta(hours=1), timedelta(days=7))
     for extra in (-1, 0, 1)
 ]
-BAD_NUMBERS = [None, "", "NaN", "Infinity", "1e999", "38,01", "0x1p3", "1d", "\t1", "91", "-181", "0", "-0.0", "1.", ".5"]
+BAD_NUMBERS = [
+    None, "", "NaN", "Infinity", "1e999", "38,01", "0x1p3", "1d", "\t1", "91", "-181", "0", "-0.0", "1.", ".5"
+]
 BAD_TIMES = [None, "", "0", "-1", "1.7E+12", "2024-01-01", "1,704", "9223372036854775807", "9223372036854775808"]
 
 
@@ -36,7 +38,9 @@ def write_archive(folder, seed=0):
     routes = _routes(chance, places)
     pings, sessions = _trips(chance, places, routes)
     stops = [(stop, chance.choice(NAMES), f"{lat:.6f}", f" {lon:.6f}") for stop, (lat, lon) in places.items()]
-    stops += [("nowhere", "x", None, "1"), ("beyond", "x", "90.1", "1"), ("comma", "x", "1,5", "1"), ("origin", "x", "0", "0")]
+    stops += [
+        ("nowhere", "x", None, "1"), ("beyond", "x", "90.1", "1"), ("comma", "x", "1,5", "1"), ("origin", "x", "0", "0")
+    ]
     tables = {
         "gps_raw": pings,
         "dispatch_raw": sessions,
@@ -88,7 +92,9 @@ def _route_row(chance, places, route, seq):
         "route_id": route,
         "seq": None if seq is None else " ".join(seq),
         "ag": chance.choice([route[0], route[0], route[0], "shared", "", None]),
-        "poly": chance.choice([poly] * 12 + [poly[:-1], poly + " ", poly + "_______??", encode_polyline([*points, (91, 0)])]),
+        "poly": chance.choice(
+            [poly] * 12 + [poly[:-1], poly + " ", poly + "_______??", encode_polyline([*points, (91, 0)])]
+        ),
         "distance": chance.choice(["1200.5", " 1e3 ", "", "n/a"]),
         "name": chance.choice(NAMES),
         "sid": "007",
@@ -137,8 +143,11 @@ def _trips(chance, places, routes):
             sessions.append((vehicle, str(start), end and str(end), label, count, landed(start)))
 
     eternal = ("7", str(-(2**63)), str(2**63 - 2), "É01", "1", landed(NEW_YEAR_MS))
-    silent = [(bus, str(NEW_YEAR_MS), str(NEW_YEAR_MS + HOUR), "001", "1", landed(NEW_YEAR_MS)) for bus in ("mute", "", None)]
-    return [*pings, *pings[:1] * 20, (None, None, None, None, landed(NEW_YEAR_MS))], [*sessions, eternal, *silent, *silent]
+    silent = [
+        (bus, str(NEW_YEAR_MS), str(NEW_YEAR_MS + HOUR), "001", "1", landed(NEW_YEAR_MS)) for bus in ("mute", "", None)
+    ]
+    blank = (None, None, None, None, landed(NEW_YEAR_MS))
+    return [*pings, *pings[:1] * 20, blank], [*sessions, eternal, *silent, *silent]
 
 
 def _dispatch_files(sessions):
@@ -147,7 +156,7 @@ def _dispatch_files(sessions):
     turned = ",".join(f'"{name.upper()}"' for name in ("remark", *list(DISPATCH_CSV.headers.values())[3::-1]))
     bodies = [
         "\n".join([header, *lines, "", header, "short", ",,,,", 'a"b,1,2,r,1', '"open,1,2,r,1', ""]),
-        "﻿" + "\r\n".join([turned, '"said ""late"", twice",007,2,1,"a,""b"""', turned, '"",,"","",""']),
+        "\ufeff" + "\r\n".join([turned, '"said ""late"", twice",007,2,1,"a,""b"""', turned, '"",,"","",""']),
         header,
         "export failed\nsorry",
         "",
@@ -160,7 +169,9 @@ def _stop_document(chance, places):
     stops = {"new": {"lat": 1, "lon": "2.5", "name": "New"}, "origin": {"lat": 0, "lon": 0.0, "name": "x"}, "comma": 5}
     for stop in chance.sample(list(places), len(places) // 3):
         lat, lon = (float(f"{degrees:.6f}") for degrees in places[stop])
-        stops[stop] = {"lat": chance.choice([lat] * 8 + [str(lat), None, True]), "lon": lon, "name": chance.choice(NAMES)}
+        stops[stop] = {
+            "lat": chance.choice([lat] * 8 + [str(lat), None, True]), "lon": lon, "name": chance.choice(NAMES)
+        }
     document = {"TRAM": {"t": {}}, "BUS": stops}
     return chance.choice([document, [document]])
 
@@ -170,7 +181,9 @@ def _route_document(chance, routes):
     for route in chance.sample(list(routes), len(routes) - 2):
         seq = routes[route]
         entries[route] = {"seq": chance.choice([seq] * 6 + [seq and seq[1:], [], None]), "name": chance.choice(NAMES)}
-        entries[route] |= chance.choice([{}, {"il": True, "isLive": False, "o": [1, 2.5], "sf": [], "fare": {"min": 5}}])
+        entries[route] |= chance.choice(
+            [{}, {"il": True, "isLive": False, "o": [1, 2.5], "sf": [], "fare": {"min": 5}}]
+        )
     return entries
 
 

@@ -35,7 +35,9 @@ class Expected:
 
 def frame(spark, schema, values):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in values], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in values], arrow_schema)
+    )
 
 
 def ordered(values):
@@ -51,6 +53,10 @@ def rows(result):
     return ordered(result.collect())
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(found, wanted):
     found, wanted = ordered(found), ordered(wanted)
     assert len(found) == len(wanted)
@@ -91,7 +97,9 @@ def douglas_peucker(points, tolerance):
     kept, stretches = {0, len(points) - 1}, [(0, len(points) - 1)]
     while stretches:
         first, last = stretches.pop()
-        errors = {place: distance_to_piece(points[place], points[first], points[last]) for place in range(first + 1, last)}
+        errors = {
+            place: distance_to_piece(points[place], points[first], points[last]) for place in range(first + 1, last)
+        }
         if errors and max(errors.values()) > tolerance:
             pivot = max(errors, key=errors.get)
             kept.add(pivot)

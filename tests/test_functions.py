@@ -73,7 +73,8 @@ def test_route_documents_keep_values_as_written(spark):
                "empty": {"seq": []}, "text": {"seq": "[1]"}, "gone": {"seq": ["a"]}, "gone": {}, "odd": 3}"""
     entries = catalogue.route_entries(documents(spark, body))
     assert rows(entries.where("NOT has_seq").select("route_id")) == [("gone",), ("odd",), ("text",)]
-    assert rows(entries.where("has_seq").select("route_id", "seq", "distance", "lu", "il", "name", "o", "sf", "fare_min")) == [
+    columns = ["route_id", "seq", "distance", "lu", "il", "name", "o", "sf", "fare_min"]
+    assert rows(entries.where("has_seq").select(*columns)) == [
         ("empty", *[None] * 8),
         ("r", "a 7", "1.50", "1E3", "True", "true", "-0 2.0", None, "10.00"),
     ]

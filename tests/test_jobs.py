@@ -11,6 +11,7 @@ from kerbside.jobs.full_run import run_all
 from kerbside.jobs.sessions import SessionTable
 from kerbside.sources import tables
 from kerbside.sources.archive import RAW_SCHEMAS, read_raw
+from kerbside.sources.csv_files import DISPATCH_CSV
 from kerbside.sources.replay import deliveries
 from tests.support import DAY, HOUR, MINUTE, NEW_YEAR_MS, assert_same_rows, frame, instant, rows
 
@@ -31,10 +32,10 @@ def files(folder):
 @pytest.fixture
 def sources(tmp_path):
     """One bus that drives from stop a to stop b in two and a half minutes."""
-    header = "userid.keyword: descending,sessionstarttime: descending,sessionendtime: descending,routeid.keyword: descending"
+    header = ",".join(DISPATCH_CSV.headers.values())
     stops = [{"BUS": {"a": {"lat": 1, "lon": 1, "name": "A"}, "b": {"lat": 1, "lon": 1.01, "name": "B"}}}]
     return ingest.SourceFolders(
-        write(tmp_path / "dispatch/1.csv", f"{header},count\n007,{NEW_YEAR_MS},{NEW_YEAR_MS + HOUR},01,1\n"),
+        write(tmp_path / "dispatch/1.csv", f"{header}\n007,{NEW_YEAR_MS},{NEW_YEAR_MS + HOUR},01,1\n"),
         write(tmp_path / "gps/1.csv", f"{GPS_HEADER}007,1,1,{NEW_YEAR_MS}\n007,1,1.01,{NEW_YEAR_MS + 150_000}\n"),
         write(tmp_path / "routes/routes.json", json.dumps({"01": {"seq": ["a", "b"]}, "draft": {}})),
         write(tmp_path / "stops/stops.json", json.dumps(stops, indent=2)),
@@ -44,7 +45,9 @@ def sources(tmp_path):
 def test_full_run_resumes_and_redoes_a_half_written_stage(sources, warehouse):
     assert len(run_all(sources, warehouse, stop_after="gps_dispatch_stop")) == 8
     Path(warehouse.path(tables.ROUTES), "_SUCCESS").unlink()
-    assert run_all(sources, warehouse) == ["route_info", "route_stop_sequence", "stop_visits_by_hour", "segment_time_taken"]
+    assert run_all(sources, warehouse) == [
+        "route_info", "route_stop_sequence", "stop_visits_by_hour", "segment_time_taken"
+    ]
     assert rows(warehouse.read(tables.TRAVEL_TIMES)) == ONE_DRIVE
     assert rows(warehouse.read("routes_without_seq").select("route_id")) == [("draft",)]
 
@@ -97,7 +100,8 @@ def test_incremental_load_takes_each_file_exactly_once(warehouse, tmp_path):
 
 def test_fixes_and_quarantine_account_for_every_ping(spark, warehouse):
     now, later = instant(DAY), instant(DAY + 1)
-    raw = [("a", "2", "2", "5", now)] * 3 + [("a", "1", "1", "5", later), ("a", "2.0", "3", " 5", now), ("b", "1", "1", "5", now)]
+    raw = [("a", "2", "2", "5", now)] * 3
+    raw += [("a", "1", "1", "5", later), ("a", "2.0", "3", " 5", now), ("b", "1", "1", "5", now)]
     raw += [("", "x", "1", "5", now), ("a", "x", "1", str(DAY + 1), now)] + [("a", "0", "-0", "5", now)] * 2
     fixes = ingest.clean_pings(warehouse, frame(spark, RAW_SCHEMAS["gps_raw"], raw))
     assert rows(fixes) == [("a", 5, 2.0, 2.0, 5), ("b", 5, 1.0, 1.0, 1)]
@@ -115,7 +119,9 @@ def test_hand_sent_files_leave_their_faults_on_record(spark, warehouse, archives
     bodies = dict(rows(sent.select("file_id", "body")))
     assert rows(warehouse.read("dispatch_file_quarantine")) == sorted(
         (file_id, line_no, status, bodies[file_id].splitlines()[line_no - 1])
-        for file_id, line_no, status, *_ in (line.values() for line in expected["awkward"].records("dispatch_file_load"))
+        for file_id, line_no, status, *_ in (
+            line.values() for line in expected["awkward"].records("dispatch_file_load")
+        )
         if status == "malformed" and file_id in bodies
     )
     assert rows(warehouse.read("dispatch_files_unusable")) == [(3, "export failed"), (4, ""), (5, None)]
@@ -162,7 +168,9 @@ def test_refresh_rewrites_only_the_hours_of_late_pings(spark, warehouse):
         frame(spark, tables.STOPS.schema, [("a", "A", 1.0, 1.0), ("b", "B", 2.0, 2.0)]),
         frame(spark, tables.STOP_PAIRS.schema, [("r", "a", "b", 1)]),
     )
-    on_time = [("bus", 1.0 + minute, 1.0 + minute, hour * HOUR + minute * MINUTE) for hour in (0, 1) for minute in (0, 1)]
+    on_time = [
+        ("bus", 1.0 + minute, 1.0 + minute, hour * HOUR + minute * MINUTE) for hour in (0, 1) for minute in (0, 1)
+    ]
     late = frame(spark, tables.PINGS.schema, [("bus", 2.0, 2.0, HOUR + 3 * MINUTE)])
     early = frame(spark, tables.PINGS.schema, on_time)
     times.build(early)
@@ -170,4 +178,6 @@ def test_refresh_rewrites_only_the_hours_of_late_pings(spark, warehouse):
     for _ in range(2):
         times.refresh(early.union(late), late)
         assert rows(times.totals().select("metric_hour", "rows", "total_ms")) == [(0, 1, MINUTE), (1, 2, 4 * MINUTE)]
-    assert [path.parent.name for path in before & files(warehouse.path(tables.HOURLY_TRAVEL_TIMES))] == ["metric_hour=0"]
+    assert [
+        path.parent.name for path in before & files(warehouse.path(tables.HOURLY_TRAVEL_TIMES))
+    ] == ["metric_hour=0"]

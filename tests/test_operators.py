@@ -26,6 +26,7 @@ from tests.support import (
     douglas_peucker,
     frame,
     haversine,
+    physical_plan,
     rows,
 )
 
@@ -94,7 +95,7 @@ def test_salted_join_spreads_a_crowded_key(spark):
 def test_broadcast_depends_on_measured_bytes(spark):
     def is_broadcast(width):
         side = spark.range(10).selectExpr("id", f"array(struct(repeat('x', {width}) AS text)) AS nested")
-        return "BroadcastHashJoin" in spark.range(10**9).join(broadcast_if_small(side), "id")._jdf.queryExecution().toString()
+        return "BroadcastHashJoin" in physical_plan(spark.range(10**9).join(broadcast_if_small(side), "id"))
 
     with overridden(spark, {BROADCAST_LIMIT_SETTING: 10_000}):
         assert is_broadcast(10) and not is_broadcast(1000)
@@ -103,14 +104,20 @@ def test_broadcast_depends_on_measured_bytes(spark):
 def test_interval_join_with_touching_reversed_and_endless_intervals(spark, chance):
     events = [(chance.choice(["a", "b", None]), near_quarter_hours(chance)) for _ in range(150)]
     events += [("a", None), ("a", 2**63 - 1), ("a", -(2**63))]
-    spans = [(chance.choice(["a", "b", "c", None]), near_quarter_hours(chance), near_quarter_hours(chance)) for _ in range(60)]
-    spans += [("a", -(2**63), 2**63 - 1), ("b", 0, 10**15), ("b", 10**14, 10**15), ("a", None, 5), ("a", 7, 7), *spans[:9]]
+    spans = [
+        (chance.choice(["a", "b", "c", None]), near_quarter_hours(chance), near_quarter_hours(chance))
+        for _ in range(60)
+    ]
+    spans += [
+        ("a", -(2**63), 2**63 - 1), ("b", 0, 10**15), ("b", 10**14, 10**15), ("a", None, 5), ("a", 7, 7), *spans[:9]
+    ]
 
     def holds(event, span):
         return None not in (*event, *span) and event[0] == span[0] and span[1] <= event[1] <= span[2]
 
     join = IntervalJoin({"key": "owner"}, "ms", "opens", "closes")
-    left, right = frame(spark, "key string, ms bigint", events), frame(spark, "owner string, opens bigint, closes bigint", spans)
+    left = frame(spark, "key string, ms bigint", events)
+    right = frame(spark, "owner string, opens bigint, closes bigint", spans)
     filed = join.file(right, left)
     assert_same_rows(
         join.match(left, filed, "left").collect(),
@@ -143,7 +150,9 @@ def test_merge_spans_across_hours(spark, chance, gap):
 
 
 def test_neighbours_across_empty_hours(spark, chance):
-    times = {key: sorted({near_quarter_hours(chance, 100) for _ in range(count)}) for key, count in enumerate([200, 12, 1])}
+    times = {
+        key: sorted({near_quarter_hours(chance, 100) for _ in range(count)}) for key, count in enumerate([200, 12, 1])
+    }
     table = frame(spark, "key int, ms bigint", [(key, ms) for key in times for ms in times[key]])
     wanted = [(key, *trio) for key, own in times.items() for trio in zip(own, [None, *own], [*own[1:], None])]
     assert rows(ordered.with_neighbours(table, ["key"], ["ms"]).select("key", "ms", "previous.ms", "next.ms")) == wanted
@@ -164,7 +173,9 @@ def test_components_of_a_long_chain_and_a_star_in_small_merges(spark, chance):
     chain, star, pair, loop = names[:2000], names[2000:2600], names[2600:2602], names[2602:]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair, pair[::-1], loop * 2]
     with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8k"}):
-        found = connected_components(frame(spark, "a bigint, b bigint", chance.sample(edges, len(edges))), edges_per_merge=400)
+        found = connected_components(
+            frame(spark, "a bigint, b bigint", chance.sample(edges, len(edges))), edges_per_merge=400
+        )
     assert rows(found) == sorted((node, min(group)) for group in (chain, star, pair, loop) for node in group)
 
 

@@ -14,7 +14,7 @@ STATED = [name for name in catalogue() if name in sql.definitions()]
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(result, expected, name, archive):
     wanted = expected[archive].table(name)
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert (result.schema.names, result.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert wanted.num_rows > 0
     assert_same_rows(zip(*result.to_pydict().values()), zip(*wanted.to_pydict().values()))
 

@@ -40,7 +40,9 @@ def test_percentiles_are_within_one_percent_of_rank(result, expected, name, arch
     groups = grouped(forward, "route_id", "source", "destination")
     assert result.num_rows == len(groups)
     for record in result.to_pylist():
-        times = np.array([each["time_taken"] for each in groups[record["route_id"], record["source"], record["destination"]]])
+        times = np.array(
+            [each["time_taken"] for each in groups[record["route_id"], record["source"], record["destination"]]]
+        )
         assert record["pairs"] == len(times)
         for percent in (50, 90, 99):
             estimate = record[f"p{percent}_minutes"]
@@ -53,12 +55,16 @@ def test_distinct_estimates_are_within_five_percent(result, expected, name, arch
     pings = [record | {"day": str(record["landed_at"].date())} for record in expected[archive].records("landed_pings")]
     periods = grouped(pings, "day") | {("all",): pings}
     assert result.num_rows == len(periods)
-    counted = {"vehicles": ["vehicle_no"], "reports": ["vehicle_no", "timestamp"], "positions": ["latitude", "longitude"]}
+    counted = {
+        "vehicles": ["vehicle_no"], "reports": ["vehicle_no", "timestamp"], "positions": ["latitude", "longitude"]
+    }
     for record in result.to_pylist():
         own = periods[(record["period"],)]
         assert record["pings"] == len(own)
         for figure, columns in counted.items():
-            assert record[figure] == pytest.approx(sum(None not in key for key in grouped(own, *columns)), rel=0.05, abs=2)
+            assert record[figure] == pytest.approx(
+                sum(None not in key for key in grouped(own, *columns)), rel=0.05, abs=2
+            )
 
 
 @query("session_audit_sample", *BOTH)
@@ -89,7 +95,9 @@ def test_importance_is_the_stationary_distribution(result, expected, name, archi
     assert [record["links_in"] for record in scores] == list((weights > 0).sum(1))
     assert [record["links_out"] for record in scores] == list((weights > 0).sum(0))
     weights[:, weights.sum(0) == 0] = 1
-    limit = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place)))
+    limit = np.linalg.solve(
+        np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place))
+    )
     assert [record["score"] for record in scores] == pytest.approx(limit, rel=0.001)
 
 
@@ -119,7 +127,9 @@ def assert_best_matches(records, expected):
         shape = shapes[key[2:]]
         least = [0.0] * len(shape)
         for fix, match in zip(track, found[key], strict=True):
-            km = [haversine(fix["latitude"], fix["longitude"], point["latitude"], point["longitude"]) for point in shape]
+            km = [
+                haversine(fix["latitude"], fix["longitude"], point["latitude"], point["longitude"]) for point in shape
+            ]
             least = [here + before for here, before in zip(km, itertools.accumulate(least, min))]
             assert match["timestamp"] == fix["timestamp"]
             assert math.isclose(match["offset_km"], km[match["point_no"] - 1], abs_tol=1e-9)
@@ -209,7 +219,10 @@ def test_detours_and_breakdowns_score_high(result, expected, name, archive):
     assert 0 < statistics.fmean(score["reason"] is not None for score in scores.values()) < 0.15
 
     # The model never sees the listed shapes, so they are an independent witness of detours.
-    strays = {tuple(record.values())[:2]: record["off_route_fixes"] for record in expected[archive].records("off_route_sessions")}
+    strays = {
+        tuple(record.values())[:2]: record["off_route_fixes"]
+        for record in expected[archive].records("off_route_sessions")
+    }
     detours = [score["path_score"] for key, score in scores.items() if strays.get(key, 0) >= 3]
     faithful = [score["path_score"] for key, score in scores.items() if strays.get(key) == 0]
     assert statistics.fmean(odd > usual for odd in detours for usual in faithful) >= 0.9
@@ -228,7 +241,10 @@ def test_inferred_shapes_follow_the_listed_ones(result, expected, name, archive)
     def lines(records):
         routes = grouped(sorted(records, key=lambda point: point["point_no"]), "route_id")
         scale = math.cos(math.radians(result["latitude"][0].as_py()))
-        return {key: [complex(p["longitude"] * scale, p["latitude"]) * KM_PER_DEGREE for p in own] for key, own in routes.items()}
+        return {
+            key: [complex(p["longitude"] * scale, p["latitude"]) * KM_PER_DEGREE for p in own]
+            for key, own in routes.items()
+        }
 
     def offsets(points, line):
         return [min(distance_to_piece(point, *piece) for piece in itertools.pairwise(line)) for point in points]
@@ -262,11 +278,14 @@ def test_withheld_sessions_are_recovered(spark, archives, expected):
     proposals = recovery.proposed_sessions(data.fixes, told, data.stops, data.routes).collect()
     complete = grouped([trip for trip in expected["sample"].records("trip_run_times") if trip["complete"]], *SESSION)
 
+    def midpoint(trip):
+        return (trip.sessionstarttime + trip.sessionendtime) / 2
+
     def share_proposed(withheld, shared):
         return statistics.fmean(
             any(
                 (trip.userid, trip.routeid) == (session["userid"], session["routeid"])
-                and session["sessionstarttime"] <= (trip.sessionstarttime + trip.sessionendtime) / 2 <= session["sessionendtime"]
+                and session["sessionstarttime"] <= midpoint(trip) <= session["sessionendtime"]
                 for trip in proposals
             )
             for session in expected["sample"].records("dispatch_session_upsert")

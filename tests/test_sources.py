@@ -15,7 +15,7 @@ from tests.support import DAY, frame, instant, ordered, rows
 
 TEXTS = [
     "007", "7", "1e3", "null", "NULL", " padded ", " ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "a\rb", "#x",
-    "é", "é", "बस", "a/b", "a=b", "%41", "..", "*", "_x", "\x00", "__HIVE_DEFAULT_PARTITION__", "__OTHER__",
+    "é", "e\u0301", "बस", "a/b", "a=b", "%41", "..", "*", "_x", "\x00", "__HIVE_DEFAULT_PARTITION__", "__OTHER__",
     "x._COPYING_", "x" * 70_000,
 ]
 
@@ -29,7 +29,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     header = "ROUTEID.keyword: descending,remark,userid.keyword: descending,"
     header += "sessionendtime: descending,sessionstarttime: descending"
-    (tmp_path / "export.csv").write_bytes(f"﻿{header}\r\nr,late,bus,2,1\r\n".encode())
+    (tmp_path / "export.csv").write_bytes(f"\ufeff{header}\r\nr,late,bus,2,1\r\n".encode())
     assert rows(DISPATCH_CSV.read(spark, str(tmp_path))) == [("bus", "1", "2", "r", None)]
     with pytest.raises(ValueError, match="lack the columns"):
         STOPS_CSV.read(spark, str(tmp_path))

@@ -7,7 +7,7 @@ from kerbside.dataset import TransitData
 from kerbside.plans import calls, legs, movement, routes, segments, visits
 from kerbside.session import overridden
 from kerbside.sources import tables
-from tests.support import HOUR, KM_PER_DEGREE, MINUTE, frame, rows
+from tests.support import HOUR, KM_PER_DEGREE, MINUTE, frame, physical_plan, rows
 
 ROUTES = "route_id string, seq string"
 
@@ -17,13 +17,10 @@ def stops(spark):
     return frame(spark, tables.STOPS.schema, [("a", "A", 0.0, 1.0), ("b", "B", 0.0, 2.0)])
 
 
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_stop_lists_are_cut_at_every_space(spark):
     lists = [("ring", "a b a"), ("gaps", "a  b "), ("one", "a"), ("empty", ""), ("none", None)]
-    assert rows(routes.stop_pairs(frame(spark, ROUTES, lists)).select("route_id", "seq_no", "source", "destination")) == [
+    pairs = routes.stop_pairs(frame(spark, ROUTES, lists))
+    assert rows(pairs.select("route_id", "seq_no", "source", "destination")) == [
         ("gaps", 1, "a", ""),
         ("gaps", 2, "", "b"),
         ("gaps", 3, "b", ""),
@@ -69,7 +66,9 @@ def test_visits_need_no_shuffle_while_stops_and_sessions_are_small(spark, archiv
 
 
 def test_one_vehicle_is_spread_over_all_tasks(spark):
-    fixes = spark.range(30_000).selectExpr("'bus' AS vehicle_no", "id * 30000 AS timestamp", "1D AS latitude", "1D AS longitude")
+    fixes = spark.range(30_000).selectExpr(
+        "'bus' AS vehicle_no", "id * 30000 AS timestamp", "1D AS latitude", "1D AS longitude"
+    )
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = [row["count"] for row in movement.steps(fixes).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 29_999 and max(per_task) < 15_000
