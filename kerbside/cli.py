@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in queries.catalogue().items():
-            print(f"{name:28} {inspect.getdoc(query)}")
+        print("\n".join(_described(name, query, args.full) for name, query in queries.catalogue().items()))
         return
     if args.command == "stream" and args.name == "session-pings" and not args.dispatch:
         parser.error("session-pings needs --dispatch")
@@ -117,6 +117,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _described(name: str, query: Callable, full: bool) -> str:
+    text = inspect.getdoc(query)
+    return f"{name}\n{textwrap.indent(text, '    ')}\n" if full else f"{name:29}{text.splitlines()[0]}"
+
+
 def _source_folders(args: argparse.Namespace) -> ingest.SourceFolders:
     return ingest.SourceFolders(*(getattr(args, name) for name in _SOURCES))
 
@@ -133,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return added
 
-    commands.add_parser("list", help="List the queries.")
+    listing = commands.add_parser("list", help="List the queries.")
+    listing.add_argument("--full", action="store_true", help="with the rules of each")
     query = command("query", _query, "data")
     query.add_argument("name", choices=queries.catalogue(), metavar="NAME")
     query.add_argument("--output", metavar="FOLDER")

@@ -73,7 +73,9 @@ class TransitData:
     @cached_property
     def calls(self) -> DataFrame:
         """Checkpointed: calls are a tenth of the pings, and most of their uses read them twice."""
-        return checkpoint(calls.stop_calls(calls.sightings(self.dispatch, self.pings, self.stops, self.routes)))
+        at_stops = visits.StopFinder(self.stops.drop("name")).pings_at_stops(self.pings)
+        filed = sessions.file_sessions(self.dispatch, self.pings)
+        return checkpoint(calls.stop_calls(calls.sightings(at_stops, filed, self.routes)))
 
     @cached_property
     def rides(self) -> DataFrame:

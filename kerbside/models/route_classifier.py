@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import grid
-from kerbside.plans.sessions import SESSION_KEY, during_session
+from kerbside.plans.sessions import SESSION_KEY, ping_coverage
 from kerbside.sources.warehouse import Warehouse
 
 _CELL_KM = 0.2
@@ -22,8 +22,7 @@ _PROFILES, _HABITS = "route_classifier/profiles", "route_classifier/habits"
 
 def tracked_sessions(sessions: DataFrame, fixes: DataFrame, fewest_fixes: int = 10) -> DataFrame:
     """The sessions with enough fixes to be recognised."""
-    held = during_session("timestamp").join(fixes, sessions).groupBy(*SESSION_KEY, "routeid")
-    return held.agg(F.count("*").alias("fixes")).where(F.col("fixes") >= fewest_fixes).drop("fixes")
+    return ping_coverage(sessions, fixes).where(F.col("fixes") >= fewest_fixes).select(*SESSION_KEY, "routeid")
 
 
 def track_marks(steps: DataFrame) -> DataFrame:

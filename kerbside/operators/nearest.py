@@ -34,19 +34,27 @@ def nearest_stop(positions: DataFrame, stops: DataFrame) -> DataFrame:
     """
     located = _located(positions, CELL_KM)
     cells = _located(positions.select("latitude", "longitude"), CELL_KM).select("cell").dropna().distinct()
-    return _pick(located, _index_by_descent(cells, _sites(stops)), "left")
+    return _pick(located, _lists_by_cell(_index_by_descent(cells, _sites(stops))), "left")
 
 
-def nearest_stop_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
-    """``nearest_stop`` for only the positions with a stop within ``radius_km``, in a single pass."""
-    return _search_around(positions, stops, radius_km, "inner").where(F.col("km") <= radius_km)
+class NearbyStops:
+    """The search within a radius. Its index depends on the stops alone, so it can serve many batches."""
 
+    def __init__(self, stops: DataFrame, radius_km: float):
+        self._cell_km = _cell_km(radius_km)
+        self._is_near = F.col("km") <= radius_km
+        spread = grid.spread_over_cells(_sites(stops), "lat_stop", "lon_stop", radius_km, self._cell_km)
+        self._index = _lists_by_cell(spread)
 
-def with_stop_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
-    """Every position with its nearest ``stop_id`` and the distance ``km``, both null beyond ``radius_km``."""
-    found = _search_around(positions, stops.select("stop_id", "lat_stop", "lon_stop"), radius_km, "left")
-    near = (f"IF(km <= {radius_km}D, {name}, NULL) AS {name}" for name in ("stop_id", "km"))
-    return found.selectExpr(*positions.columns, *near)
+    def nearest(self, positions: DataFrame) -> DataFrame:
+        """The rows of ``nearest_stop`` whose stop is within the radius."""
+        return _pick(_located(positions, self._cell_km), self._index, "inner").where(self._is_near)
+
+    def nearest_or_null(self, positions: DataFrame) -> DataFrame:
+        """Every position with its nearest ``stop_id`` and the distance ``km``, both null beyond the radius."""
+        found = _pick(_located(positions, self._cell_km), self._index, "left")
+        near = (F.when(self._is_near, F.col(name)).alias(name) for name in ("stop_id", "km"))
+        return found.select(*positions.columns, *near)
 
 
 def all_stops_within(positions: DataFrame, stops: DataFrame, radius_km: float) -> DataFrame:
@@ -74,17 +82,14 @@ def _sites(stops: DataFrame) -> DataFrame:
     return placed.groupBy("lat_stop", "lon_stop").agg(F.min(stop).alias("stop"))
 
 
-def _search_around(positions: DataFrame, stops: DataFrame, radius_km: float, how: str) -> DataFrame:
-    cell_km = _cell_km(radius_km)
-    index = grid.spread_over_cells(_sites(stops), "lat_stop", "lon_stop", radius_km, cell_km)
-    return _pick(_located(positions, cell_km), index, how)
+def _lists_by_cell(candidates: DataFrame) -> DataFrame:
+    return broadcast_if_small(candidates.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates")))
 
 
 def _pick(located: DataFrame, index: DataFrame, how: str) -> DataFrame:
-    candidates = index.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates"))
     kept = [name for name in located.columns if name != "cell"]
     km = haversine_km("latitude", "longitude", "stop.lat_stop", "stop.lon_stop")
-    chosen = located.join(broadcast_if_small(candidates), "cell", how).select(*kept, _best_candidate().alias("stop"))
+    chosen = located.join(index, "cell", how).select(*kept, _best_candidate().alias("stop"))
     return evaluated_once(chosen).select(*kept, "stop.*", F.explode(F.array(km)).alias("km"))
 
 

@@ -9,8 +9,7 @@ from kerbside.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_no, u
 from kerbside.operators.ordered import with_neighbours, with_recent_previous
 from kerbside.operators.spans import merge_hourly_spans, merge_spans
 from kerbside.plans.routes import served_stops, terminals
-from kerbside.plans.sessions import SESSION_COLUMNS, during_session, time_in_service
-from kerbside.plans.visits import pings_at_stops
+from kerbside.plans.sessions import time_in_service
 
 CALL_KEY = ["vehicle_no", "route_id", "stop_id"]
 LONGEST_PAUSE_MS = 300 * SECOND_MS
@@ -18,23 +17,23 @@ LONGEST_RIDE_MS = 30 * MINUTE_MS
 _ONE_PING = ("timestamp AS start_ms", "timestamp AS end_ms", "1L AS pings")
 
 
-def sightings(dispatch: DataFrame, pings: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+def sightings(at_stops: DataFrame, filed: DataFrame, routes: DataFrame) -> DataFrame:
     """The distinct vehicle, route, stop and ``timestamp`` of the visits at a stop of their route.
 
+    The inputs are the pings that a ``StopFinder`` found and the result of ``file_sessions``.
+
     A shared vehicle number has many sessions at once, and its visits grow with pings times sessions.
     Merging sessions and joining on the stop as well avoids ever building those visits. Pings are
     shuffled once, as sets of milliseconds per vehicle, stop and ``hour_no``; that partitioning then
     serves both the join and ``stop_calls``.
     """
-    filed = during_session("timestamp").file(dispatch.select(*SESSION_COLUMNS), pings)
     expected = (
         time_in_service(filed, ["userid", "routeid"])
         .withColumnsRenamed({"userid": "vehicle_no", "routeid": "route_id"})
         .join(served_stops(routes), "route_id")
     )
     return (
-        pings_at_stops(pings, stops.drop("name"))
-        .groupBy("vehicle_no", "stop_id", period_no("timestamp", HOUR_MS).alias("hour_no"))
+        at_stops.groupBy("vehicle_no", "stop_id", period_no("timestamp", HOUR_MS).alias("hour_no"))
         .agg(F.collect_set("timestamp").alias("timestamps"))
         .join(expected, ["vehicle_no", "stop_id", "hour_no"])
         .withColumn("timestamp", F.explode("timestamps"))

@@ -11,7 +11,7 @@ from kerbside.functions.clock import utc_date
 from kerbside.functions.geo import on_globe, to_whole_metres
 from kerbside.operators.intervals import overlap_join
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
-from kerbside.operators.nearest import with_stop_within
+from kerbside.operators.nearest import NearbyStops
 from kerbside.plans.routes import route_stops
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session, is_valid_session, time_in_service
 from kerbside.plans.visits import AT_STOP_KM, is_at_stop
@@ -70,7 +70,8 @@ def ping_funnel(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> Data
     """Per landing date, how many pings survive each step on the way to a visit. Each ping counts once."""
     within = during_session("timestamp")
     service = time_in_service(within.file(dispatch.select(*SESSION_COLUMNS), pings), ["userid"])
-    located = with_stop_within(pings, stops, AT_STOP_KM).withColumn("distance", to_whole_metres("km"))
+    nearby = NearbyStops(stops.drop("name"), AT_STOP_KM)
+    located = nearby.nearest_or_null(pings).withColumn("distance", to_whole_metres("km"))
     readable = F.expr("vehicle_no IS NOT NULL AND timestamp IS NOT NULL") & on_globe("latitude", "longitude")
     in_session = readable & F.isnotnull("userid")
     return (

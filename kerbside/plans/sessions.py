@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_no, utc_date
-from kerbside.operators.intervals import IntervalJoin, file_by_hour
+from kerbside.operators.intervals import IntervalJoin, file_by_hour, overlap_join
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
-from kerbside.operators.ordered import with_neighbours, with_running_total
+from kerbside.operators.ordered import with_running_total
 from kerbside.operators.spans import merge_small_groups, merge_spans
 
 SESSION_KEY = ["userid", "sessionstarttime"]
 SESSION_COLUMNS = (*SESSION_KEY, "sessionendtime", "routeid")
 LONGEST_SESSION_MS = DAY_MS
+_BLOCK_MS = 3 * MINUTE_MS
 
 
 def during_session(time: str) -> IntervalJoin:
@@ -21,6 +22,20 @@ def during_session(time: str) -> IntervalJoin:
     return IntervalJoin({"vehicle_no": "userid"}, time, "sessionstarttime", "sessionendtime")
 
 
+def file_sessions(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
+    """Session rows of any length, filed by hour and ready to be matched with these pings or some of them."""
+    return during_session("timestamp").file(dispatch.select(*SESSION_COLUMNS), pings)
+
+
+def sessions_around(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
+    """Narrow a long history of session rows to those that may hold one of a small batch of pings."""
+    heard = pings.groupBy("vehicle_no", period_no("timestamp", DAY_MS).alias("day")).agg(
+        F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms")
+    )
+    overlap = F.expr("userid = vehicle_no AND sessionstarttime <= last_ms AND first_ms <= sessionendtime")
+    return evaluated_once(dispatch).join(broadcast_if_small(heard), overlap, "left_semi")
+
+
 def is_valid_session() -> Column:
     """Whether a dispatch row names its bus and ends after its start, by a day at most."""
     length = "try_subtract(sessionendtime, sessionstarttime)"
@@ -40,7 +55,8 @@ def current_sessions(exports: DataFrame) -> DataFrame:
 
 def time_in_service(filed: DataFrame, keys: list[str]) -> DataFrame:
     """Sessions filed by hour, merged per ``keys`` into disjoint spans: an instant matches one at most."""
-    spans = filed.selectExpr(*keys, "hour_no", "sessionstarttime AS start_ms", "sessionendtime AS end_ms")
+    start = f"greatest(sessionstarttime, try_multiply(hour_no, {HOUR_MS}))"
+    spans = filed.selectExpr(*keys, "hour_no", f"{start} AS start_ms", "sessionendtime AS end_ms")
     longest = spans.groupBy(*keys, "hour_no", "start_ms").agg(F.max("end_ms").alias("end_ms"))
     merged = merge_small_groups(longest, [*keys, "hour_no"])
     return merged.withColumnsRenamed({"start_ms": "sessionstarttime", "end_ms": "sessionendtime"})
@@ -57,24 +73,44 @@ def sessions_with_pings(dispatch: DataFrame, pings: DataFrame, keep_stray_pings:
     sessions = dispatch.select(*SESSION_COLUMNS)
     pings = pings.select("vehicle_no", "longitude", "latitude", "timestamp")
     within = during_session("timestamp")
-    filed = broadcast_if_small(within.file(sessions, pings))
+    filed = broadcast_if_small(file_sessions(sessions, pings))
     matched = within.match(evaluated_once(pings), filed, "left" if keep_stray_pings else "inner")
     everything = matched.unionByName(within.unmatched(sessions, pings, filed), allowMissingColumns=True)
     return everything.select(*sessions.columns, *pings.columns)
 
 
 def ping_coverage(sessions: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Per session, its number of fixes and its longest silence, counting from start to end."""
-    linked = with_neighbours(fixes.select("vehicle_no", "timestamp"), ["vehicle_no"], ["timestamp"])
+    """Per session, its number of fixes and its longest silence, counting from start to end.
+
+    Fixes are summed up in blocks of a few minutes, and a session looks inside only its first and last
+    block. The many simultaneous sessions of a shared vehicle number thus need not each read every fix.
+    """
+
+    def summary(times: str) -> str:
+        gaps = f"transform({times}, (ms, place) -> ms - get({times}, place - 1))"
+        return f"""named_struct('fixes', size({times}), 'first_ms', array_min({times}),
+                                'last_ms', array_max({times}), 'gap_ms', array_max({gaps}))"""
+
+    blocks = (
+        fixes.groupBy(F.col("vehicle_no").alias("userid"), period_no("timestamp", _BLOCK_MS).alias("block"))
+        .agg(F.expr("sort_array(collect_list(timestamp)) AS times"))
+        .selectExpr("userid", "times", f"{summary('times')} AS whole")
+    )
+    span = ("sessionstarttime", "sessionendtime")
+    is_cut = "whole.first_ms < sessionstarttime OR whole.last_ms > sessionendtime"
+    inside = "filter(times, ms -> ms >= sessionstarttime AND ms <= sessionendtime)"
     tracked = (
-        during_session("timestamp")
-        .join(linked, sessions)
+        overlap_join(evaluated_once(blocks), sessions, ["userid"], ("whole.first_ms", "whole.last_ms"), span)
+        .selectExpr(*SESSION_KEY, "whole", f"IF({is_cut}, {inside}, NULL) AS inside")
+        .selectExpr(*SESSION_KEY, f"inline(array(IF(inside IS NULL, whole, {summary('inside')})))")
+        .where("fixes > 0")
+        .withColumn("before_ms", F.lag("last_ms").over(Window.partitionBy(*SESSION_KEY).orderBy("first_ms")))
         .groupBy(*SESSION_KEY)
         .agg(
-            F.count("*").alias("fixes"),
-            F.min("timestamp").alias("first_ms"),
-            F.max("timestamp").alias("last_ms"),
-            F.expr("max(timestamp - greatest(previous.timestamp, sessionstarttime)) AS gap_ms"),
+            F.sum("fixes").alias("fixes"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.expr("max(greatest(gap_ms, first_ms - before_ms)) AS gap_ms"),
         )
     )
     return sessions.join(tracked, SESSION_KEY, "left").selectExpr(
@@ -83,7 +119,8 @@ def ping_coverage(sessions: DataFrame, fixes: DataFrame) -> DataFrame:
         "coalesce(fixes, 0) AS fixes",
         "first_ms",
         "last_ms",
-        "greatest(gap_ms, sessionendtime - coalesce(last_ms, sessionstarttime)) AS longest_gap_ms",
+        """greatest(first_ms - sessionstarttime, gap_ms, sessionendtime - coalesce(last_ms, sessionstarttime))
+           AS longest_gap_ms""",
     )
 
 

@@ -10,7 +10,7 @@ from kerbside.functions.names import comparable_name
 from kerbside.operators import grid
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import evaluated_once
-from kerbside.operators.nearest import nearest_stop_within, with_stop_within
+from kerbside.operators.nearest import NearbyStops
 from kerbside.operators.ordered import exact_median
 from kerbside.operators.proximity import pairs_within
 from kerbside.scratch import checkpoint
@@ -59,9 +59,8 @@ def stations(stops: DataFrame, link_km: float = 0.05) -> DataFrame:
 def position_drift(standing: DataFrame, stops: DataFrame, within_km: float = 0.1, fewest_fixes: int = 5) -> DataFrame:
     """The median place where buses stand at each stop, and how far that is from its listed position."""
     listed = stops.select("stop_id", "lat_stop", "lon_stop")
-    coordinates = nearest_stop_within(standing.select(*_POSITION), listed, within_km).selectExpr(
-        "stop_id", "posexplode(array(latitude, longitude)) AS (axis, degrees)"
-    )
+    assigned = NearbyStops(listed, within_km).nearest(standing.select(*_POSITION))
+    coordinates = assigned.selectExpr("stop_id", "posexplode(array(latitude, longitude)) AS (axis, degrees)")
     return (
         exact_median(coordinates, ["stop_id", "axis"], "degrees", slice_width=1e-5)
         .where(f"total >= {fewest_fixes}")
@@ -78,7 +77,8 @@ def unlisted_halts(
 ) -> DataFrame:
     """Clusters of touching map cells where buses often stand although no stop is within ``clear_km``."""
     per_vehicle = checkpoint(
-        with_stop_within(standing.select("vehicle_no", *_POSITION), stops, clear_km)
+        NearbyStops(stops.drop("name"), clear_km)
+        .nearest_or_null(standing.select("vehicle_no", *_POSITION))
         .where("km IS NULL")
         .selectExpr(
             "*",

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import utc_hour_parts, wall_clock
 from kerbside.functions.geo import on_globe, to_whole_metres
 from kerbside.operators.joins import broadcast_if_small
-from kerbside.operators.nearest import nearest_stop, nearest_stop_within, with_stop_within
-from kerbside.plans.sessions import SESSION_COLUMNS, during_session
+from kerbside.operators.nearest import NearbyStops, nearest_stop
+from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions
 from kerbside.session import side_by_side
 
 AT_STOP_KM = 0.03
+_METRE_KM = 0.001
 
 
 def is_at_stop(radius_km: float = AT_STOP_KM) -> Column:
@@ -27,9 +28,15 @@ def with_nearest_stop(pings: DataFrame, stops: DataFrame) -> DataFrame:
     return _with_distance(nearest_stop(pings, stops))
 
 
-def pings_at_stops(pings: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:
-    """The rows of ``with_nearest_stop`` that are at their stop, found without searching for the others."""
-    return _with_distance(nearest_stop_within(pings, stops, radius_km + 0.001)).where(is_at_stop(radius_km))
+class StopFinder:
+    """Finds the rows of ``with_nearest_stop`` that are at their stop, without searching for the others."""
+
+    def __init__(self, stops: DataFrame, radius_km: float = AT_STOP_KM):
+        self._radius_km = radius_km
+        self._nearby = NearbyStops(stops, radius_km + _METRE_KM)
+
+    def pings_at_stops(self, pings: DataFrame) -> DataFrame:
+        return _with_distance(self._nearby.nearest(pings)).where(is_at_stop(self._radius_km))
 
 
 def session_ping_stops(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:
@@ -51,10 +58,10 @@ def session_pings_at_stops(
     dispatch: DataFrame, pings: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_KM
 ) -> DataFrame:
     """The rows of ``session_ping_stops`` that are at their stop. Other pings go before the session join."""
-    filed, at_stops = side_by_side(
-        pings.sparkSession, lambda: _filed(dispatch, pings), lambda: pings_at_stops(pings, stops, radius_km)
+    filed, finder = side_by_side(
+        pings.sparkSession, lambda: _filed(dispatch, pings), lambda: StopFinder(stops, radius_km)
     )
-    return during_session("timestamp").match(at_stops, filed).drop("userid")
+    return during_session("timestamp").match(finder.pings_at_stops(pings), filed).drop("userid")
 
 
 def visits_by_hour(ping_stops: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:
@@ -87,7 +94,8 @@ def radius_sensitivity(
     beyond the widest radius, so the search ends there.
     """
     any_stop = not stops.where(on_globe("lat_stop", "lon_stop")).isEmpty()
-    located = with_stop_within(pings, stops, max(radii_m) / 1000).where(on_globe("latitude", "longitude") & any_stop)
+    nearby = NearbyStops(stops.drop("name"), max(radii_m) * _METRE_KM)
+    located = nearby.nearest_or_null(pings).where(on_globe("latitude", "longitude") & any_stop)
     histogram = (
         during_session("timestamp")
         .match(located, _filed(dispatch.where("routeid IS NOT NULL"), pings))
@@ -116,7 +124,7 @@ def busiest_stops(visits: DataFrame, places: int = 20) -> DataFrame:
 
 
 def _filed(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
-    return broadcast_if_small(during_session("timestamp").file(dispatch.select(*SESSION_COLUMNS), pings))
+    return broadcast_if_small(file_sessions(dispatch, pings))
 
 
 def _with_distance(located: DataFrame) -> DataFrame:

@@ -9,60 +9,96 @@ from kerbside.plans import movement, sessions, tracks
 
 
 def route_peak_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most buses in service at once on each route and day."""
+    """The most buses in service at once on each route and day.
+
+    A bus counts once however many sessions it has, and not at the instant its session ends. ``peak_ms`` is
+    when the peak was first reached.
+    """
     return sessions.peak_fleet(TransitData(spark, data_dir).sessions)
 
 
 def vehicle_duty_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bus's duties, with their time split into service and layover."""
+    """Each bus's duties, with their time split into service and layover.
+
+    A duty goes on while the next session starts within 30 minutes of all earlier ones ending.
+    """
     return sessions.duty_blocks(TransitData(spark, data_dir).sessions)
 
 
 def vehicle_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, speed and state between consecutive positions of each bus."""
+    """Distance, speed and state between consecutive positions of each bus.
+
+    A step is a "gap" beyond two minutes, else a "jump" above 120 km/h, "standing" below 3 km/h, or
+    "moving".
+    """
     return movement.steps(TransitData(spark, data_dir).fixes)
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bus's daily kilometres in and out of service."""
+    """Each bus's daily kilometres in and out of service.
+
+    Only moving steps count. A step is in service, and has its date, by the time at which it ends.
+    """
     data = TransitData(spark, data_dir)
     moving = data.tracked_steps.where("state = 'moving'")
     return movement.daily_distance(sessions.with_in_service(moving, data.sessions, "end_ms"))
 
 
 def vehicle_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times a bus stood for five minutes or more, such as layovers and breakdowns."""
+    """The times a bus stood for five minutes or more, such as layovers and breakdowns.
+
+    A spell is an unbroken run of standing steps. ``in_session`` is true if one session holds all of it.
+    """
     data = TransitData(spark, data_dir)
     return movement.idle_spells(data.tracked_steps, data.sessions)
 
 
 def vehicle_minute_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One position per bus and full minute, for replays and fleet snapshots."""
+    """One position per bus and full minute, for replays and fleet snapshots.
+
+    Positions are interpolated between fixes, but never across a gap or a jump.
+    """
     return movement.minute_positions(TransitData(spark, data_dir).fixes)
 
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bus speeds on a map grid by hour of day, regardless of routes and stops."""
+    """Bus speeds on a map grid by hour of day, regardless of routes and stops.
+
+    Cells are 0.002 degrees wide. Standing steps count, so ``kmh`` includes waiting.
+    """
     return movement.speed_grid(TransitData(spark, data_dir).tracked_steps)
 
 
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buses that were at the same place at the same time: convoys, or two trackers in one bus."""
+    """Buses that were at the same place at the same time: convoys, or two trackers in one bus.
+
+    Two fixes are a contact within 15 seconds and 50 m. One row per pair of buses and date.
+    """
     return movement.encounters(TransitData(spark, data_dir).fixes)
 
 
 def off_route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how far each session strayed from its route's shape."""
+    """How often and how far each session strayed from its route's shape.
+
+    A fix is off route more than 100 m from the shape. Sessions without a fix or a shape have no row.
+    """
     data = TransitData(spark, data_dir)
     return tracks.off_route(data.sessions, data.fixes, data.shapes)
 
 
 def route_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every in-session position placed along its route's shape, never running backwards."""
+    """Every in-session position placed along its route's shape, never running backwards.
+
+    Fixes are matched to shape points so that the sum of their ``offset_km``, given as ``session_cost_km``,
+    is the least possible. This also tells the start of a ring from its end.
+    """
     data = TransitData(spark, data_dir)
     return tracks.map_matched(data.sessions, data.fixes, data.shapes)
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks thinned for maps and archives, within 25 metres of every position."""
+    """Tracks thinned for maps and archives, within 25 metres of every position.
+
+    Each bus's fixes are simplified per clock hour, and the hour's first and last are always kept.
+    """
     return tracks.simplified(TransitData(spark, data_dir).fixes)

@@ -20,7 +20,10 @@ CUTOFF_MS = int(datetime(2024, 1, 5, tzinfo=timezone.utc).timestamp() * 1000)
 
 
 def leg_time_model(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
-    """True and predicted minutes to the next stop, for the legs from the cutoff on."""
+    """True and predicted minutes to the next stop, for the legs from the cutoff on.
+
+    The model scales a segment's length by factors learnt per hour and per segment from the earlier legs.
+    """
     data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
     examples = checkpoint(travel_times.leg_examples(data.legs, data.stops))
     is_past = F.col("departure_ms") < cutoff_ms
@@ -31,7 +34,10 @@ def leg_time_model(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_M
 
 
 def trip_eta_model(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
-    """True and predicted minutes to the last stop, at each stop of the trips from the cutoff on."""
+    """True and predicted minutes to the last stop, at each stop of the trips from the cutoff on.
+
+    The model scales the way left by factors learnt per hour, route and stop from the earlier trips.
+    """
     data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
     examples = checkpoint(travel_times.eta_examples(data.observed_stops, data.routes, data.stops))
     is_past = F.col("sessionstarttime") < cutoff_ms
@@ -42,7 +48,10 @@ def trip_eta_model(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_M
 
 
 def session_route_classifier(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
-    """The route that each later or unlabelled session's track looks like, beside the dispatched one."""
+    """The route that each later or unlabelled session's track looks like, beside the dispatched one.
+
+    Sessions need ten fixes. The earlier ones with a known route are for training and have no row.
+    """
     data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
     data.fixes = checkpoint(data.fixes)
     sessions, marks = side_by_side(
@@ -57,7 +66,10 @@ def session_route_classifier(spark: SparkSession, data_dir: str, cutoff_ms: int
 
 
 def segment_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments grouped by their daily pattern of slowness, such as morning peak or flat."""
+    """Segments grouped by their daily pattern of slowness, such as morning peak or flat.
+
+    A segment needs five legs. Its four ratios compare each period's mean time with that of the whole day.
+    """
     warehouse = Warehouse.scratch(spark)
     profiles = checkpoint(segment_clusters.profiles(TransitData(spark, data_dir).legs))
     segment_clusters.train(warehouse, profiles)
@@ -65,7 +77,11 @@ def segment_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each trip's timing, halts and path were for its route."""
+    """How unusual each trip's timing, halts and path were for its route.
+
+    Scores are robust standard deviations from the route's median. Above 3.5, ``reason`` names the worst
+    trait.
+    """
     data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
     tracked, legs = side_by_side(
         spark, lambda: checkpoint(data.tracked_steps.drop("previous", "km", "kmh")), lambda: checkpoint(data.legs)
@@ -76,6 +92,10 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path that buses really drive on each route, to replace missing or outdated shapes."""
+    """The path that buses really drive on each route, to replace missing or outdated shapes.
+
+    Points lie about 50 m apart. A route needs three well-tracked trips; ``trips`` is the number behind a
+    point.
+    """
     data = TransitData(spark, data_dir)
     return shape_inference.inferred_shapes(session_steps(data.sessions, data.tracked_steps), data.routes)

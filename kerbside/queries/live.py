@@ -18,47 +18,72 @@ from kerbside.streaming.base import StreamJob
 
 
 def stream_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid pings of the stream, each once however often it was sent."""
+    """The valid pings of the stream, each once however often it was sent.
+
+    Invalid pings are quarantined as in ``gps_clean_fixes``, but two positions for one instant both stay.
+    """
     return _backfill(spark, feed.PingIntake, _replayed(spark, data_dir).pings())
 
 
 def stream_session_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ping stream matched with the dispatch stream, whose sessions mostly land after their pings."""
+    """The ping stream matched with the dispatch stream, whose sessions mostly land after their pings.
+
+    Rows count if they landed within seven days, and sessions if they last a day at most. Every version of a
+    session matches; unmatched rows give nothing.
+    """
     replayed = partial(_replayed, spark, data_dir)
     gps, dispatch = side_by_side(spark, lambda: replayed("gps_raw"), lambda: replayed("dispatch_raw"))
     return _backfill(spark, feed.SessionPings, gps.pings(), dispatch.dispatch())
 
 
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bus's latest position, which late uploads never set back."""
+    """Each bus's latest position, which late uploads never set back.
+
+    One row per bus with a valid ping, with its first time and its number of valid pings.
+    """
     return _backfill(spark, feed.LastPositions, _replayed(spark, data_dir).pings())
 
 
 def stream_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings and reporting buses per area in sliding windows, to spot feed outages."""
+    """Pings and reporting buses per area in sliding windows, to spot feed outages.
+
+    Windows last 15 minutes and start every 5; areas are 0.1 degrees wide. Both counts are exact.
+    """
     return _backfill(spark, feed.FleetActivity, _replayed(spark, data_dir).pings())
 
 
 def stream_signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracker silences that no late upload has filled."""
+    """The tracker silences that no late upload has filled.
+
+    A silence lasts more than two minutes. Beyond an hour it counts as time off duty.
+    """
     return _backfill(spark, feed.SignalGaps, _replayed(spark, data_dir).pings())
 
 
 def stream_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop visits, detected batch by batch."""
+    """Stop visits, detected batch by batch.
+
+    The table ends up with the rows of ``stop_visits_by_hour``, however late a ping lands.
+    """
     data = TransitData(spark, data_dir)
     return _backfill(spark, service.StopVisits, _replayed(spark, data_dir).pings(), data.dispatch, data.stops)
 
 
 def stream_stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals and departures at stops, extended and merged as pings come in."""
+    """Arrivals and departures at stops, extended and merged as pings come in.
+
+    The table ends up with the rows of ``stop_calls``, however late a ping lands.
+    """
     data = TransitData(spark, data_dir)
     pings = _replayed(spark, data_dir).pings()
     return _backfill(spark, service.StopCalls, pings, data.dispatch, data.stops, data.routes)
 
 
 def stream_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly stop-to-stop travel times, revised as pings come in."""
+    """Hourly stop-to-stop travel times, revised as pings come in.
+
+    One row per route segment and hour, summing up the rows of ``segment_time_taken`` that are above zero.
+    """
     data = TransitData(spark, data_dir)
     pings = _replayed(spark, data_dir).pings()
     return _backfill(spark, service.SegmentTimes, pings, data.dispatch, data.stops, data.routes)

@@ -25,43 +25,70 @@ _EXPORTS = {"dispatch_raw": DISPATCH_CSV, "gps_raw": GPS_CSV, "route_raw": ROUTE
 
 
 def stops_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops of every catalogue document, as the flat CSV holds them."""
+    """The stops of every catalogue document, as the flat CSV holds them.
+
+    One row per document and bus stop. A document that is not complete JSON yields nothing, and of an id
+    listed twice the last entry counts.
+    """
     return catalogue.stops_to_csv(Warehouse.scratch(spark), read_raw(spark, data_dir, "stop_docs"))
 
 
 def routes_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes of every catalogue document, with lists joined by spaces, as the flat CSV holds them."""
+    """The routes of every catalogue document, with lists joined by spaces, as the flat CSV holds them.
+
+    One row per document and route, with every value as text, as written. Entries without a stop list are
+    reported in a table of their own.
+    """
     return catalogue.routes_to_csv(Warehouse.scratch(spark), read_raw(spark, data_dir, "route_docs"))
 
 
 def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all four CSV sources, and count what each stored table holds and lacks."""
+    """Load all four CSV sources, and count what each stored table holds and lacks.
+
+    One row per table. ``incomplete_rows`` have a number that is missing or unreadable.
+    """
     folders = side_by_side(spark, *(partial(_redeliver, spark, data_dir, name) for name in _EXPORTS))
     return ingest.ingest_sources("source_ingest", ingest.SourceFolders(*folders), Warehouse.scratch(spark))
 
 
 def dispatch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dispatch export with plain column names and typed times, stored by bus."""
+    """The dispatch export with plain column names and typed times, stored by bus.
+
+    Every row stays, however faulty. Ids keep their exact text, and what is not a plain integer becomes
+    null.
+    """
     return ingest.ingest_dispatch(Warehouse.scratch(spark), _redeliver(spark, data_dir, "dispatch_raw"))
 
 
 def gps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping with typed position and time, stored by bus."""
+    """Every ping with typed position and time, stored by bus.
+
+    Every row stays, however faulty. What is not a finite number becomes null; ranges are not checked.
+    """
     return ingest.ingest_pings(Warehouse.scratch(spark), _redeliver(spark, data_dir, "gps_raw"))
 
 
 def route_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes CSV as a stored table, every value kept as text."""
+    """The routes CSV as a stored table, every value kept as text.
+
+    Only empty text changes: it becomes null.
+    """
     return ingest.ingest_routes(Warehouse.scratch(spark), _redeliver(spark, data_dir, "route_raw"))
 
 
 def stop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops CSV as a stored table with typed coordinates."""
+    """The stops CSV as a stored table with typed coordinates.
+
+    Every stop stays. A coordinate that is not a finite number becomes null.
+    """
     return ingest.ingest_stops(Warehouse.scratch(spark), _redeliver(spark, data_dir, "stop_raw"))
 
 
 def travel_time_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Travel times through all stages, with stops and routes from the latest catalogue documents."""
+    """Travel times through all stages, with stops and routes from the latest catalogue documents.
+
+    The rows are those of ``segment_time_taken``. This is what the ``run`` command does.
+    """
     redeliver = partial(_redeliver, spark, data_dir)
     dispatch, gps = side_by_side(spark, lambda: redeliver("dispatch_raw"), lambda: redeliver("gps_raw"))
     sources = ingest.SourceFolders(dispatch, gps, raw_path(data_dir, "route_docs"), raw_path(data_dir, "stop_docs"))
@@ -71,12 +98,20 @@ def travel_time_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of the hand-sent dispatch files, typed or marked as malformed."""
+    """Each line of the hand-sent dispatch files, typed or marked as malformed.
+
+    Columns are found by each file's own header. A line is malformed if its quoting is broken or it has the
+    wrong number of fields. Empty lines and repeated headers are skipped, but count in ``line_no``.
+    """
     return ingest.load_dispatch_files(Warehouse.scratch(spark), read_raw(spark, data_dir, "dispatch_files"))
 
 
 def gps_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load daily ping deliveries over two runs, and count the result by landing date and event date."""
+    """Load daily ping deliveries over two runs, and count the result by landing date and event date.
+
+    Each file is loaded exactly once. ``event_date`` is null for times that are missing or outside 1970 to
+    9999.
+    """
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
     for delivery in deliveries(read_raw(spark, data_dir, "gps_raw"), 2):
         dated = delivery.withColumn("landing_date", utc_date("unix_millis(landed_at)"))
@@ -86,12 +121,20 @@ def gps_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gps_clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One valid position per bus and instant; all other pings are quarantined with a reason."""
+    """One valid position per bus and instant; all other pings are quarantined with a reason.
+
+    A ping needs a vehicle, a time in the seven days up to its landing, and a position on the globe other
+    than (0, 0). The copy landed first is kept, and ``copies`` counts all valid ones.
+    """
     return ingest.clean_pings(Warehouse.scratch(spark), read_raw(spark, data_dir, "gps_raw"))
 
 
 def dispatch_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of each session, after merging the exports delivery by delivery."""
+    """The current state of each session, after merging the exports delivery by delivery.
+
+    One row per bus and start, from the export landed last. Exports that do not end within a day after their
+    start are quarantined and replace nothing.
+    """
     table = SessionTable(Warehouse.scratch(spark))
     for delivery in deliveries(read_raw(spark, data_dir, "dispatch_raw"), 2):
         table.merge(delivery)
@@ -99,7 +142,11 @@ def dispatch_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop table after all published documents, marking stops as added, moved or renamed."""
+    """The stop table after all published documents, marking stops as added, moved or renamed.
+
+    A stop takes the whole entry of its latest document, and none is ever deleted. ``change`` compares it
+    with the starting table; a stop both moved and renamed counts as moved.
+    """
     data = TransitData(spark, data_dir)
     stops = catalogue.StopCatalogue(Warehouse.scratch(spark))
     stops.start_from(data.stops)
@@ -108,7 +155,11 @@ def stop_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each route's stop list, with the period in which it was valid."""
+    """Every version of each route's stop list, with the period in which it was valid.
+
+    A version lasts until its feed publishes a release with another stop list or without the route.
+    ``valid_to_ms`` is null while it holds.
+    """
     history = catalogue.RouteHistory(Warehouse.scratch(spark))
     for delivery in deliveries(read_raw(spark, data_dir, "route_docs"), 2):
         history.take_in(delivery)
@@ -116,7 +167,11 @@ def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_times_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Travel time rows per route and hour, before and after taking in the pings that landed late."""
+    """Travel time rows per route and hour, before and after taking in the pings that landed late.
+
+    A ping is late if it landed more than an hour after its time. Only the hours that hold one are rebuilt,
+    and the table ends up equal to ``segment_time_taken``.
+    """
     data = TransitData(spark, data_dir)
     times = maintenance.HourlyTravelTimes(Warehouse.scratch(spark), data.dispatch, data.stops, data.stop_pairs)
     pings = typed_pings(data.raw("gps_raw"), keep=["landed_at"])
@@ -133,7 +188,11 @@ def segment_times_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the visit table's hour-and-route folders into daily ones, and count what these hold."""
+    """Merge the visit table's hour-and-route folders into daily ones, and count what these hold.
+
+    One row per date and route; ``hours`` is the number of old folders merged. The job fails if a row is
+    lost.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.write(VISITS, TransitData(spark, data_dir).visits)
     return maintenance.daily_visit_report(maintenance.compact_visits(warehouse))

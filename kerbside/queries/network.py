@@ -10,68 +10,110 @@ from kerbside.scratch import checkpoint
 
 
 def route_shape_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's shape as ordered points with the distance along it."""
+    """Each route's shape as ordered points with the distance along it.
+
+    A shape that is cut off, holds a foreign character or leaves the globe yields no points at all.
+    """
     return routes.shape_points(TransitData(spark, data_dir).routes)
 
 
 def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's declared length against those of its stop chain and shape."""
+    """Each route's declared length against those of its stop chain and shape.
+
+    The chain joins the stops that have a position by straight lines; ``widest_km`` is its longest link.
+    """
     data = TransitData(spark, data_dir)
     return routes.lengths(data.routes, data.stops)
 
 
 def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes that share segments, and how much of each other they duplicate."""
+    """Routes that share segments, and how much of each other they duplicate.
+
+    Direction matters. ``similarity`` is the shared segments over the segments of either route.
+    """
     return routes.overlap(TransitData(spark, data_dir).routes)
 
 
 def nearby_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops within walking distance of each other, marking likely duplicates by name."""
+    """Stops within walking distance of each other, marking likely duplicates by name.
+
+    One row per two stops at most 300 m apart. Names are compared without outer spaces, case or Unicode
+    form.
+    """
     return stops.nearby_pairs(TransitData(spark, data_dir).stops)
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bays, opposite kerbs and doubly listed stops, grouped into stations."""
+    """Bays, opposite kerbs and doubly listed stops, grouped into stations.
+
+    One row per stop with a position. A station is held together by links of at most 50 m, and is named
+    after its least stop id.
+    """
     return stops.stations(TransitData(spark, data_dir).stops)
 
 
 def stop_position_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each stop's listed position is from where buses really stand."""
+    """How far each stop's listed position is from where buses really stand.
+
+    Standing positions count for their nearest stop within 100 m, and a stop needs five. A drift near or
+    above 30 m means that its visits are being missed.
+    """
     data = TransitData(spark, data_dir)
     return stops.position_drift(data.tracked_steps.where("state = 'standing'"), data.stops)
 
 
 def unlisted_halts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places where buses in service often stand although no stop is listed there."""
+    """Places where buses in service often stand although no stop is listed there.
+
+    A halt is a cluster of touching cells, 0.0002 degrees wide, each with five standing positions or more
+    that are over 60 m from any stop. It is named after its least cell.
+    """
     data = TransitData(spark, data_dir)
     standing = sessions.with_in_service(data.tracked_steps.where("state = 'standing'"), data.sessions, "end_ms")
     return stops.unlisted_halts(standing.where("in_service"), data.stops)
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the network, between which no bus runs."""
+    """The islands of the network, between which no bus runs.
+
+    One row per listed or served stop. An island is named after its least stop id.
+    """
     data = TransitData(spark, data_dir)
     return network.islands(data.routes, data.stops)
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each stop is in the network, by PageRank."""
+    """How central each stop is in the network, by PageRank.
+
+    Segments are links, weighted by their number of routes. Scores sum to 1 and are within 0.1% of their
+    limit.
+    """
     return network.stop_importance(TransitData(spark, data_dir).routes)
 
 
 def hub_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buses it takes from each agency's best-served stop to every reachable stop."""
+    """How many buses it takes from each agency's best-served stop to every reachable stop.
+
+    Passengers ride forward on any agency's routes and do not walk. The hub itself has 0.
+    """
     return network.fewest_boardings(TransitData(spark, data_dir).routes)
 
 
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest driving time from each agency's busiest stop over measured segments."""
+    """The shortest driving time from each agency's busiest stop over measured segments.
+
+    A segment costs its median leg time; waiting and changing cost nothing. Unreachable stops have no row.
+    """
     data = TransitData(spark, data_dir)
     return network.shortest_times(checkpoint(data.legs), data.routes)
 
 
 def hub_earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How early a passenger leaving each hub at 07:00 could have reached each stop, day by day."""
+    """How early a passenger leaving each hub at 07:00 could have reached each stop, day by day.
+
+    The passenger takes the rides that really departed on that UTC date, changing in no time and never
+    walking.
+    """
     data = TransitData(spark, data_dir)
     data.rides = checkpoint(data.rides)
     return network.earliest_arrivals(data.rides, network.busiest_hubs(data.legs, data.routes))

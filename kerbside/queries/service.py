@@ -9,86 +9,143 @@ from kerbside.plans import calls, legs, trips
 
 
 def stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay of a bus at a stop of its route, with its arrival and departure."""
+    """Each stay of a bus at a stop of its route, with its arrival and departure.
+
+    Visits at most five minutes apart belong to one call, whatever hour or session they fall in. ``pings``
+    counts their distinct times.
+    """
     return TransitData(spark, data_dir).calls
 
 
 def segment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actual drive between consecutive stops with one positive time, also across the hour."""
+    """Each actual drive between consecutive stops with one positive time, also across the hour.
+
+    A leg leads from the departure of one call to the arrival of the bus's next on that route, within 30
+    minutes. A stop passed unseen gives no leg to or from it.
+    """
     return TransitData(spark, data_dir).legs
 
 
 def segment_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and bad-day times of each route segment by hour, for weekdays and weekends."""
+    """Typical and bad-day times of each route segment by hour, for weekdays and weekends.
+
+    Legs count in the UTC hour of their departure. The median and 90th percentile are exact.
+    """
     return legs.time_profile(TransitData(spark, data_dir).legs)
 
 
 def route_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median driving times along each route in stop order, as a basis for timetables."""
+    """Median driving times along each route in stop order, as a basis for timetables.
+
+    One row per stop pair of each route with a leg. Time at stops is not included.
+    """
     data = TransitData(spark, data_dir)
     return legs.running_times(data.legs, data.routes)
 
 
 def slowest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agency's ten slowest segments, as candidates for bus priority."""
+    """Each agency's ten slowest segments, as candidates for bus priority.
+
+    Legs are pooled over routes, and a segment needs three. ``kmh`` is the straight distance over the mean
+    time.
+    """
     data = TransitData(spark, data_dir)
     return legs.slowest_segments(data.legs, data.routes, data.stops)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of hours in which a segment was much slower than usual."""
+    """Runs of hours in which a segment was much slower than usual.
+
+    An hour is congested if its legs took more than 1.5 times the segment's median on average. An hour
+    without legs ends the run.
+    """
     return legs.congestion_episodes(TransitData(spark, data_dir).legs)
 
 
 def segment_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route segment's mean time against the week before."""
+    """Each route segment's mean time against the week before.
+
+    Weeks start on Monday, UTC. ``previous_minutes`` and ``ratio`` are null if that very week had no leg.
+    """
     return legs.weekly_change(TransitData(spark, data_dir).legs)
 
 
 def travel_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driving time and buses by agency, route and day, with subtotals and a grand total."""
+    """Driving time and buses by agency, route and day, with subtotals and a grand total.
+
+    ``level`` tells a subtotal from a group whose agency is null. Distinct counts do not add up between
+    levels.
+    """
     data = TransitData(spark, data_dir)
     return legs.rollup(data.legs, data.routes)
 
 
 def trip_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable that each session really ran, with estimates for stops passed unseen."""
+    """The timetable that each session really ran, with estimates for stops passed unseen.
+
+    One row per session and stop of its route. ``basis`` is "observed" for a call, "interpolated" between
+    two calls, and "unknown", with null times, before the first or after the last.
+    """
     data = TransitData(spark, data_dir)
     return trips.stop_times(data.sessions, data.observed_stops, data.routes)
 
 
 def trip_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's time from its first to its last observed stop, and whether it ran the whole route."""
+    """Each trip's time from its first to its last observed stop, and whether it ran the whole route.
+
+    One row per session with two observed stops or more. ``run_minutes`` is null unless it is positive.
+    """
     return trips.run_times(TransitData(spark, data_dir).observed_stops)
 
 
 def origin_destination_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ride times between any two stops of a route."""
+    """Ride times between any two stops of a route.
+
+    A ride leads from an observed departure to a later observed arrival further along the same trip.
+    """
     return trips.origin_destination_times(TransitData(spark, data_dir).observed_stops)
 
 
 def missed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often buses pass each stop of a route without being seen there."""
+    """How often buses pass each stop of a route without being seen there.
+
+    One row per stop of every route. A trip has passed a stop if it was seen there, or both before and
+    after.
+    """
     data = TransitData(spark, data_dir)
     return trips.missed_stops(data.observed_stops, data.routes)
 
 
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long buses stay at each stop by hour of day, terminal layovers aside."""
+    """How long buses stay at each stop by hour of day, terminal layovers aside.
+
+    A call with a single ping has a dwell of 0; ``single_ping_calls`` shows how many those are.
+    """
     data = TransitData(spark, data_dir)
     return calls.dwell_times(data.calls, data.routes)
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time between a route's buses at each stop, and the wait that a passenger can expect."""
+    """The time between a route's buses at each stop, and the wait that a passenger can expect.
+
+    One row per route, stop and date. More than an hour between buses is a break in service and is left out.
+    The expected wait grows with irregularity, since more passengers fall into the long gaps.
+    """
     return calls.headways(TransitData(spark, data_dir).calls)
 
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of buses on one route that reach stops right behind each other."""
+    """Pairs of buses on one route that reach stops right behind each other.
+
+    Two buses meet if they arrive at a stop at most two minutes apart. One row per route, date and pair.
+    """
     return calls.bunching(TransitData(spark, data_dir).calls)
 
 
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wait when changing from one route to another at a stop they share."""
+    """The wait when changing from one route to another at a stop they share.
+
+    An arrival connects to the other route's first departure by another bus within 30 minutes. ``arrivals``
+    counts all, and ``connections`` those that found one.
+    """
     return calls.transfer_waits(TransitData(spark, data_dir).calls)

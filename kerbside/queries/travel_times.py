@@ -21,7 +21,11 @@ from kerbside.sources.warehouse import Warehouse
 
 
 def gps_dispatch_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session with its pings, and each ping with its nearest stop and the distance to it."""
+    """Each session with its pings, and each ping with its nearest stop and the distance to it.
+
+    A ping inside two session rows comes twice, and a session without pings once, with null ping and stop
+    columns. The stop may be any stop, however far; ``distance`` is in km, to the metre.
+    """
     data = TransitData(spark, data_dir)
     warehouse = _stocked(spark, {tables.PINGS: data.pings, tables.DISPATCH: data.dispatch, tables.STOPS: data.stops})
     stages.build_ping_stops(warehouse)
@@ -29,14 +33,21 @@ def gps_dispatch_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_stop_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's stop list as numbered pairs of consecutive stops."""
+    """Each route's stop list as numbered pairs of consecutive stops.
+
+    ``seq_no`` counts from 1. The list is cut at every single space, so stray spaces show up as empty ids.
+    """
     warehouse = _stocked(spark, {tables.ROUTES: TransitData(spark, data_dir).routes})
     stages.build_stop_pairs(warehouse)
     return warehouse.read(tables.STOP_PAIRS)
 
 
 def stop_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-session pings that lie at a stop, stored by UTC hour and route."""
+    """The in-session pings that lie at a stop, stored by UTC hour and route.
+
+    A row of ``gps_dispatch_stop`` stays if its ``distance`` is below 0.03 km, also at a stop that is not on
+    its route. Repeats stay.
+    """
     data = TransitData(spark, data_dir)
     warehouse = _stocked(spark, {tables.PING_STOPS: visits.session_ping_stops(data.dispatch, data.pings, data.stops)})
     stages.build_visits(warehouse)
@@ -44,7 +55,11 @@ def stop_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_time_taken(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main result: minutes between a bus's visits at consecutive stops of its route, by hour."""
+    """The main result: minutes between a bus's visits at consecutive stops of its route, by hour.
+
+    Every visit at the source is paired with every visit at the destination by that bus on that route in the
+    same UTC hour, so ``time_taken`` can be zero or negative. See ``segment_legs`` for one time per drive.
+    """
     data = TransitData(spark, data_dir)
     warehouse = _stocked(spark, {tables.VISITS: data.visits, tables.STOP_PAIRS: data.stop_pairs})
     stages.build_travel_times(warehouse)
@@ -58,7 +73,11 @@ def dispatch_gps_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_gps_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions matched with pings, keeping both the sessions and the pings that match nothing."""
+    """Sessions matched with pings, keeping both the sessions and the pings that match nothing.
+
+    The side without a match is null. Every input row appears at least once, which makes this the place to
+    look for pings that nobody dispatched.
+    """
     data = TransitData(spark, data_dir)
     return sessions.sessions_with_pings(data.dispatch, data.pings, keep_stray_pings=True)
 
@@ -69,51 +88,78 @@ def joined_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
 
 
 def ping_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping with its nearest stop, however far, and whether it is at that stop."""
+    """Every ping with its nearest stop, however far, and whether it is at that stop.
+
+    One row per ping, in a session or not. Without a usable position the stop is null and ``is_stop`` false.
+    """
     data = TransitData(spark, data_dir)
     located = visits.with_nearest_stop(data.pings, data.stops)
     return located.select(*PING_COLUMNS, "stop_id", "name", "distance", visits.is_at_stop().alias("is_stop"))
 
 
 def session_visits_local_time(spark: SparkSession, data_dir: str, zone: str = "Asia/Kolkata") -> DataFrame:
-    """When each bus was at each stop, by the local clock."""
+    """When each bus was at each stop, by the local clock.
+
+    One row per visit, with its session and the year to minute in ``zone``.
+    """
     return visits.visits_in_local_time(TransitData(spark, data_dir).pings_at_stops, zone)
 
 
 def source_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits at the first stop of each segment, keeping segments that no bus was seen to start."""
+    """The visits at the first stop of each segment, keeping segments that no bus was seen to start.
+
+    One row per stop pair and visit of its route at the source; the visit's columns are null if there is
+    none.
+    """
     data = TransitData(spark, data_dir)
     started = segments.source_visits(data.stop_pairs, checkpoint(data.visits))
     return started.select(*data.stop_pairs.columns, "timestamp_source", "name", "vehicle_no", *HOUR_PARTS)
 
 
 def segment_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One travel time per route segment and hour, and how many pairs of visits ran forward."""
+    """One travel time per route segment and hour, and how many pairs of visits ran forward.
+
+    ``pairs`` counts the rows of ``segment_time_taken`` and ``forward_pairs`` those above zero. The minutes
+    describe the forward pairs only, and are null without any.
+    """
     data = TransitData(spark, data_dir)
     return segments.hourly_summary(data.stop_pairs, data.visits)
 
 
 def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the main result's forward times are from the actual drives, and how many drives it loses."""
+    """How far the main result's forward times are from the actual drives, and how many drives it loses.
+
+    One row per route segment with a leg. ``bias_minutes`` is the mean forward time less the mean leg time.
+    """
     data = TransitData(spark, data_dir)
     return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.visits))
 
 
 def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many visits and stops each route would show under other at-stop radii."""
+    """How many visits and stops each route would show under other at-stop radii.
+
+    One row per route and radius, from 10 to 100 m. ``share`` is of the route's in-session pings with a
+    position.
+    """
     data = TransitData(spark, data_dir)
     return visits.radius_sensitivity(data.dispatch, data.pings, data.stops)
 
 
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 50th, 90th and 99th percentiles of each route segment's forward travel times."""
+    """Estimated 50th, 90th and 99th percentiles of each route segment's forward travel times.
+
+    ``pairs`` is exact, and each percentile is within 0.1% of its rank.
+    """
     data = TransitData(spark, data_dir)
     stored = checkpoint(data.visits.select(*segments.VISIT_COLUMNS))
     return segments.estimated_percentiles(segments.travel_times(data.stop_pairs, stored))
 
 
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty stops with the most visits."""
+    """The twenty stops with the most visits.
+
+    Counts are exact and include repeats; ties go to the least stop id.
+    """
     return visits.busiest_stops(TransitData(spark, data_dir).visits)
 
 

@@ -3,11 +3,16 @@
 A commit is one folder that holds only what changed, and counts once Spark has marked it complete.
 A half-written commit is thus invisible and is overwritten by the next attempt, while a complete one
 is never written again. There is one writer at a time.
+
+So that a long-running job does not read ever more folders, every ``fold`` folders of one level are
+rewritten as one of the next. The folders that this covers are no longer read, and may be expired.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +20,17 @@ from pyspark.sql.types import StructType
 
 from kerbside.sources.folders import REPLACE_OPTIONS, SUCCESS_MARKER, Folder
 
-Scope = Callable[[DataFrame], DataFrame]
+
+class _Part(NamedTuple):
+    """A folder that holds the commits from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    level: int
+
+    @property
+    def name(self) -> str:
+        return f"commits-{self.first:08d}-{self.last:08d}-{self.level}"
 
 
 class AppendTable:
@@ -23,13 +38,12 @@ class AppendTable:
 
     _BOOKKEEPING = "commit_no bigint"
 
-    def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
-        self.schema = schema
+    def __init__(self, folder: Folder, schema: str, fold: int = 16):
+        self.folder, self.schema, self.fold = folder, schema, fold
         self.columns = StructType.fromDDL(schema).names
 
     def next_commit(self) -> int:
-        return max(self._complete("*"), default=-1) + 1
+        return max((part.last + 1 for part in self._parts()), default=0)
 
     def has_commit(self, commit_no: int) -> bool:
         return commit_no < self.next_commit()
@@ -37,43 +51,37 @@ class AppendTable:
     def append(self, commit_no: int, rows: DataFrame) -> None:
         self._commit(commit_no, rows.selectExpr(*self.columns))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was before a commit."""
-        return self._scan(before).selectExpr(*self.columns)
-
-    def compact(self, cluster_by: Sequence[str]) -> None:
-        """Fold all commits but the newest, which a restarted stream may repeat, into one snapshot.
-
-        Files are clustered so that filters on ``cluster_by`` skip most of them. Folders with lesser
-        numbers are no longer read afterwards, and can be left to the store's retention rules.
-        """
-        last = self.next_commit() - 2
-        if last >= 0 and last not in self._complete("snapshot"):
-            rows = self.read(before=last + 1).repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-            self._write("snapshot", last, rows)
+        return self._scan(self._parts(before)).selectExpr(*self.columns)
 
     def _commit(self, commit_no: int, rows: DataFrame) -> None:
-        if not self.has_commit(commit_no):
-            self._write("commit", commit_no, rows)
-
-    def _write(self, kind: str, commit_no: int, rows: DataFrame) -> None:
-        numbered = rows.selectExpr("*", f"{commit_no}L AS commit_no")
-        numbered.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(self._path(kind, commit_no))
-
-    def _scan(self, before: int | None) -> DataFrame:
-        def visible(kind: str) -> list[int]:
-            return [number for number in self._complete(kind) if before is None or number < before]
-
-        snapshot = max(visible("snapshot"), default=-1)
-        paths = [self._path("snapshot", snapshot)] if snapshot >= 0 else []
-        paths += [self._path("commit", number) for number in visible("commit") if number > snapshot]
-        return self.folder.spark.read.schema(f"{self.schema}, {self._BOOKKEEPING}").parquet(*paths)
-
-    def _complete(self, kind: str) -> list[int]:
-        return [int(name.split("/")[0].split("-")[1]) for name in self.folder.glob(f"{kind}-*/{SUCCESS_MARKER}")]
-
-    def _path(self, kind: str, commit_no: int) -> str:
-        return f"{self.folder.path}/{kind}-{commit_no:010d}"
+        if self.has_commit(commit_no):
+            return
+        # Folding comes first, so the newest commit, which a restarted stream may repeat, always stands alone.
+        while len(tail := self._parts()[-self.fold :]) == self.fold and tail[0].level == tail[-1].level:
+            self._write(_Part(tail[0].first, tail[-1].last, tail[0].level + 1), self._folded(self._scan(tail)))
+        self._write(_Part(commit_no, commit_no, 0), rows.selectExpr("*", f"{commit_no}L AS commit_no"))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _parts(self, before: float = math.inf) -> list[_Part]:
+        """The fewest complete folders that cover all commits before the given one, oldest first."""
+        found = (_Part(*map(int, name.split("-")[1:])) for name in self.folder.glob("commits-*"))
+        parts = []
+        for part in sorted(found, key=lambda part: (part.last, part.level), reverse=True):
+            if part.last < before and self.folder.has(f"{part.name}/{SUCCESS_MARKER}"):
+                parts.append(part)
+                before = part.first
+        return parts[::-1]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, {self._BOOKKEEPING}")
+        return reader.parquet(*(f"{self.folder.path}/{part.name}" for part in parts))
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(f"{self.folder.path}/{part.name}")
 
 
 class KeyedTable(AppendTable):
@@ -81,9 +89,10 @@ class KeyedTable(AppendTable):
 
     _BOOKKEEPING = "commit_no bigint, withdrawn boolean"
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], fold: int = 16):
+        super().__init__(folder, schema, fold)
         self.key = list(key)
+        self._values = [name for name in self.columns if name not in self.key]
 
     def upsert(self, commit_no: int, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key once."""
@@ -91,9 +100,9 @@ class KeyedTable(AppendTable):
 
     def replace(self, commit_no: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` rows in the place of the stored rows ``old``, writing only the difference."""
-        values = F.struct(*self._values())
-        sides = old.select(*self.key, values.alias("old")).unionByName(
-            new.select(*self.key, values.alias("new")), allowMissingColumns=True
+        values = F.struct(*self._values)
+        sides = new.select(*self.key, values.alias("new")).unionByName(
+            old.select(*self.key, values.alias("old")), allowMissingColumns=True
         )
         changes = (
             sides.groupBy(*self.key)
@@ -103,16 +112,16 @@ class KeyedTable(AppendTable):
         )
         self._commit(commit_no, changes)
 
-    def read(self, before: int | None = None, scope: Scope | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it was before a commit.
 
         ``scope`` narrows the stored versions before they are shuffled to find the latest. If it keeps
         a version of a row, it must keep all later ones; any condition on the key does.
         """
-        versions = scope(self._scan(before)) if scope else self._scan(before)
-        latest = F.max_by(F.struct("withdrawn", *self._values()), "commit_no").alias("latest")
-        current = versions.groupBy(*self.key).agg(latest).where("latest.withdrawn IS NOT TRUE")
-        return current.selectExpr(*(name if name in self.key else f"latest.{name}" for name in self.columns))
+        versions = self._scan(self._parts(before))
+        latest = self._folded(scope(versions) if scope else versions)
+        return latest.where("withdrawn IS NOT TRUE").selectExpr(*self.columns)
 
-    def _values(self) -> list[str]:
-        return [name for name in self.columns if name not in self.key]
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("commit_no", "withdrawn", *self._values), "commit_no").alias("latest")
+        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*")

@@ -32,8 +32,12 @@ class Folder:
         """The matching paths, relative to this folder and sorted."""
         system, path = self._resolve(pattern)
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(path) or ())
-        return sorted("/".join(name.split("/")[-depth:]) for name in found)
+        if not (found := system.globStatus(path)):
+            return []
+        # Joined in the JVM, since fetching thousands of paths one by one takes seconds.
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).mkString("\n")
+        return sorted("/".join(name.split("/")[-depth:]) for name in paths.split("\n"))
 
     def mark(self, name: str) -> None:
         """Create an empty file."""

@@ -2,16 +2,18 @@
 
 Here a ping counts however late it is, so no watermark could bound Spark's state. The jobs keep their
 memory in stored tables instead, and each batch revises only the keys and times it touches, using the
-same plans as the batch jobs.
+same plans as the batch jobs. The stored inputs are those that a job was given at its start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, period_no
-from kerbside.plans import calls, segments, visits
+from kerbside.plans import calls, segments, sessions, visits
 from kerbside.plans.calls import CALL_KEY, LONGEST_PAUSE_MS
 from kerbside.plans.ingest import typed_pings
 from kerbside.plans.routes import stop_pairs
@@ -23,7 +25,26 @@ from kerbside.streaming.base import StreamJob
 _CALL_KEY_SCHEMA = "vehicle_no string, route_id string, stop_id string"
 
 
-class StopVisits(StreamJob):
+class _AtStopsJob(StreamJob):
+    def _follow(
+        self,
+        name: str,
+        raw: DataFrame,
+        dispatch: DataFrame,
+        stops: DataFrame,
+        take: Callable[[DataFrame, DataFrame, int], None],
+    ) -> None:
+        """Give ``take`` each batch's pings at stops, the sessions that may hold them, and its number."""
+        finder = visits.StopFinder(stops)
+
+        def narrow(pings: DataFrame, batch_no: int) -> None:
+            at_stops = checkpoint(finder.pings_at_stops(pings))
+            take(at_stops, sessions.file_sessions(sessions.sessions_around(dispatch, at_stops), at_stops), batch_no)
+
+        self._for_each_batch(name, typed_pings(raw), narrow)
+
+
+class StopVisits(_AtStopsJob):
     """Appends the visits of each batch of pings."""
 
     @property
@@ -31,16 +52,16 @@ class StopVisits(StreamJob):
         return AppendTable(self.warehouse.folder("live_visits"), VISITS.schema)
 
     def start(self, raw: DataFrame, dispatch: DataFrame, stops: DataFrame) -> None:
-        def take(pings: DataFrame, batch_no: int) -> None:
-            self.table.append(batch_no, _visits(dispatch, pings, stops))
+        def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
+            self.table.append(batch_no, _visits(at_stops, filed))
 
-        self._for_each_batch("live_visits", typed_pings(raw), take)
+        self._follow("live_visits", raw, dispatch, stops, take)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class StopCalls(StreamJob):
+class StopCalls(_AtStopsJob):
     """Keeps the table of calls, extending and merging them as pings come in."""
 
     @property
@@ -54,10 +75,10 @@ class StopCalls(StreamJob):
         return AppendTable(self.warehouse.folder("live_sightings"), f"{_CALL_KEY_SCHEMA}, timestamp bigint")
 
     def start(self, raw: DataFrame, dispatch: DataFrame, stops: DataFrame, routes: DataFrame) -> None:
-        def take(pings: DataFrame, batch_no: int) -> None:
-            self._take(calls.sightings(dispatch, checkpoint(pings), stops, routes), batch_no)
+        def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
+            self._take(calls.sightings(at_stops, filed, routes), batch_no)
 
-        self._for_each_batch("live_calls", typed_pings(raw), take)
+        self._follow("live_calls", raw, dispatch, stops.drop("name"), take)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -79,7 +100,7 @@ class StopCalls(StreamJob):
         self.table.replace(batch_no, known, calls.extend_calls(known, fresh))
 
 
-class SegmentTimes(StreamJob):
+class SegmentTimes(_AtStopsJob):
     """Keeps the number, least and mean of the forward travel times per route segment and hour."""
 
     @property
@@ -97,10 +118,10 @@ class SegmentTimes(StreamJob):
         return AppendTable(self.warehouse.folder("live_segment_visits"), schema)
 
     def start(self, raw: DataFrame, dispatch: DataFrame, stops: DataFrame, routes: DataFrame) -> None:
-        def take(pings: DataFrame, batch_no: int) -> None:
-            self._take(_visits(dispatch, pings, stops), stop_pairs(routes), batch_no)
+        def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
+            self._take(_visits(at_stops, filed), stop_pairs(routes), batch_no)
 
-        self._for_each_batch("live_segment_times", typed_pings(raw), take)
+        self._follow("live_segment_times", raw, dispatch, stops, take)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -112,16 +133,16 @@ class SegmentTimes(StreamJob):
         self.visits.append(batch_no, fresh)
         hour_no = period_no("timestamp_val", HOUR_MS)
         touched = fresh.select("routeid", hour_no.alias("hour_no")).distinct()
-        affected = (
-            self.visits.read()
+        earlier = (
+            self.visits.read(before=batch_no)
             .where(F.col("timestamp_val") > measured["since"] - HOUR_MS)
             .withColumn("hour_no", hour_no)
             .join(touched, ["routeid", "hour_no"], "left_semi")
         )
-        revised = segments.hourly_statistics(pairs, affected).where("forward_pairs > 0")
+        revised = segments.hourly_statistics(pairs, fresh.unionByName(earlier.drop("hour_no")))
         figures = {"hour_start_ms": F.col("hour_no") * HOUR_MS, "pairs": F.col("forward_pairs")}
-        self.table.upsert(batch_no, revised.withColumns(figures))
+        self.table.upsert(batch_no, revised.where("forward_pairs > 0").withColumns(figures))
 
 
-def _visits(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:
-    return visits.visits_by_hour(visits.session_pings_at_stops(dispatch, checkpoint(pings), stops))
+def _visits(at_stops: DataFrame, filed: DataFrame) -> DataFrame:
+    return visits.visits_by_hour(sessions.during_session("timestamp").match(at_stops, filed))

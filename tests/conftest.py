@@ -54,12 +54,13 @@ def expected(archives):
     return {archive: Expected(folder) for archive, folder in archives.items()}
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, shuffling_spark, archives):
-    """The queries of all selected tests, a few at a time: on small tables they mostly wait for planning."""
+    """The queries of all selected tests, in the background: on small tables they mostly wait for planning."""
+    sessions = {"sample": spark.newSession(), "awkward": shuffling_spark}
 
     def run(name, archive):
-        return catalogue()[name](spark if archive == "sample" else shuffling_spark, archives[archive]).toArrow()
+        return catalogue()[name](sessions[archive], archives[archive]).toArrow()
 
     wanted = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     pool = ThreadPoolExecutor(max_workers=4)

@@ -64,7 +64,7 @@ def test_nearest_stop_is_exact_at_any_distance(spark, chance):
     catalogue = frame(spark, STOPS, stops[::-1] + unplaced)
     found = nearest.nearest_stop(points, catalogue).select("id", "km", "stop_id")
     assert_same_rows(found.collect(), wanted + [(-1, None, None), (-2, None, None)])
-    found = nearest.nearest_stop_within(points, catalogue, 0.2).select("id", "km", "stop_id")
+    found = nearest.NearbyStops(catalogue, 0.2).nearest(points).select("id", "km", "stop_id")
     assert_same_rows(found.collect(), [row for row in wanted if row[1] <= 0.2])
 
 

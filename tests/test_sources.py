@@ -50,26 +50,34 @@ def test_replacing_a_table_drops_old_partitions_whatever_the_session_says(spark,
     assert rows(spark.sql("SELECT stop_id FROM stop_info")) == [("new",)]
 
 
-def test_keyed_table_through_updates_a_crash_and_compaction(spark, warehouse):
-    table = KeyedTable(warehouse.folder("table"), "key string, value int", ["key"])
+def test_keyed_table_through_updates_a_crash_and_folding(spark, warehouse):
+    table = KeyedTable(warehouse.folder("table"), "key string, value int", ["key"], fold=2)
 
     def holding(**values):
         return frame(spark, table.schema, values.items())
 
+    def commits_per_folder():
+        names = sorted({name.split("/")[-2] for name in table.read().inputFiles()})
+        return [int(name.split("-")[2]) - int(name.split("-")[1]) + 1 for name in names]
+
     assert rows(table.read()) == []
     table.upsert(0, holding(a=1, b=2, c=None))
     table.upsert(0, holding(a=99))
     table.upsert(1, holding(half_written=0))
-    Path(warehouse.path("table"), "commit-0000000001", "_SUCCESS").unlink()
+    Path(warehouse.path("table"), "commits-00000001-00000001-0", "_SUCCESS").unlink()
     assert table.next_commit() == 1 and rows(table.read()) == [("a", 1), ("b", 2), ("c", None)]
 
-    table.replace(1, table.read(), holding(a=None, c=None, d=4))
-    table.upsert(2, holding(d=5))
-    for _ in range(2):
-        assert rows(table.read()) == [("a", None), ("c", None), ("d", 5)]
-        assert rows(table.read(before=2)) == [("a", None), ("c", None), ("d", 4)]
-        table.compact(["key"])
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"snapshot-0000000001", "commit-0000000002"}
+    table.upsert(1, holding(d=1))
+    table.replace(2, table.read(), holding(a=None, c=None, d=2))
+    for commit_no, layout in {3: [2, 1, 1], 4: [4, 1]}.items():
+        table.upsert(commit_no, holding(d=commit_no))
+        assert commits_per_folder() == layout
+        assert rows(table.read()) == [("a", None), ("c", None), ("d", commit_no)]
+        assert rows(table.read(before=commit_no)) == [("a", None), ("c", None), ("d", commit_no - 1)]
+
+    table.replace(5, table.read(), holding(d=5))
+    table.upsert(6, holding(e=6))
+    assert commits_per_folder() == [4, 2, 1] and rows(table.read()) == [("d", 5), ("e", 6)]
 
 
 def test_deliveries_hold_each_row_once_in_landing_order(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.dataset import TransitData
 from kerbside.plans import calls, legs, movement, routes, segments, visits
+from kerbside.plans.sessions import file_sessions
 from kerbside.session import overridden
 from kerbside.sources import tables
 from tests.support import HOUR, KM_PER_DEGREE, MINUTE, frame, physical_plan, rows
@@ -48,7 +49,8 @@ def test_travel_times_stay_in_their_hour_but_legs_do_not(spark, stops):
     seen = visits.visits_by_hour(visits.session_pings_at_stops(dispatch, pings, stops))
     times = segments.travel_times(routes.stop_pairs(route), seen, keep_seq_no=True)
     assert rows(times.select("seq_no", "metric_hour", "time_taken")) == [(1, 0, -45.0), (1, 0, 3.0), (1, 0, 3.0)]
-    driven = legs.segment_legs(calls.rides(calls.stop_calls(calls.sightings(dispatch, pings, stops, route))), route)
+    sighted = calls.sightings(visits.StopFinder(stops).pings_at_stops(pings), file_sessions(dispatch, pings), route)
+    driven = legs.segment_legs(calls.rides(calls.stop_calls(sighted)), route)
     assert rows(driven.select("minutes")) == [(3.0,), (4.0,)]
 
 
