@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 from kerbside import queries
 from kerbside.jobs import catalogue, ingest, maintenance, stages
 from kerbside.jobs.full_run import run_all
+from kerbside.jobs.sessions import SessionTable
 from kerbside.session import build_session
 from kerbside.sources import tables
 from kerbside.sources.archive import read_documents
-from kerbside.sources.csv_files import write_csv
+from kerbside.sources.csv_files import DISPATCH_CSV, write_csv
 from kerbside.sources.landing import LandingFolder
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import feed, service
@@ -68,7 +69,7 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the four CSV sources into typed tables."""
-    ingest.ingest_sources(args.job_name, _source_folders(args), Warehouse(spark, args.output)).show()
+    ingest.ingest_sources(args.job_name, _source_folders(args), Warehouse(spark, args.output), args.by_id).show()
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +84,22 @@ def _load_pings(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.load_new_pings(Warehouse(spark, args.output), args.gps)
 
 
+def _merge_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of dispatch CSV files into the table of current sessions."""
+    delivery = DISPATCH_CSV.read(spark, args.dispatch, with_landed_at=True)
+    SessionTable(Warehouse(spark, args.output)).merge(delivery)
+
+
+def _merge_catalogues(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge JSON releases into the stop catalogue, which starts from the ingested stops, and the route history."""
+    warehouse = Warehouse(spark, args.output)
+    stops = catalogue.StopCatalogue(warehouse)
+    stops.start_from(warehouse.read(tables.STOPS))
+    stops.merge(read_documents(spark, args.stops))
+    catalogue.RouteHistory(warehouse).take_in(read_documents(spark, args.routes))
+    stops.changes().groupBy("change").count().show()
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the visit table into one folder per day."""
     maintenance.compact_visits(Warehouse(spark, args.output))
@@ -149,11 +166,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--folder-per-id", action="store_true", help="partition tables by vehicle, route and hour")
     run.add_argument("--stop-after", choices=tables.TABLES, metavar="TABLE")
     command("flatten", _flatten, "routes", "stops", "output").add_argument("--all-releases", action="store_true")
-    command("ingest", _ingest, *_SOURCES, "output").add_argument("--job-name", required=True)
+    load = command("ingest", _ingest, *_SOURCES, "output")
+    load.add_argument("--job-name", required=True)
+    source_tables = [table.name for table in ingest.ID_COLUMNS]
+    load.add_argument("--by-id", nargs="*", choices=source_tables, default=ingest.BY_ID, help="tables to partition")
     stage = command("stage", _stage, "output")
     stage.add_argument("name", choices=STAGES)
     stage.add_argument("--partition-by", nargs="*", metavar="COLUMN")
     command("load-pings", _load_pings, "gps", "output")
+    command("merge-sessions", _merge_sessions, "dispatch", "output")
+    command("merge-catalogues", _merge_catalogues, "routes", "stops", "output")
     command("compact", _compact, "output")
     command("sql", _sql, "output").add_argument("statement")
 

@@ -13,6 +13,7 @@ from kerbside.functions import polyline
 from kerbside.functions.geo import haversine_km, on_globe
 from kerbside.functions.parsing import as_decimal
 from kerbside.operators.joins import salted_join
+from kerbside.scratch import checkpoint
 
 _STOPS = "array_remove(split(seq, ' '), '')"
 
@@ -127,16 +128,28 @@ def lengths(routes: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def overlap(routes: DataFrame) -> DataFrame:
-    """Every two routes with a segment in common, and the share of their segments that both have."""
-    segments = route_segments(routes).withColumn("segments", F.count("*").over(Window.partitionBy("route_id")))
+    """Every two routes with a segment in common, and the share of their segments that both have.
+
+    Each distinct stop list is compared once, under its least route id, and only with lists that it shares
+    a segment with. Routes that copy a list receive its result at the end.
+    """
+    originals = routes.groupBy("seq").agg(F.min("route_id").alias("original"))
+    copies = checkpoint(routes.join(originals, "seq").select("original", "route_id"))
+    segments = route_segments(originals.withColumnRenamed("original", "route_id"))
+    segments = checkpoint(segments.withColumn("segments", F.count("*").over(Window.partitionBy("route_id"))))
 
     def side(name: str) -> DataFrame:
-        return segments.withColumnsRenamed({"route_id": f"route_{name}", "segments": f"segments_{name}"})
+        return segments.withColumnsRenamed({"route_id": f"list_{name}", "segments": f"segments_{name}"})
 
-    return (
+    compared = checkpoint(
         salted_join(side("a"), side("b"), ["source", "destination"])
-        .where("route_a < route_b")
-        .groupBy("route_a", "route_b", "segments_a", "segments_b")
+        .groupBy("list_a", "list_b", "segments_a", "segments_b")
         .agg(F.count("*").alias("shared"))
-        .selectExpr("*", "shared / (segments_a + segments_b - shared) AS similarity")
+        .join(copies.toDF("list_a", "route_a"), "list_a")
+    )
+    return (
+        salted_join(compared, copies.toDF("list_b", "route_b"), ["list_b"])
+        .where("route_a < route_b")
+        .select("route_a", "route_b", "segments_a", "segments_b", "shared")
+        .withColumn("similarity", F.expr("shared / (segments_a + segments_b - shared)"))
     )

@@ -38,21 +38,19 @@ class CsvSource:
     headers: Mapping[str, str]
     optional: frozenset[str] = frozenset()
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, with_landed_at: bool = False) -> DataFrame:
         """Read a folder of files as text, finding columns by name in any order and letter case.
 
         The files of one folder must agree on their header; one that differs fails the job instead of
-        being read into the wrong columns.
+        being read into the wrong columns. ``landed_at`` is when a file was last modified.
         """
         rows = spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path)
-        found = {name.lstrip(BYTE_ORDER_MARK).lower(): f"_{place}" for place, name in enumerate(rows.columns)}
+        found = {name.lstrip(BYTE_ORDER_MARK).lower(): f"`{name.replace('`', '``')}`" for name in rows.columns}
         missing = [header for name, header in self.headers.items() if header not in found and name not in self.optional]
         if missing:
             raise ValueError(f"The CSV files in {path} lack the columns {missing}.")
-        numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
-        return numbered.selectExpr(
-            *(f"{found.get(header, 'string(NULL)')} AS `{name}`" for name, header in self.headers.items())
-        )
+        columns = [f"{found.get(header, 'string(NULL)')} AS `{name}`" for name, header in self.headers.items()]
+        return rows.selectExpr(*columns, *(["_metadata.file_modification_time AS landed_at"] if with_landed_at else []))
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write rows under this export's header."""

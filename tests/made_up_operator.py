@@ -79,6 +79,7 @@ def _routes(chance, places):
     for town in TOWNS:
         line = chance.sample([stop for stop in places if stop[0] == town and len(stop) == 2], 7)
         routes[f"{town}01"] = line[:6]
+        routes[f"{town}copy"] = line[:6]
         routes[f"{town}02"] = line[5::-1]
         routes[f"{town}ring"] = [*line[3:], line[3]]
         routes[f"{town}odd"] = [*line[:2], *line[:2], line[1], "", line[2], "ghost", line[6], line[4], ""]

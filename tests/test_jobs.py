@@ -63,11 +63,19 @@ def test_command_line_runs_the_stages_one_by_one(spark, sources, warehouse, monk
     output = ["--output", warehouse.root]
     cli.main(["flatten", "--routes", sources.routes, "--stops", sources.stops, *output])
     flat = ["--routes", warehouse.path(tables.FLAT_ROUTES), "--stops", warehouse.path(tables.FLAT_STOPS)]
-    cli.main(["ingest", "--job-name", "nightly", "--dispatch", sources.dispatch, "--gps", sources.gps, *flat, *output])
+    raw = ["--dispatch", sources.dispatch, "--gps", sources.gps]
+    cli.main(["ingest", "--job-name", "nightly", "--by-id", "route_info", "stop_info", *raw, *flat, *output])
     for stage in cli.STAGES:
         cli.main(["stage", stage, *output])
     cli.main(["sql", "SELECT time_taken FROM segment_time_taken", *output])
     assert "|2.5 " in capsys.readouterr().out
+    assert warehouse.folder(tables.ROUTES).has("route_id=01") and not warehouse.folder(tables.PINGS).matches("*=*")
+
+    cli.main(["merge-sessions", "--dispatch", sources.dispatch, *output])
+    assert rows(SessionTable(warehouse).read()) == [("007", NEW_YEAR_MS, NEW_YEAR_MS + HOUR, "01", 1)]
+    cli.main(["merge-catalogues", "--routes", sources.routes, "--stops", sources.stops, *output])
+    assert "|unchanged|    2|" in capsys.readouterr().out
+    assert rows(catalogue.RouteHistory(warehouse).read().select("route_id", "version", "seq")) == [("01", 1, "a b")]
 
 
 def test_ingestion_refuses_to_start_without_an_argument(sources, warehouse):
