@@ -24,6 +24,8 @@ from kerbside.operators.joins import broadcast_if_small, evaluated_once
 CELL_KM = 0.2
 # Widths of the search tree's levels in doublings of CELL_KM, from the whole globe down.
 _LEVELS = (grid.INDEX_BITS, 12, 9, 6, 3)
+# Down to this depth boxes are over 100 km wide, so the globe has fewer than 100,000 of them.
+_CROWN_DEPTH = 2
 _UNROLLED = 4
 
 
@@ -115,6 +117,8 @@ def _index_by_descent(cells: DataFrame, sites: DataFrame) -> DataFrame:
     from the cell's centre: no position in the cell can then be nearer to anything in the box.
     """
     tree = broadcast_if_small(_tree(sites))
+    # Nearly all cells share the few boxes at the top, which would make hot keys in a shuffle join.
+    crown = F.broadcast(tree.where(f"parent % {2 ** _LEVELS[-1]} < {_CROWN_DEPTH}"))
     slack = math.sqrt(3) * CELL_KM + grid.MARGIN_KM
     to_box = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
     to_sample = " + ".join(f"pow(sample.{axis} - {axis}, 2)" for axis in AXES)
@@ -127,10 +131,10 @@ def _index_by_descent(cells: DataFrame, sites: DataFrame) -> DataFrame:
         .select("cell", *grid.cell_centre("cell", CELL_KM))
         .selectExpr("*", f"{_node_sql(0)} AS node", "double('Infinity') AS reach")
     )
-    for _ in _LEVELS:
+    for depth in range(len(_LEVELS)):
         frontier = (
             frontier.selectExpr("cell", *AXES, "node AS parent", "reach")
-            .join(tree, "parent")
+            .join(crown if depth < _CROWN_DEPTH else tree, "parent")
             .selectExpr("*", f"sqrt({to_box}) AS box_km", f"sqrt({to_sample}) AS sample_km")
             .where("box_km <= reach")
             .withColumn("reach", F.min("sample_km").over(per_cell) + slack)

@@ -55,6 +55,10 @@ class AppendTable:
         """The table now, or as it was before a commit."""
         return self._scan(self._parts(before)).selectExpr(*self.columns)
 
+    def changes(self, commit_no: int) -> DataFrame:
+        """The rows that a recent commit wrote."""
+        return self._scan([_Part(commit_no, commit_no, 0)]).selectExpr(*self.columns)
+
     def _commit(self, commit_no: int, rows: DataFrame) -> None:
         if self.has_commit(commit_no):
             return

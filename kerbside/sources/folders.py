@@ -47,6 +47,8 @@ class Folder:
     def set_modified(self, name: str, ms: int) -> None:
         system, path = self._resolve(name)
         system.setTimes(path, ms, -1)
+        if system.getFileStatus(path).getModificationTime() != ms:
+            raise OSError(f"The store of {self.path} does not let modification times be set.")
 
     def _resolve(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")

@@ -35,7 +35,7 @@ def replay(raw: DataFrame, path: str, batches: int = 3) -> LandingFolder:
 
     # A file stream goes by modification time, and tasks finish in any order.
     folder = Folder(spark, path)
-    names = folder.glob("part-*")
+    names = sorted(folder.glob("part-*"), key=lambda name: int(name.split("-")[1]))
     now = int(time.time()) * SECOND_MS
     for place, name in enumerate(names):
         folder.set_modified(name, now - (len(names) - place) * SECOND_MS)

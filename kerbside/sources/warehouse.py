@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.scratch import scratch_folder
 from kerbside.session import overridden
@@ -111,7 +112,7 @@ class Warehouse:
 
 
 def _columns(table: Table) -> list[str]:
-    return [field.split()[0] for field in table.schema.split(", ")]
+    return StructType.fromDDL(table.schema).names
 
 
 def _set_aside_unfit_ids(rows: DataFrame, ids: list[str]) -> DataFrame:

@@ -44,13 +44,17 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
         self._launch(table.name, writer)
 
-    def _upsert_into(self, name: str, table: KeyedTable, updates: DataFrame) -> None:
+    def _upsert_into(
+        self, name: str, table: KeyedTable, updates: DataFrame, then: Callable[[int], None] | None = None
+    ) -> None:
         def upsert(batch: DataFrame, batch_no: int) -> None:
             if table.has_commit(batch_no):
                 # The table has this batch, but Spark's state advances only if its rows are consumed.
                 batch.write.format("noop").mode("append").save()
             else:
                 table.upsert(batch_no, batch)
+            if then:
+                then(batch_no)
 
         self._launch(name, updates.writeStream.outputMode("update").foreachBatch(upsert))
 

@@ -112,37 +112,51 @@ class LastPositions(StreamJob):
 class FleetActivity(StreamJob):
     """Counts pings and distinct buses per area in sliding windows.
 
-    Streams cannot count distinct values exactly, and a set per window would grow with the fleet. So
-    buses are deduplicated per window first, one state row each, and both figures are plain sums.
+    Streams cannot count distinct values exactly, and a set per window would grow with the fleet. So the
+    stream counts pings per window, area and bus, which combines before the shuffle, and each batch sums
+    up the windows it has changed.
     """
 
-    KEY = ("window_start_ms", "area_y", "area_x")
+    KEY = ["window_start_ms", "area_y", "area_x"]
+    _COUNTS = "window_start_ms bigint, area_y int, area_x int, pings bigint"
 
     @property
     def table(self) -> KeyedTable:
-        schema = "window_start_ms bigint, area_y int, area_x int, pings bigint, vehicles bigint"
-        return KeyedTable(self.warehouse.folder("fleet_activity"), schema, self.KEY)
+        return KeyedTable(self.warehouse.folder("fleet_activity"), f"{self._COUNTS}, vehicles bigint", self.KEY)
+
+    @property
+    def presence(self) -> KeyedTable:
+        schema = f"{self._COUNTS}, vehicle_no string"
+        return KeyedTable(self.warehouse.folder("fleet_presence"), schema, [*self.KEY, "vehicle_no"])
 
     def start(self, raw: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> None:
-        place = ["window", "area_y", "area_x"]
-        seen = _watermarked(valid_pings(raw), "timestamp", "event_time").select(
-            F.window("event_time", length, slide),
-            F.expr("int(floor(latitude * 10)) AS area_y"),
-            F.expr("int(floor(longitude * 10)) AS area_x"),
-            "vehicle_no",
-        )
-        activity = (
-            seen.selectExpr(*place, "false AS newcomer")
-            .union(seen.dropDuplicates().selectExpr(*place, "true AS newcomer"))
-            .groupBy(*place)
-            .agg(F.expr("count_if(NOT newcomer) AS pings"), F.expr("count_if(newcomer) AS vehicles"))
+        per_bus = (
+            _watermarked(valid_pings(raw), "timestamp", "event_time")
+            .groupBy(
+                F.window("event_time", length, slide),
+                F.expr("int(floor(latitude * 10)) AS area_y"),
+                F.expr("int(floor(longitude * 10)) AS area_x"),
+                "vehicle_no",
+            )
+            .agg(F.count("*").alias("pings"))
             .withColumn("window_start_ms", F.unix_millis("window.start"))
         )
-        self._upsert_into("fleet_activity", self.table, activity)
+        self._upsert_into("fleet_activity", self.presence, per_bus, then=self._sum_up)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _sum_up(self, batch_no: int) -> None:
+        changed = self.presence.changes(batch_no).select(*self.KEY).distinct()
+        changed, measured = checkpoint_measured(changed, since="min(window_start_ms)")
+
+        def in_changed_windows(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("window_start_ms") >= measured["since"]).join(changed, self.KEY, "left_semi")
+
+        buses = self.presence.read(scope=in_changed_windows)
+        totals = buses.groupBy(*self.KEY).agg(F.sum("pings").alias("pings"), F.count("*").alias("vehicles"))
+        self.table.upsert(batch_no, totals)
+
 
 class SignalGaps(StreamJob):
     """Keeps the list of tracker silences of up to an hour, revising those that late pings fall into.

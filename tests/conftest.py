@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session that broadcasts nothing, and so takes the paths meant for large tables."""
+    """A session in which no table counts as small, and which so takes the paths meant for large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
