@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SETUP = threading.Lock()
+_PATIENCE_SECONDS = 3
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -51,11 +52,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-    measured = observation.get
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    stored = checkpoint(rows.observe(observation, *columns))
+    if (measured := reported(observation)) is None:
+        measured = stored.agg(*columns).first().asDict()
     return stored, {name: measured.get(name) for name in aggregates}
 
 
+def reported(observation: Observation) -> dict[str, Any] | None:
+    """The figures observed during an action that has ended, or None if they do not arrive.
+
+    They come through Spark's listener queue, which drops events under load; a plain ``get`` would then
+    wait for ever.
+    """
+    figures = []
+    waiting = threading.Thread(target=lambda: figures.append(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_PATIENCE_SECONDS)
+    return figures[0] if figures else None
+
+
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.scratch import scratch_folder
+from kerbside.scratch import reported, scratch_folder
 from kerbside.session import overridden
 from kerbside.sources.csv_files import READ_OPTIONS, write_csv
 from kerbside.sources.folders import REPLACE_OPTIONS, Folder
@@ -69,7 +69,8 @@ class Warehouse:
             options["partitionOverwriteMode"] = "dynamic"
         with overridden(self.spark, _SPREAD_SMALL_OUTPUT):
             rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
-        if ids and unfit.get.get("rows"):
+        # When in doubt, mark the table: a needless marker only costs readers their partition pruning.
+        if ids and ((counted := reported(unfit)) is None or counted.get("rows")):
             self.folder(table).mark(_VERBATIM_MARKER)
 
     def read(self, table: Table | str) -> DataFrame:

@@ -33,7 +33,9 @@ class PingIntake(StreamJob):
     QUARANTINE = Table("invalid_pings", f"{RAW_SCHEMAS['gps_raw']}, reason string")
 
     def start(self, raw: DataFrame) -> None:
-        distinct = _watermarked(valid_pings(raw).select(*PING_COLUMNS), "timestamp", "event_time").dropDuplicates()
+        # Spark's state compares keys byte by byte; adding zero turns -0.0 into 0.0.
+        pings = valid_pings(raw).withColumns({axis: F.col(axis) + 0.0 for axis in ("latitude", "longitude")})
+        distinct = _watermarked(pings.select(*PING_COLUMNS), "timestamp", "event_time").dropDuplicates()
         self._append_to(self.PINGS, distinct.drop("event_time"))
         invalid = judged_pings(raw, keep_text=True).where("reason IS NOT NULL")
         self._append_to(self.QUARANTINE, invalid.select("text.*", "landed_at", "reason"))

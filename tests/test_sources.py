@@ -1,11 +1,13 @@
 """Readers, writers and stored tables. The hostile ids and texts here are made up for the tests."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 
-from kerbside.scratch import checkpoint, scratch_folder, scratch_root
+from kerbside.scratch import checkpoint, checkpoint_measured, scratch_folder, scratch_root
 from kerbside.session import overridden
 from kerbside.sources.commits import KeyedTable
 from kerbside.sources.csv_files import DISPATCH_CSV, STOPS_CSV
@@ -95,6 +97,16 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "x")).parent == shared
 
 
+def test_measuring_survives_a_lost_report(spark, monkeypatch):
+    class Unheard(Observation):
+        get = property(lambda self: threading.Event().wait())
+
+    asking = threading.current_thread()
+    kinds = {True: Unheard, False: Observation}
+    monkeypatch.setattr("kerbside.scratch.Observation", lambda: kinds[threading.current_thread() is asking]())
+    assert checkpoint_measured(spark.range(4), total="sum(id)")[1] == {"total": 6}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -73,6 +73,11 @@ def test_intake_drops_copies_but_no_late_ping(gps, warehouse):
     assert rows(warehouse.read(job.QUARANTINE).select("reason")) == [("bad_time",)]
 
 
+def test_intake_takes_minus_zero_for_zero(gps, warehouse):
+    gps.deliver(at(5), ("bus", 1, "0.0", at(1)), ("bus", 1, "-0.0", at(1)))
+    assert catch_up(feed.PingIntake(warehouse, partitions=1), gps.folder.pings()) == [("bus", at(1), 1.0, 0.0)]
+
+
 def test_sessions_and_pings_match_whichever_lands_first(spark, gps, warehouse, tmp_path):
     job = feed.SessionPings(warehouse, partitions=1)
     dispatch = Landing(spark, tmp_path / "dispatch", DISPATCH_CSV)
