@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,23 @@ LATE_AFTER_MS = HOUR_MS
 # Sent by every tracker that nobody has configured, from many places at once.
 DEFAULT_VEHICLE_NO = "0000000000"
 _COPIES_PER_TASK = 100_000
+_SECONDS = r"\A *\+?0*[1-9][0-9]{9} *\z"
+_ISO = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,3})?Z\z"
 
 
-def judged_pings(raw: DataFrame, keep_text: bool = False) -> DataFrame:
+def judged_pings(raw: DataFrame, keep_text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Typed pings with the first ``reason`` to reject each, null if it is valid. Works on streams too.
 
-    With ``keep_text``, the struct ``text`` holds the values as delivered.
+    With ``keep_text``, the struct ``text`` holds the values as delivered. ``keep`` names further columns.
     """
-    keep = ["landed_at", F.struct(*PING_COLUMNS).alias("text")] if keep_text else ["landed_at"]
+    extras = ["landed_at", *keep, *([F.struct(*PING_COLUMNS).alias("text")] if keep_text else [])]
     placed = on_globe("latitude", "longitude") & F.expr("latitude != 0 OR longitude != 0")
     reason = (
         F.when(F.isnull("vehicle_no"), "no_vehicle")
         .when(~landed_within("timestamp", LONGEST_DELAY_MS), "bad_time")
         .when(~placed.eqNullSafe(True), "bad_position")
     )
-    return evaluated_once(typed_pings(raw, keep)).withColumn("reason", reason)
+    return evaluated_once(typed_pings(raw, extras)).withColumn("reason", reason)
 
 
 def valid_pings(raw: DataFrame) -> DataFrame:
@@ -77,6 +81,25 @@ def rejected_pings(judged: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def repaired_pings(raw: DataFrame) -> DataFrame:
+    """The pings that become valid once decimal commas and times in seconds or ISO text are understood.
+
+    A repaired time must still fit the ping's landing, which guards against wrong guesses.
+    """
+    time_fault = F.when(F.col("timestamp").rlike(_SECONDS), "seconds").when(F.col("timestamp").rlike(_ISO), "iso_text")
+    milliseconds = """CASE time_fault WHEN 'seconds' THEN trim(timestamp) || '000'
+                                      WHEN 'iso_text' THEN string(unix_millis(try_cast(timestamp AS timestamp_ltz)))
+                                      ELSE timestamp END"""
+    faults = {"decimal_comma": F.concat("latitude", "longitude").contains(","), "time_fault": time_fault}
+    mended = (
+        raw.withColumns(faults)
+        .where("decimal_comma OR time_fault IS NOT NULL")
+        .withColumns({axis: F.translate(axis, ",", ".") for axis in ("latitude", "longitude")})
+        .withColumn("timestamp", F.expr(milliseconds))
+    )
+    return judged_pings(mended, keep=list(faults)).where("reason IS NULL").select(*PING_COLUMNS, *faults)
+
+
 def tracker_health(judged: DataFrame) -> DataFrame:
     """Per tracker and landing date, how many pings were unusable, repeated or late."""
     day = utc_date("unix_millis(landed_at)").alias("landing_date")

@@ -4,6 +4,7 @@ Its towns lie on the date line, near the pole and on the prime meridian. Its pau
 and just beside every threshold, and a third of its trips run under one shared vehicle number.
 """
 
+import itertools
 import json
 import math
 import random
@@ -148,6 +149,9 @@ def _trips(chance, places, routes):
         (bus, str(NEW_YEAR_MS), str(NEW_YEAR_MS + HOUR), "001", "1", landed(NEW_YEAR_MS)) for bus in ("mute", "", None)
     ]
     blank = (None, None, None, None, landed(NEW_YEAR_MS))
+    notations = ["1704067200", " +1704067200 ", "1604067200", "2024-01-01T00:00:00.5Z", "2023-12-32T00:00:00Z"]
+    for time, lat in itertools.product([*notations, str(NEW_YEAR_MS)], ["38.5", "38,5", "1,234,5", "91,0"]):
+        pings.append(("bus", lat, "1", time, instant(NEW_YEAR_MS + MINUTE).replace(tzinfo=None)))
     return [*pings, *pings[:1] * 20, blank], [*sessions, eternal, *silent, *silent]
 
 
