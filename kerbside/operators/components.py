@@ -58,6 +58,18 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return final.join(least, "name").select("node", "component")
 
 
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for each of ``count`` nodes, the least node that the edges (a, b) connect it with."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
 def _offers(batches: Iterator[pa.RecordBatch], edges_per_merge: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
@@ -77,13 +89,5 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    winners = by_rank[root]
+    winners = by_rank[least_connected(len(nodes), a, b)]
     return pa.record_batch({"node": nodes.take(by_rank), "name": nodes.take(winners), "rank": ranks[winners]})

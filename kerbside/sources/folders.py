@@ -16,6 +16,11 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the cluster's default file system."""
+        system, path = self._resolve("")
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         system, path = self._resolve(name)
         return system.exists(path)
