@@ -18,7 +18,6 @@ from kerbside.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE
 
 # The most fix-by-point distances that a task holds at once.
 BLOCK_CELLS = 1_000_000
-_LONG_STRETCH = 2048
 
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,14 +36,26 @@ def offsets_from_shape(track: str, shape: str) -> Column:
     return offsets(*_axes(track), *_axes(shape))
 
 
-def simplified_indexes(track: str, tolerance_km: float) -> Column:
-    """The indexes of the fixes that Douglas-Peucker simplification keeps of an ordered array."""
+def simplified_indexes(track: str, tolerance: float) -> Column:
+    """The indexes of the fixes that Douglas-Peucker simplification keeps of an ordered array.
+
+    Fixes have a ``timestamp`` and lie in the plane of ``east`` and ``latitude``. Of equally far fixes, the
+    one nearest the middle in time is the pivot, so that a regular zigzag halves instead of shedding one.
+    """
 
     @F.pandas_udf("array<int>")
-    def kept(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        return pd.Series(_simplify(list(lat), list(lon), tolerance_km / KM_PER_DEGREE))
+    def kept(times: pd.Series, east: pd.Series, north: pd.Series) -> pd.Series:
+        return pd.Series(_simplify(list(times), list(east), list(north), tolerance))
+
+    return kept(f"{track}.timestamp", f"{track}.east", f"{track}.latitude")
+
 
-    return kept(*_axes(track))
+def squared_distance_sql(fix: str, start: str, end: str) -> str:
+    """What ``simplified_indexes`` measures from a fix to a piece, to the last bit."""
+    x, y, dx, dy = (f"({point}.{axis} - {start}.{axis})" for point in (fix, end) for axis in ("east", "latitude"))
+    length = f"({dx} * {dx} + {dy} * {dy})"
+    share = f"least(greatest(({x} * {dx} + {y} * {dy}) / IF({length} > 0, {length}, 1), 0), 1)"
+    return " + ".join(f"({at} - {share} * {step}) * ({at} - {share} * {step})" for at, step in ((x, dx), (y, dy)))
 
 
 def match_costs(track: str, shape: str, entering: str) -> Column:
@@ -110,12 +121,11 @@ def _offsets_km(lat: np.ndarray, lon: np.ndarray, shape_lat: np.ndarray, shape_l
     return np.sqrt(least) * KM_PER_DEGREE
 
 
-def _simplify(lats: list[np.ndarray], lons: list[np.ndarray], tolerance: float) -> list[np.ndarray]:
+def _simplify(times: list[np.ndarray], easts: list[np.ndarray], norths: list[np.ndarray], tolerance: float) -> list:
     """Douglas-Peucker on many tracks at once, splitting all their open stretches in each sweep."""
-    sizes = np.array([len(lat) for lat in lats])
+    sizes = np.array([len(track) for track in times])
     ends = np.cumsum(sizes)
-    y = np.concatenate(lats)
-    x = np.concatenate(lons) * np.repeat(np.cos(np.radians(y[ends - sizes])), sizes)
+    ms, x, y = map(np.concatenate, (times, easts, norths))
     kept = np.zeros(len(y), bool)
     first, last = ends - sizes, ends - 1
     kept[first] = kept[last] = True
@@ -127,12 +137,11 @@ def _simplify(lats: list[np.ndarray], lons: list[np.ndarray], tolerance: float)
         a, b = first[stretch], last[stretch]
         inner = np.arange(len(stretch)) - starts[stretch] + a + 1
         error = _squared_distance_to_piece(x[inner] - x[a], y[inner] - y[a], x[b] - x[a], y[b] - y[a])
-        # A zigzag sheds one fix per sweep, so very long stretches split at a stray fix near their middle.
-        central = (b - a > _LONG_STRETCH) & (2 * abs(2 * inner - a - b) < b - a) & (error > tolerance**2)
-        error[np.logical_or.reduceat(central, starts)[stretch] & ~central] = 0
         worst = np.maximum.reduceat(error, starts)
         split = worst > tolerance**2
-        pivots = np.minimum.reduceat(np.where(error == worst[stretch], inner, len(y)), starts)[split]
+        off_centre = np.where(error == worst[stretch], abs(2 * ms[inner] - ms[a] - ms[b]), np.inf)
+        chosen = off_centre == np.minimum.reduceat(off_centre, starts)[stretch]
+        pivots = np.minimum.reduceat(np.where(chosen, inner, len(y)), starts)[split]
         kept[pivots] = True
         first, last = np.concatenate([first[split], pivots]), np.concatenate([pivots, last[split]])
     return [np.flatnonzero(flags) for flags in np.split(kept, ends[:-1])]

@@ -1,27 +1,63 @@
-"""Tracks against route shapes, and thinned for maps."""
+"""Tracks against route shapes, and thinned for maps.
+
+Fixes reach Python in arrays of at most ``fixes_per_part``, however many a vehicle number has in an hour.
+That size never changes a result.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, period_no
-from kerbside.functions.geo import haversine_sql
+from kerbside.functions.geo import KM_PER_DEGREE, haversine_sql
 from kerbside.operators import curves
 from kerbside.operators.intervals import file_by_hour
-from kerbside.plans.sessions import SESSION_KEY, during_session
+from kerbside.operators.joins import broadcast_if_small, evaluated_once
+from kerbside.plans.pings import PING_COLUMNS
+from kerbside.plans.sessions import SESSION_KEY, during_session, time_in_service
 from kerbside.plans.trips import TRIP
 from kerbside.scratch import checkpoint, checkpoint_measured
 
+FIXES_PER_PART = 250_000
 
-def off_route(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, limit_km: float = 0.1) -> DataFrame:
-    """Per session, how many fixes lay more than ``limit_km`` from its route's shape, and the farthest."""
-    return (
-        _hourly_tracks(during_session("timestamp").join(fixes, _routed(sessions)), TRIP)
+_IN_SESSION = "timestamp BETWEEN sessionstarttime AND sessionendtime"
+# A stretch of an hourly track is named by the time at which it opens.
+_STRETCH = ["vehicle_no", "opens_ms"]
+
+
+def off_route(
+    sessions: DataFrame,
+    fixes: DataFrame,
+    shapes: DataFrame,
+    limit_km: float = 0.1,
+    fixes_per_part: int = FIXES_PER_PART,
+) -> DataFrame:
+    """Per session, how many fixes lay more than ``limit_km`` from its route's shape, and the farthest.
+
+    A fix is measured once per route, however many sessions of that route hold it.
+    """
+    filed = file_by_hour(_routed(sessions), "sessionstarttime", "sessionendtime")
+    keys = ["userid", "route_id", "hour_no"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("timestamp")) - 1
+    driven = (
+        during_session("timestamp")
+        .match(fixes, time_in_service(filed, keys[:2]))
+        .withColumn("hour_no", period_no("timestamp", HOUR_MS))
+        .withColumn("part", F.floor(place / fixes_per_part))
+    )
+    measured = (
+        _tracks(driven, [*keys, "part"])
         .join(shapes.where("size(shape) > 1"), "route_id")
-        .select(*TRIP, F.explode(curves.offsets_from_shape("track", "shape")).alias("km"))
+        .select(*keys, "track.timestamp", curves.offsets_from_shape("track", "shape").alias("km"))
+    )
+    return (
+        evaluated_once(measured)
+        .selectExpr(*keys, "inline(arrays_zip(timestamp, km))")
+        .join(filed, keys)
+        .where(_IN_SESSION)
         .groupBy(*TRIP)
         .agg(
             F.count("*").alias("fixes"),
@@ -31,11 +67,13 @@ def off_route(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, limit_km
     )
 
 
-def map_matched(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, fixes_per_part: int = 250_000) -> DataFrame:
+def map_matched(
+    sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, fixes_per_part: int = FIXES_PER_PART
+) -> DataFrame:
     """Each in-session fix placed along its route's shape, so that progress never runs backwards.
 
-    The best match depends on the whole session. A session with very many fixes is nevertheless cut at
-    full hours into parts, which hand each other one cost per shape point on the way forward and one
+    The best match depends on the whole session. A session with very many fixes is nevertheless cut
+    into parts, which hand each other one cost per shape point on the way forward and one
     point on the way back. The result is still exact. Ordinary sessions have a single part.
     """
     parts, last_part = _session_parts(sessions, fixes, fixes_per_part)
@@ -71,40 +109,91 @@ def map_matched(sessions: DataFrame, fixes: DataFrame, shapes: DataFrame, fixes_
     )
 
 
-def simplified(fixes: DataFrame, tolerance_km: float = 0.025) -> DataFrame:
-    """The fixes needed to redraw each vehicle's hourly tracks within ``tolerance_km`` of all the others."""
-    return (
-        _hourly_tracks(fixes, ["vehicle_no"])
-        .withColumn("kept", curves.simplified_indexes("track", tolerance_km))
-        .selectExpr("vehicle_no", "inline(transform(kept, index -> track[index]))")
-    )
+def simplified(fixes: DataFrame, tolerance_km: float = 0.025, fixes_per_part: int = FIXES_PER_PART) -> DataFrame:
+    """The fixes needed to redraw each vehicle's hourly tracks within ``tolerance_km`` of all the others.
+
+    A track that is too long for one array is first split by aggregation, at the very fixes at which
+    the simplification would split it.
+    """
+    tolerance, most = tolerance_km / KM_PER_DEGREE, max(fixes_per_part, 2)
+
+    def thinned(tracks: DataFrame) -> DataFrame:
+        kept = tracks.withColumn("kept", curves.simplified_indexes("track", tolerance))
+        return kept.selectExpr("vehicle_no", "inline(transform(kept, index -> track[index]))").select(*PING_COLUMNS)
+
+    def in_plane(first: str) -> str:
+        return f"struct(fix.timestamp, fix.latitude, fix.longitude, fix.longitude * cos(radians({first})) AS east)"
+
+    hourly = checkpoint(fixes.select(*PING_COLUMNS, (period_no("timestamp", HOUR_MS) * HOUR_MS).alias("opens_ms")))
+    sizes = hourly.groupBy(*_STRETCH).agg(F.expr("count(*) AS fixes"), F.expr("min_by(latitude, timestamp) AS origin"))
+    long = broadcast_if_small(sizes.where(F.col("fixes") > most))
+    whole = _tracks(hourly.join(long, _STRETCH, "left_anti"), _STRETCH)
+    kept = thinned(whole.withColumn("track", F.expr(f"transform(track, fix -> {in_plane('track[0].latitude')})")))
+    if long.isEmpty():
+        return kept
+    placed = hourly.join(long, _STRETCH).withColumn("fix", F.struct("timestamp", "latitude", "longitude"))
+    stretches = _split(placed.selectExpr(*_STRETCH, f"{in_plane('origin')} AS fix"), tolerance, most)
+    tracks = stretches.groupBy(*_STRETCH).agg(F.expr("sort_array(collect_list(fix)) AS track"))
+    return kept.union(thinned(tracks).distinct())
+
+
+def _split(stretches: DataFrame, tolerance: float, most: int) -> DataFrame:
+    """Split stretches at their farthest ``fix``, which both halves keep, until none has more than ``most``."""
+    error = curves.squared_distance_sql("fix", "first", "last")
+    off_centre = "abs(2 * fix.timestamp - first.timestamp - last.timestamp)"
+    farthest = F.expr(f"min(struct(-({error}) AS nearness, {off_centre}, fix.timestamp)) AS pivot")
+    halves = f"""
+        CASE WHEN -pivot.nearness <= {tolerance**2}D THEN IF(fix IN (first, last), array(opens_ms), NULL)
+             WHEN fix.timestamp < pivot.timestamp THEN array(opens_ms)
+             WHEN fix.timestamp > pivot.timestamp THEN array(pivot.timestamp)
+             ELSE array(opens_ms, pivot.timestamp) END"""
+    short = []
+    while True:
+        stretches = checkpoint(stretches)
+        ends = stretches.groupBy(*_STRETCH).agg(
+            F.count("*").alias("fixes"), F.min("fix").alias("first"), F.max("fix").alias("last")
+        )
+        long = broadcast_if_small(ends.where(F.col("fixes") > most))
+        short.append(stretches.join(long, _STRETCH, "left_anti"))
+        if long.isEmpty():
+            return reduce(DataFrame.union, short)
+        pivots = stretches.join(long, _STRETCH).groupBy(*_STRETCH, "first", "last").agg(farthest)
+        stretches = stretches.join(broadcast_if_small(pivots), _STRETCH).selectExpr(
+            "vehicle_no", f"explode({halves}) AS opens_ms", "fix"
+        )
 
 
 def _routed(sessions: DataFrame) -> DataFrame:
     return sessions.where("routeid IS NOT NULL").withColumnRenamed("routeid", "route_id")
 
 
-def _tracks(fixes: DataFrame, keys: list[Column | str]) -> DataFrame:
+def _tracks(fixes: DataFrame, keys: list[str]) -> DataFrame:
     return fixes.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(timestamp, latitude, longitude))) AS track"))
 
 
-def _hourly_tracks(fixes: DataFrame, keys: list[str]) -> DataFrame:
-    return _tracks(fixes, [*keys, period_no("timestamp", HOUR_MS).alias("hour_no")])
-
-
 def _session_parts(sessions: DataFrame, fixes: DataFrame, fixes_per_part: int) -> tuple[DataFrame, int]:
-    """The ``track`` of each session's ``part``, numbered from 0, and the greatest such number."""
-    fixes = checkpoint(fixes)
-    hour_no = period_no("timestamp", HOUR_MS).alias("hour_no")
-    counts = fixes.groupBy(F.col("vehicle_no").alias("userid"), hour_no).count()
+    """The ``track`` of each session's ``part``, numbered from 0, and the greatest such number.
+
+    A vehicle has at most one fix per millisecond. A part takes slices of half as many milliseconds as
+    it may have fixes, until it is half full.
+    """
+    half = max(fixes_per_part // 2, 1)
+    keys = ["userid", "hour_no", "slice_no"]
+    fixes = checkpoint(fixes.withColumnRenamed("vehicle_no", "userid")).withColumns(
+        {"hour_no": period_no("timestamp", HOUR_MS), "slice_no": period_no("timestamp", half)}
+    )
+    slices = fixes.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms")
+    )
     per_session = Window.partitionBy(*SESSION_KEY)
     filed, measured = checkpoint_measured(
         file_by_hour(_routed(sessions), "sessionstarttime", "sessionendtime")
-        .join(counts, ["userid", "hour_no"])
-        .withColumn("before", F.sum("count").over(per_session.orderBy("hour_no")) - F.col("count"))
-        .withColumn("part", F.dense_rank().over(per_session.orderBy(F.expr(f"before div {fixes_per_part}"))) - 1)
+        .join(slices, keys[:2])
+        .where("first_ms <= sessionendtime AND last_ms >= sessionstarttime")
+        .withColumn("before", F.sum("count").over(per_session.orderBy("first_ms")) - F.col("count"))
+        .withColumn("part", F.dense_rank().over(per_session.orderBy(F.expr(f"before div {half}"))) - 1)
         .withColumn("last_part", F.max("part").over(per_session)),
         last_part="max(part)",
     )
-    parts = _tracks(during_session("timestamp").match(fixes, filed), [*TRIP, "part", "last_part"])
+    parts = _tracks(fixes.join(filed, keys).where(_IN_SESSION), [*TRIP, "part", "last_part"])
     return (checkpoint(parts), measured["last_part"]) if measured["last_part"] else (parts, 0)
