@@ -70,6 +70,11 @@ class TransitData:
     def visits(self) -> DataFrame:
         return visits.visits_by_hour(self.pings_at_stops)
 
+    @cached_property
+    def counted_visits(self) -> DataFrame:
+        at_stops = visits.StopFinder(self.stops.drop("name")).pings_at_stops(self.pings)
+        return visits.counted_visits(at_stops, sessions.file_sessions(self.dispatch, self.pings))
+
     @cached_property
     def calls(self) -> DataFrame:
         """Checkpointed: calls are a tenth of the pings, and most of their uses read them twice."""

@@ -8,16 +8,21 @@ event only its own hour's intervals to check. An event lies in one hour, so no m
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR_MS, floor_div_sql, period_no
-from kerbside.operators.joins import evaluated_once
+from kerbside.functions.clock import HOUR_MS, MINUTE_MS, floor_div_sql, period_no
+from kerbside.operators.joins import broadcast_if_small, evaluated_once
+from kerbside.scratch import checkpoint_measured
 
 # Intervals that touch more hours than this are filed only under hours that hold events.
 LONG_INTERVAL_HOURS = 48
+EVENTS_PER_SALT = 10_000
+
+_BLOCK_MS = 5 * MINUTE_MS
+_BLOCKS_PER_HOUR = HOUR_MS // _BLOCK_MS
 
 
 def file_by_hour(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -61,11 +66,103 @@ class IntervalJoin:
         conditions.append(f"{self.time} >= {self.start} AND {self.time} <= {self.end}")
         return events.join(filed, F.expr(" AND ".join(conditions)), how).drop("hour_no")
 
-    def unmatched(self, intervals: DataFrame, events: DataFrame, filed: DataFrame) -> DataFrame:
+    def count(self, events: DataFrame, filed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """What ``match`` would give, with an event's matches that agree in the columns ``by`` as one row.
+
+        ``copies`` is their number. It is a running sum of the intervals' starts and ends, within blocks
+        of a few minutes, so the work grows with events plus intervals and not with their product.
+        """
+        place, group = [*self.keys, "_block"], [*self.keys, "_block", *by]
+        first, last = floor_div_sql(self.start, _BLOCK_MS), floor_div_sql(self.end, _BLOCK_MS)
+        hour = f"hour_no * {_BLOCKS_PER_HOUR}"
+        blocks = f"sequence(greatest({first}, {hour}), least({last}, {hour} + {_BLOCKS_PER_HOUR - 1}))"
+        pieces = filed.withColumn("_block", F.explode(F.expr(blocks))).selectExpr(
+            *(f"{key} AS {name}" for name, key in self.keys.items()),
+            "_block",
+            *by,
+            f"IF({first} < _block, 0, pmod({self.start}, {_BLOCK_MS})) AS _from",
+            f"IF({last} > _block, {_BLOCK_MS}, pmod({self.end}, {_BLOCK_MS}) + 1) AS _until",
+        )
+        steps = (
+            pieces.selectExpr(*group, "stack(2, _from, 1, _until, -1) AS (_ms, _step)")
+            .groupBy(*group, "_ms")
+            .agg(F.sum("_step").alias("_step"))
+        )
+        probes = events.withColumns({"_block": period_no(self.time, _BLOCK_MS), "_ms": F.pmod(self.time, _BLOCK_MS)})
+        return (
+            probes.join(pieces.select(*group).distinct(), place)
+            .unionByName(steps, allowMissingColumns=True)
+            .withColumn("copies", F.sum("_step").over(Window.partitionBy(*group).orderBy("_ms")))
+            .where("_step IS NULL AND copies > 0")
+            .select(*events.columns, *by, "copies")
+        )
+
+
+class PreparedJoin:
+    """An ``IntervalJoin`` of two given tables, planned from one summary of the events.
+
+    The summary has the number and the first and last time of each key's events per block of a few
+    minutes. It tells under which hours to file endless intervals, which hours of a key to spread over
+    several tasks, and nearly always whether an interval holds any event.
+    """
+
+    def __init__(
+        self, within: IntervalJoin, intervals: DataFrame, events: DataFrame, events_per_salt: int = EVENTS_PER_SALT
+    ):
+        self._within, self._intervals, self._keys = within, intervals, list(within.keys.values())
+        timed = evaluated_once(events.select(*within.keys, within.time)).dropna()
+        self._events = timed.withColumn("_block", period_no(within.time, _BLOCK_MS))
+        self._blocks, measured = checkpoint_measured(
+            self._events.groupBy(*within.keys, "_block").agg(
+                F.count("*").alias("_events"), F.min(within.time).alias(within.time), F.max(within.time).alias("_last")
+            ),
+            most="max(_events)",
+        )
+        filed = within.file(intervals, self._blocks)
+        self._crowded = None
+        if (measured["most"] or 0) * _BLOCKS_PER_HOUR > events_per_salt:
+            salts = F.expr(f"int(ceil(sum(_events) / {events_per_salt})) AS _salts")
+            hours = self._blocks.groupBy(*within.keys, period_no(within.time, HOUR_MS).alias("_hour")).agg(salts)
+            self._crowded = broadcast_if_small(hours.where("_salts > 1"))
+            filed = filed.join(self._crowded.toDF(*self._keys, "hour_no", "_salts"), [*self._keys, "hour_no"], "left")
+            filed = filed.selectExpr(*intervals.columns, "hour_no", "explode(sequence(1, nvl(_salts, 1))) AS _copy")
+        self._filed = broadcast_if_small(filed)
+
+    def match(self, events: DataFrame, how: str = "inner") -> DataFrame:
+        """``IntervalJoin.match`` for the events or some of them, which may have gained columns."""
+        within = self._within
+        if self._crowded is None:
+            return within.match(events, self._filed, how)
+        dealt = (
+            events.withColumn("_hour", period_no(within.time, HOUR_MS))
+            .join(self._crowded, [*within.keys, "_hour"], "left")
+            .select(*events.columns, (F.pmod(F.hash(*events.columns), F.expr("nvl(_salts, 1)")) + 1).alias("_salt"))
+        )
+        salted = replace(within, keys={**within.keys, "_salt": "_copy"})
+        return salted.match(dealt, self._filed, how).drop("_salt", "_copy")
+
+    def unmatched(self) -> DataFrame:
         """The intervals that hold no event, repeats included."""
-        identity = [*self.keys.values(), self.start, self.end]
-        matched = self.match(evaluated_once(events.select(*self.keys, self.time)), filed)
-        return intervals.join(matched.select(*identity).distinct(), identity, "left_anti")
+        within, keys = self._within, self._keys
+        start, end, time = within.start, within.end, within.time
+        blocks = self._blocks.withColumnsRenamed(dict(within.keys)).withColumn("hour_no", period_no(time, HOUR_MS))
+        filed = self._filed if self._crowded is None else self._filed.where("_copy = 1")
+        met = blocks.join(filed, [*keys, "hour_no"]).where(f"{time} <= {end} AND {start} <= _last")
+        inside = F.expr(f"{time} < {start} AND {end} < _last")
+
+        # Only an interval between a block's first and last event needs the event that follows its start.
+        doubtful = met.where(inside).select(*keys, "_block", start, end, F.col(start).alias("_at")).distinct()
+        nearby = self._events.withColumnsRenamed(dict(within.keys)).join(
+            broadcast_if_small(doubtful.select(*keys, "_block").distinct()), [*keys, "_block"], "left_semi"
+        )
+        resolved = (
+            doubtful.unionByName(nearby.distinct().withColumn("_at", F.col(time)), allowMissingColumns=True)
+            .withColumn("_next", F.min(time).over(Window.partitionBy(*keys, "_block").orderBy(F.desc("_at"))))
+            .where(f"_next <= {end}")
+        )
+        identity = [*keys, start, end]
+        matched = met.where(~inside).select(*identity).union(resolved.select(*identity))
+        return self._intervals.join(matched.distinct(), identity, "left_anti")
 
 
 def overlap_join(

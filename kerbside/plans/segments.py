@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_hour_parts
+from kerbside.operators.ordered import with_running_total
+from kerbside.scratch import checkpoint
 
 ROUTE_SEGMENT = ["route_id", "source", "destination"]
 # All that travel times need of a visit.
@@ -65,17 +67,13 @@ def travel_times(pairs: DataFrame, visits: DataFrame, keep_seq_no: bool = False)
 def hourly_statistics(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     """What grouping ``travel_times`` by route segment and ``hour_no`` would give, without building them.
 
+    ``visits`` are counted, as by ``visits.counted_visits``.
+
     The combinations grow with the square of a vehicle's visits. Running totals of its source visits
     give each destination visit the count, sum and extremes of its forward times in one sorted pass.
     A window holds at most two rows per millisecond of one hour.
     """
-    instants = visits.groupBy(
-        F.col("routeid").alias("route_id"),
-        "stop_id",
-        "vehicle_no",
-        period_no("timestamp_val", HOUR_MS).alias("hour_no"),
-        F.expr(f"pmod(timestamp_val, {HOUR_MS}) AS ms"),
-    ).count()
+    instants = _instants(visits)
     ends = (
         pairs.groupBy(*ROUTE_SEGMENT)
         .agg(F.count("*").alias("repeats"))
@@ -126,11 +124,38 @@ def hourly_summary(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     return statistics.select(*ROUTE_SEGMENT, *utc_hour_parts(f"hour_no * {HOUR_MS}"), *figures)
 
 
-def estimated_percentiles(times: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Sketched percentiles of each route segment's forward times, within ``1 / accuracy`` of their rank."""
-    return (
-        times.where("time_taken > 0")
-        .groupBy(*ROUTE_SEGMENT)
-        .agg(F.count("*").alias("pairs"), F.percentile_approx("time_taken", [0.5, 0.9, 0.99], accuracy).alias("at"))
-        .selectExpr(*ROUTE_SEGMENT, "pairs", "at[0] AS p50_minutes", "at[1] AS p90_minutes", "at[2] AS p99_minutes")
+def forward_percentiles(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Exact percentiles of each route segment's ``travel_times`` above zero, from counted ``visits``.
+
+    Only distinct instants are paired, with their repeats as weights. The pairs are summed into a
+    histogram as they are made, which has at most one row per segment and millisecond of an hour.
+    """
+    instants = checkpoint(_instants(visits))
+
+    def at(end: str) -> DataFrame:
+        return instants.withColumnsRenamed({"stop_id": end, "ms": f"{end}_ms", "count": f"{end}_count"})
+
+    histogram = checkpoint(
+        at("source")
+        .join(pairs.groupBy(*ROUTE_SEGMENT).agg(F.count("*").alias("repeats")), ["route_id", "source"])
+        .join(at("destination"), ["route_id", "destination", "vehicle_no", "hour_no"])
+        .where("destination_ms > source_ms")
+        .groupBy(*ROUTE_SEGMENT, F.expr("destination_ms - source_ms AS ms"))
+        .agg(F.expr("sum(source_count * destination_count * repeats) AS times"))
     )
+    ranked = with_running_total(histogram, ROUTE_SEGMENT, ["ms"], period_no("ms", MINUTE_MS), F.col("times"))
+    percentiles = (
+        F.expr(f"min(ms) FILTER (WHERE running >= total * {percent / 100}) / 1000 / 60 AS p{percent}_minutes")
+        for percent in (50, 90, 99)
+    )
+    return ranked.groupBy(*ROUTE_SEGMENT, F.col("total").alias("pairs")).agg(*percentiles)
+
+
+def _instants(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(
+        F.col("routeid").alias("route_id"),
+        "stop_id",
+        "vehicle_no",
+        period_no("timestamp_val", HOUR_MS).alias("hour_no"),
+        F.expr(f"pmod(timestamp_val, {HOUR_MS}) AS ms"),
+    ).agg(F.sum("copies").alias("count"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_no, utc_date
-from kerbside.operators.intervals import IntervalJoin, file_by_hour, overlap_join
+from kerbside.operators.intervals import LONG_INTERVAL_HOURS, IntervalJoin, PreparedJoin, file_by_hour, overlap_join
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
 from kerbside.operators.ordered import with_running_total
 from kerbside.operators.spans import merge_small_groups, merge_spans
@@ -15,6 +15,8 @@ SESSION_KEY = ["userid", "sessionstarttime"]
 SESSION_COLUMNS = (*SESSION_KEY, "sessionendtime", "routeid")
 LONGEST_SESSION_MS = DAY_MS
 _BLOCK_MS = 3 * MINUTE_MS
+_PREVIEW_SESSIONS = 10_000
+_JOINED_PING = ("vehicle_no", "longitude", "latitude", "timestamp")
 
 
 def during_session(time: str) -> IntervalJoin:
@@ -27,6 +29,11 @@ def file_sessions(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
     return during_session("timestamp").file(dispatch.select(*SESSION_COLUMNS), pings)
 
 
+def join_sessions(dispatch: DataFrame, pings: DataFrame) -> PreparedJoin:
+    """The join of session rows of any length with these pings, with crowded hours spread over tasks."""
+    return PreparedJoin(during_session("timestamp"), dispatch.select(*SESSION_COLUMNS), pings)
+
+
 def sessions_around(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
     """Narrow a long history of session rows to those that may hold one of a small batch of pings."""
     heard = pings.groupBy("vehicle_no", period_no("timestamp", DAY_MS).alias("day")).agg(
@@ -70,13 +77,25 @@ def with_in_service(rows: DataFrame, sessions: DataFrame, time: str) -> DataFram
 
 def sessions_with_pings(dispatch: DataFrame, pings: DataFrame, keep_stray_pings: bool = False) -> DataFrame:
     """Each session row with each of its pings, or alone if it has none; optionally stray pings alone too."""
-    sessions = dispatch.select(*SESSION_COLUMNS)
-    pings = pings.select("vehicle_no", "longitude", "latitude", "timestamp")
-    within = during_session("timestamp")
-    filed = broadcast_if_small(file_sessions(sessions, pings))
-    matched = within.match(evaluated_once(pings), filed, "left" if keep_stray_pings else "inner")
-    everything = matched.unionByName(within.unmatched(sessions, pings, filed), allowMissingColumns=True)
-    return everything.select(*sessions.columns, *pings.columns)
+    join = join_sessions(dispatch, pings)
+    matched = join.match(evaluated_once(pings.select(*_JOINED_PING)), "left" if keep_stray_pings else "inner")
+    return matched.unionByName(join.unmatched(), allowMissingColumns=True).select(*SESSION_COLUMNS, *_JOINED_PING)
+
+
+def preview(dispatch: DataFrame, pings: DataFrame, rows: int) -> DataFrame:
+    """Some rows of ``sessions_with_pings`` with stray pings.
+
+    A match is a true row whatever else the tables hold, so pings are read only until enough of them
+    match one of the first sessions. Only if too few do is the whole join worked out.
+    """
+    short = F.expr(f"try_subtract(sessionendtime, sessionstarttime) BETWEEN 0 AND {LONG_INTERVAL_HOURS * HOUR_MS}")
+    sessions = evaluated_once(dispatch.select(*SESSION_COLUMNS)).where(short)
+    first = dispatch.sparkSession.createDataFrame(sessions.take(_PREVIEW_SESSIONS), sessions.schema)
+    matches = during_session("timestamp").join(evaluated_once(pings.select(*_JOINED_PING)), F.broadcast(first))
+    matches = matches.select(*SESSION_COLUMNS, *_JOINED_PING)
+    if len(found := matches.take(rows)) == rows:
+        return dispatch.sparkSession.createDataFrame(found, matches.schema)
+    return sessions_with_pings(dispatch, pings, keep_stray_pings=True).limit(rows)
 
 
 def ping_coverage(sessions: DataFrame, fixes: DataFrame) -> DataFrame:

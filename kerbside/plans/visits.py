@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_hour_parts, wall_clock
 from kerbside.functions.geo import on_globe, to_whole_metres
-from kerbside.operators.joins import broadcast_if_small
 from kerbside.operators.nearest import NearbyStops, nearest_stop
-from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions
+from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions, join_sessions
 from kerbside.session import side_by_side
 
 AT_STOP_KM = 0.03
@@ -41,14 +40,10 @@ class StopFinder:
 
 def session_ping_stops(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Each session row with each of its pings and their nearest stop, or alone if it has no ping."""
-    sessions = dispatch.select(*SESSION_COLUMNS)
-    within = during_session("timestamp")
-    filed, located = side_by_side(
-        pings.sparkSession, lambda: _filed(sessions, pings), lambda: with_nearest_stop(pings, stops)
-    )
-    everything = within.match(located, filed).unionByName(
-        within.unmatched(sessions, pings, filed), allowMissingColumns=True
+    join, located = side_by_side(
+        pings.sparkSession, lambda: join_sessions(dispatch, pings), lambda: with_nearest_stop(pings, stops)
     )
+    everything = join.match(located).unionByName(join.unmatched(), allowMissingColumns=True)
     return everything.selectExpr(
         *SESSION_COLUMNS[1:], "longitude", "latitude", "timestamp", "vehicle_no", *stops.columns, "distance"
     )
@@ -58,10 +53,20 @@ def session_pings_at_stops(
     dispatch: DataFrame, pings: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_KM
 ) -> DataFrame:
     """The rows of ``session_ping_stops`` that are at their stop. Other pings go before the session join."""
-    filed, finder = side_by_side(
-        pings.sparkSession, lambda: _filed(dispatch, pings), lambda: StopFinder(stops, radius_km)
+    join, finder = side_by_side(
+        pings.sparkSession, lambda: join_sessions(dispatch, pings), lambda: StopFinder(stops, radius_km)
     )
-    return during_session("timestamp").match(finder.pings_at_stops(pings), filed).drop("userid")
+    return join.match(finder.pings_at_stops(pings)).drop("userid")
+
+
+def counted_visits(at_stops: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each ping at a stop once per ``routeid``, with the number of its visits on that route as ``copies``.
+
+    The inputs are the pings that a ``StopFinder`` found and the result of ``file_sessions``. A shared
+    vehicle number's visits grow with its pings times its sessions; these rows do not.
+    """
+    narrow = at_stops.selectExpr("stop_id", "vehicle_no", "timestamp AS timestamp_val")
+    return during_session("timestamp_val").count(narrow, filed, ["routeid"])
 
 
 def visits_by_hour(ping_stops: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:
@@ -96,11 +101,12 @@ def radius_sensitivity(
     any_stop = not stops.where(on_globe("lat_stop", "lon_stop")).isEmpty()
     nearby = NearbyStops(stops.drop("name"), max(radii_m) * _METRE_KM)
     located = nearby.nearest_or_null(pings).where(on_globe("latitude", "longitude") & any_stop)
+    measured = located.selectExpr("vehicle_no", "timestamp", "stop_id", "rint(km * 1000) AS metres")
     histogram = (
         during_session("timestamp")
-        .match(located, _filed(dispatch.where("routeid IS NOT NULL"), pings))
-        .groupBy("routeid", "stop_id", F.expr("rint(km * 1000) AS metres"))
-        .count()
+        .count(measured, file_sessions(dispatch.where("routeid IS NOT NULL"), pings), ["routeid"])
+        .groupBy("routeid", "stop_id", "metres")
+        .agg(F.sum("copies").alias("count"))
     )
     return (
         histogram.withColumn("radius_m", F.explode(F.lit(list(radii_m))))
@@ -114,18 +120,14 @@ def radius_sensitivity(
 
 
 def busiest_stops(visits: DataFrame, places: int = 20) -> DataFrame:
-    """The stops with the most visits.
+    """The stops with the most of the ``counted_visits``.
 
     The counts are exact: one counter per stop combines before the shuffle as cheaply as a sketch.
     """
     ranking = [F.desc("visits"), F.asc("stop_id")]
-    top = visits.groupBy("stop_id").agg(F.count("*").alias("visits")).orderBy(*ranking).limit(places)
+    top = visits.groupBy("stop_id").agg(F.sum("copies").alias("visits")).orderBy(*ranking).limit(places)
     return top.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "stop_id", "visits")
 
 
-def _filed(dispatch: DataFrame, pings: DataFrame) -> DataFrame:
-    return broadcast_if_small(file_sessions(dispatch, pings))
-
-
 def _with_distance(located: DataFrame) -> DataFrame:
     return located.withColumn("distance", to_whole_metres("km")).drop("km")

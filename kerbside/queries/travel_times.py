@@ -84,7 +84,8 @@ def dispatch_gps_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A few rows of ``dispatch_gps_full_outer``, for a quick look."""
-    return dispatch_gps_full_outer(spark, data_dir).limit(rows)
+    data = TransitData(spark, data_dir)
+    return sessions.preview(data.dispatch, data.pings, rows)
 
 
 def ping_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def segment_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     describe the forward pairs only, and are null without any.
     """
     data = TransitData(spark, data_dir)
-    return segments.hourly_summary(data.stop_pairs, data.visits)
+    return segments.hourly_summary(data.stop_pairs, data.counted_visits)
 
 
 def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per route segment with a leg. ``bias_minutes`` is the mean forward time less the mean leg time.
     """
     data = TransitData(spark, data_dir)
-    return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.visits))
+    return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.counted_visits))
 
 
 def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +147,12 @@ def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 50th, 90th and 99th percentiles of each route segment's forward travel times.
+    """The 50th, 90th and 99th percentiles of each route segment's forward travel times.
 
-    ``pairs`` is exact, and each percentile is within 0.1% of its rank.
+    ``pairs`` counts the times. Each percentile is the least time that so many percent of them do not exceed.
     """
     data = TransitData(spark, data_dir)
-    stored = checkpoint(data.visits.select(*segments.VISIT_COLUMNS))
-    return segments.estimated_percentiles(segments.travel_times(data.stop_pairs, stored))
+    return segments.forward_percentiles(data.stop_pairs, data.counted_visits)
 
 
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts are exact and include repeats; ties go to the least stop id.
     """
-    return visits.busiest_stops(TransitData(spark, data_dir).visits)
+    return visits.busiest_stops(TransitData(spark, data_dir).counted_visits)
 
 
 def _stocked(spark: SparkSession, inputs: dict[tables.Table, DataFrame]) -> Warehouse:

@@ -53,7 +53,8 @@ class StopVisits(_AtStopsJob):
 
     def start(self, raw: DataFrame, dispatch: DataFrame, stops: DataFrame) -> None:
         def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
-            self.table.append(batch_no, _visits(at_stops, filed))
+            matched = sessions.during_session("timestamp").match(at_stops, filed)
+            self.table.append(batch_no, visits.visits_by_hour(matched))
 
         self._follow("live_visits", raw, dispatch, stops, take)
 
@@ -114,12 +115,12 @@ class SegmentTimes(_AtStopsJob):
 
     @property
     def visits(self) -> AppendTable:
-        schema = "routeid string, stop_id string, vehicle_no string, timestamp_val bigint"
+        schema = "routeid string, stop_id string, vehicle_no string, timestamp_val bigint, copies bigint"
         return AppendTable(self.warehouse.folder("live_segment_visits"), schema)
 
     def start(self, raw: DataFrame, dispatch: DataFrame, stops: DataFrame, routes: DataFrame) -> None:
         def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
-            self._take(_visits(at_stops, filed), stop_pairs(routes), batch_no)
+            self._take(visits.counted_visits(at_stops, filed), stop_pairs(routes), batch_no)
 
         self._follow("live_segment_times", raw, dispatch, stops, take)
 
@@ -142,7 +143,3 @@ class SegmentTimes(_AtStopsJob):
         revised = segments.hourly_statistics(pairs, fresh.unionByName(earlier.drop("hour_no")))
         figures = {"hour_start_ms": F.col("hour_no") * HOUR_MS, "pairs": F.col("forward_pairs")}
         self.table.upsert(batch_no, revised.where("forward_pairs > 0").withColumns(figures))
-
-
-def _visits(at_stops: DataFrame, filed: DataFrame) -> DataFrame:
-    return visits.visits_by_hour(sessions.during_session("timestamp").match(at_stops, filed))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import curves, nearest, ordered
 from kerbside.operators.components import connected_components
-from kerbside.operators.intervals import IntervalJoin, overlap_join
+from kerbside.operators.intervals import IntervalJoin, PreparedJoin, overlap_join
 from kerbside.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
 from kerbside.operators.line_search import search_lines
 from kerbside.operators.proximity import pairs_within
@@ -119,13 +119,34 @@ def test_interval_join_with_touching_reversed_and_endless_intervals(spark, chanc
     left = frame(spark, "key string, ms bigint", events)
     right = frame(spark, "owner string, opens bigint, closes bigint", spans)
     filed = join.file(right, left)
-    assert_same_rows(
-        join.match(left, filed, "left").collect(),
-        [event + span for event in events for span in [s for s in spans if holds(event, s)] or [(None,) * 3]],
-    )
-    assert_same_rows(
-        join.unmatched(right, left, filed).collect(), [s for s in spans if not any(holds(e, s) for e in events)]
-    )
+    matches = [event + span for event in events for span in [s for s in spans if holds(event, s)] or [(None,) * 3]]
+    assert_same_rows(join.match(left, filed, "left").collect(), matches)
+    for events_per_salt in (1000, 2):
+        prepared = PreparedJoin(join, right, left, events_per_salt)
+        assert_same_rows(prepared.match(left, "left").collect(), matches)
+        assert_same_rows(prepared.unmatched().collect(), [s for s in spans if not any(holds(e, s) for e in events)])
+    counts = [(*event, copies) for event in events if (copies := sum(holds(event, span) for span in spans))]
+    assert_same_rows(join.count(left, filed).collect(), counts)
+
+
+def test_intervals_between_close_events_are_matched_exactly(spark):
+    events = frame(spark, "key string, ms bigint", [("a", ms) for ms in (10, 20, 20, 30)])
+    empty = [("a", 0, 9), ("a", 11, 19), ("a", 21, 29), ("a", 31, 40)]
+    spans = [*empty, ("a", 11, 20), ("a", 20, 20), ("a", 20, 29), ("a", 11, 29), ("a", 30, 40)]
+    join = IntervalJoin({"key": "owner"}, "ms", "opens", "closes")
+    intervals = frame(spark, "owner string, opens bigint, closes bigint", spans)
+    assert rows(PreparedJoin(join, intervals, events).unmatched()) == empty
+
+
+def test_one_key_s_single_hour_spreads_over_tasks(shuffling_spark):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    events = session.range(60_000).selectExpr("'a' AS key", "id AS ms")
+    spans = session.range(3).selectExpr("'a' AS owner", "0L AS opens", f"{HOUR}L AS closes")
+    join = PreparedJoin(IntervalJoin({"key": "owner"}, "ms", "opens", "closes"), spans, events, events_per_salt=2000)
+    per_task = [count for _, count in join.match(events).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 180_000 and max(per_task) < 100_000
 
 
 def test_overlap_join_counts_long_overlaps_once(spark, chance):
@@ -213,15 +234,17 @@ def test_matcher_beats_or_equals_every_other_match(chance):
 
 def test_simplification_of_short_still_and_very_long_tracks(spark, chance):
     walk = list(itertools.accumulate(complex(chance.gauss(1e-4, 1e-4), chance.gauss(0, 1e-4)) for _ in range(9000)))
-    zigzag = [complex(step * 1e-6, step % 2) for step in range(5000)]
-    tracks = [[0j], [0j, 0j], [0j] * 9, [0j, 1j, 0j], [0j, *walk[:300]], [0j, *walk], zigzag]
-    points = [([{"latitude": point.imag, "longitude": point.real} for point in track],) for track in tracks]
-    table = frame(spark, "track array<struct<latitude: double, longitude: double>>", points)
-    kept = [row[0] for row in table.select(curves.simplified_indexes("track", 0.025)).collect()]
-
+    zigzag = [complex(step * 1e-6, step % 2) for step in range(200_000)]
+    corner = [complex(min(step, 359), max(step - 359, 0)) / 1e4 for step in range(3600)]
+    corners = [corner[:size] for size in (2049, 2051, 3600)]
+    tracks = [[0j], [0j, 0j], [0j] * 9, [0j, 1j, 0j], [0j, *walk[:300]], [0j, *walk], *corners, zigzag]
+    points = [([(ms, point.real, point.imag) for ms, point in enumerate(track)],) for track in tracks]
+    table = frame(spark, "track array<struct<timestamp: bigint, east: double, latitude: double>>", points)
     tolerance = 0.025 / KM_PER_DEGREE
-    assert kept[:5] == [douglas_peucker(track, tolerance) for track in tracks[:5]]
-    assert len(kept[5]) <= 1.05 * len(douglas_peucker(tracks[5], tolerance))
+    kept = [row[0] for row in table.select(curves.simplified_indexes("track", tolerance)).collect()]
+
+    assert kept[:6] == [douglas_peucker(track, tolerance) for track in tracks[:6]]
+    assert kept[6:9] == [[0, 359, len(track) - 1] for track in corners]
     for track, indexes in zip(tracks, kept):
         for first, last in itertools.pairwise(indexes):
             assert all(distance_to_piece(point, track[first], track[last]) <= tolerance for point in track[first:last])
