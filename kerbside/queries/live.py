@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.dataset import TransitData
+from kerbside.functions.clock import SECOND_MS
 from kerbside.scratch import scratch_folder
-from kerbside.session import side_by_side
-from kerbside.sources.archive import read_raw
 from kerbside.sources.landing import LandingFolder
-from kerbside.sources.replay import replay
+from kerbside.sources.replay import deliveries
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import feed, service
 from kerbside.streaming.base import StreamJob
 
+_DELIVERIES = 3
+_FEEDS = {"gps_raw": LandingFolder.pings, "dispatch_raw": LandingFolder.dispatch}
+
 
 def stream_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid pings of the stream, each once however often it was sent.
 
     Invalid pings are quarantined as in ``gps_clean_fixes``, but two positions for one instant both stay.
     """
-    return _backfill(spark, feed.PingIntake, _replayed(spark, data_dir).pings())
+    return _backfill(TransitData(spark, data_dir), feed.PingIntake)
 
 
 def stream_session_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,7 @@ def stream_session_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows count if they landed within seven days, and sessions if they last a day at most. Every version of a
     session matches; unmatched rows give nothing.
     """
-    replayed = partial(_replayed, spark, data_dir)
-    gps, dispatch = side_by_side(spark, lambda: replayed("gps_raw"), lambda: replayed("dispatch_raw"))
-    return _backfill(spark, feed.SessionPings, gps.pings(), dispatch.dispatch())
+    return _backfill(TransitData(spark, data_dir), feed.SessionPings, feeds=("gps_raw", "dispatch_raw"))
 
 
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per bus with a valid ping, with its first time and its number of valid pings.
     """
-    return _backfill(spark, feed.LastPositions, _replayed(spark, data_dir).pings())
+    return _backfill(TransitData(spark, data_dir), feed.LastPositions)
 
 
 def stream_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows last 15 minutes and start every 5; areas are 0.1 degrees wide. Both counts are exact.
     """
-    return _backfill(spark, feed.FleetActivity, _replayed(spark, data_dir).pings())
+    return _backfill(TransitData(spark, data_dir), feed.FleetActivity)
 
 
 def stream_signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A silence lasts more than two minutes. Beyond an hour it counts as time off duty.
     """
-    return _backfill(spark, feed.SignalGaps, _replayed(spark, data_dir).pings())
+    return _backfill(TransitData(spark, data_dir), feed.SignalGaps)
 
 
 def stream_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     The table ends up with the rows of ``stop_visits_by_hour``, however late a ping lands.
     """
     data = TransitData(spark, data_dir)
-    return _backfill(spark, service.StopVisits, _replayed(spark, data_dir).pings(), data.dispatch, data.stops)
+    return _backfill(data, service.StopVisits, data.dispatch, data.stops)
 
 
 def stream_stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,7 @@ def stream_stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     The table ends up with the rows of ``stop_calls``, however late a ping lands.
     """
     data = TransitData(spark, data_dir)
-    pings = _replayed(spark, data_dir).pings()
-    return _backfill(spark, service.StopCalls, pings, data.dispatch, data.stops, data.routes)
+    return _backfill(data, service.StopCalls, data.dispatch, data.stops, data.routes)
 
 
 def stream_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +84,18 @@ def stream_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per route segment and hour, summing up the rows of ``segment_time_taken`` that are above zero.
     """
     data = TransitData(spark, data_dir)
-    pings = _replayed(spark, data_dir).pings()
-    return _backfill(spark, service.SegmentTimes, pings, data.dispatch, data.stops, data.routes)
-
-
-def _replayed(spark: SparkSession, data_dir: str, name: str = "gps_raw") -> LandingFolder:
-    return replay(read_raw(spark, data_dir, name), scratch_folder(spark, "landing"))
-
-
-def _backfill(spark: SparkSession, kind: type[StreamJob], *inputs: DataFrame) -> DataFrame:
-    job = kind(Warehouse.scratch(spark), partitions=spark.sparkContext.defaultParallelism)
-    job.start(*inputs)
-    job.wait()
+    return _backfill(data, service.SegmentTimes, data.dispatch, data.stops, data.routes)
+
+
+def _backfill(
+    data: TransitData, kind: type[StreamJob], *stored: DataFrame, feeds: Sequence[str] = ("gps_raw",)
+) -> DataFrame:
+    """Deliver the feeds in consecutive ranges of landing time, and let the job catch up after each."""
+    job = kind(Warehouse.scratch(data.spark))
+    landings = {name: LandingFolder(data.spark, scratch_folder(data.spark, "landing")) for name in feeds}
+    for delivery in zip(*(deliveries(data.raw(name), _DELIVERIES, SECOND_MS) for name in feeds)):
+        for landing, rows in zip(landings.values(), delivery):
+            rows.write.mode("append").parquet(landing.path)
+        job.start(*(_FEEDS[name](landing) for name, landing in landings.items()), *stored)
+        job.wait()
     return job.read()

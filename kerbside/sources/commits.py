@@ -6,6 +6,7 @@ is never written again. There is one writer at a time.
 
 So that a long-running job does not read ever more folders, every ``fold`` folders of one level are
 rewritten as one of the next. The folders that this covers are no longer read, and may be expired.
+Folders are shelved by their last commit, so finding the current ones lists only a few small shelves.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from kerbside.sources.folders import REPLACE_OPTIONS, SUCCESS_MARKER, Folder
 
+_SHELF_SIZES = (10_000, 100)
+
 
 class _Part(NamedTuple):
     """A folder that holds the commits from ``first`` to ``last``."""
@@ -30,7 +33,8 @@ class _Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"commits-{self.first:08d}-{self.last:08d}-{self.level}"
+        shelves = "".join(f"from-{self.last // size * size:08d}/" for size in _SHELF_SIZES)
+        return f"{shelves}commits-{self.first:08d}-{self.last:08d}-{self.level}"
 
 
 class AppendTable:
@@ -72,12 +76,23 @@ class AppendTable:
 
     def _parts(self, before: float = math.inf) -> list[_Part]:
         """The fewest complete folders that cover all commits before the given one, oldest first."""
-        found = (_Part(*map(int, name.split("-")[1:])) for name in self.folder.glob("commits-*"))
         parts = []
-        for part in sorted(found, key=lambda part: (part.last, part.level), reverse=True):
-            if part.last < before and self.folder.has(f"{part.name}/{SUCCESS_MARKER}"):
-                parts.append(part)
-                before = part.first
+
+        def search(shelf: str, depth: int) -> None:
+            nonlocal before
+            names = [path.removeprefix(shelf) for path in self.folder.glob(f"{shelf}*-*")]
+            if depth < len(_SHELF_SIZES):
+                for name in reversed(names):
+                    if int(name.removeprefix("from-")) < before:
+                        search(f"{shelf}{name}/", depth + 1)
+                return
+            found = (_Part(*map(int, name.split("-")[1:])) for name in names)
+            for part in sorted(found, key=lambda part: (part.last, part.level), reverse=True):
+                if part.last < before and self.folder.has(f"{part.name}/{SUCCESS_MARKER}"):
+                    parts.append(part)
+                    before = part.first
+
+        search("", 0)
         return parts[::-1]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:

@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-import time
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import DAY_MS, SECOND_MS, period_no
-from kerbside.sources.folders import Folder
-from kerbside.sources.landing import LandingFolder
+from kerbside.functions.clock import DAY_MS, period_no
 
-_ROWS_PER_FILE = 5_000_000
 
-
-def deliveries(raw: DataFrame, count: int) -> list[DataFrame]:
-    """Divide rows into ``count`` consecutive ranges of UTC landing days."""
-    day = period_no("unix_millis(landed_at)", DAY_MS)
-    first, last = raw.agg(F.min(day), F.max(day)).fillna(0).first()
-    cuts = [F.timestamp_millis(F.lit((first + (last + 1 - first) * n // count) * DAY_MS)) for n in range(count + 1)]
+def deliveries(raw: DataFrame, count: int, period_ms: int = DAY_MS) -> list[DataFrame]:
+    """Divide rows into ``count`` consecutive ranges of landing periods, by default of UTC days."""
+    period = period_no("unix_millis(landed_at)", period_ms)
+    first, last = raw.agg(F.min(period), F.max(period)).fillna(0).first()
+    cuts = [F.timestamp_millis(F.lit((first + (last + 1 - first) * n // count) * period_ms)) for n in range(count + 1)]
     return [raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)) for start, end in pairwise(cuts)]
-
-
-def replay(raw: DataFrame, path: str, batches: int = 3) -> LandingFolder:
-    """Lay rows out in a new folder so that a stream takes them in landing order.
-
-    A batch has one file per core at most, so a large archive takes more than ``batches`` steps.
-    """
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = max(batches * cores, raw.count() // _ROWS_PER_FILE)
-    raw.repartitionByRange(files, F.col("landed_at"), F.hash(*raw.columns)).write.parquet(path)
-
-    # A file stream goes by modification time, and tasks finish in any order.
-    folder = Folder(spark, path)
-    names = sorted(folder.glob("part-*"), key=lambda name: int(name.split("-")[1]))
-    now = int(time.time()) * SECOND_MS
-    for place, name in enumerate(names):
-        folder.set_modified(name, now - (len(names) - place) * SECOND_MS)
-    return LandingFolder(spark, path, files_per_batch=min(cores, max(1, len(names) // batches)))

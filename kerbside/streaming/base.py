@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.session import overridden
-from kerbside.sources.commits import KeyedTable
+from kerbside.sources.commits import AppendTable, KeyedTable
 from kerbside.sources.tables import Table
 from kerbside.sources.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+# Days of state would not fit on the heap. A session that sets these itself keeps its own choice.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass
 class StreamJob:
@@ -26,19 +37,39 @@ class StreamJob:
     warehouse: Warehouse
     every: str | None = None
     partitions: int | None = None
-    queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
 
     def wait(self) -> None:
         """Block until the job ends. If one of its queries fails, stop the others and raise."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while not all([query.awaitTermination(1) for query in self.queries.values()]):
+                self._record_late_rows()
+            self._record_late_rows()
         finally:
             self.stop()
 
     def stop(self) -> None:
         while self.queries:
-            self.queries.pop().stop()
+            self.queries.popitem()[1].stop()
+
+    def late_rows(self) -> int:
+        """How many rows Spark has dropped behind the watermark, as of restored old files, while ``wait`` ran.
+
+        An aggregation counts the groups that it drops.
+        """
+        logs = map(self._late_log, self.warehouse.folder("late_rows").glob("*"))
+        return sum(log.read().agg(F.sum("dropped")).first()[0] or 0 for log in logs)
+
+    def _late_log(self, name: str) -> AppendTable:
+        return AppendTable(self.warehouse.folder(f"late_rows/{name}"), "dropped bigint")
+
+    def _record_late_rows(self) -> None:
+        for name, query in self.queries.items():
+            for batch in query.recentProgress:
+                dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+                if dropped and not (log := self._late_log(name)).has_commit(batch.batchId):
+                    _LOG.warning("Batch %d of %s dropped %d rows behind the watermark.", batch.batchId, name, dropped)
+                    log.append(batch.batchId, self.warehouse.spark.sql(f"SELECT {dropped}L AS dropped"))
 
     def _append_to(self, table: Table, rows: DataFrame) -> None:
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
@@ -66,8 +97,9 @@ class StreamJob:
         writer = writer.trigger(**trigger).option("checkpointLocation", self.warehouse.path(f"checkpoints/{name}"))
         # No output here waits for the watermark, so a batch without data would do nothing of use.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        settings |= {key: self.warehouse.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings as it starts.
         with overridden(self.warehouse.spark, settings):
-            self.queries.append(writer.start())
+            self.queries[name] = writer.start()

@@ -2,7 +2,8 @@
 
 A valid ping lands at most seven days after its time and never before it. With files taken in landing
 order, a watermark a little over seven days behind therefore bounds Spark's state without ever dropping
-a valid ping. Invalid times are filtered out before they can move the watermark.
+a valid ping. Invalid times are filtered out before they can move the watermark. Rows of a file that is
+restored later than that are dropped, and counted in the job's ``late_rows``.
 """
 
 from __future__ import annotations

@@ -148,3 +148,13 @@ def test_segment_times_combine_visits_of_different_batches(gps, warehouse, netwo
     forget_first_batch(warehouse)
     gps.deliver(at(0) + 30 * DAY, *(("bus", *A, at(minute)) for minute in (59, 61, 63, 66)))
     assert catch_up(job, gps.folder.pings(), *network) == [("r", "a", "b", at(0) + HOUR, 2, 2.0, 3.0)]
+
+
+def test_state_is_kept_off_the_heap_and_rows_behind_the_watermark_are_counted(warehouse, gps):
+    job = feed.PingIntake(warehouse)
+    for day in (20, 21, 0):
+        gps.deliver(at(5) + day * DAY, ("bus", *A, at(0) + day * DAY), ("bus", *A, at(1) + day * DAY))
+        found = catch_up(job, gps.folder.pings())
+    assert len(found) == 4 and job.late_rows() == 2
+    settings = Path(warehouse.path("checkpoints/distinct_pings/offsets/0")).read_text()
+    assert "RocksDBStateStoreProvider" in settings and '"spark.sql.shuffle.partitions":"3"' in settings
