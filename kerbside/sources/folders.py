@@ -49,11 +49,22 @@ class Folder:
         system, path = self._resolve(name)
         system.create(path, True).close()
 
-    def set_modified(self, name: str, ms: int) -> None:
+    def rename(self, name: str, new_name: str) -> None:
         system, path = self._resolve(name)
-        system.setTimes(path, ms, -1)
-        if system.getFileStatus(path).getModificationTime() != ms:
-            raise OSError(f"The store of {self.path} does not let modification times be set.")
+        if self.has(new_name) or not system.rename(path, self._resolve(new_name)[1]):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
+
+    def partition_columns(self) -> list[str]:
+        """The columns that the folders below this one are named by, outermost first."""
+        system, path = self._resolve("")
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if "=" in name:
+                return [name.partition("=")[0], *Folder(self.spark, f"{self.path}/{name}").partition_columns()]
+            if name.startswith("part-"):
+                break
+        return []
 
     def _resolve(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")

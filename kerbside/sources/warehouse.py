@@ -4,30 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.scratch import reported, scratch_folder
+from kerbside.scratch import scratch_folder
 from kerbside.session import overridden
 from kerbside.sources.csv_files import READ_OPTIONS, write_csv
 from kerbside.sources.folders import REPLACE_OPTIONS, Folder
 from kerbside.sources.tables import TABLES, Table
 
-# Ids that cannot name a folder (too long, control characters, names that Spark reserves) share one
-# folder and keep their text in an extra column. A marker file tells readers to put it back.
-_SHARED_FOLDER = "__OTHER__"
+# An id that cannot name a folder (too long, control characters, names that Spark reserves) is filed under
+# this prefix and its SHA-256. Its rows keep the text in an extra column, so the data files alone tell it.
+_STAND_IN = "__"
 _VERBATIM = "verbatim_ids"
-_VERBATIM_MARKER = "_VERBATIM_IDS"
 _UNFIT_FOR_FOLDER = r"octet_length({0}) NOT BETWEEN 1 AND 72 OR {0} RLIKE r'\A__|\p{{Cntrl}}|_COPYING_\z'"
-
-# Writing many folders costs per file and not per byte, so even little data should use every core.
-_SPREAD_SMALL_OUTPUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# On a local disk, Hadoop would add a checksum file to each of the many files. Parquet has checksums of its own.
-_NO_LOCAL_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -61,30 +52,25 @@ class Warehouse:
         """Rows are regrouped first: a small partition becomes one file, and a huge one is split between tasks."""
         ids = [name for name, kind in rows.dtypes if name in table.partition_by and kind == "string"]
         rows = rows.hint("rebalance", *table.partition_by)
-        unfit = Observation()
         if ids:
-            rows = _set_aside_unfit_ids(rows, ids).observe(unfit, F.count(_VERBATIM).alias("rows"))
-        options = REPLACE_OPTIONS | _NO_LOCAL_CHECKSUM_FILES
-        if only_given_partitions:
-            options["partitionOverwriteMode"] = "dynamic"
-        with overridden(self.spark, _SPREAD_SMALL_OUTPUT):
-            rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
-        # When in doubt, mark the table: a needless marker only costs readers their partition pruning.
-        if ids and ((counted := reported(unfit)) is None or counted.get("rows")):
-            self.folder(table).mark(_VERBATIM_MARKER)
+            rows = _set_aside_unfit_ids(rows, ids)
+        options = REPLACE_OPTIONS | ({"partitionOverwriteMode": "dynamic"} if only_given_partitions else {})
+        rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
 
     def read(self, table: Table | str) -> DataFrame:
-        """The table with its declared types, so that ids in folder names keep their leading zeros."""
+        """The table with its declared types, so that ids in folder names keep their leading zeros.
+
+        The folders of stand-in ids are read by a scan of their own, so a filter on an id prunes the others.
+        """
         if isinstance(table, str):
             return self.read(TABLES[table]) if table in TABLES else self.spark.read.parquet(self.path(table))
         if table.file_format == "csv":
-            rows = self.spark.read.schema(table.schema).options(**READ_OPTIONS).csv(self.path(table))
-        elif self.folder(table).has(_VERBATIM_MARKER):
-            rows = self._scan(table, f"{table.schema}, {_VERBATIM} map<string,string>")
-            texts = [name for name, kind in rows.dtypes if kind == "string"]
-            rows = rows.withColumns({name: F.expr(f"coalesce({_VERBATIM}['{name}'], {name})") for name in texts})
-        else:
-            rows = self._scan(table, table.schema)
+            return self.spark.read.schema(table.schema).options(**READ_OPTIONS).csv(self.path(table))
+        rows = self._scan(table, f"{table.schema}, {_VERBATIM} map<string,string>")
+        if ids := [name for name in self.folder(table).partition_columns() if (name, "string") in rows.dtypes]:
+            stands_in = F.expr(" OR ".join(f"startswith({name}, '{_STAND_IN}') IS TRUE" for name in ids))
+            restored = rows.where(stands_in).withColumns({name: F.col(_VERBATIM)[name] for name in ids})
+            rows = rows.where(~stands_in).union(restored)
         return rows.selectExpr(*_columns(table))
 
     def store(self, table: Table | str, rows: DataFrame) -> DataFrame:
@@ -113,7 +99,7 @@ class Warehouse:
 
 
 def _columns(table: Table) -> list[str]:
-    return StructType.fromDDL(table.schema).names
+    return [f"`{name}`" for name in StructType.fromDDL(table.schema).names]
 
 
 def _set_aside_unfit_ids(rows: DataFrame, ids: list[str]) -> DataFrame:
@@ -121,5 +107,5 @@ def _set_aside_unfit_ids(rows: DataFrame, ids: list[str]) -> DataFrame:
     texts = ", ".join(f"'{name}', {name}" for name in ids)
     return rows.withColumns(
         {_VERBATIM: F.expr(f"IF({' OR '.join(unfit.values())}, map({texts}), NULL)")}
-        | {name: F.expr(f"IF({unfit[name]}, '{_SHARED_FOLDER}', {name})") for name in ids}
+        | {name: F.expr(f"IF({unfit[name]}, '{_STAND_IN}' || sha2({name}, 256), {name})") for name in ids}
     )

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
