@@ -7,6 +7,7 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ from kerbside.jobs.sessions import SessionTable
 from kerbside.session import build_session
 from kerbside.sources import tables
 from kerbside.sources.archive import read_documents
-from kerbside.sources.csv_files import DISPATCH_CSV, write_csv
+from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, ROUTES_CSV, write_csv
 from kerbside.sources.landing import LandingFolder
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import feed, service
@@ -64,7 +65,7 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the stop and route catalogues from JSON to CSV."""
     warehouse = Warehouse(spark, args.output)
     catalogue.stops_to_csv(warehouse, read_documents(spark, args.stops), latest_only=not args.all_releases)
-    catalogue.routes_to_csv(warehouse, read_documents(spark, args.routes), latest_only=not args.all_releases)
+    catalogue.routes_to_csv(warehouse, read_documents(spark, args.routes), not args.all_releases, args.route_members)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +82,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_pings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the ping files that have landed since the last run."""
-    ingest.load_new_pings(Warehouse(spark, args.output), args.gps)
+    ingest.load_new_pings(Warehouse(spark, args.output), args.gps, replace(GPS_CSV, one_line_rows=args.one_line_pings))
 
 
 def _merge_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +116,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a landing folder."""
     warehouse = Warehouse(spark, args.output)
     kind, stored = STREAMS[args.name]
-    inputs = [LandingFolder(spark, args.gps, args.format).pings(), *(warehouse.read(table) for table in stored)]
+    pings = LandingFolder(spark, args.gps, args.format, one_line_rows=args.one_line_pings).pings()
+    inputs = [pings, *(warehouse.read(table) for table in stored)]
     if kind is feed.SessionPings:
         inputs.append(LandingFolder(spark, args.dispatch, args.format).dispatch())
     job = kind(warehouse, every=args.every)
@@ -140,7 +142,11 @@ def _described(name: str, query: Callable, full: bool) -> str:
 
 
 def _source_folders(args: argparse.Namespace) -> ingest.SourceFolders:
-    return ingest.SourceFolders(*(getattr(args, name) for name in _SOURCES))
+    return ingest.SourceFolders(
+        *(getattr(args, name) for name in _SOURCES),
+        gps_export=replace(GPS_CSV, one_line_rows=args.one_line_pings, keep_further=args.keep_further_columns),
+        routes_export=replace(ROUTES_CSV, keep_further=args.keep_further_columns),
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, *_SOURCES, "output")
     run.add_argument("--folder-per-id", action="store_true", help="partition tables by vehicle, route and hour")
     run.add_argument("--stop-after", choices=tables.TABLES, metavar="TABLE")
-    command("flatten", _flatten, "routes", "stops", "output").add_argument("--all-releases", action="store_true")
+    flatten = command("flatten", _flatten, "routes", "stops", "output")
+    flatten.add_argument("--all-releases", action="store_true")
+    flatten.add_argument("--route-members", nargs="*", default=(), metavar="NAME", help="further members to keep")
     load = command("ingest", _ingest, *_SOURCES, "output")
     load.add_argument("--job-name", required=True)
     source_tables = [table.name for table in ingest.ID_COLUMNS]
@@ -173,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     stage = command("stage", _stage, "output")
     stage.add_argument("name", choices=STAGES)
     stage.add_argument("--partition-by", nargs="*", metavar="COLUMN")
-    command("load-pings", _load_pings, "gps", "output")
+    load_pings = command("load-pings", _load_pings, "gps", "output")
     command("merge-sessions", _merge_sessions, "dispatch", "output")
     command("merge-catalogues", _merge_catalogues, "routes", "stops", "output")
     command("compact", _compact, "output")
@@ -184,4 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--dispatch", metavar="FOLDER")
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every e.g. "1 minute"')
+    for reading in (run, load, load_pings, stream):
+        reading.add_argument("--one-line-pings", action="store_true", help="split files; values have no line breaks")
+    for reading in (run, load):
+        reading.add_argument("--keep-further-columns", action="store_true", help="keep unknown CSV columns as text")
     return parser

@@ -40,5 +40,5 @@ def typed_stops(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_routes(raw: DataFrame) -> DataFrame:
-    return raw.select(*(as_text(name).alias(name) for name in ROUTE_COLUMNS))
+def typed_routes(raw: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    return raw.select(*(as_text(name).alias(name) for name in ROUTE_COLUMNS), *keep)

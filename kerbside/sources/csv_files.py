@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.sources.folders import REPLACE_OPTIONS
 
@@ -16,9 +19,12 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Values may hold line breaks, so a file is read by one task; parallelism comes from having many files.
+# Where values may hold line breaks, a file has to be read by one task.
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
 BYTE_ORDER_MARK = "\ufeff"
+FURTHER = "further"
+# A line of whole fields and then a quoted one that does not close.
+_ENDS_WITHIN_QUOTES = r'''\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
 # The columns of the routes CSV.
 ROUTE_COLUMNS = (
@@ -33,10 +39,17 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A kind of CSV export. ``headers`` maps column names to the lower-case names in its header."""
+    """A kind of CSV export. ``headers`` maps column names to the lower-case names in its header.
+
+    ``one_line_rows`` promises that no value holds a line break. Large files are then split between
+    tasks, and a row that breaks the promise fails the job. With ``keep_further``, columns that
+    ``headers`` lacks are kept as text in the map ``further``.
+    """
 
     headers: Mapping[str, str]
     optional: frozenset[str] = frozenset()
+    one_line_rows: bool = False
+    keep_further: bool = False
 
     def read(self, spark: SparkSession, path: str, with_landed_at: bool = False) -> DataFrame:
         """Read a folder of files as text, finding columns by name in any order and letter case.
@@ -45,18 +58,56 @@ class CsvSource:
         being read into the wrong columns. ``landed_at`` is when a file was last modified.
         """
         rows = spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path)
-        found = {name.lstrip(BYTE_ORDER_MARK).lower(): f"`{name.replace('`', '``')}`" for name in rows.columns}
-        missing = [header for name, header in self.headers.items() if header not in found and name not in self.optional]
-        if missing:
+        names = [name.lstrip(BYTE_ORDER_MARK).lower() for name in rows.columns]
+        if missing := [header for header in self._required() if header not in names]:
             raise ValueError(f"The CSV files in {path} lack the columns {missing}.")
-        columns = [f"{found.get(header, 'string(NULL)')} AS `{name}`" for name, header in self.headers.items()]
-        return rows.selectExpr(*columns, *(["_metadata.file_modification_time AS landed_at"] if with_landed_at else []))
+        carried = ["_metadata.file_modification_time AS _landed_at"] if with_landed_at else []
+        if self.one_line_rows:
+            lines = spark.read.text(path)
+            rows = self._parsed(lines.selectExpr("*", *carried), names[: len(names) + 1 - len(lines.columns)])
+        else:
+            rows = rows.selectExpr("*", *carried)
+        found = {name: F.col("`" + column.replace("`", "``") + "`") for name, column in zip(names, rows.columns)}
+        columns = [found.pop(header, F.expr("string(NULL)")).alias(name) for name, header in self.headers.items()]
+        if self.keep_further:
+            further = F.create_map(*(part for name, value in found.items() for part in (F.lit(name), value)))
+            columns.append(further.cast("map<string,string>").alias(FURTHER))
+        return rows.select(*columns, *([F.col("_landed_at").alias("landed_at")] if with_landed_at else []))
+
+    def stream(self, reader: DataStreamReader, path: str, partition_schema: Sequence[str] = ()) -> DataFrame:
+        """Follow files with just this export's columns, adding those of their subfolders and ``landed_at``."""
+        headers = list(self.headers.values())
+        landed_at = "_metadata.file_modification_time AS landed_at"
+        if self.one_line_rows:
+            lines = reader.schema(", ".join(["value string", *partition_schema])).text(path)
+            rows = self._parsed(lines.selectExpr("*", landed_at), headers)
+        else:
+            schema = ", ".join([*(f"`{header}` string" for header in headers), *partition_schema])
+            files = reader.schema(schema).options(**READ_OPTIONS, enforceSchema="false").csv(path)
+            rows = files.selectExpr("*", landed_at)
+        return rows.toDF(*self.headers, *rows.columns[len(headers) :])
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write rows under this export's header."""
         columns = [F.col(name).alias(header) for name, header in self.headers.items()]
         write_csv(rows.select(*columns, *partition_by), path, partition_by, mode)
 
+    def _required(self) -> list[str]:
+        return [header for name, header in self.headers.items() if name not in self.optional]
+
+    def _parsed(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The fields of each line's ``value``, and its other columns. A header is known by its names."""
+        text = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "")
+        broken = F.raise_error(F.concat(F.lit("A quoted value holds a line break: "), text))
+        checked = F.when(F.col("value").contains('"') & text.rlike(_ENDS_WITHIN_QUOTES), broken).otherwise(text)
+        fields = [f"_{place}" for place in range(len(names))]
+        parsed = F.from_csv(checked, ", ".join(f"{name} string" for name in fields), WRITE_OPTIONS)
+        rows = lines.where("trim(value) != ''").select(F.inline(F.array(parsed)), *lines.drop("value").columns)
+        lowered = [F.lower(name) for name in fields]
+        is_header = reduce(and_, (F.lit(header).isin(lowered) for header in self._required()))
+        differs = F.assert_true(F.array(*lowered) == F.lit(list(names)), "The CSV files differ in their headers.")
+        return rows.where(F.when(is_header, differs.isNotNull()).otherwise(True))
+
 
 # The header names of the dispatch system's export.
 DISPATCH_CSV = CsvSource(

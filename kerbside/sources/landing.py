@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.archive import RAW_SCHEMAS
-from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, READ_OPTIONS, CsvSource
+from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, CsvSource
 
 # By default a file stream ignores files a week older than the newest, which would lose restored uploads.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
@@ -20,13 +20,14 @@ class LandingFolder:
     """A folder that files keep arriving in.
 
     Parquet files have the archive's columns. CSV files have the export's, and landed when they were
-    last modified.
+    last modified. ``one_line_rows`` lets large CSV files be split, as in ``CsvSource``.
     """
 
     spark: SparkSession
     path: str
     file_format: Literal["parquet", "csv"] = "parquet"
     files_per_batch: int | None = None
+    one_line_rows: bool = False
 
     def pings(self) -> DataFrame:
         return self._stream("gps_raw", GPS_CSV)
@@ -40,9 +41,4 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "parquet":
             return reader.schema(RAW_SCHEMAS[name]).parquet(self.path)
-        schema = ", ".join(f"`{header}` string" for header in export.headers.values())
-        rows = reader.schema(schema).options(**READ_OPTIONS, enforceSchema="false").csv(self.path)
-        return rows.select(
-            *(F.col(f"`{header}`").alias(column) for column, header in export.headers.items()),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
+        return replace(export, one_line_rows=self.one_line_rows).stream(reader, self.path)

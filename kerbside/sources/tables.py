@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from kerbside.functions.clock import HOUR_PARTS
-from kerbside.sources.csv_files import ROUTE_COLUMNS
+from kerbside.sources.csv_files import FURTHER, ROUTE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,10 @@ class Table:
         """The same table in another folder layout. Readers need not know which one was written."""
         return replace(self, partition_by=columns)
 
+    def with_further(self) -> Table:
+        """The same table with the map of further CSV columns, which is null where they were not kept."""
+        return replace(self, schema=f"{self.schema}, {FURTHER} map<string,string>")
+
 
 _HOUR = ", ".join(f"{part} int" for part in HOUR_PARTS)
 _ROUTE = ", ".join(f"{name} string" for name in ROUTE_COLUMNS)

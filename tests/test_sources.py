@@ -1,6 +1,8 @@
 """Readers, writers and stored tables. The hostile ids and texts here are made up for the tests."""
 
+import re
 import threading
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +11,12 @@ from pyspark.sql import Observation
 
 from kerbside.scratch import checkpoint, checkpoint_measured, scratch_folder, scratch_root
 from kerbside.session import overridden
-from kerbside.sources.commits import KeyedTable
-from kerbside.sources.csv_files import DISPATCH_CSV, STOPS_CSV
+from kerbside.sources.commits import AppendTable, KeyedTable
+from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, STOPS_CSV
+from kerbside.sources.folders import Folder
 from kerbside.sources.replay import deliveries
 from kerbside.sources.tables import STOPS
-from tests.support import DAY, frame, instant, ordered, rows
+from tests.support import DAY, frame, instant, ordered, physical_plan, rows
 
 TEXTS = [
     "007", "7", "1e3", "null", "NULL", " padded ", " ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "a\rb", "#x",
@@ -37,6 +40,62 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         STOPS_CSV.read(spark, str(tmp_path))
 
 
+def test_one_line_rows_read_the_same_and_split_a_large_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    texts = [*(text for text in TEXTS if not re.search("[\r\n]", text)), None, "timestamp", *map(str, range(5000))]
+    values = [(text,) * 4 for text in texts]
+    GPS_CSV.write(frame(session, " string, ".join(GPS_CSV.headers) + " string", values).coalesce(1), str(tmp_path))
+    found = replace(GPS_CSV, one_line_rows=True).read(session, str(tmp_path))
+    assert rows(found) == ordered(values)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+@pytest.mark.parametrize(
+    ("other_file", "complaint"),
+    [
+        ('vehicle_no,latitude,longitude,timestamp\n"a""",1,1,"2\n3"', "holds a line break"),
+        ("vehicle_no,longitude,latitude,timestamp\na,1,2,3", "differ in their headers"),
+    ],
+)
+def test_one_line_rows_fail_loudly_where_they_would_be_misread(spark, tmp_path, other_file, complaint):
+    (tmp_path / "1.csv").write_text('vehicle_no,latitude,longitude,timestamp\na"b,1,2,3')
+    (tmp_path / "2.csv").write_text(other_file)
+    with pytest.raises(Exception, match=complaint):
+        replace(GPS_CSV, one_line_rows=True).read(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("one_line_rows", [False, True])
+def test_further_columns_are_kept_on_request(spark, tmp_path, one_line_rows):
+    lines = ["\ufeffVehicle_No,km.h,latitude,longitude,timestamp", 'a"b,040,1,2,3', "", "short", ""]
+    (tmp_path / "1.csv").write_text("\r\n".join(lines))
+    found = replace(GPS_CSV, one_line_rows=one_line_rows, keep_further=True).read(spark, str(tmp_path))
+    assert found.collect() == [('a"b', "1", "2", "3", {"km.h": "040"}), ("short", None, None, None, {"km.h": None})]
+
+
+def test_long_ids_need_only_the_data_files_and_leave_the_others_prunable(spark, warehouse):
+    values = [(stop, None, None, None) for stop in ("007", "x" * 300, "y" * 300)]
+    warehouse.write(STOPS.partitioned_by("stop_id"), frame(spark, STOPS.schema, values))
+    assert [name for name in warehouse.folder(STOPS).glob("*") if not name.startswith("stop_id=")] == ["_SUCCESS"]
+    assert spark.read.parquet(warehouse.path(STOPS)).select("stop_id").distinct().count() == 3
+    for row in values:
+        found = warehouse.read(STOPS).where(f"stop_id = '{row[0]}'")
+        assert rows(found) == [row]
+    assert re.search(r"PartitionFilters: \[[^]]*= 007", physical_plan(warehouse.read(STOPS).where("stop_id = '007'")))
+
+
+def test_finding_the_latest_commits_does_not_list_those_that_were_folded(warehouse, monkeypatch):
+    for last in range(1002):
+        shelf = Path(warehouse.path("table"), "from-00000000", f"from-{last // 100 * 100:08d}")
+        for name in [f"commits-{last:08d}-{last:08d}-0", *["commits-00000000-00000999-2"] * (last == 999)]:
+            (shelf / name).mkdir(parents=True)
+            (shelf / name / "_SUCCESS").touch()
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda self, pattern: listed.append((self, pattern)) or glob(self, pattern))
+    assert AppendTable(warehouse.folder("table"), "key string").next_commit() == 1002
+    assert sum(folder == warehouse.folder("table") for folder, _ in listed) == 4
+
+
 def test_any_id_survives_partitioning(spark, warehouse):
     values = [(text, text, 1.0, None) for text in [*TEXTS, "", None]]
     warehouse.write(STOPS.partitioned_by("stop_id"), frame(spark, STOPS.schema, values))
@@ -66,7 +125,7 @@ def test_keyed_table_through_updates_a_crash_and_folding(spark, warehouse):
     table.upsert(0, holding(a=1, b=2, c=None))
     table.upsert(0, holding(a=99))
     table.upsert(1, holding(half_written=0))
-    Path(warehouse.path("table"), "commits-00000001-00000001-0", "_SUCCESS").unlink()
+    next(Path(warehouse.path("table")).rglob("commits-00000001-00000001-0/_SUCCESS")).unlink()
     assert table.next_commit() == 1 and rows(table.read()) == [("a", 1), ("b", 2), ("c", None)]
 
     table.upsert(1, holding(d=1))
