@@ -2,37 +2,59 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_date
-from kerbside.operators.joins import broadcast_if_small, evaluated_once
-from kerbside.plans import segments, visits
+from kerbside.plans import segments, sessions, visits
 from kerbside.scratch import checkpoint
-from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, VISITS
+from kerbside.sources.folders import Folder
+from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, VISITS, Table
 from kerbside.sources.warehouse import Warehouse
 
 ROUTE_HOUR = ["route_id", *HOUR_PARTS]
 
+_HOURLY_VISITS = Table(
+    "visits_by_delivery",
+    "routeid string, stop_id string, vehicle_no string, timestamp_val bigint, hour_no bigint, delivery int",
+    ("delivery", "hour_no"),
+)
+
 
 class HourlyTravelTimes:
-    """Travel times stored by hour.
+    """Travel times stored by hour, beside the visits they come from.
 
     A travel time never leaves its clock hour, so a late ping can change only the hour it belongs to.
     """
 
     def __init__(self, warehouse: Warehouse, dispatch: DataFrame, stops: DataFrame, pairs: DataFrame):
-        self.warehouse, self.dispatch, self.stops, self.pairs = warehouse, dispatch, stops, pairs
+        self.warehouse, self.dispatch, self.pairs = warehouse, dispatch, pairs
+        self._finder = visits.StopFinder(stops.drop("name"))
 
     def build(self, pings: DataFrame) -> None:
-        self.warehouse.write(HOURLY_TRAVEL_TIMES, self._times(pings))
-
-    def refresh(self, all_pings: DataFrame, late_pings: DataFrame) -> None:
-        """Rebuild the hours that hold a late ping from ``all_pings``, which include the late ones."""
-        hour_no = period_no("timestamp", HOUR_MS)
-        touched = broadcast_if_small(late_pings.select(hour_no.alias("late_hour")).distinct())
-        affected = evaluated_once(all_pings).join(touched, hour_no == F.col("late_hour"), "left_semi")
-        self.warehouse.write(HOURLY_TRAVEL_TIMES, self._times(affected), only_given_partitions=True)
+        stored = self.warehouse.store(_HOURLY_VISITS, self._visits(self.dispatch, pings, 0))
+        self.warehouse.write(HOURLY_TRAVEL_TIMES, segments.travel_times(self.pairs, stored))
+
+    def refresh(self, late_pings: DataFrame, delivery: int = 1) -> None:
+        """Add the visits of late pings, and rebuild their hours from those hours' folders alone.
+
+        Each set of late pings has its own ``delivery`` number, from 1. Repeating one changes nothing.
+        """
+        if delivery < 1:
+            raise ValueError("Deliveries are numbered from 1.")
+        late = checkpoint(self._visits(sessions.sessions_around(self.dispatch, late_pings), late_pings, delivery))
+        # One number per touched folder, all of which Spark has to list in any case.
+        if hours := [row.hour_no for row in late.select("hour_no").distinct().collect()]:
+            self.warehouse.write(_HOURLY_VISITS, late, only_given_partitions=True)
+            times = segments.travel_times(self.pairs, self.stored_visits(hours))
+            self.warehouse.write(HOURLY_TRAVEL_TIMES, times, only_given_partitions=True)
+
+    def stored_visits(self, hours: list[int]) -> DataFrame:
+        """The visits of some hours, which are counted from 1970."""
+        return self.warehouse.read(_HOURLY_VISITS).where(F.col("hour_no").isin(hours))
 
     def totals(self) -> DataFrame:
         """The stored ``rows`` and their ``total_ms`` per route and hour."""
@@ -42,20 +64,30 @@ class HourlyTravelTimes:
             .agg(F.count("*").alias("rows"), F.expr(f"sum(bigint(rint(time_taken * {MINUTE_MS}))) AS total_ms"))
         )
 
-    def _times(self, pings: DataFrame) -> DataFrame:
-        at_stops = visits.session_pings_at_stops(self.dispatch, pings, self.stops)
-        stored = checkpoint(visits.visits_by_hour(at_stops).select(*segments.VISIT_COLUMNS))
-        return segments.travel_times(self.pairs, stored)
+    def _visits(self, dispatch: DataFrame, pings: DataFrame, delivery: int) -> DataFrame:
+        matched = sessions.join_sessions(dispatch, pings).match(self._finder.pings_at_stops(pings))
+        filing = {"hour_no": period_no("timestamp", HOUR_MS), "delivery": F.lit(delivery)}
+        return matched.withColumns(filing).withColumnRenamed("timestamp", "timestamp_val")
 
 
 def compact_visits(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the visit table by date alone, and return the new table once its row count is confirmed."""
+    """Rewrite the visit table by date alone, and return the new table.
+
+    It is written aside, and takes the daily table's name only once its row count is confirmed. An
+    earlier daily table is then kept beside it, under a name with ``replaced``.
+    """
+    attempt = uuid.uuid4().hex
+    draft = replace(DAILY_VISITS, name=f"{DAILY_VISITS.name}.draft-{attempt}")
     scattered = warehouse.read(VISITS)
-    compacted = warehouse.store(DAILY_VISITS, scattered.withColumn("visit_date", utc_date("timestamp_val")))
+    compacted = warehouse.store(draft, scattered.withColumn("visit_date", utc_date("timestamp_val")))
     expected, found = scattered.count(), compacted.count()
     if expected != found:
-        raise RuntimeError(f"Compaction read {expected} visits but stored {found}; keep using {VISITS.name}.")
-    return compacted
+        raise RuntimeError(f"Compaction read {expected} visits but stored {found}; {DAILY_VISITS.name} is unchanged.")
+    root = Folder(warehouse.spark, warehouse.root)
+    if root.has(DAILY_VISITS.name):
+        root.rename(DAILY_VISITS.name, f"{DAILY_VISITS.name}.replaced-{attempt}")
+    root.rename(draft.name, DAILY_VISITS.name)
+    return warehouse.read(DAILY_VISITS)
 
 
 def daily_visit_report(compacted: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def segment_times_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_late = landed_late("timestamp", LATE_AFTER_MS)
     times.build(pings.where(~is_late).drop("landed_at"))
     before = checkpoint(times.totals().selectExpr(*maintenance.ROUTE_HOUR, "rows AS rows_before"))
-    times.refresh(data.pings, pings.where(is_late))
+    times.refresh(pings.where(is_late))
     return (
         times.totals()
         .join(before, maintenance.ROUTE_HOUR, "left")

@@ -1,6 +1,9 @@
 """What the batch jobs leave behind, and that stopping or repeating them does no harm."""
 
 import json
+import re
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,9 +14,10 @@ from kerbside.jobs.full_run import run_all
 from kerbside.jobs.sessions import SessionTable
 from kerbside.sources import tables
 from kerbside.sources.archive import RAW_SCHEMAS, read_raw
-from kerbside.sources.csv_files import DISPATCH_CSV
+from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV
 from kerbside.sources.replay import deliveries
-from tests.support import DAY, HOUR, MINUTE, NEW_YEAR_MS, assert_same_rows, frame, instant, rows
+from kerbside.sources.warehouse import Warehouse
+from tests.support import DAY, HOUR, MINUTE, NEW_YEAR_MS, assert_same_rows, frame, instant, physical_plan, rows
 
 GPS_HEADER = "vehicle_no,latitude,longitude,timestamp\n"
 ONE_DRIVE = [("007", "01", "b", "a", 2024, 1, 1, 0, 2.5)]
@@ -58,6 +62,53 @@ def test_full_run_resumes_and_redoes_a_half_written_stage(sources, warehouse):
     assert [path.parent.name for path in files(warehouse.path(tables.DAILY_VISITS))] == ["visit_date=2024-01-01"]
 
 
+def test_a_restart_with_other_inputs_rebuilds_what_depends_on_them(sources, warehouse, tmp_path):
+    run_all(sources, warehouse, stop_after="stop_visits_by_hour")
+    slower = write(tmp_path / "other/1.csv", f"{GPS_HEADER}007,1,1,{NEW_YEAR_MS}\n007,1,1.01,{NEW_YEAR_MS + 600_000}\n")
+    assert run_all(replace(sources, gps=slower), warehouse, stop_after="gps_raw") == ["gps_raw"]
+    rebuilt = run_all(replace(sources, gps=slower), warehouse)
+    assert rebuilt == ["gps_dispatch_stop", "stop_visits_by_hour", "segment_time_taken"]
+    assert rows(warehouse.read(tables.TRAVEL_TIMES).select("time_taken")) == [(10.0,)]
+
+
+def test_a_failed_compaction_leaves_the_daily_table_as_it_was(spark, warehouse):
+    class LosingRows(Warehouse):
+        def write(self, table, rows):
+            super().write(table, rows.limit(1))
+
+    visit = (NEW_YEAR_MS, "a", "A", 0.0, "r", "bus", True, 2024, 1, 1, 0)
+    for copies in (1, 2):
+        warehouse.write(tables.VISITS, frame(spark, tables.VISITS.schema, [visit] * copies))
+        assert maintenance.compact_visits(warehouse).count() == copies
+    with pytest.raises(RuntimeError, match="read 2 visits but stored 1"):
+        maintenance.compact_visits(LosingRows(spark, warehouse.root))
+    assert warehouse.read(tables.DAILY_VISITS).count() == 2
+
+
+def test_further_columns_and_route_members_are_stored(spark, warehouse, tmp_path):
+    folder = write(tmp_path / "gps/1.csv", f"speed,{GPS_HEADER}40,007,1,1,5\n")
+    stored = ingest.ingest_pings(warehouse, folder, export=replace(GPS_CSV, keep_further=True))
+    assert stored.collect() == [("007", 1.0, 1.0, 5, {"speed": "40"})]
+
+    body = json.dumps({"01": {"seq": ["a"], "night-bus": True, "depot": {"bays": [1, 2.5]}}})
+    docs = frame(spark, "doc_id bigint, feed string, landed_at timestamp, body string", [(1, "town", instant(0), body)])
+    (route,) = catalogue.routes_to_csv(warehouse, docs, True, ["night-bus", "depot.bays", "depot.name"]).collect()
+    assert route[-3:] == ("True", "1 2.5", None)
+
+
+def test_a_bare_nan_is_not_json(spark, warehouse):
+    texts = [json.dumps({"BUS": {"a": {"lat": lat}}}) for lat in (float("nan"), 1)]
+    bodies = [(number, "town", instant(0), text) for number, text in enumerate(texts)]
+    docs = frame(spark, "doc_id bigint, feed string, landed_at timestamp, body string", bodies)
+    assert rows(catalogue.stops_to_csv(warehouse, docs).select("doc_id", "lat")) == [(1, 1.0)]
+
+
+def test_new_ping_files_can_be_loaded_line_by_line(warehouse, tmp_path):
+    write(tmp_path / "landing/landing_date=2024-01-02/1.csv", f"{GPS_HEADER}007,1,1,{NEW_YEAR_MS}\n")
+    ingest.load_new_pings(warehouse, str(tmp_path / "landing"), replace(GPS_CSV, one_line_rows=True))
+    assert rows(ingest.load_report(warehouse)) == [(date(2024, 1, 2), date(2024, 1, 1), 1, 1)]
+
+
 def test_command_line_runs_the_stages_one_by_one(spark, sources, warehouse, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     output = ["--output", warehouse.root]
@@ -184,8 +235,11 @@ def test_refresh_rewrites_only_the_hours_of_late_pings(spark, warehouse):
     times.build(early)
     before = files(warehouse.path(tables.HOURLY_TRAVEL_TIMES))
     for _ in range(2):
-        times.refresh(early.union(late), late)
+        times.refresh(late)
         assert rows(times.totals().select("metric_hour", "rows", "total_ms")) == [(0, 1, MINUTE), (1, 2, 4 * MINUTE)]
     assert [
         path.parent.name for path in before & files(warehouse.path(tables.HOURLY_TRAVEL_TIMES))
     ] == ["metric_hour=0"]
+    assert re.search(r"PartitionFilters: \[[^]]*hour_no#\d+L = 1", physical_plan(times.stored_visits([1])))
+    times.refresh(late, delivery=2)
+    assert rows(times.totals().select("rows")) == [(1,), (3,)]
