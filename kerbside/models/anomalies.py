@@ -16,6 +16,7 @@ from kerbside.plans.legs import SEGMENT, median_times
 from kerbside.plans.movement import standing_spells
 from kerbside.plans.sessions import SESSION_KEY, during_session
 from kerbside.plans.trips import TRIP
+from kerbside.scratch import checkpoint
 from kerbside.sources.warehouse import Warehouse
 
 # Each trait, what an excess of it is called, and the least spread that is believed for it.
@@ -29,16 +30,23 @@ _CELL_KM = 0.2
 # A map cell is off a route's usual path if no more than this share of its other trips drive through it.
 _RARE_SHARE = 0.05
 _FEWEST_TRIPS = 10
+_MIXED_JUMP_SHARE = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
 
-def trip_traits(sessions: DataFrame, tracked: DataFrame, legs: DataFrame) -> DataFrame:
-    """The ``TRAITS`` of each session that has a route and was seen moving.
+def trip_traits(sessions: DataFrame, steps: DataFrame, legs: DataFrame) -> DataFrame:
+    """The ``TRAITS`` of each session that has a route, and whether it is ``scorable``.
 
-    ``pace`` is the time its legs took over the time they usually take; it is null without legs.
+    ``pace`` is the time its legs took over the time they usually take; it is null without legs, as the
+    path's share is for a bus that never moved. A session has no traits if its bus was not tracked, or
+    if so many of its short ``steps`` are jumps that the track must mix several buses, as the default
+    number's often does.
     """
-    trips = sessions.where("routeid IS NOT NULL").selectExpr(*SESSION_KEY, "sessionendtime", "routeid AS route_id")
+    routed = sessions.where("routeid IS NOT NULL").selectExpr(*SESSION_KEY, "sessionendtime", "routeid AS route_id")
+    jump_share = F.expr("avg(int(state = 'jump')) AS share")
+    jumps = during_session("end_ms").join(steps, routed).groupBy(*SESSION_KEY).agg(jump_share)
+    trips = checkpoint(routed.join(jumps.where(F.col("share") > _MIXED_JUMP_SHARE), SESSION_KEY, "left_anti"))
 
     timed = legs.join(median_times(legs), SEGMENT).withColumnRenamed("route_id", "leg_route")
     paces = (
@@ -49,7 +57,7 @@ def trip_traits(sessions: DataFrame, tracked: DataFrame, legs: DataFrame) -> Dat
         .agg(F.expr("sum(arrival_ms - departure_ms) / sum(median_ms) AS pace"))
     )
 
-    spells = standing_spells(tracked).withColumnRenamed("vehicle_no", "userid")
+    spells = standing_spells(steps).withColumnRenamed("vehicle_no", "userid")
     halted_ms = "least(end_ms, sessionendtime) - greatest(start_ms, sessionstarttime)"
     halts = (
         overlap_join(spells, trips, ["userid"], ("start_ms", "end_ms"), ("sessionstarttime", "sessionendtime"))
@@ -59,7 +67,7 @@ def trip_traits(sessions: DataFrame, tracked: DataFrame, legs: DataFrame) -> Dat
 
     driven = (
         during_session("end_ms")
-        .join(tracked.where("state = 'moving'"), trips)
+        .join(steps.where("state = 'moving'"), trips)
         .select(*TRIP, grid.cell_of("latitude", "longitude", _CELL_KM).alias("cell"))
         .distinct()
     )
@@ -69,15 +77,21 @@ def trip_traits(sessions: DataFrame, tracked: DataFrame, legs: DataFrame) -> Dat
         .groupBy(*TRIP)
         .agg(F.expr(f"avg(int(trips > 1 AND through - 1 <= {_RARE_SHARE} * (trips - 1))) AS unusual_path_share"))
     )
-    traits = paths.join(paces, SESSION_KEY, "left").join(halts, SESSION_KEY, "left")
-    return traits.fillna(0.0, ["longest_halt_minutes"]).select(*TRIP, *TRAITS)
+    return (
+        routed.join(paths.drop("route_id"), SESSION_KEY, "left")
+        .join(paces, SESSION_KEY, "left")
+        .join(halts, SESSION_KEY, "left")
+        .select(*TRIP, *TRAITS, F.coalesce(*TRAITS).isNotNull().alias("scorable"))
+        .withColumn("longest_halt_minutes", F.expr("IF(scorable, coalesce(longest_halt_minutes, 0), NULL)"))
+    )
 
 
 def train(warehouse: Warehouse, traits: DataFrame) -> None:
     """Store each trait's median and spread per route, and for the network under a null route."""
     quartiles = (F.percentile(F.round(trait, 2), [0.25, 0.5, 0.75]).alias(trait) for trait in TRAITS)
     norms = (
-        traits.rollup("route_id")
+        traits.where("scorable")
+        .rollup("route_id")
         .agg(F.count("*").alias("trips"), *quartiles)
         .where(f"route_id IS NULL OR trips >= {_FEWEST_TRIPS}")
         .selectExpr(
@@ -92,7 +106,7 @@ def train(warehouse: Warehouse, traits: DataFrame) -> None:
 def score(warehouse: Warehouse, traits: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Add a score per trait, their greatest as ``score``, and the ``reason`` if that passes the threshold.
 
-    Any unusual pace counts, but only halts and strays beyond the usual.
+    Any unusual pace counts, but only halts and strays beyond the usual. All are null unless ``scorable``.
     """
     norms = warehouse.read(_NORMS)
     network = norms.where("route_id IS NULL").drop("route_id").first()
@@ -102,7 +116,8 @@ def score(warehouse: Warehouse, traits: DataFrame, threshold: float = 3.5) -> Da
     scores = {}
     for trait, (kind, least_spread) in TRAITS.items():
         excess = f"({trait} - {trait}_usual) / greatest({trait}_spread, {least_spread}D)"
-        scores[f"{kind}_score"] = F.expr(f"greatest({f'abs({excess})' if trait == 'pace' else excess}, 0)")
+        excess = f"abs({excess})" if trait == "pace" else excess
+        scores[f"{kind}_score"] = F.expr(f"IF(scorable, greatest({excess}, 0), NULL)")
     reasons = " ".join(f"WHEN score = {kind}_score THEN '{kind}'" for kind, _ in TRAITS.values())
     return (
         compared.withColumns(scores)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_hour
@@ -22,8 +22,6 @@ PERIODS = {
 }
 CENTRES = Table("segment_cluster_centres", ", ".join(["cluster int", *(f"{period} double" for period in PERIODS)]))
 _PROFILES_PER_TASK = 100_000
-# An unlucky start can leave a cluster empty; the next seed is then tried.
-_ATTEMPTS = 5
 
 
 def profiles(legs: DataFrame, fewest_legs: int = 5) -> DataFrame:
@@ -53,22 +51,39 @@ def train(warehouse: Warehouse, segment_profiles: DataFrame, clusters: int = 4,
             .sortWithinPartitions(*PERIODS)
             .select(array_to_vector(F.array(*PERIODS)).alias("features"), "count")
         )
-        for attempt in range(_ATTEMPTS):
-            model = KMeans(k=clusters, seed=seed + attempt, weightCol="count", tol=0.002).fit(points)
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                break
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        model = KMeans(k=clusters, seed=seed, weightCol="count", tol=0.002).fit(points)
+        centres = reseeded(distinct, [centre.tolist() for centre in model.clusterCenters()])
     rows = [(number, *centre) for number, centre in enumerate(sorted(centres))]
     warehouse.write(CENTRES, warehouse.spark.createDataFrame(rows, CENTRES.schema).repartition(1))
 
 
+def reseeded(distinct_profiles: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre that no profile is nearest to onto the profile farthest from its own centre.
+
+    There must be at least as many profiles as centres. A moved centre keeps its profile, so none moves twice.
+    """
+    centres = list(centres)
+    while True:
+        farthest = F.max(F.struct("nearest.apart", *PERIODS))
+        members = distinct_profiles.withColumn("nearest", _nearest(centres))
+        used = dict(members.groupBy("nearest.cluster").agg(farthest).collect())
+        if not (empty := set(range(len(centres))) - used.keys()):
+            return centres
+        apart, *profile = max(used.values())
+        if not apart:
+            raise ValueError("There are fewer distinct profiles than centres.")
+        centres[min(empty)] = profile
+
+
 def assign(warehouse: Warehouse, segment_profiles: DataFrame) -> DataFrame:
     """Add the ``cluster`` whose stored centre is nearest."""
+    centres = [centre for _, *centre in sorted(warehouse.read(CENTRES).collect())]
+    return segment_profiles.withColumn("cluster", _nearest(centres)["cluster"] if centres else F.lit(None).cast("int"))
+
 
-    def ranked(centre: Row) -> Column:
-        squared_distance = sum((F.col(period) - centre[period]) ** 2 for period in PERIODS)
-        return F.struct(squared_distance, F.lit(centre.cluster).alias("cluster"))
+def _nearest(centres: list[list[float]]) -> Column:
+    def ranked(number: int, centre: list[float]) -> Column:
+        squared_distance = sum((F.col(period) - value) ** 2 for period, value in zip(PERIODS, centre))
+        return F.struct(squared_distance.alias("apart"), F.lit(number).alias("cluster"))
 
-    distances = [ranked(centre) for centre in warehouse.read(CENTRES).collect()]
-    nearest = F.array_min(F.array(*distances))["cluster"] if distances else F.lit(None).cast("int")
-    return segment_profiles.withColumn("cluster", nearest)
+    return F.array_min(F.array(*(ranked(*numbered) for numbered in enumerate(centres))))

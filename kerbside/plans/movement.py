@@ -28,10 +28,14 @@ def steps(fixes: DataFrame) -> DataFrame:
     return _measured(linked.where("previous IS NOT NULL")).drop("previous")
 
 
+def short_steps(fixes: DataFrame) -> DataFrame:
+    """The ``steps`` other than gaps, which need no look past one, with their ``previous`` fix."""
+    return _measured(with_recent_previous(fixes.select(*PING_COLUMNS), ["vehicle_no"], ["timestamp"], GAP_MS))
+
+
 def tracked_steps(fixes: DataFrame) -> DataFrame:
-    """The standing and moving ``steps``, which need no look past a gap, with their ``previous`` fix."""
-    linked = with_recent_previous(fixes.select(*PING_COLUMNS), ["vehicle_no"], ["timestamp"], GAP_MS)
-    return _measured(linked).where(f"kmh <= {TOP_SPEED_KMH}")
+    """The standing and moving ``short_steps``."""
+    return short_steps(fixes).where(f"kmh <= {TOP_SPEED_KMH}")
 
 
 def session_steps(sessions: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.dataset import TransitData
 from kerbside.models import anomalies, route_classifier, segment_clusters, shape_inference, travel_times
-from kerbside.plans.movement import session_steps
+from kerbside.plans.movement import session_steps, short_steps
 from kerbside.plans.sessions import SESSION_KEY
 from kerbside.scratch import checkpoint
 from kerbside.session import side_by_side
@@ -80,13 +80,12 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's timing, halts and path were for its route.
 
     Scores are robust standard deviations from the route's median. Above 3.5, ``reason`` names the worst
-    trait.
+    trait. Every session with a route has a row; one without a track of its own is not ``scorable``.
     """
     data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
-    tracked, legs = side_by_side(
-        spark, lambda: checkpoint(data.tracked_steps.drop("previous", "km", "kmh")), lambda: checkpoint(data.legs)
-    )
-    traits = checkpoint(anomalies.trip_traits(data.sessions, tracked, legs))
+    short = short_steps(data.fixes).drop("previous", "km", "kmh")
+    steps, legs = side_by_side(spark, lambda: checkpoint(short), lambda: checkpoint(data.legs))
+    traits = checkpoint(anomalies.trip_traits(data.sessions, steps, legs))
     anomalies.train(warehouse, traits)
     return anomalies.score(warehouse, traits)
 

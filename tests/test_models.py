@@ -2,7 +2,7 @@
 
 import pytest
 
-from kerbside.models import route_classifier, segment_clusters, shape_inference
+from kerbside.models import anomalies, route_classifier, segment_clusters, shape_inference
 from kerbside.models.effects import EffectsModel
 from kerbside.plans import movement, recovery
 from kerbside.plans.pings import DEFAULT_VEHICLE_NO
@@ -67,3 +67,25 @@ def test_three_buses_under_one_number_are_told_apart(spark):
     found = recovery.proposed_sessions(frame(spark, FIXES, reports), unrelated, stops, routes)
     trips = found.selectExpr("routeid", f"sessionstarttime div {MINUTE}", f"sessionendtime div {MINUTE}", "stops_seen")
     assert rows(trips) == [("back", 55, 65, 6), ("out", 55, 65, 5), ("out", 62, 72, 5)]
+
+
+def test_a_centre_without_members_moves_to_the_farthest_profile(spark):
+    schema = " double, ".join(segment_clusters.PERIODS) + " double"
+    profiles = frame(spark, schema, [(value,) * 4 for value in (1.0, 1.1, 2.0, 5.0)])
+    centres = segment_clusters.reseeded(profiles, [[value] * 4 for value in (1.0, 1.0, 99.0)])
+    assert centres == [[value] * 4 for value in (1.0, 5.0, 2.0)]
+
+
+def test_a_bus_that_never_moves_is_flagged_and_a_mixed_or_missing_track_is_not_scored(spark, warehouse):
+    speeds = {f"driving {number}": 0.002 for number in range(12)} | {"standing": 0, DEFAULT_VEHICLE_NO: 0}
+    fixes = [(bus, step * 30_000, 1 + step * speed, 1.0) for bus, speed in speeds.items() for step in range(61)]
+    fixes += [(DEFAULT_VEHICLE_NO, step * 90_000 + 1, 2.0, 2.0) for step in range(20)]
+    sessions = frame(spark, SESSIONS, [(bus, 0, 30 * MINUTE, "r") for bus in [*speeds, "silent"]])
+    names = "vehicle_no string, route_id string, source string, destination string"
+    legs = frame(spark, f"{names}, departure_ms bigint, arrival_ms bigint", [])
+    traits = anomalies.trip_traits(sessions, movement.short_steps(frame(spark, FIXES, fixes)), legs)
+    anomalies.train(warehouse, traits)
+    found = anomalies.score(warehouse, traits).where("reason IS NOT NULL OR score IS NULL")
+    assert rows(found.select("userid", "scorable", "reason")) == [
+        (DEFAULT_VEHICLE_NO, False, None), ("silent", False, None), ("standing", True, "halt")
+    ]

@@ -14,7 +14,17 @@ from kerbside.plans import recovery, tracks
 from kerbside.plans.pings import DEFAULT_VEHICLE_NO
 from kerbside.plans.sessions import audit_sample
 from kerbside.queries.learning import CUTOFF_MS
-from tests.support import HOUR, KM_PER_DEGREE, MINUTE, distance_to_piece, douglas_peucker, grouped, haversine
+from tests.support import (
+    HOUR,
+    KM_PER_DEGREE,
+    MINUTE,
+    assert_same_rows,
+    distance_to_piece,
+    douglas_peucker,
+    frame,
+    grouped,
+    haversine,
+)
 
 SESSION = ("userid", "sessionstarttime")
 BOTH = ("awkward", "sample")
@@ -151,6 +161,29 @@ def test_map_matching_in_parts_has_the_least_cost_too(spark, archives, expected)
     assert_best_matches(matched.toArrow().to_pylist(), expected["awkward"])
 
 
+def test_tracks_far_above_the_part_size_give_the_same_rows(spark):
+    chance, size = np.random.default_rng(0), 100
+    path = np.cumsum(chance.normal([1e-4, 0], 2e-4, (600, 2)), axis=0) + [50, 8]
+    path[450:] = path[450]
+    values = [("bus", 50 * step, *point) for step, point in enumerate(path.tolist())] + [("other", 0, 1.0, 1.0)]
+    fixes = frame(spark, "vehicle_no string, timestamp bigint, latitude double, longitude double", values)
+    trips = [("bus", 0, HOUR, "r"), ("bus", 777, 20_000, "r")]
+    sessions = frame(spark, "userid string, sessionstarttime bigint, sessionendtime bigint, routeid string", trips)
+    shape = [(*point, float(place)) for place, point in enumerate(path[::40].tolist())]
+    point = "struct<latitude: double, longitude: double, along_km: double>"
+    shapes = frame(spark, f"route_id string, shape array<{point}>", [("r", shape)])
+    for plan, inputs in [
+        (tracks.simplified, [fixes]),
+        (tracks.off_route, [sessions, fixes, shapes]),
+        (tracks.map_matched, [sessions, fixes.where("timestamp < 10000"), shapes]),
+    ]:
+        assert_same_rows(plan(*inputs, fixes_per_part=size).collect(), plan(*inputs).collect())
+    parts, _ = tracks._session_parts(sessions, fixes, size)
+    stretch = fixes.selectExpr("vehicle_no", "0L AS opens_ms", "struct(timestamp, latitude, longitude AS east) AS fix")
+    assert parts.where(F.size("track") > size).isEmpty()
+    assert tracks._split(stretch, 1e-4, size).groupBy("opens_ms").count().where(F.col("count") > size).isEmpty()
+
+
 @query("leg_time_model", *BOTH)
 def test_leg_times_beat_the_median_on_later_days(result, expected, name, archive):
     legs, predictions = expected[archive].records("segment_legs"), result.to_pylist()
@@ -215,7 +248,11 @@ def test_clusters_explain_much_of_the_variation(result, expected, name, archive)
 
 @query("trip_anomaly_scores", "sample")
 def test_detours_and_breakdowns_score_high(result, expected, name, archive):
-    scores = {key: own[0] for key, own in grouped(result.to_pylist(), *SESSION).items() if key[0] != DEFAULT_VEHICLE_NO}
+    scores = {key: own[0] for key, own in grouped(result.to_pylist(), *SESSION).items()}
+    sessions = expected[archive].records("dispatch_session_upsert")
+    assert scores.keys() == grouped((session for session in sessions if session["routeid"]), *SESSION).keys()
+    assert all((score["score"] is not None) == score["scorable"] for score in scores.values())
+    scores = {key: score for key, score in scores.items() if score["scorable"]}
     assert 0 < statistics.fmean(score["reason"] is not None for score in scores.values()) < 0.15
 
     # The model never sees the listed shapes, so they are an independent witness of detours.
@@ -232,7 +269,7 @@ def test_detours_and_breakdowns_score_high(result, expected, name, archive):
         for spell in expected[archive].records("vehicle_idle_spells")
         if spell["in_session"] and spell["end_ms"] - spell["start_ms"] >= 10 * MINUTE
     ]
-    halted = {record["userid"] for record in result.to_pylist() if record["halt_score"] > 3.5}
+    halted = {record["userid"] for record in scores.values() if record["halt_score"] > 3.5}
     assert breakdowns and {spell["vehicle_no"] for spell in breakdowns} <= halted
 
 
