@@ -87,25 +87,27 @@ def ping_funnel(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> Data
 
 
 def reconcile_hand_sent(lines: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each distinct valid trip of the hand-sent files, against the session of its bus that overlaps it most.
+    """Each distinct valid trip of the hand-sent files, against the session of its bus that fits it best.
 
-    A session counts if it covers half of the trip or more. ``verdict`` is "known", "other_route" or "missing".
+    A session counts if it covers half of the trip or more. One of the same route fits best, and then the
+    one that overlaps most. ``verdict`` is "known", "other_route" or "missing".
     """
     trips = evaluated_once(lines.where(is_valid_session()).groupBy(*SESSION_COLUMNS).agg(F.count("*").alias("lines")))
     span = ("sessionstarttime", "sessionendtime")
+    # Within a struct, a null route equals itself.
+    route, key = F.struct("routeid"), ["userid", *span, "route"]
     known = sessions.select(*SESSION_COLUMNS).toDF("userid", "known_start", "known_end", "known_route")
     matches = (
-        overlap_join(trips, known, ["userid"], span, ("known_start", "known_end"))
+        overlap_join(trips.withColumn("route", route), known, ["userid"], span, ("known_start", "known_end"))
         .selectExpr("*", "least(sessionendtime, known_end) - greatest(sessionstarttime, known_start) AS shared_ms")
         .where("2 * shared_ms >= sessionendtime - sessionstarttime")
-        .groupBy("userid", *span)
-        .agg(F.expr("max(struct(shared_ms, known_start, known_route)) AS best"))
+        .groupBy(*key)
+        .agg(F.expr("max(struct(routeid <=> known_route AS same_route, shared_ms, known_start, known_route)) AS best"))
     )
     verdict = """CASE WHEN best IS NULL THEN 'missing'
-                      WHEN routeid <=> best.known_route THEN 'known' ELSE 'other_route' END AS verdict"""
-    return trips.join(matches, ["userid", *span], "left").selectExpr(
-        *trips.columns, "best.known_start", "best.known_route", verdict
-    )
+                      WHEN best.same_route THEN 'known' ELSE 'other_route' END AS verdict"""
+    judged = trips.withColumn("route", route).join(matches, key, "left")
+    return judged.selectExpr(*trips.columns, "best.known_start", "best.known_route", verdict)
 
 
 def daily_sketches(pings: DataFrame) -> DataFrame:

@@ -12,6 +12,6 @@ FROM trips t LEFT JOIN LATERAL (
            least(s.sessionendtime, t.sessionendtime) - greatest(s.sessionstarttime, t.sessionstarttime) AS shared_ms
     FROM dispatch_session_upsert s
     WHERE s.userid = t.userid AND 2 * shared_ms >= t.sessionendtime - t.sessionstarttime
-    ORDER BY shared_ms DESC, known_start DESC
+    ORDER BY s.routeid IS NOT DISTINCT FROM t.routeid DESC, shared_ms DESC, known_start DESC
     LIMIT 1
 ) ON true
