@@ -147,13 +147,14 @@ def _markov_model(grams: pa.Table) -> MarkovModel:
 
 def _platt_scaling(ratios: np.ndarray, urls: np.ndarray, rejected: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method. A weak prior keeps them finite if the classes do not overlap."""
-    inputs, weights = np.column_stack([ratios, np.ones_like(ratios)]), np.zeros(2)
+    scale = np.sqrt(urls @ ratios**2 / max(urls.sum(), 1)) or 1
+    inputs, weights = np.column_stack([ratios / scale, np.ones_like(ratios)]), np.zeros(2)
     for _ in range(100):
         chance = np.exp(-np.logaddexp(0, -inputs @ weights))
         curvature = inputs.T * (urls * chance * (1 - chance)) @ inputs + np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (urls * chance - rejected) + weights)
-        weights -= step / max(1, np.abs(step).max() / (1 + np.abs(weights).max() / 2))
-    return float(weights[0]), float(weights[1])
+        weights -= step / max(1, np.abs(step).max())
+    return float(weights[0] / scale), float(weights[1])
 
 
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
