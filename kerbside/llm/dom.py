@@ -16,7 +16,8 @@ _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TEXT_BLOCKS = _HEADINGS | set("address blockquote caption dd dt figcaption hgroup hr legend li p pre summary th tr".split())
+_PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption hgroup hr legend li p pre summary th tr".split())
+_TEXT_BLOCKS = _HEADINGS | _PARAGRAPHS
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE_TAGS | set("article center details div dl fieldset figure main ol section table td ul".split())
 # The open elements that a start tag ends, besides a paragraph.

@@ -77,7 +77,8 @@ def style_tree(fingerprints: DataFrame) -> DataFrame:
 
 def _fingerprints(outlines: DataFrame) -> DataFrame:
     """Pages without their text: a hash of each branch's style, which has no chars, and of each block."""
-    styles = "zip_with(branches, styles, (branch, style) -> struct(branch.path, xxhash64(style) AS feature, 0 AS chars))"
+    styles = """zip_with(branches, styles, (branch, style) ->
+        struct(branch.path AS path, xxhash64(style) AS feature, 0 AS chars))"""
     blocks = """transform(blocks, block ->
         struct(branches[block.branch].path AS path, xxhash64(block.text) AS feature, length(block.text) AS chars))"""
     features = f"sort_array(concat({styles}, {blocks}))"

@@ -116,7 +116,7 @@ class _Algebra:
 
 def _starts(points: DataFrame, algebra: _Algebra) -> DataFrame:
     """The mean with the full covariance, and the medians with independent spreads from the quartiles."""
-    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(algebra.size)]
+    quartiles = [F.expr(f"percentile_approx(x[{i}], array(.25, .5, .75), 1000) AS q{i}") for i in range(algebra.size)]
     summary = points.groupBy("stratum").agg(*algebra.moments(), *quartiles)
     medians = ", ".join(f"q{i}[1]" for i in range(algebra.size))
     spreads = ", ".join(f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "0D" for i, j in algebra.cells)

@@ -63,9 +63,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is kept."""
-    return quality.judge_quality(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge_quality(read_table(spark, sf_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return substrings.remove_repeats(docs).selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+    kept = substrings.remove_repeats(docs)
+    return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_a_host_s_template_is_removed_whatever_it_is_called(shuffling_spark):
     twice = [(None, "http://copies.example/", "<div><p>the same story</div>")] * 2
     found = extract_text(frame(shuffling_spark, PAGES, [*pages, *twice, (99, "http://other.example/", pages[0][2])]))
     *found, (_, elsewhere) = rows(found.select("page_id", "text"))
-    assert found == ordered([(None, "the same story")] * 2 + [(number, unlabelled_page(number)[1]) for number in numbers])
+    articles = [(number, unlabelled_page(number)[1]) for number in numbers]
+    assert found == ordered([(None, "the same story")] * 2 + articles)
     assert elsewhere.endswith("© Example")
 
 
@@ -72,8 +73,9 @@ def test_articles_of_the_sample(spark, scale):
 
 
 def test_entropy_alone_finds_the_articles_of_large_hosts(spark):
+    """The sample's menus and adverts rotate through dozens of texts, which takes a strict threshold."""
     pages = sample("pages", "page_id", "url", "html", scale="sf0.1")
     sizes = Counter(url.split("/")[2] for _, url, _ in pages)
     pages = [page for page in pages if sizes[page[1].split("/")[2]] >= 100]
-    found = dict(extract_text(frame(spark, PAGES, pages), trust_markup=False).select("page_id", "text").collect())
-    assert found == {page_id: article_of(markup) for page_id, _, markup in pages}
+    found = extract_text(frame(spark, PAGES, pages), threshold=0.8, trust_markup=False).select("page_id", "text")
+    assert dict(found.collect()) == {page_id: article_of(markup) for page_id, _, markup in pages}

@@ -79,7 +79,8 @@ def test_documents_are_compared_with_their_own_language_and_source(shuffling_spa
 
 def test_verdicts_of_the_sample_agree_with_its_labels(spark):
     found = queries.quality_verdicts(spark, sample_folder()).collect()
-    assert ordered(row[:7] for row in found) == ordered(brute_force(*doc) for doc in sample("documents", "doc_id", "text"))
+    wanted = [brute_force(*doc) for doc in sample("documents", "doc_id", "text")]
+    assert ordered(row[: len(BASE)] for row in found) == ordered(wanted)
     labels = dict(sample("labels", "doc_id", "quality"))
     judged = [(row.kept, labels[row.doc_id]) for row in found if not row.base_failed and row.doc_id in labels]
     kept, good = np.array(judged, bool).T

@@ -49,14 +49,15 @@ def test_matches_brute_force_where_everything_nearly_recurs(spark, window):
     assert rows(found) == ordered(brute_force(docs, window))
 
 
-def test_other_columns_stay_and_texts_are_shuffled_once(spark):
+def test_other_columns_stay(spark):
     found = remove_repeats(with_extras(frame(spark, DOCS, [(1, "a  b")]), "block", "tie", "n_words"))
     assert rows(found) == [(1, "extra", "extra", "extra", "a b", 2, 0, [])]
-    assert physical_plan(found).split("Initial Plan")[0].count("ReusedExchange") == 2
     assert remove_repeats(frame(spark, DOCS, [])).collect() == []
 
 
-def test_report_of_the_sample(spark):
+def test_report_of_the_sample_shuffles_its_texts_once(spark):
     wanted = brute_force(sample("documents", "doc_id", "text"))
     wanted = [(doc_id, n_words, n_removed, sha256(kept)) for doc_id, kept, n_words, n_removed, _ in wanted]
-    assert rows(queries.repeated_passages(spark, sample_folder())) == ordered(wanted)
+    found = queries.repeated_passages(spark, sample_folder())
+    assert rows(found) == ordered(wanted)
+    assert physical_plan(found).split("Initial Plan")[0].count("ReusedExchange") == 2

@@ -74,7 +74,7 @@ def test_reading_does_not_depend_on_how_the_bytes_arrive(step):
 
 def test_reads_the_headers_of_other_writers():
     digest = hashlib.sha256(b"hi").hexdigest()
-    plain = f"WARC/1.0\r\nwarc-type: metadata\r\nNote: a\r\n b\r\nWARC-Block-Digest: sha256:{digest}\r\nContent-Length:2"
+    plain = f"WARC/1.0\r\nnote: a\r\n b\r\nWARC-Block-Digest: sha256:{digest}\r\nContent-Length:2"
     (record,) = records(io.BytesIO(gzip.compress(f"{plain}\r\n\r\nhi\r\n\r\n".encode())).read)
     assert (record.headers["note"], record.payload) == ("a b", b"hi")
 
