@@ -23,7 +23,8 @@ _CONTAINERS = _FURNITURE_TAGS | set("article center details div dl fieldset figu
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
-# Words in a class, id or role by which sites name what surrounds an article.
+# Words in a class, id or role by which sites name an article, and what surrounds it.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
@@ -49,9 +50,9 @@ class Branch:
 
     path: int
     parent: int
+    tag: str
     role: int
     children: list[str] = field(default_factory=list)
-    may_wrap_page: bool = False
     has_title: bool = False
     chars: int = 0
 
@@ -64,7 +65,7 @@ class Outline:
     """
 
     def __init__(self, markup: str):
-        self.branches, self.blocks = [Branch(0, 0, PLAIN)], []
+        self.branches, self.blocks = [Branch(0, 0, "body", PLAIN)], []
         self._numbers, self._pieces = {}, []
         # Per open element: its tag, its branch, and whether its text is unseen.
         self._open, self._open_tags = [("", 0, False)], Counter()
@@ -127,10 +128,10 @@ class Outline:
         if path not in self._numbers:
             self._numbers[path] = len(self.branches)
             signs = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-            # An article's own header holds its title.
-            is_furniture = signs - {"header"} if self._open_tags.get("article") else signs
-            role = FURNITURE if is_furniture else ARTICLE if tag == "article" else PLAIN
-            self.branches.append(Branch(path, parent, role, may_wrap_page=tag == "form" or tag not in signs))
+            if self._open_tags.get("article") or not _ARTICLE_WORDS.isdisjoint(names):
+                # An article's own header holds its title.
+                signs -= {"header"}
+            self.branches.append(Branch(path, parent, tag, FURNITURE if signs else _role_of(tag)))
         return self._numbers[path]
 
     def _excuse_wrappers(self) -> None:
@@ -139,9 +140,13 @@ class Outline:
             self.branches[branch.parent].chars += branch.chars
             self.branches[branch.parent].has_title |= branch.has_title
         for branch in self.branches:
-            wraps_page = branch.may_wrap_page and branch.has_title and 2 * branch.chars > self.branches[0].chars
-            if branch.role == FURNITURE and wraps_page:
-                branch.role = PLAIN
+            holds_most = branch.tag in ("article", "main") or 2 * branch.chars > self.branches[0].chars
+            if branch.has_title and holds_most and branch.tag not in _FURNITURE_TAGS - {"form"}:
+                branch.role = _role_of(branch.tag)
+
+
+def _role_of(tag: str) -> int:
+    return ARTICLE if tag == "article" else PLAIN
 
 
 def _described(attributes: str) -> tuple[list[str], bool]:

@@ -23,6 +23,8 @@ SINGLE_PAGES = {
     "<div id=cookie-notice>ok?</div><div class=lead>a</div><form>Name</form><div role=navigation>x</div>": "a",
     "<article>short</article><section id=comments><article>a much longer remark</article></section>": "short",
     "<form><div class=with-sidebar><h1>Title</h1><p>long text</p><div class=sidebar>x</div>": "Title\nlong text",
+    "<article class='post tag-social'><h1>Title</h1></article><div id=comments>a longer remark": "Title",
+    "<div class=site-header>Site</div><div class=post-header>Title</div><div class=post-body>a": "Title\na",
     "<p>cut <a href='x": "cut",
     "</div></p>&#" + "9" * 5000 + ";": "\ufffd",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
