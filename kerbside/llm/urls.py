@@ -3,7 +3,7 @@
 One model is of accepted URLs and one of rejected URLs. Each is a variable-order Markov model: it
 predicts a character from the longest context it knows, and leans on shorter ones by Witten-Bell
 smoothing. The difference of their log-likelihoods per character is turned into a probability of
-rejection by a logistic curve fitted on URLs that the models have not seen (Platt scaling).
+rejection by isotonic regression on URLs that the models have not seen.
 """
 
 from __future__ import annotations
@@ -50,11 +50,12 @@ class MarkovModel(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
+    """``calibration`` has rising ratios and the probability of rejection at each."""
+
     order: int
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: tuple[tuple[float, ...], tuple[float, ...]] = (0.0,), (0.5,)
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, **training) -> DataFrame:
@@ -112,8 +113,7 @@ def train(labelled: DataFrame, order: int = 4, smoothing: float = 8.0, min_share
         .groupBy(F.expr(f"rint(log_ratio * {_BINS_PER_NAT}) / {_BINS_PER_NAT}"))
         .agg(F.count("*"), F.count_if("rejected"))
     )
-    slope, intercept = _platt_scaling(*np.array(histogram.collect(), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
+    return replace(model, calibration=_isotonic(bins)) if (bins := histogram.collect()) else model
 
 
 def score(pages: DataFrame, model: UrlModel) -> DataFrame:
@@ -145,16 +145,19 @@ def _markov_model(grams: pa.Table) -> MarkovModel:
     return MarkovModel(grams["gram"].to_numpy(), direct, contexts, 1 - np.bincount(context, direct))
 
 
-def _platt_scaling(ratios: np.ndarray, urls: np.ndarray, rejected: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. A weak prior keeps them finite if the classes do not overlap."""
-    scale = np.sqrt(urls @ ratios**2 / max(urls.sum(), 1)) or 1
-    inputs, weights = np.column_stack([ratios / scale, np.ones_like(ratios)]), np.zeros(2)
-    for _ in range(100):
-        chance = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = inputs.T * (urls * chance * (1 - chance)) @ inputs + np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (urls * chance - rejected) + weights)
-        weights -= step / max(1, np.abs(step).max())
-    return float(weights[0] / scale), float(weights[1])
+def _isotonic(bins: Sequence[tuple[float, int, int]]) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """The corners of the best rising curve through bins of ratio, URLs and rejected URLs.
+
+    A bin whose share of rejected URLs is no higher than that of the pool before it joins that pool.
+    """
+    pools = []
+    for ratio, urls, rejected in sorted(bins):
+        lowest = ratio
+        while pools and pools[-1][3] * urls >= rejected * pools[-1][2]:
+            lowest, _, more_urls, more_rejected = pools.pop()
+            urls, rejected = urls + more_urls, rejected + more_rejected
+        pools.append((lowest, ratio, urls, rejected))
+    return tuple(zip(*((end, rejected / urls) for *ends, urls, rejected in pools for end in ends)))
 
 
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,4 +198,4 @@ def _url_scores(model: UrlModel, urls: pa.Array) -> dict:
     grams, lengths = _grams(urls, model.order)
     difference = _log_probabilities(model.rejected, grams) - _log_probabilities(model.accepted, grams)
     ratio = np.add.reduceat(difference, np.cumsum(lengths) - lengths) / lengths
-    return {"log_ratio": ratio, "reject_probability": np.exp(-np.logaddexp(0, -model.slope * ratio - model.intercept))}
+    return {"log_ratio": ratio, "reject_probability": np.interp(ratio, *model.calibration)}
