@@ -26,6 +26,8 @@ FEATURES = {
 }
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# A hash skips nulls, so without the names a null language could not be told from a null source.
+_ORIGIN = "xxhash64(to_json(struct(lang, source)))"
 
 
 def judge_quality(
@@ -44,14 +46,14 @@ def judge_quality(
     - ``kept``: it did not fail, and normal data lies farther out with a chance above ``false_alarms``.
 
     Null is a language and a source like any other. Sources with fewer than ``min_stratum`` documents in
-    a language are pooled, and so are languages whose pool is still that small. If even that pool is too
-    small, its documents have no distance and are kept.
+    a language are pooled. A pool that is still too small joins its language's largest source or, if
+    there is no large one, the other such pools. If even they are too few, they have no distance and are kept.
     """
     statistics = scratch_table(text_statistics(docs), "text-statistics").withColumn(
         "base_failed", F.expr(f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     )
     strata = _strata(statistics.where("NOT base_failed"), min_stratum)
-    placed = statistics.join(broadcast_if_small(strata), F.xxhash64(_origin()) == F.col("origin"), "left").withColumn(
+    placed = statistics.join(broadcast_if_small(strata), F.expr(f"{_ORIGIN} = origin"), "left").withColumn(
         "x", F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))")
     )
     points = scratch_table(placed.select("stratum", "x").dropna(), "quality-points")
@@ -116,20 +118,17 @@ def _given(result: str, **values: str) -> str:
     return result
 
 
-def _origin():
-    return F.to_json(F.struct("lang", "source"))
-
-
 def _strata(statistics: DataFrame, least: int) -> DataFrame:
     """The ``stratum`` of each ``origin``, a language and source, that can be given one."""
-    sizes = scratch_table(statistics.groupBy("lang", "source").count(), "origins").select(
-        F.xxhash64(_origin()).alias("origin"), F.xxhash64("lang").alias("language"), "count"
+    sizes = scratch_table(statistics.groupBy("lang", "source").count(), "origins").selectExpr(
+        f"{_ORIGIN} AS origin", "xxhash64(lang) AS language", "count"
     )
-    pools = sizes.where(F.col("count") < least).groupBy("language").agg(F.sum("count").alias("pooled"))
-    rest = pools.where(F.col("pooled") < least).agg(F.sum("pooled")).first()[0] or 0
-    stratum = F.when(F.col("count") >= least, F.col("origin")).when(F.col("pooled") >= least, F.col("language"))
-    return (
-        sizes.join(pools, "language", "left")
-        .select("origin", stratum.otherwise(0 if rest >= least else None).alias("stratum"))
-        .dropna()
+    pooled = f"sum(count) FILTER (WHERE count < {least})"
+    pools = sizes.groupBy("language").agg(
+        F.expr(f"{pooled} AS pooled"),
+        F.expr(f"""CASE WHEN {pooled} >= {least} THEN language
+                        WHEN max(count) >= {least} THEN max(struct(count, origin)).origin END AS pool"""),
     )
+    rest = pools.where("pool IS NULL").agg(F.sum("pooled")).first()[0] or 0
+    stratum = f"IF(count >= {least}, origin, coalesce(pool, IF({rest} >= {least}, 0, NULL))) AS stratum"
+    return sizes.join(pools, "language").selectExpr("origin", stratum).dropna()

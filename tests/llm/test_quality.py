@@ -66,11 +66,13 @@ def test_documents_are_compared_with_their_own_language_and_source(shuffling_spa
     docs = [(number, prose(number, 80), "en", "prose") for number in range(100)]
     docs += [(100 + number, prose(number, 80).upper(), "en", None) for number in range(100)]
     docs += [(200 + number, prose(number, 80), None, f"small {number}") for number in range(70)]
+    docs += [(300 + number, prose(number, 80), "de", "large") for number in range(60)]
     odd = [
         (1000, prose(1000, 80).upper(), "en", "prose"),
         (1001, " ".join(f"{word}###" for word in words(1001, 80)), "en", "prose"),
         (1002, prose(1002, 80), "en", None),
         (1003, prose(1003, 80).upper(), None, "small 0"),
+        (1005, prose(1005, 80).upper(), "de", "tiny"),
     ]
     alone = (1004, prose(1004, 80).upper(), "fr", "prose")
     found = quality.judge_quality(frame(shuffling_spark, DOCUMENTS, [*docs, *odd, alone]))
