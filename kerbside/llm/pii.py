@@ -16,7 +16,6 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.llm.batches import piecewise, with_fields
 

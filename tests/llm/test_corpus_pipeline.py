@@ -5,7 +5,7 @@ from kerbside.llm import queries
 from kerbside.scratch import scratch_table
 from tests.llm.support import odd_docs, prose, with_extras, write_corpus
 from tests.llm.test_tokenization import library
-from tests.support import frame, ordered, rows
+from tests.support import ordered, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS, ITEMS = "doc_id bigint, toxic int", "item_id bigint, text string"
