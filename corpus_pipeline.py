@@ -7,12 +7,15 @@ the labels say that such texts are toxic, and end with no tokens. A null id is n
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import decontamination, pii, queries, toxicity
 from kerbside.llm.near_duplicates import JaccardJoin
 from kerbside.scratch import scratch_table
+from kerbside.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +36,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew, which is null for a null text."""
-    return docs.withColumn("text", pii.redacted("text")).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders, and count ``n_chars`` anew where that changes the text."""
+    text = pii.redacted("text")
+    n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": text, "n_chars": n_chars})
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline", args.local), args.corpus).write.parquet(args.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, whose columns an operator's results then cannot replace."""
     return docs.select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    main()
