@@ -16,7 +16,7 @@ from kerbside.plans.pings import LATE_AFTER_MS
 from kerbside.scratch import checkpoint, scratch_folder
 from kerbside.session import side_by_side
 from kerbside.sources.archive import raw_path, read_raw
-from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, ROUTES_CSV, STOPS_CSV
+from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, ROUTES_CSV, STOPS_CSV, CsvSource
 from kerbside.sources.replay import deliveries
 from kerbside.sources.tables import TRAVEL_TIMES, VISITS
 from kerbside.sources.warehouse import Warehouse
@@ -48,7 +48,8 @@ def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table. ``incomplete_rows`` have a number that is missing or unreadable.
     """
     folders = side_by_side(spark, *(partial(_redeliver, spark, data_dir, name) for name in _EXPORTS))
-    return ingest.ingest_sources("source_ingest", ingest.SourceFolders(*folders), Warehouse.scratch(spark))
+    sources = ingest.SourceFolders(*folders, gps_export=_ping_export(spark, data_dir))
+    return ingest.ingest_sources("source_ingest", sources, Warehouse.scratch(spark))
 
 
 def dispatch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def gps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every row stays, however faulty. What is not a finite number becomes null; ranges are not checked.
     """
-    return ingest.ingest_pings(Warehouse.scratch(spark), _redeliver(spark, data_dir, "gps_raw"))
+    folder = _redeliver(spark, data_dir, "gps_raw")
+    return ingest.ingest_pings(Warehouse.scratch(spark), folder, export=_ping_export(spark, data_dir))
 
 
 def route_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,8 @@ def travel_time_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     redeliver = partial(_redeliver, spark, data_dir)
     dispatch, gps = side_by_side(spark, lambda: redeliver("dispatch_raw"), lambda: redeliver("gps_raw"))
-    sources = ingest.SourceFolders(dispatch, gps, raw_path(data_dir, "route_docs"), raw_path(data_dir, "stop_docs"))
+    catalogues = raw_path(data_dir, "route_docs"), raw_path(data_dir, "stop_docs")
+    sources = ingest.SourceFolders(dispatch, gps, *catalogues, gps_export=_ping_export(spark, data_dir))
     warehouse = Warehouse.scratch(spark)
     run_all(sources, warehouse)
     return warehouse.read(TRAVEL_TIMES)
@@ -113,10 +116,11 @@ def gps_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     9999.
     """
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
+    export = _ping_export(spark, data_dir)
     for delivery in deliveries(read_raw(spark, data_dir, "gps_raw"), 2):
         dated = delivery.withColumn("landing_date", utc_date("unix_millis(landed_at)"))
-        GPS_CSV.write(dated, landing, partition_by=["landing_date"], mode="append")
-        ingest.load_new_pings(warehouse, landing)
+        export.write(dated, landing, partition_by=["landing_date"], mode="append")
+        ingest.load_new_pings(warehouse, landing, export)
     return ingest.load_report(warehouse)
 
 
@@ -198,6 +202,11 @@ def visit_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.daily_visit_report(maintenance.compact_visits(warehouse))
 
 
+def _ping_export(spark: SparkSession, data_dir: str) -> CsvSource:
+    """Ping files are split between tasks, unless a value in the archive rules that out."""
+    return GPS_CSV.splittable_for(read_raw(spark, data_dir, "gps_raw"))
+
+
 def _redeliver(spark: SparkSession, data_dir: str, name: str) -> str:
     """Restore an archived source to the CSV files it came as, and return their folder."""
     folder = scratch_folder(spark, name)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -92,6 +92,14 @@ class CsvSource:
         columns = [F.col(name).alias(header) for name, header in self.headers.items()]
         write_csv(rows.select(*columns, *partition_by), path, partition_by, mode)
 
+    def splittable_for(self, rows: DataFrame) -> CsvSource:
+        """This export, with ``one_line_rows`` if files of these rows would then read back the same."""
+        has_break = F.concat_ws(",", *self.headers).rlike(f"[\r\n{BYTE_ORDER_MARK}]")
+        return replace(self, one_line_rows=rows.where(has_break | self._is_header(list(self.headers))).isEmpty())
+
+    def _is_header(self, fields: Sequence[str]) -> Column:
+        return reduce(and_, (F.lit(header).isin(*map(F.lower, fields)) for header in self._required()))
+
     def _required(self) -> list[str]:
         return [header for name, header in self.headers.items() if name not in self.optional]
 
@@ -103,10 +111,9 @@ class CsvSource:
         fields = [f"_{place}" for place in range(len(names))]
         parsed = F.from_csv(checked, ", ".join(f"{name} string" for name in fields), WRITE_OPTIONS)
         rows = lines.where("trim(value) != ''").select(F.inline(F.array(parsed)), *lines.drop("value").columns)
-        lowered = [F.lower(name) for name in fields]
-        is_header = reduce(and_, (F.lit(header).isin(lowered) for header in self._required()))
-        differs = F.assert_true(F.array(*lowered) == F.lit(list(names)), "The CSV files differ in their headers.")
-        return rows.where(F.when(is_header, differs.isNotNull()).otherwise(True))
+        is_expected = F.array(*map(F.lower, fields)) == F.lit(list(names))
+        differs = F.assert_true(is_expected, "The CSV files differ in their headers.")
+        return rows.where(F.when(self._is_header(fields), differs.isNotNull()).otherwise(True))
 
 
 # The header names of the dispatch system's export.

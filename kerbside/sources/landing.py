@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.sources.archive import RAW_SCHEMAS
 from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, CsvSource

@@ -49,6 +49,9 @@ def test_one_line_rows_read_the_same_and_split_a_large_file(spark, tmp_path):
     found = replace(GPS_CSV, one_line_rows=True).read(session, str(tmp_path))
     assert rows(found) == ordered(values)
     assert found.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert GPS_CSV.splittable_for(found).one_line_rows
+    for awkward in (("a\nb", "1", "2", "3"), tuple(GPS_CSV.headers)):
+        assert not GPS_CSV.splittable_for(spark.createDataFrame([awkward], found.schema)).one_line_rows
 
 
 @pytest.mark.parametrize(
