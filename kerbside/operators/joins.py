@@ -25,10 +25,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     weight = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     stored, measured = checkpoint_measured(rows, bytes=f"sum({weight})")
     limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and (measured["bytes"] or 0) <= limit:
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    return broadcast_bounded(stored) if (measured["bytes"] or 0) <= limit else stored.hint("merge")
+
+
+def broadcast_bounded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is known to be small for broadcast, unless the session forbids broadcasts."""
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows.hint("merge") if forbidden else F.broadcast(rows)
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:

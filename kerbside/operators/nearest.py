@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import haversine_km, on_globe, separation_sql
 from kerbside.operators import grid
 from kerbside.operators.grid import AXES
-from kerbside.operators.joins import broadcast_if_small, evaluated_once
+from kerbside.operators.joins import broadcast_bounded, broadcast_if_small, evaluated_once
 
 CELL_KM = 0.2
 # Widths of the search tree's levels in doublings of CELL_KM, from the whole globe down.
@@ -118,7 +118,7 @@ def _index_by_descent(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """
     tree = broadcast_if_small(_tree(sites))
     # Nearly all cells share the few boxes at the top, which would make hot keys in a shuffle join.
-    crown = F.broadcast(tree.where(f"parent % {2 ** _LEVELS[-1]} < {_CROWN_DEPTH}"))
+    crown = broadcast_bounded(tree.where(f"parent % {2 ** _LEVELS[-1]} < {_CROWN_DEPTH}"))
     slack = math.sqrt(3) * CELL_KM + grid.MARGIN_KM
     to_box = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
     to_sample = " + ".join(f"pow(sample.{axis} - {axis}, 2)" for axis in AXES)

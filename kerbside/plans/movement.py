@@ -16,6 +16,7 @@ from kerbside.operators.proximity import pairs_within
 from kerbside.operators.spans import merge_spans
 from kerbside.plans.pings import PING_COLUMNS
 from kerbside.plans.sessions import during_session
+from kerbside.scratch import checkpoint
 
 GAP_MS = 120 * SECOND_MS
 TOP_SPEED_KMH = 120
@@ -126,12 +127,12 @@ def speed_grid(tracked: DataFrame, cells_per_degree: int = 500) -> DataFrame:
 def encounters(fixes: DataFrame, within_km: float = 0.05, within_ms: int = 15 * SECOND_MS) -> DataFrame:
     """Per date, the pairs of buses that reported from the same place at the same time."""
     slot_ms = 4 * within_ms
-    fixes = evaluated_once(fixes.select(*PING_COLUMNS))
+    fixes = checkpoint(fixes.select(*PING_COLUMNS))
     earlier = fixes.withColumn("slot", period_no("timestamp", slot_ms))
     reachable = F.sequence(period_no(f"timestamp - {within_ms}", slot_ms), period_no("timestamp", slot_ms))
     later = fixes.withColumn("slot", F.explode(reachable))
     return (
-        pairs_within(earlier, later, within_km, keys=["slot"])
+        pairs_within(earlier, later, within_km, keys=["slot"], salted=True)
         .where(f"a.vehicle_no != b.vehicle_no AND b.timestamp - a.timestamp <= {within_ms}")
         .where("a.timestamp < b.timestamp OR a.timestamp = b.timestamp AND a.vehicle_no < b.vehicle_no")
         .groupBy(
