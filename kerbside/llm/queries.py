@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import decontamination, extraction, pii, quality, substrings, tokenization, toxicity, urls, warc
 from kerbside.llm.near_duplicates import JaccardJoin
-from kerbside.operators.joins import broadcast_if_small
 from kerbside.scratch import scratch_folder
 
 URL_RULES = (
@@ -112,10 +111,9 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
-    """Trained on the labelled documents, except a quarter of the ids. An id with both labels counts as toxic."""
-    labels = read_table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT} AND toxic IS NOT NULL")
-    labels = broadcast_if_small(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return toxicity.train(read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """Trained on the labelled documents, except the quarter of the ids that is held out."""
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return toxicity.train(toxicity.labelled_texts(read_table(spark, sf_dir, "documents"), labels))
 
 
 def tokenized(docs: DataFrame) -> DataFrame:

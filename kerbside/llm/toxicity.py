@@ -19,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from kerbside.llm.arrays import GOLDEN, run_bounds
 from kerbside.llm.batches import batch_maker, lists, pieces, piecewise, with_fields
+from kerbside.operators.joins import broadcast_if_small
 from kerbside.scratch import scratch_table
 
 # The hash table bounds all that is collected or broadcast, whatever the number of texts.
@@ -45,6 +47,17 @@ class ToxicityModel:
     intercept: float = 0.0
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000) -> DataFrame:
+    """The ``text`` and ``toxic`` of the documents whose ``doc_id`` has a label. An id with both is toxic.
+
+    If more than ``max_labels`` ids are labelled, about that many are drawn by their hash. That bounds
+    the cost of training, and lets the labels travel to the texts.
+    """
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_labels)
+    return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
+
+
 def train(
     labelled: DataFrame,
     label: str = "toxic",

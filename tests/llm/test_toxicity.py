@@ -38,6 +38,14 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     assert not any(row.predicted for row in queries.toxicity_scores(spark, folder).collect())
 
 
+def test_all_labels_are_used_up_to_the_bound(spark):
+    docs = frame(spark, DOCS, [(number, "") for number in (None, *range(2000))])
+    labels = frame(spark, "doc_id bigint, toxic int", [(number, 0) for number in range(2000)] + [(7, 1), (None, 1)])
+    found = toxicity.labelled_texts(docs, with_extras(labels, "text"), max_labels=2000)
+    assert rows(found.groupBy("toxic").count()) == [(0, 1999), (1, 1)]
+    assert toxicity.labelled_texts(docs, labels, max_labels=500).count() == pytest.approx(500, rel=0.15)
+
+
 def test_odd_rows_in_training_and_scoring(spark):
     labelled = [*made_up(200), *((text, 0) for _, text in odd_docs()), (INSULT, None), (INSULT, 7)]
     model = toxicity.train(with_extras(frame(spark, LABELLED, labelled), "label", "features"))
