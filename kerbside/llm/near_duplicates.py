@@ -4,39 +4,31 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing" (2012),
 verifies exactly.
 
 1. Copies, whose words are the same, become one *node*.
-2. Nodes whose MinHash signatures agree in a band are candidates. Their values are compared a few at a
-   time, and a pair is dropped once it is improbable enough that it reaches the threshold.
+2. Nodes whose MinHash signatures agree in a band share a *bucket* and are candidates. Their values are
+   compared a few at a time, and a pair is dropped once it is improbable that it reaches the threshold.
 3. Only nodes with a pair left have their text fetched, and those pairs are verified on their shingles.
 
-Pairs are never shuffled. In steps 2 and 3 the nodes are dealt into *blocks* of bounded size, and a task
-compares the nodes of a *tile*, which is two blocks. A crowded bucket or a huge group of near copies is
-so spread over many tasks, and none of it is left out.
+Steps 2 and 3 run in ``tiles``, so a crowded bucket is spread over many tasks and none of it is left out.
+A large group of near copies is first verified against its most central node. Those close enough to it
+form a *core*, whose pairs need no comparing, so that only the group's fringe costs more than linear time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import ranges, run_bounds, slices
-from kerbside.llm.batches import batch_maker, piecewise, whole_groups, with_fields
-from kerbside.llm.minhash import SKETCH, VALUE_BYTES, Signatures, Similarity, jaccard
-from kerbside.operators.components import connected_components, least_connected
+from kerbside.llm.batches import piecewise, with_fields
+from kerbside.llm.minhash import SKETCH, VALUE_BYTES, Similarity
+from kerbside.llm.tiles import TileComparison
+from kerbside.operators.components import connected_components
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.scratch import scratch_table
 
 # A text counts towards the size of its block once for every so many shingles.
 _SHINGLES_PER_SLOT = 512
-_PAIRS_AT_ONCE = 1 << 14
-_WANTED = "node bigint, own bigint, other bigint"
-_LINKS = "node bigint, root bigint, links bigint"
-_PAIRS = "doc_id_a bigint, doc_id_b bigint, jaccard double"
 
 
 class JaccardJoin:
@@ -44,12 +36,12 @@ class JaccardJoin:
 
     A text that is null or has no words is linked to nothing. Every row is a document, so repeated rows
     are copies of each other. Documents are ordered by id, nulls last, and then by a hash of their text.
-    ``block_size`` bounds the work of a task and does not change the result.
+    ``block_size`` bounds the work of a task.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity | None = None, block_size: int = 512):
         self._docs, self._similarity, self._block_size = docs, similarity or Similarity(), block_size
-        self._tiles = _TileWork(self._similarity)
+        self._compare = TileComparison(self._similarity)
 
     def classes(self) -> DataFrame:
         """One row per document, with only these columns.
@@ -59,32 +51,29 @@ class JaccardJoin:
         - ``copy_of``: the first document with the same words, or itself.
         - ``n_links``: how many other documents are similar to it, copies included.
         """
-        return self._members.selectExpr("doc_id", "head.doc_id AS class_id", "first.doc_id AS copy_of", "n_links")
+        # One minus the index is a metric, so all texts within half the threshold's distance of one are linked.
+        members = self._members(closeness=(1 + self._similarity.threshold) / 2)
+        return members.selectExpr("doc_id", "head.doc_id AS class_id", "first.doc_id AS copy_of", "n_links")
 
     def pairs(self) -> DataFrame:
         """Each link between different texts, named by ``copy_of``: ``doc_id_a``, ``doc_id_b`` and ``jaccard``.
 
         Unlike ``classes``, this grows with the square of a group of near copies.
         """
-        return self._text_tiles.mapInArrow(self._tiles.list_links, _PAIRS)
+        return self._compare.list_links(self._plausible(self._candidates.selectExpr("node", "node AS core").limit(0)))
 
     def representatives(self) -> DataFrame:
         """The input rows, unchanged, of the first document of each class."""
-        crowded = scratch_table(
-            self._members.where("n_links > 0")
+        duplicates = scratch_table(
+            self._members(closeness=self._similarity.threshold)
+            .where("n_links > 0")
             .groupBy("doc_id", "tie", F.expr("doc_id <=> head.doc_id AND tie = head.tie AS stays"))
             .count()
             .where("NOT stays OR count > 1"),
             "duplicates",
         )
-        single = self._rows_of(self._docs, crowded, "left_anti")
-        repeated = self._rows_of(self._docs, crowded.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
-        return single.union(repeated)
-
-    @staticmethod
-    def _rows_of(docs: DataFrame, keys: DataFrame, how: str, *carried: str) -> DataFrame:
-        keys = broadcast_if_small(keys.selectExpr("doc_id AS key", "tie", *carried))
-        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["key"]) & (F.xxhash64(docs["text"]) == keys["tie"]), how)
+        repeated = _rows_of(self._docs, duplicates.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
+        return _rows_of(self._docs, duplicates, "left_anti").union(repeated)
 
     @cached_property
     def _sketches(self) -> DataFrame:
@@ -104,49 +93,100 @@ class JaccardJoin:
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        """The nodes that share a bucket, with those ``buckets``, and the ``block`` they are verified in.
+        """The nodes that share a bucket, with those ``buckets``, and the least node in them as their ``family``.
 
-        A block is part of the nodes that see the same least node in their buckets. That keeps a group
-        of near copies in few blocks, and so in few tiles.
+        Near copies are mostly of one family, so blocks within families keep them in few tiles.
         """
         width = self._similarity.band_values * VALUE_BYTES
         starts = range(1, self._similarity.hashes * VALUE_BYTES - width + 2, width)
         keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
         bands = self._nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
         buckets = bands.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("node").alias("least"))
-        candidates = scratch_table(
+        return scratch_table(
             bands.join(broadcast_if_small(buckets.where("nodes > 1")), "bucket")
             .groupBy("node")
-            .agg(F.collect_list(F.struct("bucket", "nodes")).alias("buckets"), F.min("least").alias("least"))
+            .agg(F.collect_list(F.struct("bucket", "nodes")).alias("buckets"), F.min("least").alias("family"))
             .join(self._nodes.select("node", "size", "signature"), "node"),
             "candidates",
         )
-        blocks = F.expr(f"ceil(sum(ceil(size / {_SHINGLES_PER_SLOT})) / {self._block_size}) AS blocks")
-        crowded = candidates.groupBy("least").agg(blocks).where("blocks > 1")
-        return candidates.join(broadcast_if_small(crowded), "least", "left").selectExpr(
-            "node", "signature", "buckets", "xxhash64(least, pmod(xxhash64(node), coalesce(blocks, 1))) AS block"
-        )
 
     @cached_property
-    def _text_tiles(self) -> DataFrame:
-        """Each node with its text, in every tile where it has a pair that was not pruned."""
-        bucket_tiles = (
-            self._candidates.selectExpr("node", "signature", "block", "inline(buckets)")
-            .withColumn("parts", F.ceil(F.col("nodes") / self._block_size))
-            .withColumn("own", F.expr("xxhash64(bucket, pmod(xxhash64(node), parts))"))
-            .withColumn("other", F.expr("explode(transform(sequence(0, parts - 1), part -> xxhash64(bucket, part)))"))
-            .select("node", "signature", "block", "own", "other")
+    def _large_families(self) -> DataFrame:
+        """The families that need several ``blocks``. Their ``centre`` is the node in the fullest buckets."""
+        families = self._candidates.groupBy("family").agg(
+            F.expr(f"ceil(sum(ceil(size / {_SHINGLES_PER_SLOT})) / {self._block_size}) AS blocks"),
+            F.expr("max(struct(aggregate(buckets.nodes, 0L, (sum, n) -> sum + n), node)).node AS centre"),
+        )
+        return broadcast_if_small(families.where("blocks > 1"))
+
+    def _cores(self, closeness: float) -> DataFrame:
+        """Each ``node`` with an index of ``closeness`` to its family's centre, which is its ``core``."""
+        members = self._candidates.join(self._large_families, "family").selectExpr("node", "centre", "blocks")
+        if self._large_families.isEmpty():
+            return members.selectExpr("node", "centre AS core").limit(0)
+        # The centre is a block of its own, numbered -1.
+        rays = members.selectExpr(
+            "node",
+            "centre",
+            "IF(node = centre, -1, pmod(xxhash64(node), blocks)) AS own",
+            "explode(IF(node = centre, sequence(0, blocks - 1), array(-1))) AS other",
+        ).selectExpr("node", "node AS core", "xxhash64(centre, own) AS own", "xxhash64(centre, other) AS other")
+        close = self._compare.count_links(self._with_texts(rays), closeness)
+        return scratch_table(members.join(close, "node", "left_semi").selectExpr("node", "centre AS core"), "cores")
+
+    def _plausible(self, cores: DataFrame) -> DataFrame:
+        """Each node with its text, in every tile where it has a pair that pruning has left."""
+        core = F.coalesce("core", "node").alias("core")
+        block = F.expr("xxhash64(family, core, pmod(xxhash64(node), coalesce(blocks, 1))) AS block")
+        members = (
+            self._candidates.join(self._large_families, "family", "left")
+            .join(cores, "node", "left")
+            .select("node", "signature", block, core, F.col("core").isNotNull().alias("in_core"), F.inline("buckets"))
+        )
+        wanted = self._compare.prune(self._bucket_tiles(members)).join(cores, "node", "left")
+        return self._with_texts(scratch_table(wanted.select("node", core, "own", "other"), "tiles"))
+
+    def _bucket_tiles(self, members: DataFrame) -> DataFrame:
+        """Deal each bucket into blocks. Those of its largest core come last, and do not meet each other."""
+        largest = (
+            members.where("in_core")
+            .groupBy("bucket", "core")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max(F.struct("count", "core")).alias("largest"))
+        )
+        in_largest = "core <=> largest.core"
+        dealt = members.join(broadcast_if_small(largest), "bucket", "left").selectExpr(
+            "*",
+            f"ceil((nodes - nvl(largest.count, 0)) / {self._block_size}) AS fringe",
+            f"ceil(nvl(largest.count, 0) / {self._block_size}) AS inner",
+        )
+        return dealt.where("fringe > 0").selectExpr(
+            "node",
+            "signature",
+            "block",
+            "core",
+            f"xxhash64(bucket, IF({in_largest}, fringe + pmod(hash(node), inner), pmod(hash(node), fringe))) AS own",
+            f"""explode(transform(sequence(0, IF({in_largest}, fringe, fringe + inner) - 1),
+                                  number -> xxhash64(bucket, number))) AS other""",
         )
-        wanted = scratch_table(_tiled(bucket_tiles).mapInArrow(self._tiles.prune, _WANTED).distinct(), "tiles")
-        nodes = self._nodes.join(wanted, "node", "left_semi").select("node", "first.*", "copies", "signature")
-        texts = self._rows_of(self._docs.select("doc_id", "text"), nodes, "inner", "node")
-        texts = texts.select("node", "text").dropDuplicates(["node"])
-        return _tiled(texts.join(nodes.select("node", "doc_id", "copies", "signature"), "node").join(wanted, "node"))
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        """Each document with the ``first`` of its copies, the ``head`` of its class, and ``n_links``."""
-        found = scratch_table(self._text_tiles.mapInArrow(self._tiles.count_links, _LINKS), "links")
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        nodes = self._nodes.join(rows, "node", "left_semi").select("node", "first.*", "copies", "signature")
+        texts = _rows_of(self._docs.select("doc_id", "text"), nodes, "inner", "node").select("node", "text")
+        return texts.dropDuplicates(["node"]).join(nodes.drop("unnamed", "tie"), "node").join(rows, "node")
+
+    def _members(self, closeness: float) -> DataFrame:
+        """Each document with the ``first`` of its copies, the ``head`` of its class, and ``n_links``.
+
+        All pairs of a core count as links.
+        """
+        cores = self._cores(closeness)
+        inner = cores.join(self._nodes.select("node", "copies"), "node")
+        sizes = broadcast_if_small(inner.groupBy("core").agg(F.sum("copies").alias("size")))
+        implied = inner.join(sizes, "core").selectExpr("node", "core AS root", "size - copies AS links")
+        verified = self._compare.count_links(self._plausible(cores), self._similarity.threshold)
+        found = scratch_table(verified.union(implied), "links")
         linked = scratch_table(
             connected_components(found.selectExpr("node AS a", "root AS b").where("a != b").distinct())
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -165,72 +205,7 @@ class JaccardJoin:
         )
 
 
-def _tiled(rows: DataFrame) -> DataFrame:
-    """Bring the rows of each tile together, those of its lower block first.
-
-    The number of partitions is fixed, since a tile's work is not in proportion to its bytes.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other")
-    return tiles.repartition(partitions, "low", "high").sortWithinPartitions("low", "high", "own")
-
-
-class _TileWork:
-    """The steps that run in tasks."""
-
-    def __init__(self, similarity: Similarity):
-        self.similarity, self.least_matches = similarity, similarity.least_matches()
-        self.band_values = similarity.band_values
-        self.wanted, self.links, self.pairs = map(batch_maker, (_WANTED, _LINKS, _PAIRS))
-
-    def prune(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each node, the blocks in which it has a plausible partner."""
-        for rows in whole_groups(batches, ["low", "high"], "signature"):
-            signatures = Signatures(rows["signature"], self.least_matches)
-            blocks, block = np.unique(rows["block"].to_numpy(), return_inverse=True)
-            wanted = np.zeros((len(rows), len(blocks)), bool)
-            for a, b in _tile_pairs(rows):
-                undecided = ~(wanted[a, block[b]] & wanted[b, block[a]])
-                a, b = signatures.plausible(a[undecided], b[undecided])
-                wanted[a, block[b]] = wanted[b, block[a]] = True
-            row, other = np.nonzero(wanted)
-            yield self.wanted(node=rows["node"].take(row), own=blocks[block[row]], other=blocks[other])
-
-    def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each linked node of a tile, its number of partners there, and one node that they all name."""
-        for rows, a, b, _ in self._verified(batches):
-            copies = rows["copies"].to_numpy()
-            links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
-            linked, root = np.flatnonzero(links), least_connected(len(rows), a, b)
-            nodes = rows["node"].to_numpy()
-            yield self.links(node=nodes[linked], root=nodes[root[linked]], links=links[linked].astype(np.int64))
-
-    def list_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, a, b, index in self._verified(batches):
-            ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-            a, b = np.where(ids[a] <= ids[b], [a, b], [b, a])
-            yield self.pairs(doc_id_a=rows["doc_id"].take(a), doc_id_b=rows["doc_id"].take(b), jaccard=index)
-
-    def _verified(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Some whole tiles at a time, with the positions and the index of their similar pairs."""
-        for rows in whole_groups(batches, ["low", "high"], "text"):
-            signatures = Signatures(rows["signature"], self.least_matches)
-            plausible = np.concatenate([signatures.plausible(a, b) for a, b in _tile_pairs(rows)], axis=1)
-            a, b = signatures.sharing_a_band(*plausible, self.band_values)
-            sets, index = self.similarity.shingle_sets(rows["text"]), np.zeros(len(a))
-            for start, stop in pairwise(run_bounds(rows["low"].to_numpy(), rows["high"].to_numpy())):
-                own = slice(*np.searchsorted(a, [start, stop]))
-                index[own] = jaccard(sets[start:stop], a[own] - start, b[own] - start)
-            similar = index >= self.similarity.threshold
-            yield rows, a[similar], b[similar], index[similar]
-
-
-def _tile_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the pairs across the two blocks of each tile, or within its only block, in order."""
-    low, high, own = (rows[name].to_numpy() for name in ("low", "high", "own"))
-    tiles, blocks = run_bounds(low, high), run_bounds(low, high, own)
-    position = np.arange(len(rows))
-    first = np.where(low == high, position + 1, np.repeat(blocks[1:], np.diff(blocks)))
-    partners = np.repeat(tiles[1:], np.diff(tiles)) - first
-    for some in slices(partners, _PAIRS_AT_ONCE):
-        yield np.repeat(position[some], partners[some]), ranges(first[some], partners[some])
+def _rows_of(docs: DataFrame, keys: DataFrame, how: str, *carried: str) -> DataFrame:
+    """Join documents to ``keys``, which name them by ``doc_id`` and by ``tie``, the hash of their text."""
+    keys = broadcast_if_small(keys.selectExpr("doc_id AS key", "tie", *carried))
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["key"]) & (F.xxhash64(docs["text"]) == keys["tie"]), how)

@@ -56,6 +56,12 @@ def test_matches_brute_force(spark, shuffling_spark, block_size):
     assert rows(join.representatives()) == ordered((*doc, *["extra"] * 4) for doc in heads)
 
 
+def test_a_tight_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    join = JaccardJoin(frame(spark, DOCS, [(number, f"{prose('form', 200)} no. {number}") for number in range(3000)]))
+    assert join._plausible(join._cores(0.9)).isEmpty()
+    assert rows(join.classes()) == [(number, 0, number, 2999) for number in range(3000)]
+
+
 def test_classes_of_the_sample(spark):
     classes, _ = brute_force(sorted(sample("documents", "doc_id", "text")))
     assert rows(queries.similar_documents(spark, sample_folder())) == ordered(classes)
