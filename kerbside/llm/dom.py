@@ -128,10 +128,12 @@ class Outline:
         if path not in self._numbers:
             self._numbers[path] = len(self.branches)
             signs = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-            if self._open_tags.get("article") or not _ARTICLE_WORDS.isdisjoint(names):
+            in_article = self._open_tags.get("article")
+            if in_article or not _ARTICLE_WORDS.isdisjoint(names):
                 # An article's own header holds its title.
                 signs -= {"header"}
-            self.branches.append(Branch(path, parent, tag, FURNITURE if signs else _role_of(tag)))
+            role = FURNITURE if signs else ARTICLE if in_article and tag in _HEADINGS else _role_of(tag)
+            self.branches.append(Branch(path, parent, tag, role))
         return self._numbers[path]
 
     def _excuse_wrappers(self) -> None:
@@ -141,7 +143,8 @@ class Outline:
             self.branches[branch.parent].has_title |= branch.has_title
         for branch in self.branches:
             holds_most = branch.tag in ("article", "main") or 2 * branch.chars > self.branches[0].chars
-            if branch.has_title and holds_most and branch.tag not in _FURNITURE_TAGS - {"form"}:
+            in_doubt = branch.role == FURNITURE and branch.tag not in _FURNITURE_TAGS - {"form"}
+            if in_doubt and branch.has_title and holds_most:
                 branch.role = _role_of(branch.tag)
 
 

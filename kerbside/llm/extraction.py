@@ -36,7 +36,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.6, trust_markup: bool =
     A branch is removed if neither it nor anything in it reaches ``threshold`` times the importance of
     the page's principal text. Entropy cannot know reader comments, nor anything on a host with one
     page. So with ``trust_markup``, what the page itself calls a menu, advert, comment or the like has
-    no importance, and the rest of an ``article`` stays even if other pages repeat it.
+    no importance, and an ``article`` can lose only boxes that at least half of its kind have.
 
     Character references are decoded, white space and ``<br>`` within a block become one space, and blocks
     are joined by line feeds. Null html gives empty text. A page whose ``url`` has no host is a site of
@@ -57,7 +57,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.6, trust_markup: bool =
 
 
 def style_tree(fingerprints: DataFrame) -> DataFrame:
-    """For each ``site`` and ``path``: its mean ``chars``, and its ``presentation`` and ``content`` importance.
+    """Per ``site`` and ``path``: its ``pages``, mean ``chars``, and ``presentation`` and ``content`` importance.
 
     Both are entropies, scaled to be 1 where all pages differ and near 0 where many pages agree. Blocks
     of text weigh by their length.
@@ -65,13 +65,14 @@ def style_tree(fingerprints: DataFrame) -> DataFrame:
     seen = (
         fingerprints.selectExpr("site", "inline(features)")
         .groupBy("site", "path", "feature", "chars")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count("*").alias("holders"))
     )
-    pages, chars = "sum(pages) FILTER (WHERE chars = 0)", "sum(pages * chars)"
+    pages, chars = "sum(holders) FILTER (WHERE chars = 0)", "sum(holders * chars)"
     return seen.groupBy("site", "path").agg(
+        F.expr(f"{pages} AS pages"),
         F.expr(f"{chars} / {pages} AS chars"),
-        F.expr(f"1 - sum(pages * ln(pages)) FILTER (WHERE chars = 0) / {pages} / ln(1 + {pages}) AS presentation"),
-        F.expr(f"1 - sum(pages * chars * ln(pages)) / greatest({chars}, 1) / ln(1 + {pages}) AS content"),
+        F.expr(f"1 - sum(holders * ln(holders)) FILTER (WHERE chars = 0) / {pages} / ln(1 + {pages}) AS presentation"),
+        F.expr(f"1 - sum(holders * chars * ln(holders)) / greatest({chars}, 1) / ln(1 + {pages}) AS content"),
     )
 
 
@@ -88,14 +89,14 @@ def _fingerprints(outlines: DataFrame) -> DataFrame:
 
 def _layouts(fingerprints: DataFrame, tree: DataFrame) -> DataFrame:
     """Each layout with the tree's ``nodes`` for its branches, in order. They are no more than one page has."""
-    nodes = "sort_array(collect_list(struct(place, branch.parent, branch.role, chars, presentation, content))) AS nodes"
+    node = F.struct("place", "branch.parent", "branch.role", "pages", "chars", "presentation", "content")
     return (
         fingerprints.selectExpr("site", "layout", "posexplode(branches) AS (place, branch)")
         .distinct()
         .withColumn("path", F.col("branch.path"))
         .join(broadcast_if_small(tree), ["site", "path"])
         .groupBy("site", "layout")
-        .agg(F.expr(nodes))
+        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
     )
 
 
@@ -117,7 +118,8 @@ def _kept_branches(nodes: list[dict], threshold: float, trust_markup: bool) -> l
         parent = nodes[node["parent"]]
         role = node["role"] if trust_markup else PLAIN
         node["furniture"] = role == FURNITURE or parent.get("furniture", False)
-        node["article"] = role == ARTICLE or parent.get("article", False)
+        node["articles"] = node["pages"] if role == ARTICLE else parent.get("articles", 0)
+        node["protected"] = role == ARTICLE or 2 * node["pages"] < node["articles"]
         node["weight"] = 0 if node["furniture"] else node["chars"]
         node["mass"], node["peak"] = node["weight"] * node["content"], 0
     principal = max(nodes, key=lambda node: node["mass"])
@@ -132,4 +134,4 @@ def _kept_branches(nodes: list[dict], threshold: float, trust_markup: bool) -> l
             parent["peak"] = max(parent["peak"], node["peak"])
 
     least = threshold * principal["importance"]
-    return [node["peak"] > 0 and (node["peak"] >= least or node["article"]) for node in nodes]
+    return [node["peak"] > 0 and (node["peak"] >= least or node["protected"]) for node in nodes]

@@ -67,6 +67,16 @@ def test_a_host_s_template_is_removed_whatever_it_is_called(shuffling_spark):
     assert elsewhere.endswith("© Example")
 
 
+def test_an_article_loses_the_box_that_all_have_but_not_its_headings_or_a_copied_list(spark):
+    pages, wanted = [], []
+    for number in (0, *range(20)):
+        story, listed = prose(number, 50), ["salt"] * (number == 0)
+        parts = ["<h2 class=s>Method</h2>", f"<p>{story}", *(f"<ul><li>{item}</ul>" for item in listed)]
+        pages.append((number, "http://site.example/", f"<article>{''.join(parts)}<div class=x>Tell a friend!</div>"))
+        wanted.append((number, "\n".join(["Method", story, *listed])))
+    assert rows(extract_text(frame(spark, PAGES, pages)).select("page_id", "text")) == wanted
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_articles_of_the_sample(spark, scale):
     pages = sample("pages", "page_id", "url", "html", scale=scale)
