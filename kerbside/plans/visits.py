@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_hour_parts, wall_clock
 from kerbside.functions.geo import on_globe, to_whole_metres
+from kerbside.operators.intervals import PreparedJoin
 from kerbside.operators.nearest import NearbyStops, nearest_stop
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions, join_sessions
 from kerbside.session import side_by_side
@@ -40,10 +41,13 @@ class StopFinder:
 
 def session_ping_stops(dispatch: DataFrame, pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Each session row with each of its pings and their nearest stop, or alone if it has no ping."""
-    join, located = side_by_side(
-        pings.sparkSession, lambda: join_sessions(dispatch, pings), lambda: with_nearest_stop(pings, stops)
-    )
-    everything = join.match(located).unionByName(join.unmatched(), allowMissingColumns=True)
+
+    def prepared() -> tuple[PreparedJoin, DataFrame]:
+        join = join_sessions(dispatch, pings)
+        return join, join.unmatched()
+
+    (join, empty), located = side_by_side(pings.sparkSession, prepared, lambda: with_nearest_stop(pings, stops))
+    everything = join.match(located).unionByName(empty, allowMissingColumns=True)
     return everything.selectExpr(
         *SESSION_COLUMNS[1:], "longitude", "latitude", "timestamp", "vehicle_no", *stops.columns, "distance"
     )
