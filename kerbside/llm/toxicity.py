@@ -35,7 +35,7 @@ _STRIPES = 512
 # Rates are per thousand characters, and damped in texts not much longer than a sentence or two.
 _RATE_CHARS, _DAMPING_CHARS = 1000, 200
 _CHARS_AT_ONCE = 1 << 16
-_COUNTS = "stripe int, counts array<bigint>"
+_COUNTS = "stripe int, counts array<int>"
 _EXAMPLES = T.StructType().add("label", "double").add("features", VectorUDT())
 
 
@@ -142,11 +142,12 @@ def _class_counts(examples: DataFrame, orders: Sequence[int]) -> np.ndarray:
         return make(stripe=filled, counts=lists(np.arange(len(filled) + 1) * table.shape[1], table[filled].ravel()))
 
     def count_grams(batches):
-        table = np.zeros(2 * _BUCKETS, np.int64)
+        table = np.zeros(2 * _BUCKETS, np.int32)
         for batch in batches:
             for piece in pieces(batch["text"]):
                 row, bucket, _ = _gram_counts(batch["text"][piece], orders)
-                np.add.at(table, batch["label"][piece].to_numpy().astype(np.int64)[row] * _BUCKETS + bucket, 1)
+                labels = batch["label"][piece].to_numpy().astype(np.int64)
+                np.add.at(table, labels[row] * _BUCKETS + bucket, np.int32(1))
         yield stripes(table)
 
     def sum_stripes(batches):
@@ -157,7 +158,7 @@ def _class_counts(examples: DataFrame, orders: Sequence[int]) -> np.ndarray:
         yield make(stripe=list(totals), counts=list(totals.values()))
 
     summed = examples.mapInArrow(count_grams, _COUNTS).repartition("stripe").mapInArrow(sum_stripes, _COUNTS).toArrow()
-    table = np.zeros(2 * _BUCKETS, np.int64).reshape(_STRIPES, -1)
+    table = np.zeros(2 * _BUCKETS, np.int32).reshape(_STRIPES, -1)
     table[summed["stripe"].to_numpy()] = pc.list_flatten(summed["counts"]).to_numpy().reshape(-1, table.shape[1])
     return table.reshape(2, _BUCKETS)
 
