@@ -2,7 +2,8 @@
 
 Documents have a ``doc_id`` and a ``text``; pages have a ``page_id``, a ``url`` and ``html``. Unless it
 says otherwise, an operator returns one row for each row it is given, repeated rows included, with its
-results as further columns. A result replaces an input column of the same name.
+results as further columns. A result replaces an input column of the same name. Texts are processed
+whole however long they are, and an empty table gives an empty result.
 """
 
 import sys

@@ -48,6 +48,9 @@ def find_contamination(
     - ``spans``: the passages of hit words, in code points of the original text.
     - ``contaminated``: whether any word, and at least ``min_hit_percent`` of them, is hit.
 
+    Texts are scanned whole. Every row stays, repeats and null ids too, and columns named like a result
+    are replaced. An empty benchmark hits nothing, and no documents give no rows.
+
     An automaton takes about 80 bytes per state in each Python worker. A benchmark that could need more
     than ``max_states`` is divided between automata, which costs one scan each and finds the same words.
     """

@@ -40,7 +40,8 @@ def extract_text(pages: DataFrame, threshold: float = 0.6, trust_markup: bool =
 
     Character references are decoded, white space and ``<br>`` within a block become one space, and blocks
     are joined by line feeds. Null html gives empty text. A page whose ``url`` has no host is a site of
-    its own.
+    its own. Pages are read whole, and repeated rows stay and each count as a page. Columns named like a
+    result are replaced, and no rows give no rows.
     """
     carried = F.struct(*columns_except(pages, ["html", "text", "n_chars"]))
     site = F.when(url_host("url") != "", F.xxhash64(url_host("url"))).otherwise(F.xxhash64("html"))

@@ -36,6 +36,7 @@ class JaccardJoin:
 
     A text that is null or has no words is linked to nothing. Every row is a document, so repeated rows
     are copies of each other. Documents are ordered by id, nulls last, and then by a hash of their text.
+    Texts are compared whole, other columns play no part whatever their names, and no rows give no rows.
     ``block_size`` bounds the work of a task.
     """
 

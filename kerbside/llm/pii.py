@@ -153,8 +153,8 @@ def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, m
     """Add ``pii``: the confirmed spans of the whole ``text`` that score at least ``min_score``.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, and its ``score``. They
-    are ordered by start, then as the recognizers are. Spans of different kinds may overlap. A null
-    text has none.
+    are ordered by start, then as the recognizers are. Spans of different kinds may overlap. A null or
+    empty text has none. Every row stays, repeats too, a column ``pii`` is replaced, and no rows give no rows.
     """
     return with_fields(docs, piecewise(partial(_find_pii, tuple(recognizers), min_score), FINDINGS)("text"))
 

@@ -48,6 +48,9 @@ def judge_quality(
     Null is a language and a source like any other. Sources with fewer than ``min_stratum`` documents in
     a language are pooled. A pool that is still too small joins its language's largest source or, if
     there is no large one, the other such pools. If even they are too few, they have no distance and are kept.
+
+    A null or empty text fails for its length, and a long one is counted whole. Repeated rows stay and each
+    count in the estimates. Other input columns are left out, and no rows give no rows.
     """
     statistics = scratch_table(text_statistics(docs), "text-statistics").withColumn(
         "base_failed", F.expr(f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")

@@ -54,7 +54,8 @@ def remove_repeats(
     last. Rows that share an id are ordered by a hash of their text, and of repeated rows one is first.
 
     ``text`` becomes the kept words joined by one space, and is empty for null. Adds ``n_words``,
-    ``n_removed``, and ``removed``: the removed passages, in code points of the original text.
+    ``n_removed``, and ``removed``: the removed passages, in code points of the original text. Columns of
+    these names are replaced and others stay. Texts are searched whole, and no rows give no rows.
 
     A task holds about ``block_bytes`` of text, and a shard about ``copies_per_shard`` occurrences of
     an anchor. Neither changes the result.

@@ -87,7 +87,11 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text`` and their number, ``n_tokens``. Null counts as empty."""
+    """Add the ``token_ids`` of each whole ``text`` and their number, ``n_tokens``.
+
+    A null or empty text has no tokens. Every row stays, repeats too, columns named like a result are
+    replaced, and no rows give no rows.
+    """
     return _apply(docs, tokenizer, _Codec.encode, "text", "n_tokens bigint, token_ids binary")
 
 

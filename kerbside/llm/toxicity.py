@@ -88,7 +88,11 @@ def train(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic. Null counts as empty."""
+    """Add ``score``, the probability that the whole ``text`` is toxic.
+
+    A null or empty text gets the score of the intercept alone. Every row stays, repeats too, a column
+    ``score`` is replaced, and no rows give no rows.
+    """
     return with_fields(docs, piecewise(_toxicity, "score double", partial(_Features, model))("text"))
 
 

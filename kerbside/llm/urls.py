@@ -63,6 +63,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.
 
     Adds the columns of ``apply_rules`` and ``score``. Every row gets a ``verdict``: without a rule, block
     if the probability is above ``block_above``. If the rules decide nothing, every probability is a half.
+
+    A null URL is judged as an empty one, and a long one whole. Repeated rows stay and each count in
+    training. Columns named like a result are replaced, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     model = train(ruled.selectExpr("url", "verdict = 'block' AS rejected"), **training)

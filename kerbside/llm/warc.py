@@ -52,6 +52,8 @@ def write_archives(
     ``min_revisit_bytes``, the one with the largest ``page_id`` is a response and the others revisit it.
     A null id counts as the smallest, and rows that tie for the largest are all responses. Spaces and
     control characters of a ``url`` are percent-encoded, and a missing one is ``about:invalid``.
+    Payloads of any length are written whole, repeated rows each get a record, and other columns are
+    ignored. An empty table gives no archives.
 
     Each task writes one archive under a hidden name and renames it when it is whole, so a task that
     runs again only replaces its own file. ``_SUCCESS`` is written last.
