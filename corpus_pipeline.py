@@ -3,6 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns they were given. Documents with a null or empty text pass through, unless
 the labels say that such texts are toxic, and end with no tokens. A null id is no reason to drop one.
+Texts are processed whole. Further columns are carried along whatever their names, and an empty table
+stays empty. Repeated rows share their fate, except that the near-duplicate stage keeps only one.
 """
 
 from __future__ import annotations
