@@ -14,8 +14,6 @@ from kerbside.operators.ordered import with_running_total
 from kerbside.scratch import checkpoint
 
 ROUTE_SEGMENT = ["route_id", "source", "destination"]
-# All that travel times need of a visit.
-VISIT_COLUMNS = ("routeid", "stop_id", "vehicle_no", "timestamp_val")
 
 
 def source_visits(pairs: DataFrame, visits: DataFrame) -> DataFrame:
