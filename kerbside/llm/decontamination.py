@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import covered
-from kerbside.llm.batches import columns_except, flat_bytes, piecewise, shared, with_fields
+from kerbside.llm.batches import built_in_a_task, columns_except, flat_bytes, piecewise, with_fields
 from kerbside.llm.words import SPANS, Words
 from kerbside.scratch import scratch_table
 
@@ -61,7 +62,8 @@ def find_contamination(
     found = docs.select(F.struct(*columns_except(docs, _RESULTS)).alias("doc"), *nothing)
     for number in range(automata):
         own = windows.where(F.pmod(F.xxhash64("phrase", "item"), automata) == number)
-        scan = piecewise(_scan, _SCAN, shared(docs.sparkSession, _compile(own.collect())))
+        automaton = built_in_a_task(docs.sparkSession, partial(_compile, list(map(tuple, own.collect()))))
+        scan = piecewise(_scan, _SCAN, automaton)
         so_far = scratch_table(found, "contamination") if number else found
         found = with_fields(so_far, scan(F.struct("doc.text", "hit_words", "items")))
     n_hit = F.size("hit_words").cast("long")

@@ -20,7 +20,7 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame
 
-from kerbside.llm.batches import flat_bytes, lists, piecewise, shared, with_fields
+from kerbside.llm.batches import built_in_a_task, flat_bytes, lists, piecewise, with_fields
 from kerbside.llm.token_automaton import TokenAutomaton
 
 _ID_BYTES = 4
@@ -58,15 +58,28 @@ _UNSETTLED = re.compile(f"[^{SETTLED_CHARACTERS}]")
 
 
 class Tokenizer:
-    """A byte-level BPE vocabulary, compiled from the settings in a JSON file of the tokenizers library.
+    """A byte-level BPE vocabulary, given by the settings in a JSON file of the tokenizers library.
 
     Texts are neither truncated nor padded, and no special tokens are added; those written in a text
     are recognised. Settings that would give other ids than the library does are refused.
     """
 
     def __init__(self, settings: dict):
-        model, added = settings["model"], settings["added_tokens"]
         _check_supported(settings)
+        self.source = json.dumps(settings)
+
+    @classmethod
+    def load(cls, name: str, folder: str | None = None) -> Tokenizer:
+        """Read a file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need not see it."""
+        return cls(json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()))
+
+
+class _Compiled:
+    """What tasks need of a tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        settings = json.loads(tokenizer.source)
+        model, added = settings["model"], settings["added_tokens"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.automaton = TokenAutomaton(
@@ -80,11 +93,6 @@ class Tokenizer:
         self.decodes_bytes = settings["decoder"] is not None
         self.splitting = {step: settings[step] for step in _LOWER_CASE_WORDS}
 
-    @classmethod
-    def load(cls, name: str, folder: str | None = None) -> Tokenizer:
-        """Read a file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need not see it."""
-        return cls(json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()))
-
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` and their number, ``n_tokens``.
@@ -109,14 +117,14 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _apply(rows: DataFrame, tokenizer: Tokenizer, method: Callable, column: str, schema: str) -> DataFrame:
-    load = shared(rows.sparkSession, tokenizer)
+    load = built_in_a_task(rows.sparkSession, lambda: _Compiled(tokenizer))
     return with_fields(rows, piecewise(method, schema, lambda: _Codec(load()))(column))
 
 
 class _Codec:
     """A task's tokenizer, which remembers the ids of recent words."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: _Compiled):
         def packed_ids(word: str | bytes) -> bytes:
             path = tokenizer.automaton.encode(word if isinstance(word, bytes) else word.encode())
             return struct.pack(f"<{len(path)}I", *path)
