@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 import typing
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any, TypeVar
 
@@ -32,17 +31,6 @@ def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: pickle.loads(broadcast.value)
 
 
-def built_in_a_task(spark: SparkSession, build: Callable[[], Model]) -> Callable[[], Model]:
-    """``shared`` for a model that takes far more memory to build than to store, which one task then spends."""
-
-    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.record_batch({"model": [zlib.compress(cloudpickle.dumps(build()), 1)]})
-
-    broadcast = spark.sparkContext.broadcast(spark.range(0, 1, 1, 1).mapInArrow(stored, "model binary").collect()[0][0])
-    return lambda: pickle.loads(zlib.decompress(broadcast.value))
-
-
 def piecewise(
     compute: Callable[..., Mapping[str, Any]], schema: str, model: Callable[[], Any] | None = None
 ) -> Callable[[Column | str], Column]:
