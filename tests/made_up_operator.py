@@ -43,7 +43,7 @@ def write_archive(folder, seed=0):
         ("nowhere", "x", None, "1"), ("beyond", "x", "90.1", "1"), ("comma", "x", "1,5", "1"), ("origin", "x", "0", "0")
     ]
     tables = {
-        "gps_raw": pings,
+        "gps_raw": pings + _track_with_a_swap(),
         "dispatch_raw": sessions,
         "dispatch_files": _dispatch_files(sessions),
         "stop_raw": stops,
@@ -58,6 +58,12 @@ def write_archive(folder, seed=0):
         pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
 
 
+def _track_with_a_swap():
+    positions = [("38.5", "-0.5"), ("-0.5", "38.501"), ("38.502", "-0.5")]
+    landed = instant(NEW_YEAR_MS + 5 * MINUTE).replace(tzinfo=None)
+    return [("swapper", *place, str(NEW_YEAR_MS + number * MINUTE), landed) for number, place in enumerate(positions)]
+
+
 def _moved(place, north_km, east_km):
     lon = place[1] + east_km / KM_PER_DEGREE / math.cos(math.radians(place[0]))
     return place[0] + north_km / KM_PER_DEGREE, (lon + 180) % 360 - 180
