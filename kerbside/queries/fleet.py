@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.dataset import TransitData
-from kerbside.plans import movement, sessions, tracks
+from kerbside.plans import movement, scheduling, sessions, tracks
 
 
 def route_peak_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,16 @@ def route_peak_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.peak_fleet(TransitData(spark, data_dir).sessions)
 
 
+def minimum_fleet_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's daily trips chained onto the fewest buses, beside the number of buses really used.
+
+    One row per session whose route has an agency and stops. A bus may take a trip if it can drive to its
+    first stop in time, straight and at 20 km/h. A trip belongs to the UTC date on which it starts.
+    """
+    data = TransitData(spark, data_dir)
+    return scheduling.minimum_fleet(data.sessions, data.routes, data.stops)
+
+
 def vehicle_duty_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's duties, with their time split into service and layover.
 
