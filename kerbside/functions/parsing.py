@@ -12,6 +12,11 @@ _PLAIN_DECIMAL = r"\A-?[0-9]{1,3}+\.[0-9]++\z"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
+def quoted(name: str) -> str:
+    """A column name from a header or a document, made safe to use in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_text(text: str) -> Column:
     """The text unchanged, or null if it is empty."""
     return F.expr(f"IF({text} = '', NULL, {text})")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.dataset import TransitData
-from kerbside.plans import calls, legs, trips
+from kerbside.jobs.gtfs import export
+from kerbside.plans import calls, gtfs, legs, trips
+from kerbside.sources.warehouse import Warehouse
 
 
 def stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,15 @@ def trip_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.stop_times(data.sessions, data.observed_stops, data.routes)
 
 
+def gtfs_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the network and the timetables really run as a GTFS feed, and list its stop times.
+
+    A session becomes a trip if it has two or more timed stops with a position, and its times never run
+    backwards. It runs on the UTC date of its first arrival. ``timepoint`` is 1 for an observed time.
+    """
+    return gtfs.timetable(export(Warehouse.scratch(spark), TransitData(spark, data_dir)))
+
+
 def trip_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's time from its first to its last observed stop, and whether it ran the whole route.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.parsing import quoted
 from kerbside.scratch import scratch_folder
 from kerbside.session import overridden
 from kerbside.sources.csv_files import READ_OPTIONS, write_csv
@@ -19,6 +21,7 @@ from kerbside.sources.tables import TABLES, Table
 _STAND_IN = "__"
 _VERBATIM = "verbatim_ids"
 _UNFIT_FOR_FOLDER = r"octet_length({0}) NOT BETWEEN 1 AND 72 OR {0} RLIKE r'\A__|\p{{Cntrl}}|_COPYING_\z'"
+_DRAFT, _REPLACED = ".draft-", ".replaced-"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -80,6 +83,21 @@ class Warehouse:
         self.write(table, rows)
         return self.read(table)
 
+    def publish(self, draft: str) -> None:
+        """Give a folder written under a ``draft_name`` its real name. An earlier one is kept, marked as replaced."""
+        name, _, attempt = draft.rpartition(_DRAFT)
+        root = Folder(self.spark, self.root)
+        if root.has(name):
+            root.rename(name, f"{name}{_REPLACED}{attempt}")
+        root.rename(draft, name)
+
+    def finish_publishing(self, name: str) -> None:
+        """Complete a ``publish`` that was stopped between its two renames, if there was one."""
+        root = Folder(self.spark, self.root)
+        for draft in root.glob(f"{name}{_DRAFT}*"):
+            if not root.has(name) and root.has(draft.replace(_DRAFT, _REPLACED)):
+                root.rename(draft, name)
+
     def register_views(self) -> list[str]:
         """Make the pipeline's tables that exist here available to ``spark.sql``, and return their names."""
         present = [name for name in TABLES if Folder(self.spark, self.root).has(name)]
@@ -98,8 +116,13 @@ class Warehouse:
             return reader.parquet(self.path(table))
 
 
+def draft_name(name: str) -> str:
+    """A new name under which to write what is to replace ``name``."""
+    return f"{name}{_DRAFT}{uuid.uuid4().hex}"
+
+
 def _columns(table: Table) -> list[str]:
-    return [f"`{name}`" for name in StructType.fromDDL(table.schema).names]
+    return [quoted(name) for name in StructType.fromDDL(table.schema).names]
 
 
 def _set_aside_unfit_ids(rows: DataFrame, ids: list[str]) -> DataFrame:
