@@ -1,8 +1,7 @@
-"""Upkeep of stored tables: refreshing hours after late pings, and merging small files."""
+"""Upkeep of stored tables: refreshing them after late pings or changed stops, and merging small files."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_date
 from kerbside.plans import segments, sessions, visits
 from kerbside.scratch import checkpoint
-from kerbside.sources.folders import Folder
-from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, VISITS, Table
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, PING_STOPS, VISITS, Table
+from kerbside.sources.warehouse import Warehouse, draft_name
 
 ROUTE_HOUR = ["route_id", *HOUR_PARTS]
 
@@ -76,18 +74,9 @@ def compact_visits(warehouse: Warehouse) -> DataFrame:
     It is written aside, and takes the daily table's name only once its row count is confirmed. An
     earlier daily table is then kept beside it, under a name with ``replaced``.
     """
-    attempt = uuid.uuid4().hex
-    draft = replace(DAILY_VISITS, name=f"{DAILY_VISITS.name}.draft-{attempt}")
     scattered = warehouse.read(VISITS)
-    compacted = warehouse.store(draft, scattered.withColumn("visit_date", utc_date("timestamp_val")))
-    expected, found = scattered.count(), compacted.count()
-    if expected != found:
-        raise RuntimeError(f"Compaction read {expected} visits but stored {found}; {DAILY_VISITS.name} is unchanged.")
-    root = Folder(warehouse.spark, warehouse.root)
-    if root.has(DAILY_VISITS.name):
-        root.rename(DAILY_VISITS.name, f"{DAILY_VISITS.name}.replaced-{attempt}")
-    root.rename(draft.name, DAILY_VISITS.name)
-    return warehouse.read(DAILY_VISITS)
+    dated = scattered.withColumn("visit_date", utc_date("timestamp_val"))
+    return _replace_checked(warehouse, DAILY_VISITS, dated, scattered.count(), "visits")
 
 
 def daily_visit_report(compacted: DataFrame) -> DataFrame:
@@ -99,3 +88,27 @@ def daily_visit_report(compacted: DataFrame) -> DataFrame:
         F.min("timestamp_val").alias("first_ms"),
         F.max("timestamp_val").alias("last_ms"),
     )
+
+
+def rematch_stops(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
+    """Give the stored pings their nearest of ``stops``, and return the ``match_changes``.
+
+    Only the table itself is read. It keeps its layout, is replaced as in ``compact_visits``, and is left
+    alone if no row would change. A run that was stopped at any point can simply be repeated.
+    """
+    warehouse.finish_publishing(PING_STOPS.name)
+    stored = warehouse.read(PING_STOPS)
+    rematched = visits.rematched(stored, stops)
+    changes = checkpoint(visits.match_changes(rematched))
+    if not changes.where("changed_pings > 0").isEmpty():
+        table = PING_STOPS.partitioned_by(*warehouse.folder(PING_STOPS).partition_columns())
+        _replace_checked(warehouse, table, rematched, stored.count(), "matches")
+    return changes
+
+
+def _replace_checked(warehouse: Warehouse, table: Table, rows: DataFrame, expected: int, noun: str) -> DataFrame:
+    draft = replace(table, name=draft_name(table.name))
+    if (found := warehouse.store(draft, rows).count()) != expected:
+        raise RuntimeError(f"The job read {expected} {noun} but stored {found}; {table.name} is unchanged.")
+    warehouse.publish(draft.name)
+    return warehouse.read(table)

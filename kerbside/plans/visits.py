@@ -16,6 +16,7 @@ from kerbside.session import side_by_side
 
 AT_STOP_KM = 0.03
 _METRE_KM = 0.001
+_STOP_COLUMNS = ("stop_id", "name", "lat_stop", "lon_stop")
 
 
 def is_at_stop(radius_km: float = AT_STOP_KM) -> Column:
@@ -53,6 +54,27 @@ def session_ping_stops(dispatch: DataFrame, pings: DataFrame, stops: DataFrame)
     )
 
 
+def rematched(matches: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of ``session_ping_stops`` with their nearest of other ``stops``, and the ``old`` match as a struct."""
+    match = (*_STOP_COLUMNS, "distance")
+    return with_nearest_stop(matches.withColumn("old", F.struct(*match)).drop(*match), stops.select(*_STOP_COLUMNS))
+
+
+def match_changes(matches: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:
+    """Per old and new stop, the ``rematched`` rows, those whose stop differs in any way, and their visits."""
+    same = " AND ".join(f"{name} <=> old.{name}" for name in _STOP_COLUMNS)
+    return (
+        matches.where("old.distance IS NOT NULL OR distance IS NOT NULL")
+        .groupBy(F.col("old.stop_id").alias("old_stop_id"), F.col("stop_id").alias("new_stop_id"))
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(~F.expr(same)).alias("changed_pings"),
+            F.count_if(F.col("old.distance") < radius_km).alias("visits_before"),
+            F.count_if(is_at_stop(radius_km)).alias("visits_after"),
+        )
+    )
+
+
 def session_pings_at_stops(
     dispatch: DataFrame, pings: DataFrame, stops: DataFrame, radius_km: float = AT_STOP_KM
 ) -> DataFrame:
