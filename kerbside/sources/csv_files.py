@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbside.functions.parsing import csv_fields, quoted
+from kerbside.operators.joins import broadcast_if_small
+from kerbside.scratch import checkpoint
 from kerbside.sources.folders import REPLACE_OPTIONS
 
 WRITE_OPTIONS = {
@@ -23,6 +26,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
 BYTE_ORDER_MARK = "\ufeff"
 FURTHER = "further"
+# The most that Spark's CSV reader accepts by default.
+MAX_COLUMNS = 20_480
 # A line of whole fields and then a quoted one that does not close.
 _ENDS_WITHIN_QUOTES = r'''\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
@@ -37,6 +42,14 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     rows.write.mode(mode).options(**WRITE_OPTIONS, **REPLACE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
+def column_names(names: DataFrame) -> list[str]:
+    """The distinct values of a single column, sorted. More than a table can have as columns fail the job."""
+    found = names.distinct().limit(MAX_COLUMNS).collect()
+    if len(found) == MAX_COLUMNS:
+        raise ValueError(f"The data names {MAX_COLUMNS} columns or more.")
+    return sorted(name for (name,) in found)
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A kind of CSV export. ``headers`` maps column names to the lower-case names in its header.
@@ -67,13 +80,41 @@ class CsvSource:
             rows = self._parsed(lines.selectExpr("*", *carried), names[: len(names) + 1 - len(lines.columns)])
         else:
             rows = rows.selectExpr("*", *carried)
-        found = {name: F.col("`" + column.replace("`", "``") + "`") for name, column in zip(names, rows.columns)}
+        found = {name: F.col(quoted(column)) for name, column in zip(names, rows.columns)}
         columns = [found.pop(header, F.expr("string(NULL)")).alias(name) for name, header in self.headers.items()]
         if self.keep_further:
             further = F.create_map(*(part for name, value in found.items() for part in (F.lit(name), value)))
             columns.append(further.cast("map<string,string>").alias(FURTHER))
         return rows.select(*columns, *([F.col("_landed_at").alias("landed_at")] if with_landed_at else []))
 
+    def read_by_own_headers(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read all files below a folder as text, each by its own header, in one scan however many headers there are.
+
+        After this export's columns come all others that any header names, under their exact names and
+        null where empty or absent. A header must be one line with the required names, and none twice.
+        """
+        headers = checkpoint(self._file_headers(spark, path))
+        known = list(self.headers.values())
+        further = column_names(headers.select(F.explode("names").alias("name")).where(~F.lower("name").isin(known)))
+        places = [F.array_position(F.transform("names", lambda name: F.lower(name)), name) for name in known]
+        places += [F.array_position("names", name) for name in further]
+        layouts = broadcast_if_small(headers.select("file", F.array(*places).cast("array<int>").alias("places")))
+
+        fields = [f"_{place}" for place in range(headers.agg(F.max(F.size("names"))).first()[0] or len(known))]
+        files, file = spark.read.option("recursiveFileLookup", True), "_metadata.file_path AS file"
+        if self.one_line_rows:
+            rows = _split_lines(files.text(path).selectExpr("*", file), fields)
+            rows = rows.where(~self._is_header(fields).eqNullSafe(True))
+        else:
+            schema = ", ".join(f"{name} string" for name in fields)
+            rows = files.schema(schema).options(**READ_OPTIONS).csv(path).selectExpr("*", file)
+        placed = rows.join(layouts, "file", "left").select(
+            F.array(*fields).alias("fields"),
+            F.expr("coalesce(places, raise_error('A CSV file has no usable header: ' || file)) AS places"),
+        )
+        values = (f"nullif(get(fields, places[{number}] - 1), '')" for number in range(len(places)))
+        return placed.selectExpr(*values).toDF(*self.headers, *further)
+
     def stream(self, reader: DataStreamReader, path: str, partition_schema: Sequence[str] = ()) -> DataFrame:
         """Follow files with just this export's columns, adding those of their subfolders and ``landed_at``."""
         headers = list(self.headers.values())
@@ -97,6 +138,22 @@ class CsvSource:
         has_break = F.concat_ws(",", *self.headers).rlike(f"[\r\n{BYTE_ORDER_MARK}]")
         return replace(self, one_line_rows=rows.where(has_break | self._is_header(list(self.headers))).isEmpty())
 
+    def _file_headers(self, spark: SparkSession, path: str) -> DataFrame:
+        """Each ``file`` with the ``names`` in its first line that holds the required ones."""
+        lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "value", "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+        )
+        return (
+            lines.where(reduce(and_, (F.lower("value").contains(header) for header in self._required())))
+            .withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+            .groupBy("file")
+            .agg(F.regexp_replace(F.min_by("value", "place"), f"^{BYTE_ORDER_MARK}", "").alias("header"))
+            .select("file", csv_fields("header").alias("names"), csv_fields("lower(header)").alias("lowered"))
+            .where(F.size(F.array_except(F.lit(self._required()), "lowered")) == 0)
+            .where("array_distinct(names) = names")
+            .drop("lowered")
+        )
+
     def _is_header(self, fields: Sequence[str]) -> Column:
         return reduce(and_, (F.lit(header).isin(*map(F.lower, fields)) for header in self._required()))
 
@@ -105,17 +162,21 @@ class CsvSource:
 
     def _parsed(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
         """The fields of each line's ``value``, and its other columns. A header is known by its names."""
-        text = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "")
-        broken = F.raise_error(F.concat(F.lit("A quoted value holds a line break: "), text))
-        checked = F.when(F.col("value").contains('"') & text.rlike(_ENDS_WITHIN_QUOTES), broken).otherwise(text)
         fields = [f"_{place}" for place in range(len(names))]
-        parsed = F.from_csv(checked, ", ".join(f"{name} string" for name in fields), WRITE_OPTIONS)
-        rows = lines.where("trim(value) != ''").select(F.inline(F.array(parsed)), *lines.drop("value").columns)
+        rows = _split_lines(lines, fields)
         is_expected = F.array(*map(F.lower, fields)) == F.lit(list(names))
         differs = F.assert_true(is_expected, "The CSV files differ in their headers.")
         return rows.where(F.when(self._is_header(fields), differs.isNotNull()).otherwise(True))
 
 
+def _split_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    text = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "")
+    broken = F.raise_error(F.concat(F.lit("A quoted value holds a line break: "), text))
+    checked = F.when(F.col("value").contains('"') & text.rlike(_ENDS_WITHIN_QUOTES), broken).otherwise(text)
+    parsed = F.from_csv(checked, ", ".join(f"{name} string" for name in fields), WRITE_OPTIONS)
+    return lines.where("trim(value) != ''").select(F.inline(F.array(parsed)), *lines.drop("value").columns)
+
+
 # The header names of the dispatch system's export.
 DISPATCH_CSV = CsvSource(
     {
