@@ -13,12 +13,13 @@ from kerbside.jobs.full_run import run_all
 from kerbside.jobs.sessions import SessionTable
 from kerbside.plans.ingest import typed_pings
 from kerbside.plans.pings import LATE_AFTER_MS
+from kerbside.plans.visits import session_ping_stops
 from kerbside.scratch import checkpoint, scratch_folder
 from kerbside.session import side_by_side
 from kerbside.sources.archive import raw_path, read_raw
 from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, ROUTES_CSV, STOPS_CSV, CsvSource
 from kerbside.sources.replay import deliveries
-from kerbside.sources.tables import TRAVEL_TIMES, VISITS
+from kerbside.sources.tables import PING_STOPS, TRAVEL_TIMES, VISITS
 from kerbside.sources.warehouse import Warehouse
 
 _EXPORTS = {"dispatch_raw": DISPATCH_CSV, "gps_raw": GPS_CSV, "route_raw": ROUTES_CSV, "stop_raw": STOPS_CSV}
@@ -42,6 +43,16 @@ def routes_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.routes_to_csv(Warehouse.scratch(spark), read_raw(spark, data_dir, "route_docs"))
 
 
+def catalog_member_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of every route and stop entry, as held by CSVs whose columns are found in the documents.
+
+    One row per document, entry and member with a value. Nested members are named by dotted paths, and the
+    last of a repeated name counts. A route's usual lists are joined by spaces, and others stay JSON.
+    """
+    docs = (read_raw(spark, data_dir, name) for name in ("route_docs", "stop_docs"))
+    return catalogue.all_members_to_csv(Warehouse.scratch(spark), *docs)
+
+
 def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four CSV sources, and count what each stored table holds and lacks.
 
@@ -158,6 +169,21 @@ def stop_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.changes()
 
 
+def stop_change_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stops gain or lose pings and visits when the stored matches are updated to the merged stop catalogue.
+
+    One row per old and new stop of any ping, equal or not. ``changed_pings`` got another stop, or one with
+    another name or position. The update reads the stored table, not the raw pings and sessions.
+    """
+    data, warehouse = TransitData(spark, data_dir), Warehouse.scratch(spark)
+    _, stops = side_by_side(
+        spark,
+        lambda: warehouse.write(PING_STOPS, session_ping_stops(data.dispatch, data.pings, data.stops)),
+        lambda: checkpoint(stop_catalog_merge(spark, data_dir)),
+    )
+    return maintenance.rematch_stops(warehouse, stops)
+
+
 def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each route's stop list, with the period in which it was valid.
 
