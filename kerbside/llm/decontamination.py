@@ -8,7 +8,7 @@ once however many items there are, and documents are never shuffled.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -61,7 +61,7 @@ def find_contamination(
     found = docs.select(F.struct(*columns_except(docs, _RESULTS)).alias("doc"), *nothing)
     for number in range(automata):
         own = windows.where(F.pmod(F.xxhash64("phrase", "item"), automata) == number)
-        scan = piecewise(_scan, _SCAN, shared(docs.sparkSession, _compile(own.collect())))
+        scan = piecewise(_scan, _SCAN, _automaton_of(own))
         so_far = scratch_table(found, "contamination") if number else found
         found = with_fields(so_far, scan(F.struct("doc.text", "hit_words", "items")))
     n_hit = F.size("hit_words").cast("long")
@@ -82,6 +82,15 @@ def _windows(benchmark: DataFrame, parts: Sequence[str], window: int) -> DataFra
     )
 
 
+def _automaton_of(windows: DataFrame) -> Callable[[], ahocorasick.Automaton | None]:
+    """Broadcast the windows for each task to compile.
+
+    They are far smaller than their automaton, and pyahocorasick never frees the copy it makes for pickling.
+    """
+    load = shared(windows.sparkSession, [tuple(window) for window in windows.collect()])
+    return lambda: _compile(load())
+
+
 def _compile(windows: Sequence[tuple[str, str]]) -> ahocorasick.Automaton | None:
     """An automaton over UTF-8 bytes that gives each window's number of words and its items."""
     owners = {}
