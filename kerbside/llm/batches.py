@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 import typing
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any, TypeVar
@@ -28,9 +30,17 @@ Model = TypeVar("Model")
 def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size. Each call of the result, in a task, gives a fresh copy."""
     broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    release_memory()
     return lambda: pickle.loads(broadcast.value)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Else a long-lived process stays as large as its largest step."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def piecewise(
     compute: Callable[..., Mapping[str, Any]], schema: str, model: Callable[[], Any] | None = None
 ) -> Callable[[Column | str], Column]:
@@ -48,6 +58,8 @@ def piecewise(
             for piece in pieces(batch):
                 results = compute(*loaded, batch[piece])
                 yield pa.StructArray.from_arrays([_typed(results[f.name], f.type) for f in fields], fields=fields)
+        loaded.clear()
+        release_memory()
 
     apply.__name__ = getattr(compute, "func", compute).__name__.strip("_")
     return F.arrow_udf(apply, kind)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from kerbside.llm.arrays import GOLDEN, run_bounds
-from kerbside.llm.batches import batch_maker, lists, pieces, piecewise, with_fields
+from kerbside.llm.batches import batch_maker, lists, pieces, piecewise, release_memory, with_fields
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.scratch import scratch_table
 
@@ -79,6 +79,7 @@ def train(
     rows, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     orders = tuple(orders)
     buckets, ratios = _telling_grams(_class_counts(examples, orders), max_features, min_evidence)
+    release_memory()
     naive = ToxicityModel(orders, buckets, ratios, math.log((toxic + 0.1) / (rows - toxic + 0.9)))
     if not len(buckets):
         return naive
