@@ -12,7 +12,8 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from kerbside import queries
-from kerbside.jobs import catalogue, ingest, maintenance, stages
+from kerbside.dataset import TransitData
+from kerbside.jobs import catalogue, column_drift, gtfs, ingest, maintenance, stages
 from kerbside.jobs.full_run import run_all
 from kerbside.jobs.sessions import SessionTable
 from kerbside.session import build_session
@@ -68,6 +69,19 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     catalogue.routes_to_csv(warehouse, read_documents(spark, args.routes), not args.all_releases, args.route_members)
 
 
+def _flatten_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert all releases of both catalogues to CSV, with a column for every member found in them."""
+    docs = read_documents(spark, args.routes), read_documents(spark, args.stops)
+    catalogue.all_members_to_csv(Warehouse(spark, args.output), *docs)
+
+
+def _load_drifting(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load ping and route files whose headers differ, keeping every column."""
+    warehouse = Warehouse(spark, args.output)
+    column_drift.load_pings(warehouse, args.gps, replace(GPS_CSV, one_line_rows=args.one_line_pings))
+    column_drift.load_routes(warehouse, args.routes)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the four CSV sources into typed tables."""
     ingest.ingest_sources(args.job_name, _source_folders(args), Warehouse(spark, args.output), args.by_id).show()
@@ -101,6 +115,17 @@ def _merge_catalogues(spark: SparkSession, args: argparse.Namespace) -> None:
     stops.changes().groupBy("change").count().show()
 
 
+def _rematch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the stored ping-to-stop matches to the merged stop catalogue."""
+    warehouse = Warehouse(spark, args.output)
+    maintenance.rematch_stops(warehouse, catalogue.StopCatalogue(warehouse).changes()).where("changed_pings > 0").show()
+
+
+def _publish_gtfs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the raw archive's network and the timetables really run as a GTFS feed."""
+    gtfs.export(Warehouse(spark, args.output), TransitData(spark, args.data), args.agency_url)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the visit table into one folder per day."""
     maintenance.compact_visits(Warehouse(spark, args.output))
@@ -184,6 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     load_pings = command("load-pings", _load_pings, "gps", "output")
     command("merge-sessions", _merge_sessions, "dispatch", "output")
     command("merge-catalogues", _merge_catalogues, "routes", "stops", "output")
+    command("flatten-all", _flatten_all, "routes", "stops", "output")
+    load_drifting = command("load-drifting", _load_drifting, "gps", "routes", "output")
+    command("rematch", _rematch, "output")
+    command("publish-gtfs", _publish_gtfs, "data", "output").add_argument("--agency-url", required=True, metavar="URL")
     command("compact", _compact, "output")
     command("sql", _sql, "output").add_argument("statement")
 
@@ -192,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--dispatch", metavar="FOLDER")
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every e.g. "1 minute"')
-    for reading in (run, load, load_pings, stream):
+    for reading in (run, load, load_pings, load_drifting, stream):
         reading.add_argument("--one-line-pings", action="store_true", help="split files; values have no line breaks")
     for reading in (run, load):
         reading.add_argument("--keep-further-columns", action="store_true", help="keep unknown CSV columns as text")
