@@ -1,12 +1,14 @@
 """Unknown members, drifting columns and changed stops. All inputs are made up, some deliberately corrupted."""
 
 import csv
+import json
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from kerbside.jobs import catalogue, column_drift, maintenance
+from kerbside.plans.catalogue import stop_members
 from kerbside.sources.archive import RAW_SCHEMAS
 from kerbside.sources.csv_files import GPS_CSV
 from kerbside.sources.folders import Folder
@@ -41,6 +43,14 @@ def test_every_member_becomes_a_column(spark, warehouse):
     assert rows(catalogue.all_members_to_csv(warehouse, docs(), docs("{}"))) == []
 
 
+def test_lists_do_not_depend_on_indentation_or_escape_style(spark):
+    listed = ["é", "\N{BUS}", "a/b", 1.5]
+    bodies = [json.dumps({"BUS": {"s": {"l": listed}}}, **style) for style in ({"indent": 2}, {"ensure_ascii": False})]
+    docs = frame(spark, RAW_SCHEMAS["stop_docs"], [(n, "town", instant(0), body) for n, body in enumerate(bodies)])
+    compact = json.dumps(listed, ensure_ascii=False, separators=(",", ":"))
+    assert rows(stop_members(docs).select("members.l")) == [(compact,)] * 2
+
+
 @pytest.mark.parametrize("archive", ["awkward", "sample"])
 @pytest.mark.parametrize("name", ["catalog_member_flatten"])
 def test_all_members_include_the_fixed_columns(result, expected, name, archive):
