@@ -23,6 +23,8 @@ from kerbside.llm.arrays import run_bounds, slices
 # Work arrays are many times the size of their text; at this size they stay in the processor's cache.
 PIECE_BYTES = 256 * 1024
 _ROW_BYTES = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * PIECE_BYTES
 
 Model = TypeVar("Model")
 
@@ -41,6 +43,22 @@ def release_memory() -> None:
         libc.malloc_trim(0)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    Spark's own batches of text weigh tens of megabytes, and a task holds several copies of one outside
+    the heap. The setting stays, since plans run after they are returned. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def piecewise(
     compute: Callable[..., Mapping[str, Any]], schema: str, model: Callable[[], Any] | None = None
 ) -> Callable[[Column | str], Column]:
@@ -67,6 +85,7 @@ def piecewise(
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is evaluated once, however they are filtered later."""
+    bound_batches(rows.sparkSession)
     names = rows.select(result).schema[0].dataType.names
     return rows.select(*columns_except(rows, names), F.inline(F.array(result)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import ranges, run_bounds, slices
-from kerbside.llm.batches import batch_maker, lists, whole_groups
+from kerbside.llm.batches import batch_maker, lists, map_batches, whole_groups
 from kerbside.llm.minhash import Signatures, Similarity, jaccard
 from kerbside.operators.components import least_connected
 
@@ -97,7 +97,8 @@ def _each_tile(rows: DataFrame, payload: str, step: Callable[[pa.RecordBatch], d
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other")
-    return placed.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "own").mapInArrow(compare_tiles, schema)
+    ordered = placed.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "own")
+    return map_batches(ordered, compare_tiles, schema)
 
 
 def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

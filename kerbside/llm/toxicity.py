@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from kerbside.llm.arrays import GOLDEN, run_bounds
-from kerbside.llm.batches import batch_maker, lists, pieces, piecewise, release_memory, with_fields
+from kerbside.llm.batches import batch_maker, lists, map_batches, pieces, piecewise, release_memory, with_fields
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.scratch import scratch_table
 
@@ -83,7 +83,7 @@ def train(
     naive = ToxicityModel(orders, buckets, ratios, math.log((toxic + 0.1) / (rows - toxic + 0.9)))
     if not len(buckets):
         return naive
-    vectors = examples.mapInArrow(partial(_vectors, naive, list(to_arrow_type(VectorUDT()))), _EXAMPLES)
+    vectors = map_batches(examples, partial(_vectors, naive, list(to_arrow_type(VectorUDT()))), _EXAMPLES)
     fitted = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=40, tol=1e-4).fit(vectors)
     return replace(naive, weights=ratios * fitted.coefficients.toArray(), intercept=fitted.intercept)
 
@@ -162,7 +162,8 @@ def _class_counts(examples: DataFrame, orders: Sequence[int]) -> np.ndarray:
                 totals[stripe] = totals.get(stripe, 0) + counts.values.to_numpy()
         yield make(stripe=list(totals), counts=list(totals.values()))
 
-    summed = examples.mapInArrow(count_grams, _COUNTS).repartition("stripe").mapInArrow(sum_stripes, _COUNTS).toArrow()
+    counted = map_batches(examples, count_grams, _COUNTS).repartition("stripe")
+    summed = map_batches(counted, sum_stripes, _COUNTS).toArrow()
     table = np.zeros(2 * _BUCKETS, np.int32).reshape(_STRIPES, -1)
     table[summed["stripe"].to_numpy()] = pc.list_flatten(summed["counts"]).to_numpy().reshape(-1, table.shape[1])
     return table.reshape(2, _BUCKETS)
