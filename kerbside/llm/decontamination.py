@@ -1,14 +1,17 @@
 """Finds the passages of documents that quote a benchmark, with an Aho-Corasick automaton.
 
 Both sides are normalised alike: A to Z in lower case, and words separated by any ASCII character that
-is no letter or digit. The automaton holds every window of every benchmark item, so a text is scanned
-once however many items there are, and documents are never shuffled.
+is no letter or digit. One automaton holds all items, so a text is scanned once and never shuffled.
+
+Windows overlap, and as patterns they would repeat each word of an item many times. The automaton holds
+the items cut into *seeds* of half a window instead. Every window has a whole seed in it, so looking up
+the few windows around each match finds all occurrences, word for word.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -27,6 +30,8 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SCAN = f"n_words bigint, hit_words array<int>, items array<string>, spans {SPANS}"
 _RESULTS = ("n_words", "n_hit", "items", "spans", "contaminated")
+# The memory of one state, and that of a window's entry in the lookup table apart from its text.
+_STATE_BYTES, _ENTRY_BYTES = 80, 240
 
 
 def find_contamination(
@@ -51,17 +56,17 @@ def find_contamination(
     Texts are scanned whole. Every row stays, repeats and null ids too, and columns named like a result
     are replaced. An empty benchmark hits nothing, and no documents give no rows.
 
-    An automaton takes about 80 bytes per state in each Python worker. A benchmark that could need more
-    than ``max_states`` is divided between automata, which costs one scan each and finds the same words.
+    An automaton takes about 80 bytes per state in each Python worker. A benchmark that, with its table of
+    windows, could need the memory of more than ``max_states`` is divided between automata. That costs one
+    scan each and finds the same words.
     """
     windows = scratch_table(_windows(benchmark, parts, window), "benchmark-windows")
-    states = windows.agg(F.sum(F.octet_length("phrase") + F.octet_length("item") + 2)).first()[0] or 0
-    automata = 1 + states // max_states
+    automata = 1 + _states(windows) // max_states
     nothing = F.expr("cast(array() AS array<int>) AS hit_words"), F.expr("cast(array() AS array<string>) AS items")
     found = docs.select(F.struct(*columns_except(docs, _RESULTS)).alias("doc"), *nothing)
     for number in range(automata):
-        own = windows.where(F.pmod(F.xxhash64("phrase", "item"), automata) == number)
-        scan = piecewise(_scan, _SCAN, _automaton_of(own))
+        own = windows.where(F.pmod(F.xxhash64("seed", "item"), automata) == number)
+        scan = piecewise(_scan, _SCAN, _matcher_of(own, window))
         so_far = scratch_table(found, "contamination") if number else found
         found = with_fields(so_far, scan(F.struct("doc.text", "hit_words", "items")))
     n_hit = F.size("hit_words").cast("long")
@@ -70,58 +75,76 @@ def find_contamination(
 
 
 def _windows(benchmark: DataFrame, parts: Sequence[str], window: int) -> DataFrame:
+    """Each ``item`` with each of its windows as a ``phrase``, and the first whole ``seed`` in that."""
     item = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     lower = F.translate("part", string.ascii_uppercase, string.ascii_lowercase)
+    half = (window + 1) // 2
+    seed = f"IF(size(words) < {window}, words, slice(words, 1 + pmod(-start, {half}), {half}))"
     return (
         benchmark.select(item.alias("item"), F.explode(F.array(*parts)).alias("part"))
         .select("item", F.regexp_extract_all(lower, F.lit(_WORD), 0).alias("words"))
         .where("size(words) > 0")
-        .selectExpr("item", "words", f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS start")
-        .selectExpr("item", f"array_join(slice(words, start, {window}), ' ') AS phrase")
+        .selectExpr("item", "words", f"explode(sequence(0, greatest(size(words) - {window}, 0))) AS start")
+        .selectExpr("item", "start", f"slice(words, start + 1, {window}) AS words")
+        .selectExpr("item", "array_join(words, ' ') AS phrase", f"array_join({seed}, ' ') AS seed")
         .distinct()
     )
 
 
-def _automaton_of(windows: DataFrame) -> Callable[[], ahocorasick.Automaton | None]:
-    """Broadcast the windows for each task to compile.
-
-    They are far smaller than their automaton, and pyahocorasick never frees the copy it makes for pickling.
-    """
-    load = shared(windows.sparkSession, [tuple(window) for window in windows.collect()])
-    return lambda: _compile(load())
-
-
-def _compile(windows: Sequence[tuple[str, str]]) -> ahocorasick.Automaton | None:
-    """An automaton over UTF-8 bytes that gives each window's number of words and its items."""
-    owners = {}
-    for item, phrase in windows:
-        owners.setdefault(phrase, []).append(item)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for phrase, items in owners.items():
-        automaton.add_word(f" {phrase} ".encode().decode("latin-1"), (phrase.count(" ") + 1, items))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton | None, docs: pa.StructArray) -> dict:
+def _states(windows: DataFrame) -> int:
+    """An upper estimate of a ``_Matcher``'s memory, in states."""
+    entries = windows.groupBy("seed", "item").agg(
+        F.expr(f"sum({_ENTRY_BYTES} + octet_length(phrase) + octet_length(item)) AS bytes")
+    )
+    return entries.selectExpr(f"sum(octet_length(seed) + 2 + bytes div {_STATE_BYTES})").first()[0] or 0
+
+
+def _matcher_of(windows: DataFrame, window: int) -> Callable[[], _Matcher]:
+    """Broadcast the windows for each task to compile, since pyahocorasick never frees a pickled copy."""
+    load = shared(windows.sparkSession, windows.toArrow())
+    return lambda: _Matcher(load(), window)
+
+
+class _Matcher:
+    """An automaton of seeds, over UTF-8 bytes, and the items that each window belongs to."""
+
+    def __init__(self, windows: pa.Table, window: int):
+        self._window, self._items = window, {}
+        for phrase, item in zip(windows["phrase"].cast(pa.binary()).to_pylist(), windows["item"].to_pylist()):
+            self._items.setdefault(phrase, []).append(item)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for seed in windows["seed"].unique().to_pylist():
+            self._automaton.add_word(f" {seed} ".encode().decode("latin-1"), seed.count(" ") + 1)
+        self._automaton.make_automaton()
+
+    def occurrences(self, normal: bytes) -> Iterator[tuple[int, int, list[str]]]:
+        """For each window in a normalised text between spaces: its first word, the one after it, and its items."""
+        if not self._items:
+            return
+        edges = np.flatnonzero(np.diff(np.frombuffer(normal, np.uint8) == ord(" "))) + 1
+        starts, ends = edges[::2], edges[1::2].copy()
+        for end, length in self._automaton.iter(normal.decode("latin-1")):
+            after = int(ends.searchsorted(end)) + 1
+            around = range(max(after - self._window, 0), min(after - length, len(ends) - self._window) + 1)
+            for first, stop in [(after - length, after), *((first, first + self._window) for first in around)]:
+                if items := self._items.get(normal[starts[first] : ends[stop - 1]]):
+                    yield first, stop, items
+
+
+def _scan(matcher: _Matcher, docs: pa.StructArray) -> dict:
     """Add what this automaton finds to what earlier ones found."""
     texts, earlier_hits, earlier_items = docs.flatten()
     words = Words(texts, SEPARATORS)
     # A space before and after each text: two in a row keep a match from reaching into the next text.
     normal, _ = flat_bytes(pc.binary_join_element_wise("", words.joined(np.arange(len(words)), words.counts), "", " "))
-    matches = list(automaton.iter(normal.tobytes().lower().decode("latin-1"))) if automaton else []
+    matches = list(matcher.occurrences(normal.tobytes().lower()))
 
-    spaces = normal == ord(" ")
-    word_ends = np.flatnonzero(spaces[1:] & ~spaces[:-1]) + 1
-    last = np.searchsorted(word_ends, np.array([end for end, _ in matches], np.int64))
-    lengths = np.array([length for _, (length, _) in matches], np.int64)
-    hit = covered(len(words), last + 1 - lengths, last + 1)
+    first, stop = np.array([match[:2] for match in matches], np.int64).reshape(-1, 2).T
+    hit = covered(len(words), first, stop)
     hit[words.bounds[earlier_hits.value_parent_indices()] + earlier_hits.flatten().to_numpy()] = True
 
     items = [set(earlier) for earlier in earlier_items.to_pylist()]
-    for text, (_, (_, owners)) in zip(words.text_of(last).tolist(), matches):
+    for text, (_, _, owners) in zip(words.text_of(first).tolist(), matches):
         items[text].update(owners)
     return {
         "n_words": words.counts,

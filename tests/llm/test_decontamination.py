@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -35,12 +36,12 @@ def located_words(text):
     return [(match[0], *match.span()) for match in found]
 
 
-def brute_force(docs, benchmark):
+def brute_force(docs, benchmark, window=13):
     windows = {}
     for item, text in benchmark:
         own = tuple(word for word, *_ in located_words(text))
-        for start in range(max(1, len(own) - 12) if own else 0):
-            windows.setdefault(own[start : start + 13], set()).add("" if item is None else str(item))
+        for start in range(max(1, len(own) - window + 1) if own else 0):
+            windows.setdefault(own[start : start + window], set()).add("" if item is None else str(item))
     for doc_id, text in docs:
         located = located_words(text)
         own, hit, items = tuple(word for word, *_ in located), set(), set()
@@ -54,7 +55,7 @@ def brute_force(docs, benchmark):
         yield doc_id, len(own), len(hit), sorted(items), list(zip(starts, ends)), 0 < len(own) <= 20 * len(hit)
 
 
-@pytest.mark.parametrize("max_states", [3_000_000, 900], ids=["one automaton", "several"])
+@pytest.mark.parametrize("max_states", [3_000_000, 900, 150], ids=["one automaton", "a small one", "several"])
 def test_matches_brute_force(spark, max_states):
     docs = QUOTING + odd_docs()
     given = with_extras(frame(spark, DOCS, docs), "n_hit", "hit_words", "doc")
@@ -65,6 +66,27 @@ def test_matches_brute_force(spark, max_states):
     assert [row[0] for row in found if row[-1]] == [1, 4, 7]
 
 
+@pytest.mark.parametrize("window", [1, 2, 4, 7, 13])
+def test_every_window_is_found_where_halves_of_windows_abound(spark, window):
+    chance = random.Random(window)
+
+    def texts(lengths):
+        return [(number, " ".join(chance.choices(["à", "àà"], k=length))) for number, length in enumerate(lengths)]
+
+    benchmark, docs = texts([(window + 1) // 2, window, window + 1, 2 * window, 45]), texts([*range(60)] * 5)
+    found = find_contamination(frame(spark, DOCS, docs), frame(spark, ITEMS, benchmark), window=window)
+    assert rows(found.drop("text")) == ordered(brute_force(docs, benchmark, window))
+
+
+def test_a_megabyte_of_benchmark_takes_one_scan(spark):
+    benchmark = [(number, prose(number, 50)) for number in range(2000)]
+    assert sum(len(text.encode()) for _, text in benchmark) > 1_000_000
+    docs = [(start, " ".join(words(start, 50)[start : start + 13])) for start in range(40)]
+    found = find_contamination(frame(spark, DOCS, docs), frame(spark, ITEMS, benchmark))
+    assert rows(found.drop("text")) == ordered(brute_force(docs, benchmark))
+    assert found.inputFiles() == []
+
+
 def test_questions_and_answers_are_windows_of_their_own(spark):
     benchmark = frame(spark, "item_id string, question string, answer string", [("q", "Who was it?", "Ada King")])
     found = find_contamination(frame(spark, DOCS, [(1, "é Ada  KING.")]), benchmark, parts=["question", "answer"])
