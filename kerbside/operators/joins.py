@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,11 @@ BROADCAST_LIMIT_SETTING = "spark.kerbside.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a measured table weigh if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side, weigh it, and mark it for broadcast only if it is within the limit.
 
@@ -21,10 +26,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     large one. Weighing first saves that shuffle. Beyond the limit, or if the session forbids
     broadcasts, the join is an ordinary shuffle join.
     """
-    conf = rows.sparkSession.conf
     weight = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     stored, measured = checkpoint_measured(rows, bytes=f"sum({weight})")
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(rows.sparkSession)
     return broadcast_bounded(stored) if (measured["bytes"] or 0) <= limit else stored.hint("merge")
 
 
