@@ -4,6 +4,10 @@ One model is of accepted URLs and one of rejected URLs. Each is a variable-order
 predicts a character from the longest context it knows, and leans on shorter ones by Witten-Bell
 smoothing. The difference of their log-likelihoods per character is turned into a probability of
 rejection by isotonic regression on URLs that the models have not seen.
+
+The models are one table of all n-grams seen, which grows with the corpus. While it is within the session's
+broadcast limit, each task gets all of it. Beyond, each block of URLs gets the rows it needs by a join.
+The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -12,16 +16,27 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import ranges
-from kerbside.llm.batches import batch_maker, flat_bytes, pieces, piecewise, shared, with_fields
+from kerbside.llm.batches import (
+    batch_maker,
+    columns_except,
+    flat_bytes,
+    map_batches,
+    pieces,
+    piecewise,
+    shared,
+    with_fields,
+)
+from kerbside.operators.joins import broadcast_limit
 from kerbside.scratch import scratch_table
 
 # Two bytes that UTF-8 never uses mark where a URL begins and ends.
@@ -29,6 +44,11 @@ _BEGIN, _END = b"\xfe", b"\xff"
 # An n-gram is the integer with a 1 above its bytes, so seven bytes fit and 1 is the empty context.
 _LONGEST_CONTEXT = 6
 _CALIBRATION_FOLDS, _BINS_PER_NAT = 5, 1000
+_CLASSES = {"accepted": False, "rejected": True}
+_TALLIES = ("count", "followers", "kinds")
+_COUNTS = "rejected boolean, held_out boolean, gram bigint, count bigint"
+_RESULTS = ("log_ratio", "reject_probability")
+_SCORES = ", ".join(f"{name} double" for name in _RESULTS)
 
 
 class Rule(NamedTuple):
@@ -39,22 +59,16 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-class MarkovModel(NamedTuple):
-    """Sorted n-grams with their own probability, and sorted contexts with what they leave to shorter ones."""
-
-    grams: np.ndarray
-    direct: np.ndarray
-    contexts: np.ndarray
-    left_over: np.ndarray
-
-
 @dataclass(frozen=True)
 class UrlModel:
-    """``calibration`` has rising ratios and the probability of rejection at each."""
+    """``grams`` has, per ``gram`` and class, its count, and the number and kinds of characters that followed it.
+
+    ``calibration`` has rising ratios and the probability of rejection at each.
+    """
 
     order: int
-    accepted: MarkovModel
-    rejected: MarkovModel
+    smoothing: float
+    grams: DataFrame
     calibration: tuple[tuple[float, ...], tuple[float, ...]] = (0.0,), (0.5,)
 
 
@@ -95,33 +109,39 @@ def url_host(url: Column | str) -> Column:
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def train(labelled: DataFrame, order: int = 4, smoothing: float = 8.0, min_share: float = 1e-5) -> UrlModel:
-    """Fit on every ``url`` whose ``rejected`` is not null: four fifths for the counts, a fifth to calibrate.
+def train(labelled: DataFrame, order: int = 4, smoothing: float = 8.0) -> UrlModel:
+    """Count every n-gram of every ``url`` whose ``rejected`` is not null.
 
     Characters are the bytes of UTF-8, and a null URL is empty. Contexts have up to ``order`` characters.
     Each different character seen after a context counts ``smoothing`` times in favour of the shorter one.
-    An n-gram that ends less than ``min_share`` of its class's characters gives its probability to the
-    shorter context. A model so has at most ``(order + 1) / min_share`` n-grams, whatever the input.
+    The calibration comes from scoring a fifth of the URLs with the counts of the others.
     """
-    if not 0 <= order <= _LONGEST_CONTEXT or min_share <= 0:
-        raise ValueError(f"The order must be from 0 to {_LONGEST_CONTEXT}, and min_share positive.")
-    examples = labelled.select("url", "rejected").where("rejected IS NOT NULL")
+    if not 0 <= order <= _LONGEST_CONTEXT or smoothing <= 0:
+        raise ValueError(f"The order must be from 0 to {_LONGEST_CONTEXT}, and the smoothing positive.")
     held_out = F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
-    grams = _frequent_grams(examples.where(~held_out), order, smoothing, min_share)
-    accepted, rejected = (_markov_model(grams.filter(pc.field("rejected") == label)) for label in (False, True))
-    model = UrlModel(order, accepted, rejected)
+    examples = labelled.select("url", "rejected", held_out.alias("held_out")).where("rejected IS NOT NULL")
+    counted = map_batches(examples, partial(_count_grams, order, batch_maker(_COUNTS)), _COUNTS)
+    summed = counted.groupBy("rejected", "held_out", "gram").agg(F.sum("count").alias("count"))
+    counts = scratch_table(summed, "url-grams")
     # The ratio is a mean of bounded terms, so the number of bins is bounded too.
     histogram = (
-        score(examples.where(held_out), model)
+        score(examples.where("held_out"), UrlModel(order, smoothing, _gram_table(counts.where("NOT held_out"))))
         .groupBy(F.expr(f"rint(log_ratio * {_BINS_PER_NAT}) / {_BINS_PER_NAT}"))
         .agg(F.count("*"), F.count_if("rejected"))
     )
+    model = UrlModel(order, smoothing, _gram_table(counts))
     return replace(model, calibration=_isotonic(bins)) if (bins := histogram.collect()) else model
 
 
-def score(pages: DataFrame, model: UrlModel) -> DataFrame:
-    """Add each ``url``'s ``log_ratio``, rejected over accepted per character, and its ``reject_probability``."""
-    judge = piecewise(_url_scores, "log_ratio double, reject_probability double", shared(pages.sparkSession, model))
+def score(pages: DataFrame, model: UrlModel, block_urls: int = 65_536) -> DataFrame:
+    """Add each ``url``'s ``log_ratio``, rejected over accepted per character, and its ``reject_probability``.
+
+    If the model is too large to broadcast, a task holds its rows for at most ``block_urls`` URLs at a time.
+    """
+    spark, scorer = pages.sparkSession, partial(_Scorer, model.order, model.smoothing, model.calibration)
+    if 8 * len(model.grams.columns) * model.grams.count() > broadcast_limit(spark):
+        return _scored_in_blocks(pages, model, scorer, block_urls)
+    judge = piecewise(_Scorer.scores, _SCORES, shared(spark, scorer(model.grams.toArrow())))
     return with_fields(pages, judge("url"))
 
 
@@ -129,23 +149,41 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 
 
-def _frequent_grams(examples: DataFrame, order: int, smoothing: float, min_share: float) -> pa.Table:
-    """Per class, the n-grams to keep, with their ``count`` and the Witten-Bell ``total`` of their context."""
-    schema = "rejected boolean, gram bigint, count bigint"
-    counted = examples.mapInArrow(partial(_count_grams, order, batch_maker(schema)), schema)
-    counts = scratch_table(counted.groupBy("rejected", "gram").agg(F.sum("count").alias("count")), "url-grams")
-    counts = counts.withColumn("context", F.shiftright("gram", 8))
-    characters = dict(counts.where("context = 1").groupBy("rejected").sum("count").collect())
-    least = F.when(F.col("rejected"), characters.get(True, 0)).otherwise(characters.get(False, 0)) * min_share
-    totals = counts.groupBy("rejected", "context").agg(F.expr(f"sum(count) + {smoothing}D * count(*) AS total"))
-    kept = counts.where(F.col("count") >= least).join(totals.where(F.col("total") >= least), ["rejected", "context"])
-    return kept.toArrow().sort_by("gram")
+def _gram_table(counts: DataFrame) -> DataFrame:
+    """The ``grams`` of a model. Each n-gram counts for itself, and as a follower of its context."""
+    roles = "stack(2, gram, count, 0L, 0L, shiftright(gram, 8), 0L, count, 1L) AS (gram, count, followers, kinds)"
+    tallies = counts.groupBy("rejected", "gram").agg(F.sum("count").alias("count")).selectExpr("rejected", roles)
+    sums = (
+        F.expr(f"sum(IF(rejected = {label}, {tally}, 0)) AS {name}_{tally}")
+        for (name, label), tally in product(_CLASSES.items(), _TALLIES)
+    )
+    return scratch_table(tallies.groupBy("gram").agg(*sums), "url-model")
+
+
+def _scored_in_blocks(
+    pages: DataFrame, model: UrlModel, scorer: Callable[[pa.Table], _Scorer], block_urls: int
+) -> DataFrame:
+    """Blocks are cut by row number and ask once for an n-gram, so no frequent URL or n-gram makes a hot key."""
+    page = F.struct(*columns_except(pages, _RESULTS)).alias("page")
+    numbered = scratch_table(pages.select(page, F.monotonically_increasing_id().alias("row")), "numbered-pages")
+    order, schema = model.order, f"row bigint, {_SCORES}"
+    make = batch_maker(schema)
+
+    def blocks() -> GroupedData:
+        return numbered.selectExpr(f"row div {block_urls} AS block", "row AS number", "page.url").groupBy("block")
 
+    def needed_grams(block):
+        grams = np.concatenate([np.unique(_grams(block["url"][piece], order)[0]) for piece in pieces(block["url"])])
+        grams = np.union1d(grams, grams >> 8)
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
 
-def _markov_model(grams: pa.Table) -> MarkovModel:
-    direct = grams["count"].to_numpy() / grams["total"].to_numpy()
-    contexts, context = np.unique(grams["context"].to_numpy(), return_inverse=True)
-    return MarkovModel(grams["gram"].to_numpy(), direct, contexts, 1 - np.bincount(context, direct))
+    def score_block(block, grams):
+        own, urls, numbers = scorer(grams), block["url"], block["number"]
+        return pa.Table.from_batches([make(row=numbers[piece], **own.scores(urls[piece])) for piece in pieces(urls)])
+
+    known = blocks().applyInArrow(needed_grams, "block bigint, gram bigint").join(model.grams, "gram")
+    scores = blocks().cogroup(known.groupBy("block")).applyInArrow(score_block, schema)
+    return numbered.join(scores, "row").select("page.*", *_RESULTS)
 
 
 def _isotonic(bins: Sequence[tuple[float, int, int]]) -> tuple[tuple[float, ...], tuple[float, ...]]:
@@ -177,28 +215,38 @@ def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(order: int, make: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rejected in (False, True):
-            urls = batch["url"].filter(pc.equal(batch["rejected"], rejected))
+        for rejected, held_out in product((False, True), repeat=2):
+            own = pc.and_(pc.equal(batch["rejected"], rejected), pc.equal(batch["held_out"], held_out))
+            urls = batch["url"].filter(own)
             for piece in pieces(urls):
                 grams, _ = _grams(urls[piece], order)
                 grams, counts = np.unique(grams[grams > 0], return_counts=True)
-                yield make(rejected=np.full(len(grams), rejected), gram=grams, count=counts)
-
-
-def _log_probabilities(model: MarkovModel, grams: np.ndarray) -> np.ndarray:
-    def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], default)
-
-    chance = np.full(grams.shape[1], 1 / 256)
-    for gram in grams if len(model.grams) else ():
-        chance *= lookup(model.contexts, model.left_over, gram >> 8, 1)
-        chance += lookup(model.grams, model.direct, gram, 0)
-    return np.log(chance)
-
-
-def _url_scores(model: UrlModel, urls: pa.Array) -> dict:
-    grams, lengths = _grams(urls, model.order)
-    difference = _log_probabilities(model.rejected, grams) - _log_probabilities(model.accepted, grams)
-    ratio = np.add.reduceat(difference, np.cumsum(lengths) - lengths) / lengths
-    return {"log_ratio": ratio, "reject_probability": np.interp(ratio, *model.calibration)}
+                marks = {"rejected": np.full(len(grams), rejected), "held_out": np.full(len(grams), held_out)}
+                yield make(**marks, gram=grams, count=counts)
+
+
+class _Scorer:
+    """Rows of a model in a task, as arrays by class. A last entry of zeros stands for any unseen n-gram."""
+
+    def __init__(self, order: int, smoothing: float, calibration: Sequence[Sequence[float]], grams: pa.Table):
+        self._order, self._smoothing, self._calibration = order, smoothing, calibration
+        grams = grams.sort_by("gram")
+        self._keys = np.append(grams["gram"].to_numpy(), np.iinfo(np.int64).max)
+        self._count, self._followers, self._kinds = (
+            np.array([np.append(grams[f"{name}_{tally}"].to_numpy(), 0) for name in _CLASSES]) for tally in _TALLIES
+        )
+
+    def scores(self, urls: pa.Array) -> dict:
+        grams, lengths = _grams(urls, self._order)
+        chances = 1 / 256
+        for gram in grams:
+            own, context = self._entries(gram), self._entries(gram >> 8)
+            escapes = self._smoothing * np.maximum(self._kinds[:, context], 1)
+            chances = (self._count[:, own] + escapes * chances) / (self._followers[:, context] + escapes)
+        accepted, rejected = np.log(chances)
+        ratio = np.add.reduceat(rejected - accepted, np.cumsum(lengths) - lengths) / lengths
+        return {"log_ratio": ratio, "reject_probability": np.interp(ratio, *self._calibration)}
+
+    def _entries(self, grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._keys, grams)
+        return np.where(self._keys[at] == grams, at, -1)

@@ -7,7 +7,7 @@ import pytest
 
 from kerbside.llm import queries, urls
 from tests.llm.support import sample, sample_folder, with_extras, words
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, physical_plan, rows
 
 RULED = [
     ("http://a.net/x", "a.net", "/x", "net/", "block"),
@@ -68,17 +68,40 @@ def test_the_longest_fitting_rule_wins(spark):
 
 def test_ratios_equal_those_of_plain_models(spark):
     labelled = frame(spark, "url string, rejected boolean", made_up_urls(1, 300))
-    counted = labelled.where("pmod(xxhash64(url), 5) != 0").collect()
+    counted = labelled.collect()
     accepted, rejected = (witten_bell(url for url, label in counted if label == wanted) for wanted in (False, True))
     probes = frame(spark, "url string", [*made_up_urls(2, 30), *RULED])
     for row in urls.score(probes, urls.train(labelled)).collect():
         assert row.log_ratio == pytest.approx(rejected(row.url or "") - accepted(row.url or ""))
 
 
-@pytest.mark.parametrize("min_share", [1e-5, 2e-3])
-def test_probabilities_are_calibrated_on_new_urls(spark, min_share):
-    model = urls.train(frame(spark, "url string, rejected boolean", made_up_urls(3, 6000)), min_share=min_share)
-    assert len(model.accepted.grams) <= 5 / min_share
+def test_a_model_keeps_every_n_gram_however_rare(spark):
+    examples = [("https://common.example/", False)] * 20_000 + [(url, True) for url, _ in made_up_urls(5, 20)]
+    wanted = Counter(
+        int.from_bytes(b"\x01" + data[start:stop], "big")
+        for data in (marked(url) for url, _ in examples)
+        for stop in range(2, len(data) + 1)
+        for start in range(max(stop - 5, 0), stop)
+    )
+    grams = urls.train(frame(spark, "url string, rejected boolean", examples)).grams
+    assert dict(grams.selectExpr("gram", "accepted_count + rejected_count AS n").where("n > 0").collect()) == wanted
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, shuffling_spark):
+    probes = [*made_up_urls(2, 100), *RULED, *[(None,)] * 50, ("http://a.com/" + "x" * 300_000,)]
+    found = []
+    for session in (spark, shuffling_spark):
+        model = urls.train(frame(session, "url string, rejected boolean", made_up_urls(1, 300)))
+        pages = with_extras(frame(session, "url string", probes), "row", "page", "block", "log_ratio")
+        found.append(urls.score(pages, model, block_urls=16))
+    broadcast, joined = found
+    assert joined.columns == broadcast.columns and rows(joined) == rows(broadcast)
+    assert "CoGroups" in physical_plan(joined) and "Exchange" not in physical_plan(broadcast)
+    assert urls.score(pages.limit(0), model).collect() == []
+
+
+def test_probabilities_are_calibrated_on_new_urls(spark):
+    model = urls.train(frame(spark, "url string, rejected boolean", made_up_urls(3, 6000)))
     scored = urls.score(frame(spark, "url string, rejected boolean", made_up_urls(4, 2000)), model)
     truth, chance = np.array(scored.select("rejected", "reject_probability").collect(), float).T
     assert np.mean((chance > 0.5) == truth) > 0.87
