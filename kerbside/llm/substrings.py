@@ -32,10 +32,12 @@ from pyspark.sql.types import StructType
 from kerbside.llm.arrays import covered, mix, ranges, run_bounds
 from kerbside.llm.batches import batch_maker, columns_except, lists, pieces, whole_groups
 from kerbside.llm.words import SPANS, Words, gram_hashes
+from kerbside.scratch import scratch_table
 
 # A place is this many words of one document. It bounds the number of anchors that name one shard.
 _PLACE_WORDS = 2048
 _ROW_BYTES = 64
+_TIE_SALTS = 1 << 28
 _TALLIES = "bucket int, block int, anchors array<bigint>, places array<bigint>, counts array<bigint>"
 # Words of a document from ``start`` up to ``stop``. A stretch without text is one to remove.
 _STRETCHES = """
@@ -62,15 +64,8 @@ def remove_repeats(
     """
     if window < 2:
         raise ValueError("A window has at least two words.")
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    count = max(1 + size // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     results = StructType.fromDDL(_RESULTS)
-    blocks = docs.select(
-        F.struct(*columns_except(docs, results.names)).alias("doc"),
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("tie"),
-        "text",
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "tie"), count).cast("int"))
+    blocks, count = deal_into_blocks(docs, block_bytes, copies_per_shard)
     finder = _Finder(window, count, copies_per_shard)
 
     def by(key: str, rows: DataFrame) -> GroupedData:
@@ -91,6 +86,25 @@ def remove_repeats(
     return per_block(repeats, finder.cut, StructType([blocks.schema["doc"], *results])).select("doc.*", *results.names)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int, most_repeats: int) -> tuple[DataFrame, int]:
+    """Each document with its ``block`` and the ``tie`` that orders the rows of its id, and the number of blocks.
+
+    Repeated rows hash alike. If an id has more than ``most_repeats`` rows, the low bits of each tie come
+    from the row's number instead, and the rows are stored so that a task that runs again sees the same.
+    """
+    per_id = docs.groupBy("doc_id").agg(
+        F.expr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L) AS bytes"), F.count("*").alias("repeats")
+    )
+    size, repeats = per_id.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(repeats), 0)").first()
+    count = max(1 + size // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    carried = F.struct(*columns_except(docs, StructType.fromDDL(_RESULTS).names))
+    keyed = docs.select(carried.alias("doc"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
+    if repeats > most_repeats:
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _TIE_SALTS)
+        keyed = scratch_table(keyed.withColumn("tie", F.col("tie").bitwiseXOR(salt)), "salted-documents")
+    return keyed.withColumn("block", F.pmod(F.xxhash64("doc_id", "tie"), count).cast("int")), count
+
+
 class _Tally(NamedTuple):
     """Anchors, each with the least hash of a place where it occurs, and how often it does."""
 

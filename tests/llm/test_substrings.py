@@ -4,7 +4,7 @@ import re
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.substrings import remove_repeats
+from kerbside.llm.substrings import deal_into_blocks, remove_repeats
 from tests.llm.support import DOCS, odd_docs, prose, sample, sample_folder, sha256, with_extras, words
 from tests.support import frame, ordered, physical_plan, rows
 
@@ -49,6 +49,20 @@ def test_matches_brute_force_where_everything_nearly_recurs(spark, window):
     assert rows(found) == ordered(brute_force(docs, window))
 
 
+@pytest.mark.parametrize("doc_id", [150, None])
+def test_a_row_repeated_very_often_is_spread_over_the_blocks(spark, doc_id):
+    others = [(number, f"{prose(number, 10)} {prose('hot', 22)}") for number in range(1, 1200, 2)]
+    docs = others + [(doc_id, prose("hot", 50))] * 600
+    blocks, count = deal_into_blocks(frame(spark, DOCS, docs), block_bytes=60_000, most_repeats=128)
+    assert count >= 10 and max(n for _, n in blocks.groupBy("block").count().collect()) < 2 * len(docs) / count
+    assert rows(remove_repeats(frame(spark, DOCS, docs), block_bytes=60_000)) == ordered(brute_force(docs))
+
+
+def test_spreading_keeps_the_order_of_rows_that_share_an_id(spark):
+    docs = frame(spark, DOCS, [(1, f"{prose(number % 20, 5)} {prose('shared', 25)}") for number in range(60)])
+    assert rows(remove_repeats(docs, copies_per_shard=8)) == rows(remove_repeats(docs))
+
+
 def test_other_columns_stay(spark):
     found = remove_repeats(with_extras(frame(spark, DOCS, [(1, "a  b")]), "block", "tie", "n_words"))
     assert rows(found) == [(1, "extra", "extra", "extra", "a b", 2, 0, [])]
