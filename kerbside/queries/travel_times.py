@@ -51,7 +51,7 @@ def stop_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TransitData(spark, data_dir)
     warehouse = _stocked(spark, {tables.PING_STOPS: visits.session_ping_stops(data.dispatch, data.pings, data.stops)})
     stages.build_visits(warehouse)
-    return warehouse.read(tables.VISITS)
+    return warehouse.read_whole(tables.VISITS)
 
 
 def segment_time_taken(spark: SparkSession, data_dir: str) -> DataFrame:

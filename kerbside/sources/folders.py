@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Restarts rely on the marker and on a replaced table losing all old partitions, whatever the cluster's defaults.
-REPLACE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+REPLACE_OPTIONS = {MARKER_OPTION: "true", "partitionOverwriteMode": "static"}
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,10 @@ class Folder:
         system, path = self._resolve("")
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a file system that the machines have mounted, and not in a remote store."""
+        return self.uri().startswith("file:")
+
     def has(self, name: str) -> bool:
         system, path = self._resolve(name)
         return system.exists(path)
@@ -54,6 +59,11 @@ class Folder:
         if self.has(new_name) or not system.rename(path, self._resolve(new_name)[1]):
             raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
 
+    def remove_empty(self, name: str) -> None:
+        """Remove a folder that holds nothing, and fail if it holds anything."""
+        system, path = self._resolve(name)
+        system.delete(path, False)
+
     def partition_columns(self) -> list[str]:
         """The columns that the folders below this one are named by, outermost first."""
         system, path = self._resolve("")

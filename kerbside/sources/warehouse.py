@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from kerbside.functions.parsing import quoted
 from kerbside.scratch import scratch_folder
 from kerbside.session import overridden
 from kerbside.sources.csv_files import READ_OPTIONS, write_csv
 from kerbside.sources.folders import REPLACE_OPTIONS, Folder
+from kerbside.sources.small_files import read_small_files, write_small_files
 from kerbside.sources.tables import TABLES, Table
 
 # An id that cannot name a folder (too long, control characters, names that Spark reserves) is filed under
@@ -57,6 +58,10 @@ class Warehouse:
         rows = rows.hint("rebalance", *table.partition_by)
         if ids:
             rows = _set_aside_unfit_ids(rows, ids)
+        # A folder per id within each period makes the folders as many as the fleet is large, and keeps them small.
+        if ids and len(table.partition_by) > 1 and not only_given_partitions and self.folder(table).is_mounted():
+            write_small_files(rows, self.folder(table), table.partition_by)
+            return
         options = REPLACE_OPTIONS | ({"partitionOverwriteMode": "dynamic"} if only_given_partitions else {})
         rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by).parquet(self.path(table))
 
@@ -76,6 +81,17 @@ class Warehouse:
             rows = rows.where(~stands_in).union(restored)
         return rows.selectExpr(*_columns(table))
 
+    def read_whole(self, table: Table) -> DataFrame:
+        """The rows of ``read``, for jobs that need them all: quicker over many small folders, but never pruned."""
+        folder = self.folder(table)
+        levels = folder.partition_columns() if table.file_format == "parquet" and folder.has("") else []
+        ids = [name for name in levels if StructType.fromDDL(table.schema)[name].dataType == StringType()]
+        if not (ids and len(levels) > 1 and folder.is_mounted()):
+            return self.read(table)
+        rows = read_small_files(folder, f"{table.schema}, {_VERBATIM} map<string,string>", levels)
+        restored = f"IF(startswith({{0}}, '{_STAND_IN}'), {_VERBATIM}['{{0}}'], {{0}})"
+        return rows.withColumns({name: F.expr(restored.format(name)) for name in ids}).selectExpr(*_columns(table))
+
     def store(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it now holds. A bare name stands for a flat Parquet table."""
         if isinstance(table, str):
