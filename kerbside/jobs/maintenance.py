@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_date
 from kerbside.plans import segments, sessions, visits
-from kerbside.scratch import checkpoint
+from kerbside.scratch import checkpoint, checkpoint_measured
 from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, PING_STOPS, VISITS, Table
 from kerbside.sources.warehouse import Warehouse, draft_name
 
@@ -74,9 +74,9 @@ def compact_visits(warehouse: Warehouse) -> DataFrame:
     It is written aside, and takes the daily table's name only once its row count is confirmed. An
     earlier daily table is then kept beside it, under a name with ``replaced``.
     """
-    scattered = warehouse.read(VISITS)
+    scattered, measured = checkpoint_measured(warehouse.read_whole(VISITS), visits="count(*)")
     dated = scattered.withColumn("visit_date", utc_date("timestamp_val"))
-    return _replace_checked(warehouse, DAILY_VISITS, dated, scattered.count(), "visits")
+    return _replace_checked(warehouse, DAILY_VISITS, dated, measured["visits"] or 0, "visits")
 
 
 def daily_visit_report(compacted: DataFrame) -> DataFrame:

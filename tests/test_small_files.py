@@ -37,3 +37,11 @@ def test_small_folders_replace_earlier_ones_and_are_complete_only_at_the_end(spa
     with pytest.raises(Exception, match="stopped"):
         warehouse.write(VISITS, frame(spark, VISITS.schema, visits_on(["r"])).drop("name").crossJoin(failing))
     assert not warehouse.folder(VISITS).is_complete()
+
+
+def test_compaction_does_not_list_the_small_files_on_the_driver(spark, warehouse, monkeypatch):
+    listed, read = [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, table: listed.append(table) or read(self, table))
+    warehouse.write(VISITS, frame(spark, VISITS.schema, visits_on(ROUTES)))
+    assert rows(maintenance.compact_visits(warehouse).drop("visit_date")) == ordered(visits_on(ROUTES))
+    assert VISITS not in listed
