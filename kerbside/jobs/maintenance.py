@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, HOUR_PARTS, MINUTE_MS, period_no, utc_date
 from kerbside.plans import segments, sessions, visits
-from kerbside.scratch import checkpoint, checkpoint_measured
+from kerbside.scratch import checkpoint, checkpoint_measured, scratch_table
 from kerbside.sources.tables import DAILY_VISITS, HOURLY_TRAVEL_TIMES, PING_STOPS, VISITS, Table
-from kerbside.sources.warehouse import Warehouse, draft_name
+from kerbside.sources.warehouse import Warehouse, by_folder, draft_name
 
 ROUTE_HOUR = ["route_id", *HOUR_PARTS]
 
@@ -98,11 +98,14 @@ def rematch_stops(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
     """
     warehouse.finish_publishing(PING_STOPS.name)
     stored = warehouse.read(PING_STOPS)
-    rematched = visits.rematched(stored, stops)
-    changes = checkpoint(visits.match_changes(rematched))
+    settled, doubtful = visits.settled_and_doubtful(stored, stops)
+    rematched = scratch_table(visits.rematched(doubtful, stops), "rematched")
+    changes = checkpoint(visits.match_changes(settled.unionByName(rematched)))
     if not changes.where("changed_pings > 0").isEmpty():
         table = PING_STOPS.partitioned_by(*warehouse.folder(PING_STOPS).partition_columns())
-        _replace_checked(warehouse, table, rematched, stored.count(), "matches")
+        # The settled rows are read folder by folder, so only the others need regrouping.
+        rows = settled.unionByName(by_folder(rematched, table))
+        _replace_checked(warehouse, replace(table, regroup=False), rows, stored.count(), "matches")
     return changes
 
 

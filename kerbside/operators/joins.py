@@ -26,16 +26,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     large one. Weighing first saves that shuffle. Beyond the limit, or if the session forbids
     broadcasts, the join is an ordinary shuffle join.
     """
+    stored, weight = checkpoint_weighed(rows)
+    return F.broadcast(stored) if may_broadcast(rows.sparkSession, weight) else stored.hint("merge")
+
+
+def may_broadcast(spark: SparkSession, weight: int = 0) -> bool:
+    """Whether the session lets a table of ``weight`` bytes be broadcast."""
+    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not forbidden and weight <= broadcast_limit(spark)
+
+
+def checkpoint_weighed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows``, and tell about how many bytes they take in memory."""
     weight = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     stored, measured = checkpoint_measured(rows, bytes=f"sum({weight})")
-    limit = broadcast_limit(rows.sparkSession)
-    return broadcast_bounded(stored) if (measured["bytes"] or 0) <= limit else stored.hint("merge")
+    return stored, measured["bytes"] or 0
 
 
 def broadcast_bounded(rows: DataFrame) -> DataFrame:
     """Mark a join side that is known to be small for broadcast, unless the session forbids broadcasts."""
-    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return rows.hint("merge") if forbidden else F.broadcast(rows)
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession) else rows.hint("merge")
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:

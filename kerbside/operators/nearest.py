@@ -20,6 +20,8 @@ from kerbside.functions.geo import haversine_km, on_globe, separation_sql
 from kerbside.operators import grid
 from kerbside.operators.grid import AXES
 from kerbside.operators.joins import broadcast_bounded, broadcast_if_small, evaluated_once
+from kerbside.operators.sieve import KeySieve
+from kerbside.scratch import checkpoint
 
 CELL_KM = 0.2
 # Widths of the search tree's levels in doublings of CELL_KM, from the whole globe down.
@@ -39,6 +41,24 @@ def nearest_stop(positions: DataFrame, stops: DataFrame) -> DataFrame:
     return _pick(located, _lists_by_cell(_index_by_descent(cells, _sites(stops))), "left")
 
 
+def with_doubt(matched: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``in_doubt`` to the rows of one ``nearest_stop`` search: false only if ``stops`` give the same stop.
+
+    A row's stop has already beaten the stops of all other rows. It stays the nearest if it is still a
+    candidate of the row's cell, and every other candidate there is some row's stop.
+    """
+    located = matched.withColumn("cell", grid.cell_of("latitude", "longitude", CELL_KM))
+    sites = _sites(stops)
+    stop = F.struct(*sites.schema["stop"].dataType.names).alias("stop")
+    chosen = checkpoint(located.select("cell", stop).distinct()).where("cell IS NOT NULL")
+    candidates = checkpoint(_index_by_descent(chosen.select("cell").distinct(), sites))
+    site = ["stop_id", "lat_stop", "lon_stop"]
+    tried = chosen.select("stop.*").select(*site).distinct()
+    challenged = chosen.join(candidates.select("cell", "stop.*").join(tried, site, "left_anti"), "cell", "left_semi")
+    gone = chosen.join(candidates, ["cell", "stop"], "left_anti")
+    return KeySieve(challenged.union(gone).select("cell", "stop.stop_id")).mark(located, "in_doubt").drop("cell")
+
+
 class NearbyStops:
     """The search within a radius. Its index depends on the stops alone, so it can serve many batches."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import utc_hour_parts, wall_clock
 from kerbside.functions.geo import on_globe, to_whole_metres
 from kerbside.operators.intervals import PreparedJoin
-from kerbside.operators.nearest import NearbyStops, nearest_stop
+from kerbside.operators.nearest import NearbyStops, nearest_stop, with_doubt
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions, join_sessions
 from kerbside.session import side_by_side
 
@@ -54,6 +54,16 @@ def session_ping_stops(dispatch: DataFrame, pings: DataFrame, stops: DataFrame)
     )
 
 
+def settled_and_doubtful(matches: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``session_ping_stops`` that surely keep their stop among other ``stops``, and the rest.
+
+    The former are as ``rematched`` would return them, and the latter as it takes them.
+    """
+    judged = with_doubt(matches, stops.select(*_STOP_COLUMNS))
+    settled = judged.where("NOT in_doubt").withColumn("old", F.struct(*_STOP_COLUMNS, "distance"))
+    return settled.drop("in_doubt"), judged.where("in_doubt").drop("in_doubt")
+
+
 def rematched(matches: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows of ``session_ping_stops`` with their nearest of other ``stops``, and the ``old`` match as a struct."""
     match = (*_STOP_COLUMNS, "distance")

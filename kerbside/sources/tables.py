@@ -15,6 +15,8 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     file_format: Literal["parquet", "csv"] = "parquet"
+    # False where the rows to be written come grouped by folder already.
+    regroup: bool = True
 
     def partitioned_by(self, *columns: str) -> Table:
         """The same table in another folder layout. Readers need not know which one was written."""

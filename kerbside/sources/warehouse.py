@@ -55,7 +55,8 @@ class Warehouse:
     def _write_partitions(self, table: Table, rows: DataFrame, only_given_partitions: bool) -> None:
         """Rows are regrouped first: a small partition becomes one file, and a huge one is split between tasks."""
         ids = [name for name, kind in rows.dtypes if name in table.partition_by and kind == "string"]
-        rows = rows.hint("rebalance", *table.partition_by)
+        if table.regroup:
+            rows = by_folder(rows, table)
         if ids:
             rows = _set_aside_unfit_ids(rows, ids)
         # A folder per id within each period makes the folders as many as the fleet is large, and keeps them small.
@@ -137,6 +138,11 @@ def draft_name(name: str) -> str:
     return f"{name}{_DRAFT}{uuid.uuid4().hex}"
 
 
+def by_folder(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows regrouped so that each of the table's folders lies in one task, or a huge one in several."""
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
 def _columns(table: Table) -> list[str]:
     return [quoted(name) for name in StructType.fromDDL(table.schema).names]
 
