@@ -50,7 +50,7 @@ def off_route(
     )
     measured = (
         _tracks(driven, [*keys, "part"])
-        .join(shapes.where("size(shape) > 1"), "route_id")
+        .join(_shapes_in_use(shapes.where("size(shape) > 1"), sessions), "route_id")
         .select(*keys, "track.timestamp", curves.offsets_from_shape("track", "shape").alias("km"))
     )
     return (
@@ -77,7 +77,7 @@ def map_matched(
     point on the way back. The result is still exact. Ordinary sessions have a single part.
     """
     parts, last_part = _session_parts(sessions, fixes, fixes_per_part)
-    parts = parts.join(shapes, "route_id")
+    parts = parts.join(_shapes_in_use(shapes, sessions), "route_id")
 
     entered = [parts.where("part = 0").withColumn("entering", F.lit(None).cast("array<double>"))]
     for part in range(1, last_part + 1):
@@ -167,6 +167,11 @@ def _routed(sessions: DataFrame) -> DataFrame:
     return sessions.where("routeid IS NOT NULL").withColumnRenamed("routeid", "route_id")
 
 
+def _shapes_in_use(shapes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Weighed, since Spark takes decoded shapes to be as small as their encoded text and would broadcast them."""
+    return broadcast_if_small(shapes.join(_routed(sessions).select("route_id").distinct(), "route_id", "left_semi"))
+
+
 def _tracks(fixes: DataFrame, keys: list[str]) -> DataFrame:
     return fixes.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(timestamp, latitude, longitude))) AS track"))
 

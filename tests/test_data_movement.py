@@ -16,6 +16,14 @@ STREET = [(f"s{number}", None, 1.0, number / 100) for number in range(40)]
 DRIVE = [("bus", 1.0, step / 1000, step * 10_000) for step in range(400)]
 
 
+@pytest.fixture
+def tight_spark(spark):
+    """A session that allows broadcasts, but in which every weighed table is too large for one."""
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "0")
+    return session
+
+
 @pytest.mark.parametrize(("most_words", "most_passing"), [(sieve.MOST_WORDS, 1500), (2, 10_000)])
 def test_a_sieve_loses_no_key_however_full_it_is(spark, most_words, most_passing):
     table = spark.range(10_000).selectExpr("id", "nullif(id, 0) AS key")
@@ -31,3 +39,13 @@ def test_only_pings_around_changed_stops_are_matched_again(spark):
     found = settled.unionByName(visits.rematched(doubtful, stops))
     assert rows(found) == rows(visits.rematched(stored, stops).select(*found.columns))
     assert doubtful.count() < len(DRIVE) / 3
+
+
+def test_shapes_beyond_the_limit_are_not_broadcast(tight_spark):
+    dispatched = frame(tight_spark, DISPATCH.schema, [("bus", 0, DAY, "0", 1)]).drop("count")
+    point = "named_struct('latitude', 1D, 'longitude', place / 100D, 'along_km', double(place))"
+    shape = f"transform(sequence(id, 40), place -> {point}) AS shape"
+    shapes = tight_spark.range(1).selectExpr("string(id) AS route_id", shape)
+    for plan in (tracks.map_matched, tracks.off_route):
+        found = plan(dispatched, frame(tight_spark, PINGS.schema, DRIVE), shapes)
+        assert not re.search(r"BroadcastHashJoin \[route_id#\d+\]", physical_plan(found))
