@@ -49,3 +49,11 @@ def test_shapes_beyond_the_limit_are_not_broadcast(tight_spark):
     for plan in (tracks.map_matched, tracks.off_route):
         found = plan(dispatched, frame(tight_spark, PINGS.schema, DRIVE), shapes)
         assert not re.search(r"BroadcastHashJoin \[route_id#\d+\]", physical_plan(found))
+
+
+def test_only_the_text_of_suspect_pings_is_carried_on(spark):
+    faulty = [("bus", "2", "2", " 7", instant(DAY)), (None, "1", "1", "8", instant(DAY))]
+    sound = [("bus", "1", "1", str(ms), instant(DAY)) for ms in range(1000)]
+    raw = frame(spark, RAW_SCHEMAS["gps_raw"], faulty + sound)
+    texts = rows(pings.suspect_pings(raw, pings.fixes(pings.valid_pings(raw))).select("text.timestamp"))
+    assert {("7",), (" 7",), ("8",)} <= set(texts) and len(texts) < 30
