@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import checkpoint_weighed
+from kerbside.operators.resident import resident
 from kerbside.scratch import checkpoint_measured
 
 
@@ -27,7 +28,7 @@ def search_lines(origins: DataFrame, hops: DataFrame, board: str, alight: str, s
     null if one cannot. ``alight`` is SQL for the cost at a hop's destination, given the least ``fare``.
     """
     search = [name for name in origins.columns if name not in ("stop_id", "cost")]
-    hops = broadcast_if_small(hops)
+    hops, weight = checkpoint_weighed(hops)
     so_far = Window.partitionBy(*search, "line").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     fares = F.expr("map_from_entries(collect_list(struct(position, fare))) AS fares")
     best_fare = F.min(F.expr("try_element_at(fares, position)")).over(so_far)
@@ -37,22 +38,24 @@ def search_lines(origins: DataFrame, hops: DataFrame, board: str, alight: str, s
     ]
 
     labels = origins.selectExpr(*search, "stop_id", "bigint(cost) AS cost", "true AS improved")
-    while True:
-        labels, measured = checkpoint_measured(labels, improved="count_if(improved)")
-        if not measured["improved"]:
-            return labels.drop("improved")
-        reached = (
-            labels.where("improved")
-            .withColumnRenamed("stop_id", "source")
-            .join(hops, [*scope, "source"])
-            .selectExpr(*search, "line", "position", f"{board} AS fare")
-            .where("fare IS NOT NULL")
-            .groupBy(*search, "line")
-            .agg(fares)
-            .join(hops.drop(*scope), "line")
-            .withColumn("fare", best_fare)
-            .where("fare IS NOT NULL")
-            .selectExpr(*search, "destination AS stop_id", f"{alight} AS cost", "true AS improved")
-        )
-        known = labels.selectExpr(*search, "stop_id", "cost", "false AS improved")
-        labels = known.union(reached).groupBy(*search, "stop_id").agg(*verdict)
+    with (
+        resident(hops, weight, [*scope, "source"]) as by_source,
+        resident(hops.drop(*scope), weight, ["line"]) as by_line,
+    ):
+        while True:
+            labels, measured = checkpoint_measured(labels, improved="count_if(improved)")
+            if not measured["improved"]:
+                return labels.drop("improved")
+            boarded = (
+                by_source.join(by_source.alongside(labels.where("improved").withColumnRenamed("stop_id", "source")))
+                .selectExpr(*search, "line", "position", f"{board} AS fare")
+                .where("fare IS NOT NULL")
+            )
+            reached = (
+                by_line.join(by_line.alongside(boarded).groupBy(*search, "line").agg(fares))
+                .withColumn("fare", best_fare)
+                .where("fare IS NOT NULL")
+                .selectExpr(*search, "destination AS stop_id", f"{alight} AS cost", "true AS improved")
+            )
+            known = labels.selectExpr(*search, "stop_id", "cost", "false AS improved")
+            labels = known.union(reached).groupBy(*search, "stop_id").agg(*verdict)

@@ -24,6 +24,22 @@ def tight_spark(spark):
     return session
 
 
+@pytest.fixture
+def stored_plans(tight_spark, monkeypatch):
+    """The plans that ``tight_spark`` has run for checkpoints."""
+    plans, kind = [], type(tight_spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def noting(table):
+        stored = checkpoint(table)
+        if table.sparkSession is tight_spark:
+            plans.append(physical_plan(table))
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", noting)
+    return plans
+
+
 @pytest.mark.parametrize(("most_words", "most_passing"), [(sieve.MOST_WORDS, 1500), (2, 10_000)])
 def test_a_sieve_loses_no_key_however_full_it_is(spark, most_words, most_passing):
     table = spark.range(10_000).selectExpr("id", "nullif(id, 0) AS key")
@@ -57,3 +73,17 @@ def test_only_the_text_of_suspect_pings_is_carried_on(spark):
     raw = frame(spark, RAW_SCHEMAS["gps_raw"], faulty + sound)
     texts = rows(pings.suspect_pings(raw, pings.fixes(pings.valid_pings(raw))).select("text.timestamp"))
     assert {("7",), (" 7",), ("8",)} <= set(texts) and len(texts) < 30
+
+
+def assert_passes_leave_the_graph_in_place(plans):
+    passes = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert len(passes) > 1 and not any("BroadcastExchange" in plan for plan in passes)
+    moved = r"Exchange .*\n(.*(Filter|Project|TableCacheQueryStage).*\n)*.*InMemoryTableScan"
+    assert not any(re.search(moved, plan) for plan in passes)
+
+
+def test_a_line_search_moves_its_hops_only_before_the_first_pass(tight_spark, stored_plans):
+    hops = tight_spark.range(3).selectExpr("id AS line", "1 AS position", "id AS source", "id + 1 AS destination")
+    origins = tight_spark.range(1).selectExpr("id AS search", "id AS stop_id", "0 AS cost")
+    assert rows(line_search.search_lines(origins, hops, "cost + 1", "fare")) == [(0, stop, stop) for stop in range(4)]
+    assert_passes_leave_the_graph_in_place(stored_plans)
