@@ -65,9 +65,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     Here a key's left rows are dealt into groups of about ``rows_per_salt``, and its right rows are
     copied to each group. Ordinary keys have one group and are not copied.
     """
-    crowded = (
-        left.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts")).where("_salts > 1")
-    )
+    crowded = _crowded_keys(left, keys, rows_per_salt)
     salts = F.expr("coalesce(_salts, 1)")
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -80,6 +78,32 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
+def salted_self_join(rows: DataFrame, keys: Sequence[str], is_left: Column, rows_per_salt: int = 256) -> DataFrame:
+    """``salted_join`` of the rows where ``is_left`` holds with all ``rows``, as the structs ``a`` and ``b``.
+
+    The left rows are picked from the copies of the right ones, so both sides read the same shuffle.
+    """
+    place, values = [*keys, "_salts", "_salt"], [name for name in rows.columns if name not in keys]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copied = (
+        rows.join(_crowded_keys(rows.where(is_left), keys, rows_per_salt), list(keys), "left")
+        .fillna(1, ["_salts"])
+        .selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+        .repartition(partitions, *place)
+    )
+    # Generators keep either side's filters from moving below the shuffle, which would make it two.
+    row = F.array(F.struct(*values))
+    is_dealt = is_left & (F.pmod(F.hash(*rows.columns), "_salts") == F.col("_salt"))
+    dealt = copied.select(*place, F.explode(F.when(is_dealt, row)).alias("a"))
+    return dealt.join(copied.select(*place, F.explode(row).alias("b")).hint("merge"), place).select(*keys, "a", "b")
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys that need several ``_salts``. They are few, so looking them up seldom takes a shuffle."""
+    salts = F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts")
+    return broadcast_if_small(rows.groupBy(*keys).agg(salts).where("_salts > 1"))
+
+
 def evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters and join keys kept from repeating costly expressions.
 

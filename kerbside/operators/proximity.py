@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import haversine_sql
 from kerbside.operators import grid
-from kerbside.operators.joins import salted_join
+from kerbside.operators.joins import salted_join, salted_self_join
 
 
 def pairs_within(
@@ -23,13 +23,29 @@ def pairs_within(
     Adaptive execution splits cells that are crowded in bytes. ``salted`` spends a further pass to split
     them by rows, for small tables whose pairs may be many.
     """
-    cell_km = max(10 * radius_km, grid.SMALLEST_CELL_KM)
+    cell_km = _cell_km(radius_km)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*(column for column in rows.columns if column not in keys)).alias(name))
 
     staying = packed(left, "a").withColumn("cell", grid.cell_of("a.latitude", "a.longitude", cell_km))
     visiting = grid.spread_over_cells(packed(right, "b"), "b.latitude", "b.longitude", radius_km, cell_km)
-    km = haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     met = salted_join(staying, visiting, [*keys, "cell"]) if salted else staying.join(visiting, [*keys, "cell"])
+    return _near(met, radius_km, keys)
+
+
+def pairs_among(rows: DataFrame, is_left: Column, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """The salted ``pairs_within`` of the rows where ``is_left`` holds and all ``rows``, in a single shuffle."""
+    cell_km = _cell_km(radius_km)
+    visiting = grid.spread_over_cells(rows, "latitude", "longitude", radius_km, cell_km)
+    stays = is_left & (F.col("cell") == grid.cell_of("latitude", "longitude", cell_km))
+    return _near(salted_self_join(visiting, [*keys, "cell"], stays), radius_km, keys)
+
+
+def _cell_km(radius_km: float) -> float:
+    return max(10 * radius_km, grid.SMALLEST_CELL_KM)
+
+
+def _near(met: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+    km = haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     return met.selectExpr(*keys, "a", "b", f"explode(array({km})) AS km").where(F.col("km") <= radius_km)

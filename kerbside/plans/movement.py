@@ -12,7 +12,7 @@ from kerbside.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div_sq
 from kerbside.functions.geo import haversine_sql
 from kerbside.operators.joins import evaluated_once
 from kerbside.operators.ordered import with_neighbours, with_recent_previous
-from kerbside.operators.proximity import pairs_within
+from kerbside.operators.proximity import pairs_among
 from kerbside.operators.spans import merge_spans
 from kerbside.plans.pings import PING_COLUMNS
 from kerbside.plans.sessions import during_session
@@ -128,11 +128,11 @@ def encounters(fixes: DataFrame, within_km: float = 0.05, within_ms: int = 15 *
     """Per date, the pairs of buses that reported from the same place at the same time."""
     slot_ms = 4 * within_ms
     fixes = checkpoint(fixes.select(*PING_COLUMNS))
-    earlier = fixes.withColumn("slot", period_no("timestamp", slot_ms))
+    in_own_slot = F.col("slot") == period_no("timestamp", slot_ms)
     reachable = F.sequence(period_no(f"timestamp - {within_ms}", slot_ms), period_no("timestamp", slot_ms))
     later = fixes.withColumn("slot", F.explode(reachable))
     return (
-        pairs_within(earlier, later, within_km, keys=["slot"], salted=True)
+        pairs_among(later, in_own_slot, within_km, keys=["slot"])
         .where(f"a.vehicle_no != b.vehicle_no AND b.timestamp - a.timestamp <= {within_ms}")
         .where("a.timestamp < b.timestamp OR a.timestamp = b.timestamp AND a.vehicle_no < b.vehicle_no")
         .groupBy(

@@ -87,3 +87,17 @@ def test_a_line_search_moves_its_hops_only_before_the_first_pass(tight_spark, st
     origins = tight_spark.range(1).selectExpr("id AS search", "id AS stop_id", "0 AS cost")
     assert rows(line_search.search_lines(origins, hops, "cost + 1", "fare")) == [(0, stop, stop) for stop in range(4)]
     assert_passes_leave_the_graph_in_place(stored_plans)
+
+
+def test_a_salted_self_join_finds_each_pair_once_and_spreads_a_crowded_key(spark):
+    table = spark.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id")
+    joined = joins.salted_self_join(table, ["key"], F.expr("id % 2 = 0"), rows_per_salt=10)
+    assert joined.count() == joined.distinct().count() == 145 * 290 + 5
+    assert joined.select(F.spark_partition_id(), "key").where("key = 0").distinct().count() > 1
+
+
+def test_both_sides_of_encounters_share_one_shuffle(spark):
+    follower = [("other", lat, lon, ms + 15_000) for _, lat, lon, ms in DRIVE]
+    found = movement.encounters(frame(spark, PINGS.schema, DRIVE + follower))
+    assert [row.contacts for row in found.collect()] == [len(DRIVE)]
+    assert physical_plan(found).split("== Initial Plan ==")[0].count("- Exchange hashpartitioning(slot") == 1
