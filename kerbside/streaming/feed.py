@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY_MS, HOUR_MS, floor_div_sql, landed_within, period_no
-from kerbside.operators.intervals import file_by_hour
+from kerbside.operators.intervals import PreparedJoin, file_by_hour
 from kerbside.operators.joins import evaluated_once
+from kerbside.operators.sieve import KeySieve
 from kerbside.plans.ingest import typed_dispatch, typed_pings
 from kerbside.plans.movement import GAP_MS
 from kerbside.plans.pings import LONGEST_DELAY_MS, PING_COLUMNS, judged_pings, valid_pings
-from kerbside.plans.sessions import LONGEST_SESSION_MS, SESSION_COLUMNS, is_valid_session
-from kerbside.scratch import checkpoint_measured
+from kerbside.plans.sessions import SESSION_COLUMNS, during_session, is_valid_session
+from kerbside.scratch import checkpoint, checkpoint_measured
 from kerbside.sources.archive import RAW_SCHEMAS
 from kerbside.sources.commits import AppendTable, KeyedTable
 from kerbside.sources.tables import Table
@@ -46,7 +47,11 @@ class PingIntake(StreamJob):
 
 
 class SessionPings(StreamJob):
-    """Appends each match of a ping and a session that holds it, whichever of the two lands first."""
+    """Appends each match of a ping and a session that holds it, whichever of the two lands first.
+
+    Both feeds are remembered in a stored table instead of Spark's state. A batch matches its pings with all
+    sessions so far, and its sessions with the earlier pings of their vehicles and hours.
+    """
 
     MATCHES = Table(
         "session_pings",
@@ -54,37 +59,51 @@ class SessionPings(StreamJob):
         "latitude double, longitude double",
     )
 
-    def start(self, raw: DataFrame, raw_dispatch: DataFrame, salts: int = 8) -> None:
-        """A live batch lies within an hour or two, so hours alone would not spread a busy vehicle number.
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.warehouse.folder(self.MATCHES), self.MATCHES.schema)
+
+    @property
+    def arrivals(self) -> AppendTable:
+        """Pings, which have a ``vehicle_no``, and sessions, which have a ``userid``."""
+        return AppendTable(self.warehouse.folder("session_ping_arrivals"), f"{self.MATCHES.schema}, userid string")
 
-        Its pings are dealt into ``salts`` groups as well, and the far fewer sessions copied to each.
-        ``salts`` must stay the same when the job is resumed.
-        """
-        dealt = F.pmod(F.hash("timestamp", F.spark_partition_id()), salts)
+    def start(self, raw: DataFrame, raw_dispatch: DataFrame) -> None:
         pings = (
             evaluated_once(typed_pings(raw, keep=["landed_at"]))
-            .where(landed_within("timestamp", LONGEST_DELAY_MS))
-            .select(*PING_COLUMNS, period_no("timestamp", HOUR_MS).alias("ping_hour"), dealt.alias("ping_salt"))
+            .where(F.isnotnull("vehicle_no") & landed_within("timestamp", LONGEST_DELAY_MS))
+            .select(*PING_COLUMNS)
         )
         sessions = (
             evaluated_once(typed_dispatch(raw_dispatch, keep=["landed_at"]))
             .where(is_valid_session() & landed_within("sessionstarttime", LONGEST_DELAY_MS))
-            .selectExpr(*SESSION_COLUMNS, f"explode(sequence(0, {salts - 1})) AS salt")
+            .select(*SESSION_COLUMNS)
         )
-        filed = file_by_hour(sessions, "sessionstarttime", "sessionendtime")
-        # The last two conditions follow from the others; they tell Spark when a row can no longer match.
-        holds = F.expr(
-            f"""vehicle_no = userid AND ping_hour = hour_no AND ping_salt = salt
-                AND timestamp >= sessionstarttime AND timestamp <= sessionendtime
-                AND ping_time >= start_time AND ping_time <= start_time + INTERVAL {LONGEST_SESSION_MS} MILLISECONDS"""
-        )
-        matches = _watermarked(pings, "timestamp", "ping_time").join(
-            _watermarked(filed, "sessionstarttime", "start_time"), holds
-        )
-        self._append_to(self.MATCHES, matches.select(*SESSION_COLUMNS[1:], *PING_COLUMNS))
+        self._for_each_batch(self.MATCHES.name, pings.unionByName(sessions, allowMissingColumns=True), self._take)
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.MATCHES)
+        return self.table.read()
+
+    def _take(self, batch: DataFrame, batch_no: int) -> None:
+        def pings(arrived: DataFrame, is_new: bool) -> DataFrame:
+            return arrived.where("vehicle_no IS NOT NULL").select(*PING_COLUMNS, F.lit(is_new).alias("new_ping"))
+
+        def sessions(arrived: DataFrame, is_new: bool) -> DataFrame:
+            return arrived.where("userid IS NOT NULL").select(*SESSION_COLUMNS, F.lit(is_new).alias("new_session"))
+
+        self.arrivals.append(batch_no, batch)
+        fresh, earlier = self.arrivals.changes(batch_no), self.arrivals.read(before=batch_no)
+        time, start, end = (F.col(name) for name in ("timestamp", "sessionstarttime", "sessionendtime"))
+        since, until, first_start, last_end = fresh.agg(F.min(time), F.max(time), F.min(start), F.max(end)).first()
+
+        filed = file_by_hour(sessions(fresh, True), "sessionstarttime", "sessionendtime")
+        covered = KeySieve(filed.selectExpr("userid AS vehicle_no", "hour_no"))
+        waiting = pings(earlier.where(time.between(first_start, last_end)), False)
+        waiting = covered.sift(waiting.withColumn("hour_no", period_no("timestamp", HOUR_MS))).drop("hour_no")
+        events = pings(fresh, True).union(waiting)
+        intervals = sessions(fresh, True).union(sessions(earlier.where((start <= until) & (end >= since)), False))
+        matches = PreparedJoin(during_session("timestamp"), intervals, events).match(events)
+        self.table.append(batch_no, matches.where("new_ping OR new_session"))
 
 
 class LastPositions(StreamJob):

@@ -158,3 +158,15 @@ def test_state_is_kept_off_the_heap_and_rows_behind_the_watermark_are_counted(wa
     assert len(found) == 4 and job.late_rows() == 2
     settings = Path(warehouse.path("checkpoints/distinct_pings/offsets/0")).read_text()
     assert "RocksDBStateStoreProvider" in settings and '"spark.sql.shuffle.partitions":"3"' in settings
+
+
+def test_matches_need_no_state_per_ping_and_multiply_across_batches(spark, gps, warehouse, tmp_path):
+    job, dispatch = feed.SessionPings(warehouse, partitions=1), Landing(spark, tmp_path / "dispatch", DISPATCH_CSV)
+    for copies in (1, 2):
+        gps.deliver(at(200 + copies), ("bus", *A, at(70)))
+        dispatch.deliver(at(200 + copies), ("bus", at(0), at(70), "r", 1))
+        found = catch_up(job, gps.folder.pings(), dispatch.folder.dispatch())
+        assert found == [("bus", at(0), at(70), "r", at(70), *A)] * copies**2
+    gps.deliver(at(300), ("bus", *A, at(0)))
+    assert len(catch_up(job, gps.folder.pings(), dispatch.folder.dispatch())) == 6
+    assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
