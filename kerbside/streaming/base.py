@@ -67,9 +67,12 @@ class StreamJob:
         for name, query in self.queries.items():
             for batch in query.recentProgress:
                 dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-                if dropped and not (log := self._late_log(name)).has_commit(batch.batchId):
-                    _LOG.warning("Batch %d of %s dropped %d rows behind the watermark.", batch.batchId, name, dropped)
-                    log.append(batch.batchId, self.warehouse.spark.sql(f"SELECT {dropped}L AS dropped"))
+                self._note_dropped(name, batch.batchId, dropped)
+
+    def _note_dropped(self, name: str, batch_no: int, dropped: int) -> None:
+        if dropped and not (log := self._late_log(name)).has_commit(batch_no):
+            _LOG.warning("Batch %d of %s dropped %d rows behind the watermark.", batch_no, name, dropped)
+            log.append(batch_no, self.warehouse.spark.sql(f"SELECT {dropped}L AS dropped"))
 
     def _append_to(self, table: Table, rows: DataFrame) -> None:
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))

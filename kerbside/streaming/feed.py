@@ -25,25 +25,59 @@ from kerbside.sources.commits import AppendTable, KeyedTable
 from kerbside.sources.tables import Table
 from kerbside.streaming.base import StreamJob
 
-_WATERMARK = f"{LONGEST_DELAY_MS + DAY_MS} milliseconds"
+_WATERMARK_MS = LONGEST_DELAY_MS + DAY_MS
 
 
 class PingIntake(StreamJob):
-    """Appends each distinct valid ping once, and quarantines invalid ones with their text and reason."""
+    """Appends each distinct valid ping once, and quarantines invalid ones with their text and reason.
+
+    A batch is compared with the stored pings of its own vehicles and hours, so no state is kept per ping.
+    """
 
     PINGS = Table("distinct_pings", "vehicle_no string, timestamp bigint, latitude double, longitude double")
     QUARANTINE = Table("invalid_pings", f"{RAW_SCHEMAS['gps_raw']}, reason string")
 
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.warehouse.folder(self.PINGS), self.PINGS.schema)
+
+    @property
+    def watermarks(self) -> AppendTable:
+        return AppendTable(self.warehouse.folder("intake_watermarks"), "watermark_ms bigint")
+
     def start(self, raw: DataFrame) -> None:
-        # Spark's state compares keys byte by byte; adding zero turns -0.0 into 0.0.
+        # Adding zero turns -0.0 into 0.0.
         pings = valid_pings(raw).withColumns({axis: F.col(axis) + 0.0 for axis in ("latitude", "longitude")})
-        distinct = _watermarked(pings.select(*PING_COLUMNS), "timestamp", "event_time").dropDuplicates()
-        self._append_to(self.PINGS, distinct.drop("event_time"))
+        self._for_each_batch(self.PINGS.name, pings.select(*PING_COLUMNS), self._take)
         invalid = judged_pings(raw, keep_text=True).where("reason IS NOT NULL")
         self._append_to(self.QUARANTINE, invalid.select("text.*", "landed_at", "reason"))
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.PINGS)
+        return self.table.read()
+
+    def _take(self, pings: DataFrame, batch_no: int) -> None:
+        # As in Spark's own operators, a batch's watermark takes effect from the batch after the next.
+        watermark = self.watermarks.read(before=batch_no - 1).agg(F.max("watermark_ms")).first()[0]
+        is_late = "false" if watermark is None else f"timestamp <= {watermark}"
+        heard, measured = checkpoint_measured(
+            pings.groupBy(*PING_COLUMNS).count(),
+            since="min(timestamp)",
+            until="max(timestamp)",
+            dropped=f"sum(IF({is_late}, count, 0))",
+        )
+        if measured["since"] is None:
+            return
+        hour_no = period_no("timestamp", HOUR_MS).alias("hour_no")
+        touched = KeySieve(heard.select("vehicle_no", hour_no).distinct())
+        in_span = F.col("timestamp").between(measured["since"], measured["until"])
+        recent = self.table.read(before=batch_no).where(in_span)
+        known = checkpoint(touched.sift(recent.select("*", hour_no)).drop("hour_no"))
+        marked = KeySieve(known).mark(heard.where(f"NOT ({is_late})"), "familiar")
+        unseen = marked.where("familiar").join(known, list(PING_COLUMNS), "left_anti")
+        self.table.append(batch_no, marked.where("NOT familiar").unionByName(unseen))
+        self._note_dropped(self.PINGS.name, batch_no, measured["dropped"])
+        reached = measured["until"] - _WATERMARK_MS
+        self.watermarks.append(batch_no, self.warehouse.spark.sql(f"SELECT {reached}L AS watermark_ms"))
 
 
 class SessionPings(StreamJob):
@@ -239,4 +273,4 @@ class SignalGaps(StreamJob):
 
 
 def _watermarked(rows: DataFrame, ms: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.timestamp_millis(ms)).withWatermark(name, _WATERMARK)
+    return rows.withColumn(name, F.timestamp_millis(ms)).withWatermark(name, f"{_WATERMARK_MS} milliseconds")

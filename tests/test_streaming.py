@@ -170,3 +170,12 @@ def test_matches_need_no_state_per_ping_and_multiply_across_batches(spark, gps,
     gps.deliver(at(300), ("bus", *A, at(0)))
     assert len(catch_up(job, gps.folder.pings(), dispatch.folder.dispatch())) == 6
     assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
+
+
+def test_intake_needs_no_state_per_ping(gps, warehouse):
+    job = feed.PingIntake(warehouse, partitions=1)
+    for minute in (5, 6):
+        gps.deliver(at(minute), ("bus", *A, at(1)), ("bus", *A, at(minute)))
+        found = catch_up(job, gps.folder.pings())
+    assert found == [("bus", at(minute), *A) for minute in (1, 5, 6)]
+    assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
