@@ -70,17 +70,25 @@ class TransitData:
     def visits(self) -> DataFrame:
         return visits.visits_by_hour(self.pings_at_stops)
 
+    @cached_property
+    def at_stops(self) -> DataFrame:
+        """Which vehicle was at which stop when, in a session or not."""
+        found = visits.StopFinder(self.stops.drop("name")).pings_at_stops(self.pings)
+        return found.select("vehicle_no", "timestamp", "stop_id")
+
     @cached_property
     def counted_visits(self) -> DataFrame:
-        at_stops = visits.StopFinder(self.stops.drop("name")).pings_at_stops(self.pings)
-        return visits.counted_visits(at_stops, sessions.file_sessions(self.dispatch, self.pings))
+        return visits.counted_visits(self.at_stops, sessions.file_sessions(self.dispatch, self.pings))
+
+    @cached_property
+    def segment_visits(self) -> DataFrame:
+        return visits.segment_visits(self.at_stops, sessions.file_sessions(self.dispatch, self.pings), self.stop_pairs)
 
     @cached_property
     def calls(self) -> DataFrame:
         """Checkpointed: calls are a tenth of the pings, and most of their uses read them twice."""
-        at_stops = visits.StopFinder(self.stops.drop("name")).pings_at_stops(self.pings)
         filed = sessions.file_sessions(self.dispatch, self.pings)
-        return checkpoint(calls.stop_calls(calls.sightings(at_stops, filed, self.routes)))
+        return checkpoint(calls.stop_calls(calls.sightings(self.at_stops, filed, self.routes)))
 
     @cached_property
     def rides(self) -> DataFrame:

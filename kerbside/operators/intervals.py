@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR_MS, MINUTE_MS, floor_div_sql, period_no
 from kerbside.operators.joins import broadcast_if_small, evaluated_once
+from kerbside.operators.sieve import KeySieve
 from kerbside.scratch import checkpoint_measured
 
 # Intervals that touch more hours than this are filed only under hours that hold events.
@@ -66,11 +67,14 @@ class IntervalJoin:
         conditions.append(f"{self.time} >= {self.start} AND {self.time} <= {self.end}")
         return events.join(filed, F.expr(" AND ".join(conditions)), how).drop("hour_no")
 
-    def count(self, events: DataFrame, filed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def count(
+        self, events: DataFrame, filed: DataFrame, by: Sequence[str] = (), wanted: KeySieve | None = None
+    ) -> DataFrame:
         """What ``match`` would give, with an event's matches that agree in the columns ``by`` as one row.
 
         ``copies`` is their number. It is a running sum of the intervals' starts and ends, within blocks
         of a few minutes, so the work grows with events plus intervals and not with their product.
+        Rows that do not pass the sieve ``wanted`` are left out before they are counted.
         """
         place, group = [*self.keys, "_block"], [*self.keys, "_block", *by]
         first, last = floor_div_sql(self.start, _BLOCK_MS), floor_div_sql(self.end, _BLOCK_MS)
@@ -89,8 +93,9 @@ class IntervalJoin:
             .agg(F.sum("_step").alias("_step"))
         )
         probes = events.withColumns({"_block": period_no(self.time, _BLOCK_MS), "_ms": F.pmod(self.time, _BLOCK_MS)})
+        probes = probes.join(pieces.select(*group).distinct(), place)
         return (
-            probes.join(pieces.select(*group).distinct(), place)
+            (wanted.sift(probes) if wanted else probes)
             .unionByName(steps, allowMissingColumns=True)
             .withColumn("copies", F.sum("_step").over(Window.partitionBy(*group).orderBy("_ms")))
             .where("_step IS NULL AND copies > 0")

@@ -11,6 +11,7 @@ from kerbside.functions.clock import utc_hour_parts, wall_clock
 from kerbside.functions.geo import on_globe, to_whole_metres
 from kerbside.operators.intervals import PreparedJoin
 from kerbside.operators.nearest import NearbyStops, nearest_stop, with_doubt
+from kerbside.operators.sieve import KeySieve
 from kerbside.plans.sessions import SESSION_COLUMNS, during_session, file_sessions, join_sessions
 from kerbside.session import side_by_side
 
@@ -95,14 +96,23 @@ def session_pings_at_stops(
     return join.match(finder.pings_at_stops(pings)).drop("userid")
 
 
-def counted_visits(at_stops: DataFrame, filed: DataFrame) -> DataFrame:
+def counted_visits(at_stops: DataFrame, filed: DataFrame, wanted: KeySieve | None = None) -> DataFrame:
     """Each ping at a stop once per ``routeid``, with the number of its visits on that route as ``copies``.
 
     The inputs are the pings that a ``StopFinder`` found and the result of ``file_sessions``. A shared
     vehicle number's visits grow with its pings times its sessions; these rows do not.
     """
     narrow = at_stops.selectExpr("stop_id", "vehicle_no", "timestamp AS timestamp_val")
-    return during_session("timestamp_val").count(narrow, filed, ["routeid"])
+    return during_session("timestamp_val").count(narrow, filed, ["routeid"], wanted)
+
+
+def segment_visits(at_stops: DataFrame, filed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``counted_visits`` at either stop of one of their route's ``pairs``, and a few others.
+
+    A shared vehicle number's pings count on every route that it is dispatched on, mostly far from its stops.
+    """
+    ends = pairs.selectExpr("route_id AS routeid", "explode(array(source, destination)) AS stop_id")
+    return counted_visits(at_stops, filed, KeySieve(ends))
 
 
 def visits_by_hour(ping_stops: DataFrame, radius_km: float = AT_STOP_KM) -> DataFrame:

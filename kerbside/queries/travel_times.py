@@ -124,7 +124,7 @@ def segment_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     describe the forward pairs only, and are null without any.
     """
     data = TransitData(spark, data_dir)
-    return segments.hourly_summary(data.stop_pairs, data.counted_visits)
+    return segments.hourly_summary(data.stop_pairs, data.segment_visits)
 
 
 def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,8 @@ def segment_time_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per route segment with a leg. ``bias_minutes`` is the mean forward time less the mean leg time.
     """
     data = TransitData(spark, data_dir)
-    return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.counted_visits))
+    data.at_stops = checkpoint(data.at_stops)
+    return legs.hourly_method_bias(data.legs, segments.hourly_statistics(data.stop_pairs, data.segment_visits))
 
 
 def stop_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``pairs`` counts the times. Each percentile is the least time that so many percent of them do not exceed.
     """
     data = TransitData(spark, data_dir)
-    return segments.forward_percentiles(data.stop_pairs, data.counted_visits)
+    return segments.forward_percentiles(data.stop_pairs, data.segment_visits)
 
 
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:

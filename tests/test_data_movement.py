@@ -101,3 +101,11 @@ def test_both_sides_of_encounters_share_one_shuffle(spark):
     found = movement.encounters(frame(spark, PINGS.schema, DRIVE + follower))
     assert [row.contacts for row in found.collect()] == [len(DRIVE)]
     assert physical_plan(found).split("== Initial Plan ==")[0].count("- Exchange hashpartitioning(slot") == 1
+
+
+def test_visits_away_from_their_route_are_not_counted_for_segments(spark):
+    at_stops = spark.range(500).selectExpr("'bus' AS vehicle_no", "id AS timestamp", "string(id) AS stop_id")
+    filed = sessions.file_sessions(frame(spark, DISPATCH.schema, [("bus", 0, 500, "r", 1)] * 2), at_stops)
+    counted = visits.segment_visits(at_stops, filed, frame(spark, STOP_PAIRS.schema, [("r", "1", "2", 1)]))
+    found = rows(counted.select("stop_id", "copies"))
+    assert {("1", 2), ("2", 2)} <= set(found) and len(found) < 20
