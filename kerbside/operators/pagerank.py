@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import checkpoint_weighed
+from kerbside.operators.resident import resident
 from kerbside.scratch import checkpoint_measured
 
 _STEPS_PER_CHECKPOINT = 8
@@ -21,7 +22,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
     nodes = links.selectExpr("explode(array(source, destination)) AS node").distinct()
     # A weightless link from each node to itself keeps the node, and its last score, in every step.
-    moves = broadcast_if_small(
+    moves, weight = checkpoint_weighed(
         links.join(outgoing, "source")
         .selectExpr("source AS node", "destination", f"{damping}D * weight / total AS share", "false AS stays")
         .unionByName(nodes.selectExpr("node", "node AS destination", "0D AS share", "true AS stays"))
@@ -29,11 +30,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     target = F.col("destination").alias("node")
     step = [F.expr(f"{1 - damping}D + sum(score * share) AS score"), F.expr("max(IF(stays, score, NULL)) AS before")]
 
-    scores = nodes.selectExpr("node", "1D AS score")
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = scores.join(moves, "node").groupBy(target).agg(*step)
-        scores, measured = checkpoint_measured(scores, change="max(abs(score - before))", total="sum(score)")
-        error = (measured["change"] or 0) / (1 - damping)
-        if 2 * error <= tolerance * (1 - error):
-            return scores.select("node", (F.col("score") / (measured["total"] or 1.0)).alias("score"))
+    with resident(moves, weight, ["node"]) as by_node:
+        scores = nodes.selectExpr("node", "1D AS score")
+        while True:
+            scores = by_node.alongside(scores)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                moved = by_node.join(scores).select(target, "score", "share", "stays")
+                scores = by_node.alongside(moved).groupBy("node").agg(*step)
+            scores, measured = checkpoint_measured(scores, change="max(abs(score - before))", total="sum(score)")
+            error = (measured["change"] or 0) / (1 - damping)
+            if 2 * error <= tolerance * (1 - error):
+                return scores.select("node", (F.col("score") / (measured["total"] or 1.0)).alias("score"))

@@ -109,3 +109,11 @@ def test_visits_away_from_their_route_are_not_counted_for_segments(spark):
     counted = visits.segment_visits(at_stops, filed, frame(spark, STOP_PAIRS.schema, [("r", "1", "2", 1)]))
     found = rows(counted.select("stop_id", "copies"))
     assert {("1", 2), ("2", 2)} <= set(found) and len(found) < 20
+
+
+def test_pagerank_moves_its_links_only_before_the_first_pass(tight_spark, stored_plans):
+    links = [(node, node + 1, 1) for node in range(12)]
+    scores = pagerank.pagerank(frame(tight_spark, "source int, destination int, weight int", links))
+    limits = [1 - 0.85 ** (node + 1) for node in range(13)]
+    assert [score for _, score in rows(scores)] == pytest.approx([limit / sum(limits) for limit in limits])
+    assert_passes_leave_the_graph_in_place(stored_plans)
