@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import haversine_km, on_globe, separation_sql
 from kerbside.operators import grid
 from kerbside.operators.grid import AXES
-from kerbside.operators.joins import broadcast_bounded, broadcast_if_small, evaluated_once
+from kerbside.operators.joins import (
+    broadcast_bounded,
+    broadcast_if_small,
+    checkpoint_weighed,
+    evaluated_once,
+    may_broadcast,
+)
 from kerbside.operators.sieve import KeySieve
 from kerbside.scratch import checkpoint
 
@@ -38,7 +44,7 @@ def nearest_stop(positions: DataFrame, stops: DataFrame) -> DataFrame:
     """
     located = _located(positions, CELL_KM)
     cells = _located(positions.select("latitude", "longitude"), CELL_KM).select("cell").dropna().distinct()
-    return _pick(located, _lists_by_cell(_index_by_descent(cells, _sites(stops))), "left")
+    return _pick(located, broadcast_if_small(_lists_by_cell(_index_by_descent(cells, _sites(stops)))), "left")
 
 
 def with_doubt(matched: DataFrame, stops: DataFrame) -> DataFrame:
@@ -66,11 +72,17 @@ class NearbyStops:
         self._cell_km = _cell_km(radius_km)
         self._is_near = F.col("km") <= radius_km
         spread = grid.spread_over_cells(_sites(stops), "lat_stop", "lon_stop", radius_km, self._cell_km)
-        self._index = _lists_by_cell(spread)
+        index, weight = checkpoint_weighed(_lists_by_cell(spread))
+        if may_broadcast(stops.sparkSession, weight):
+            self._index, self._occupied = F.broadcast(index), None
+        else:
+            self._index, self._occupied = index.hint("merge"), KeySieve(index.select("cell"))
 
     def nearest(self, positions: DataFrame) -> DataFrame:
         """The rows of ``nearest_stop`` whose stop is within the radius."""
-        return _pick(_located(positions, self._cell_km), self._index, "inner").where(self._is_near)
+        located = _located(positions, self._cell_km)
+        hopeful = self._occupied.sift(located) if self._occupied else located
+        return _pick(hopeful, self._index, "inner").where(self._is_near)
 
     def nearest_or_null(self, positions: DataFrame) -> DataFrame:
         """Every position with its nearest ``stop_id`` and the distance ``km``, both null beyond the radius."""
@@ -105,7 +117,7 @@ def _sites(stops: DataFrame) -> DataFrame:
 
 
 def _lists_by_cell(candidates: DataFrame) -> DataFrame:
-    return broadcast_if_small(candidates.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates")))
+    return candidates.groupBy("cell").agg(F.expr("sort_array(collect_list(stop)) AS candidates"))
 
 
 def _pick(located: DataFrame, index: DataFrame, how: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_pagerank_moves_its_links_only_before_the_first_pass(tight_spark, stored
     limits = [1 - 0.85 ** (node + 1) for node in range(13)]
     assert [score for _, score in rows(scores)] == pytest.approx([limit / sum(limits) for limit in limits])
     assert_passes_leave_the_graph_in_place(stored_plans)
+
+
+def test_pings_far_from_stops_are_not_shuffled_to_a_large_index(tight_spark, monkeypatch):
+    joined, pick = [], nearest._pick
+    monkeypatch.setattr(nearest, "_pick", lambda located, *rest: joined.append(located.count()) or pick(located, *rest))
+    nearby = nearest.NearbyStops(frame(tight_spark, STOPS.schema, STREET), 0.03)
+    found = nearby.nearest(frame(tight_spark, PINGS.schema, DRIVE))
+    assert rows(found.select("stop_id")) == sorted(stop[:1] for stop in STREET)
+    assert joined[0] < len(DRIVE) / 2
