@@ -45,14 +45,16 @@ def inferred_shapes(steps: DataFrame, routes: DataFrame, spacing_km: float = 0.0
     progress = with_running_total(moving, SESSION_KEY, ["end_ms"], period_no("end_ms", HOUR_MS), F.col("mm"))
     first, last = "IF(running = mm, 0, (running - mm) * pieces div total + 1)", "running * pieces div total"
     back = "((running - place * total / pieces) / mm)"
-    medians = (
-        F.expr(f"median(rint(({axis} - ({axis} - previous.{axis}) * {back}) * 1e5)) / 1e5 AS {axis}")
-        for axis in ("latitude", "longitude")
-    )
+    axes = ("latitude", "longitude")
+    passed_at = (f"rint(({axis} - ({axis} - previous.{axis}) * {back}) * 1e5) AS {axis}" for axis in axes)
+    medians = (F.expr(f"median({axis}) / 1e5 AS {axis}") for axis in axes)
     points = (
         progress.where(f"{first} <= {last}")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
-        .groupBy("route_id", F.expr("int(place) + 1 AS point_no"))
+        .selectExpr("route_id", "int(place) + 1 AS point_no", *passed_at)
+        # A point's trips lie in many tasks, and a partial median from each costs far more to send than its rows.
+        .repartition("route_id", "point_no")
+        .groupBy("route_id", "point_no")
         .agg(*medians, F.count("*").alias("trips"))
         .where(F.col("trips") >= fewest_trips)
     )

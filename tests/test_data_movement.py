@@ -126,3 +126,11 @@ def test_pings_far_from_stops_are_not_shuffled_to_a_large_index(tight_spark, mon
     found = nearby.nearest(frame(tight_spark, PINGS.schema, DRIVE))
     assert rows(found.select("stop_id")) == sorted(stop[:1] for stop in STREET)
     assert joined[0] < len(DRIVE) / 2
+
+
+def test_partial_medians_of_shape_points_are_not_shuffled(spark):
+    dispatched = frame(spark, DISPATCH.schema, [("bus", 0, DRIVE[-1][-1], "r", 1)])
+    steps = movement.session_steps(dispatched, movement.tracked_steps(frame(spark, PINGS.schema, DRIVE)))
+    found = shape_inference.inferred_shapes(steps, frame(spark, "route_id string", [("r",)]), fewest_trips=1)
+    assert not re.search(r"Exchange .*point_no.*\n.*partial_(median|percentile)", physical_plan(found))
+    assert {row.latitude for row in found.collect()} == {1.0}
