@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import MINUTE_MS
 from kerbside.operators import grid
 from kerbside.operators.intervals import overlap_join
+from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.legs import SEGMENT, median_times
 from kerbside.plans.movement import standing_spells
 from kerbside.plans.sessions import SESSION_KEY, during_session
@@ -44,9 +45,16 @@ def trip_traits(sessions: DataFrame, steps: DataFrame, legs: DataFrame) -> DataF
     number's often does.
     """
     routed = sessions.where("routeid IS NOT NULL").selectExpr(*SESSION_KEY, "sessionendtime", "routeid AS route_id")
-    jump_share = F.expr("avg(int(state = 'jump')) AS share")
-    jumps = during_session("end_ms").join(steps, routed).groupBy(*SESSION_KEY).agg(jump_share)
-    trips = checkpoint(routed.join(jumps.where(F.col("share") > _MIXED_JUMP_SHARE), SESSION_KEY, "left_anti"))
+    driven_cell = F.when(F.col("state") == "moving", grid.cell_of("latitude", "longitude", _CELL_KM))
+    cells = checkpoint(
+        during_session("end_ms")
+        .join(steps.select("vehicle_no", "end_ms", "state", driven_cell.alias("cell")), routed)
+        .groupBy(*TRIP, "state", "cell")
+        .count()
+    )
+    jumps = cells.groupBy(*SESSION_KEY).agg(F.expr("sum(IF(state = 'jump', count, 0)) / sum(count) AS share"))
+    mixed = broadcast_if_small(jumps.where(F.col("share") > _MIXED_JUMP_SHARE).select(*SESSION_KEY))
+    trips = checkpoint(routed.join(mixed, SESSION_KEY, "left_anti"))
 
     timed = legs.join(median_times(legs), SEGMENT).withColumnRenamed("route_id", "leg_route")
     paces = (
@@ -65,12 +73,7 @@ def trip_traits(sessions: DataFrame, steps: DataFrame, legs: DataFrame) -> DataF
         .agg(F.expr(f"max({halted_ms}) / {MINUTE_MS} AS longest_halt_minutes"))
     )
 
-    driven = (
-        during_session("end_ms")
-        .join(steps.where("state = 'moving'"), trips)
-        .select(*TRIP, grid.cell_of("latitude", "longitude", _CELL_KM).alias("cell"))
-        .distinct()
-    )
+    driven = cells.where("state = 'moving'").join(mixed, SESSION_KEY, "left_anti").select(*TRIP, "cell")
     paths = (
         driven.join(driven.groupBy("route_id", "cell").agg(F.count("*").alias("through")), ["route_id", "cell"])
         .join(driven.groupBy("route_id").agg(F.count_distinct(*SESSION_KEY).alias("trips")), "route_id")

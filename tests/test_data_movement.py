@@ -134,3 +134,13 @@ def test_partial_medians_of_shape_points_are_not_shuffled(spark):
     found = shape_inference.inferred_shapes(steps, frame(spark, "route_id string", [("r",)]), fewest_trips=1)
     assert not re.search(r"Exchange .*point_no.*\n.*partial_(median|percentile)", physical_plan(found))
     assert {row.latitude for row in found.collect()} == {1.0}
+
+
+def test_trip_traits_match_steps_with_sessions_once(tight_spark, stored_plans):
+    dispatched = frame(tight_spark, DISPATCH.schema, [("bus", 0, DAY, "r", 1)])
+    leg = "vehicle_no string, route_id string, source string, destination string, departure_ms long, arrival_ms long"
+    steps = movement.short_steps(frame(tight_spark, PINGS.schema, DRIVE))
+    traits = anomalies.trip_traits(dispatched, steps, frame(tight_spark, leg, [("bus", "r", "a", "b", 0, 9)]))
+    plans = (plan.split("== Initial Plan ==")[-1] for plan in (*stored_plans, physical_plan(traits)))
+    assert len(re.findall(r"Join .*\(end_ms#\d+L >= sessionstarttime", "\n".join(plans))) == 1
+    assert rows(traits.select("pace", "unusual_path_share", "scorable")) == [(1.0, 0.0, True)]
