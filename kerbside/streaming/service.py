@@ -122,7 +122,7 @@ class SegmentTimes(_AtStopsJob):
         def take(at_stops: DataFrame, filed: DataFrame, batch_no: int) -> None:
             self._take(visits.counted_visits(at_stops, filed), stop_pairs(routes), batch_no)
 
-        self._follow("live_segment_times", raw, dispatch, stops, take)
+        self._follow("live_segment_times", raw, dispatch, stops.drop("name"), take)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -179,3 +179,11 @@ def test_intake_needs_no_state_per_ping(gps, warehouse):
         found = catch_up(job, gps.folder.pings())
     assert found == [("bus", at(minute), *A) for minute in (1, 5, 6)]
     assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
+
+
+def test_segment_times_never_read_the_names_of_stops(spark, gps, warehouse, network):
+    dispatch, stops, routes = network
+    stops = stops.drop("name").crossJoin(spark.range(1).selectExpr("string(raise_error('read')) AS name"))
+    gps.deliver(at(9), ("bus", *A, at(1)), ("bus", *B, at(3)))
+    found = catch_up(service.SegmentTimes(warehouse, partitions=1), gps.folder.pings(), dispatch, stops, routes)
+    assert found == [("r", "a", "b", at(0), 1, 2.0, 2.0)]
