@@ -128,6 +128,23 @@ def test_pings_far_from_stops_are_not_shuffled_to_a_large_index(tight_spark, mon
     assert joined[0] < len(DRIVE) / 2
 
 
+def test_pings_are_sorted_to_meet_sessions_only_if_a_task_cannot_hold_its_share(spark, shuffling_spark):
+    roomy = spark.newSession()
+    roomy.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    trips = [("bus", 0, 2_000_000, "r", 1), ("bus", 1_500_000, DAY, "q", 1), ("idle", 0, DAY, "r", 1)]
+
+    def matched(session):
+        tables = ((DISPATCH, trips), (PINGS, [*DRIVE, ("bus", None, None, 5)]), (STOPS, STREET))
+        return visits.session_ping_stops(*(frame(session, table.schema, values) for table, values in tables))
+
+    wanted = rows(matched(spark))
+    assert len(wanted) == 202 + 250 + 1
+    for session, join in ((roomy, "ShuffledHashJoin"), (shuffling_spark, "SortMergeJoin")):
+        found = matched(session)
+        assert re.findall(r"(\w+Join) \[vehicle_no#.* >= sessionstarttime", physical_plan(found)) == [join]
+        assert rows(found) == wanted
+
+
 def test_partial_medians_of_shape_points_are_not_shuffled(spark):
     dispatched = frame(spark, DISPATCH.schema, [("bus", 0, DRIVE[-1][-1], "r", 1)])
     steps = movement.session_steps(dispatched, movement.tracked_steps(frame(spark, PINGS.schema, DRIVE)))

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Observation
 
@@ -15,7 +16,7 @@ from kerbside.sources.commits import AppendTable, KeyedTable
 from kerbside.sources.csv_files import DISPATCH_CSV, GPS_CSV, STOPS_CSV
 from kerbside.sources.folders import Folder
 from kerbside.sources.replay import deliveries
-from kerbside.sources.tables import STOPS
+from kerbside.sources.tables import PING_STOPS, STOPS
 from tests.support import DAY, frame, instant, ordered, physical_plan, rows
 
 TEXTS = [
@@ -54,6 +55,14 @@ def test_one_line_rows_read_the_same_and_split_a_large_file(spark, tmp_path):
         assert not GPS_CSV.splittable_for(spark.createDataFrame([awkward], found.schema)).one_line_rows
 
 
+def test_lines_without_quotes_are_cut_as_whole_files_are_parsed(spark, tmp_path):
+    lines = ["a,1,2,3", ",,,", "a,,2,", " a , ,\t,\\", "short,1", "#a,\x00,é,3", "a\uffffb,1,2,3", '"a,b",,"""",3']
+    (tmp_path / "1.csv").write_bytes("\n".join(["\ufeffVEHICLE_NO,Latitude,longitude,timestamp", *lines]).encode())
+    found = replace(GPS_CSV, one_line_rows=True).read(spark, str(tmp_path))
+    assert found.count() == len(lines) and rows(found) == rows(GPS_CSV.read(spark, str(tmp_path)))
+    assert re.search(r'WHEN Contains\(value#\d+, "\) THEN from_csv', physical_plan(found))
+
+
 @pytest.mark.parametrize(
     ("other_file", "complaint"),
     [
@@ -99,6 +108,14 @@ def test_finding_the_latest_commits_does_not_list_those_that_were_folded(warehou
     assert sum(folder == warehouse.folder("table") for folder, _ in listed) == 4
 
 
+def test_flat_ping_stops_are_stored_without_dictionaries(spark, warehouse):
+    values = [(0, 9, "r", 1.0, 2.0, ms, "bus", "s", None, 2.0, 1.0, 0.0) for ms in range(100)]
+    assert rows(warehouse.store(PING_STOPS.partitioned_by(), frame(spark, PING_STOPS.schema, values))) == values
+    group = pq.read_metadata(min(Path(warehouse.path(PING_STOPS)).glob("part-*"))).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    assert {(column.compression, column.has_dictionary_page) for column in columns} == {("ZSTD", False)}
+
+
 def test_any_id_survives_partitioning(spark, warehouse):
     values = [(text, text, 1.0, None) for text in [*TEXTS, "", None]]
     warehouse.write(STOPS.partitioned_by("stop_id"), frame(spark, STOPS.schema, values))
